@@ -28,7 +28,8 @@ def correlations(records: DataFrame, scale: GradeScale) -> DataFrame:
     # The sums are whole numbers. Decimals keep their differences exact, so "does not vary" is exactly 0.
     n, a, b, aa, bb, ab = (F.col(name).cast("decimal(18,0)") for name in moments)
     spread_a, spread_b, shared = (value.cast("double") for value in (n * aa - a * a, n * bb - b * b, n * ab - a * b))
-    return cross_products(sittings, **moments).select(
+    pairs = cross_products(sittings, **moments).where(F.col("code_a") != F.col("code_b"))
+    return pairs.select(
         "code_a",
         "code_b",
         n.cast("long").alias("n_sittings"),
