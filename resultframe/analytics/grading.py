@@ -1,17 +1,13 @@
 """The grade scale, and the marks that count: the first one of each exam, ticket and code."""
 
-from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.functions.literals import literal
-from resultframe.functions.records import has_ticket, is_credit_number
-from resultframe.functions.text import is_filled
+from resultframe.functions.records import has_ticket, is_credit_number, ticket
 from resultframe.operators.joins import lookup_join
-from resultframe.operators.picking import first_per
-from resultframe.reports.marks import listed_marks
 from resultframe.sources.tables import read_spread, read_table
 
 MAX_GRADES = 1_000
@@ -48,22 +44,33 @@ def records_and_scale(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Gr
     return read_spread(spark, data_dir, "exam_records"), GradeScale.load(spark, data_dir)
 
 
-def counted_marks(records: DataFrame, fields: Sequence[str] = ("grade",)) -> DataFrame:
-    """The first mark in log order for each exam, ticket and code. Marks without ticket or code do not count."""
-    marks = listed_marks(records.where(has_ticket()), "seq", "exam_id", fields=["code", *fields])
-    return first_per(marks.where(is_filled("code")), ["hallticket", "exam_id", "code"], ["seq", "mark_pos"], fields)
+def counted_marks(records: DataFrame, **derived: Column) -> DataFrame:
+    """The first mark in log order for each exam, ticket and code, with its ``grade`` and ``derived`` values.
 
-
-def scored_marks(records: DataFrame, scale: GradeScale, with_credits: bool = False) -> DataFrame:
+    Marks without ticket or code do not count. Repeats within a record are dropped first, so ``seq`` alone
+    decides, and each value has an aggregate of its own. Spark then leaves out those that a query does not
+    use, and if only numbers remain it aggregates by hashing instead of sorting.
+    """
+    fields = (F.col(f"marks.{field}").alias(f"all_{field}") for field in ("code", "grade", "credits"))
+    lists = records.where(has_ticket()).select("seq", "exam_id", ticket(), *fields)
+    marks = lists.select("*", F.posexplode_outer("all_code").alias("mark_pos", "code"))
+    firsts = marks.where("code != '' AND array_position(all_code, code) = mark_pos + 1").withColumns(
+        {"grade": F.get("all_grade", "mark_pos"), "credits": F.get("all_credits", "mark_pos")}
+    )
+    values = {"grade": F.col("grade"), **derived}
+    grouped = firsts.groupBy("hallticket", "exam_id", "code")
+    return grouped.agg(*(F.min_by(value, "seq").alias(name) for name, value in values.items()))
+
+
+def scored_marks(records: DataFrame, scale: GradeScale) -> DataFrame:
     """Counted marks with ``points`` and ``is_pass``, which are null for unknown grades.
 
     ``credits`` is a number only where the mark can enter an average: a known grade and credits above 0.
     """
-    counted = counted_marks(records, ["grade", "credits"] if with_credits else ["grade"])
-    scored = counted.withColumns({"points": scale.points(F.col("grade")), "is_pass": scale.is_pass(F.col("grade"))})
-    if not with_credits:
-        return scored
-    return scored.withColumn("credits", F.when(F.col("points").isNotNull(), credit_weight(F.col("credits"))))
+    grade, credits = F.col("grade"), F.col("credits")
+    is_weighed = scale.points(grade).isNotNull() & is_credit_number(credits)
+    weight = F.when(is_weighed, F.nullif(credits.try_cast("double"), F.lit(0.0)))
+    return counted_marks(records, points=scale.points(grade), is_pass=scale.is_pass(grade), credits=weight)
 
 
 def graded_marks(records: DataFrame, scale: GradeScale) -> DataFrame:
@@ -71,10 +78,6 @@ def graded_marks(records: DataFrame, scale: GradeScale) -> DataFrame:
     return scored_marks(records, scale).where(F.col("points").isNotNull())
 
 
-def credit_weight(credits: Column) -> Column:
-    return F.when(is_credit_number(credits), F.nullif(credits.try_cast("double"), F.lit(0.0)))
-
-
 def with_exam(rows: DataFrame, exams: DataFrame, *columns: str) -> DataFrame:
     """The rows whose exam is in ``exams``, with some of its columns."""
     return lookup_join(rows, exams.select("exam_id", *columns), ["exam_id"], ["hallticket"])

@@ -19,7 +19,7 @@ _GPA_DECIMALS = 6
 def averages(records: DataFrame, scale: GradeScale) -> DataFrame:
     """Each student's credit-weighted grade point average per exam, with the marks and credits behind it."""
     return (
-        scored_marks(records, scale, with_credits=True)
+        scored_marks(records, scale)
         .groupBy("exam_id", "hallticket")
         .agg(
             F.count("*").alias("n_marks"),
@@ -67,7 +67,7 @@ def best_per_course(records: DataFrame, scale: GradeScale, exams: DataFrame, pla
 
 def transcripts(records: DataFrame, scale: GradeScale, exams: DataFrame) -> DataFrame:
     """Each student's standing over all exams. A resit replaces the earlier attempt even if it went worse."""
-    usable = scored_marks(records, scale, with_credits=True).where(F.col("credits").isNotNull())
+    usable = scored_marks(records, scale).where(F.col("credits").isNotNull())
     attempts = _by_student(with_exam(usable, exams, "published_at"))
     standing = last_per(
         attempts, ["hallticket", "code"], EXAM_ORDER, ["credits", "points", "is_pass"], n_attempts=F.count("*")

@@ -1,7 +1,10 @@
-"""Reading tables out of one untidy HTML page, which neither XPath nor a single pattern can follow."""
+"""Reading tables out of untidy HTML pages, whose nesting neither XPath nor a single pattern can follow."""
 
 import re
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import lru_cache, partial
 from html import unescape
 
 PAGE_TYPE = "struct<ids:array<string>,grids:array<array<array<string>>>>"
@@ -9,75 +12,88 @@ PAGE_TYPE = "struct<ids:array<string>,grids:array<array<array<string>>>>"
 # HTML elements that have no content and no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_ATTRIBUTES = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
 _MARKUP = re.compile(
     rf"""<(?:
-        (?:script(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</script(?=[\s/>])[^>]*+>|\Z))
-      | (?:style(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</style(?=[\s/>])[^>]*+>|\Z))
-      | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+>?
-      | [a-z].*
+        (?i:script)(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</(?i:script)(?=[\s/>])[^>]*+>|\Z)
+      | (?i:style)(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</(?i:style)(?=[\s/>])[^>]*+>|\Z)
+      | (/?[a-zA-Z] {_ATTRIBUTES})>    # a start or end tag, the only kind that is kept
+      | !-- .*? (?:-->|\Z)             # a comment
+      | [!?/][^>]*+>?                  # a declaration
+      | [a-zA-Z].*                     # a tag that the end of the page cut short
     )""",
-    re.VERBOSE | re.IGNORECASE | re.DOTALL | re.ASCII,
+    re.VERBOSE | re.DOTALL | re.ASCII,
 )
+_TAG = re.compile(r"(/?)([^\s/]+)(.*)", re.DOTALL | re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/)\Z""", re.ASCII)
 
 
-def scan_page(html: str, table_ids: Sequence[str]) -> tuple[list[str], list]:
-    """The page's element ids, and for each of ``table_ids`` its rows of cell texts (None if it is absent).
+@dataclass
+class _Element:
+    """``texts`` and ``descendants`` are stretches of the page's texts and of its elements."""
 
-    An end tag closes the nearest open element of its name with everything inside, or else is ignored; so
-    unclosed cells nest. Comments, scripts and styles are skipped. Each text node is stripped, and a cell's
-    nodes are joined without a separator.
+    name: str
+    id: str
+    texts: slice
+    descendants: slice
 
-    No tree is built. An element is noted as the numbers of rows, cells and texts seen when it opened and
-    when it closed, and its descendants are whatever lies between the two.
+
+def page_reader(table_ids: Sequence[str]) -> Callable[[str], tuple]:
+    """Make a function that gives a page's element ids, and the rows of cell texts of each of ``table_ids``.
+
+    An absent table is None. Comments, scripts and styles are skipped. Each text node is stripped, and a
+    cell's nodes are joined without a separator. The pages of a site share few sequences of tags, so the
+    function remembers where the cells of each sequence are.
     """
-    ids, tables, rows, cells, texts = [], {}, [], [], []
-    open_elements, open_count = [], {}
-    pieces = _MARKUP.split(html)
-    for is_end, name, attributes, text in zip(pieces[1::4], pieces[2::4], pieces[3::4], pieces[4::4]):
-        if name:
-            name = name.lower()
-            seen = (len(rows), len(cells), len(texts))
-            if not is_end:
-                element = [seen, (None, None, None)]
-                if name == "td":
-                    cells.append(element)
-                elif name == "tr":
-                    rows.append(element)
-                    element[0] = (len(rows), *seen[1:])
-                if attributes and (attributes[-1] == "/" or "id" in attributes.lower()):
-                    element_id, is_end = _id_and_slash(attributes)
-                    if element_id:
-                        ids.append(element_id)
-                        tables.setdefault(element_id, element)
-                open_elements.append((name, element))
-                open_count[name] = open_count.get(name, 0) + 1
-            if (is_end or name in _VOID) and open_count.get(name):
-                closed = None
-                while closed != name:
-                    closed, element = open_elements.pop()
-                    open_count[closed] -= 1
-                    element[1] = seen
-        if text and (text := (unescape(text) if "&" in text else text).strip()):
-            texts.append(text)
-
-    def grid(opened: tuple, closed: tuple) -> list[list[str]]:
-        return [
-            ["".join(texts[start[2] : end[2]]) for start, end in cells[row_start[1] : row_end[1]]]
-            for row_start, row_end in rows[opened[0] : closed[0]]
-        ]
-
-    return ids, [grid(*tables[table_id]) if table_id in tables else None for table_id in table_ids]
-
-
-def _id_and_slash(attributes: str) -> tuple[str, bool]:
-    """A tag's id, and whether the tag closes itself."""
-    element_id, closes_itself = "", False
-    for name, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(attributes):
-        if name.lower() == "id":
+    read_tag = lru_cache(maxsize=512)(_read_tag)
+    outline = lru_cache(maxsize=128)(partial(_outline, table_ids))
+
+    def read_page(html: str) -> tuple:
+        pieces = _MARKUP.split(html)
+        ids, tables = outline(tuple(map(read_tag, pieces[1::2])))
+        texts = [(unescape(text) if "&" in text else text).strip() for text in pieces[2::2]]
+        return ids, [rows and [["".join(texts[cell]) for cell in row] for row in rows] for rows in tables]
+
+    return read_page
+
+
+def _read_tag(tag: str | None) -> tuple[str, str, bool, bool]:
+    """A tag's name, its id, whether it opens an element and whether it closes one."""
+    if tag is None:
+        return "", "", False, False
+    is_end, name, attributes = _TAG.match(tag).groups()
+    element_id, slash = "", ""
+    for attribute, double_quoted, single_quoted, bare, slash in _ATTRIBUTE.findall(attributes):
+        if attribute.lower() == "id":
             element_id = unescape(double_quoted or single_quoted or bare)
-        closes_itself = bool(slash)
-    return element_id, closes_itself
+    return name.lower(), element_id, not is_end, bool(is_end or slash or name.lower() in _VOID)
+
+
+def _outline(table_ids: Sequence[str], tags: tuple) -> tuple[list[str], list]:
+    """The ids of a sequence of tags, and for each table its rows of cells as stretches of the texts.
+
+    An end tag closes the nearest open element of its name with everything inside it, or else is ignored.
+    So unclosed cells nest, and a row has the cells of any table inside it too.
+    """
+    elements, unclosed, n_unclosed = [], [], Counter()
+    for position, (name, element_id, opens, closes) in enumerate(tags):
+        if opens:
+            elements.append(_Element(name, element_id, slice(position, None), slice(len(elements) + 1, None)))
+            unclosed.append(elements[-1])
+            n_unclosed[name] += 1
+        while closes and n_unclosed[name]:
+            inner = unclosed.pop()
+            n_unclosed[inner.name] -= 1
+            inner.texts = slice(inner.texts.start, position)
+            inner.descendants = slice(inner.descendants.start, len(elements))
+            closes = inner.name != name
+
+    def inside(outer: _Element, name: str) -> list[_Element]:
+        return [element for element in elements[outer.descendants] if element.name == name]
+
+    first_with_id = {element.id: element for element in reversed(elements)}
+    tables = [
+        table and [[cell.texts for cell in inside(row, "td")] for row in inside(table, "tr")]
+        for table in map(first_with_id.get, table_ids)
+    ]
+    return [element.id for element in elements if element.id], tables

@@ -1,6 +1,9 @@
-"""Running a Python helper over a text column in Arrow batches."""
+"""Running a Python helper over a text column in Arrow batches.
+
+A helper's module travels with the task, so executors need not have this package installed. It may therefore
+call nothing but its own module and the standard library.
+"""
 
-import sys
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -10,20 +13,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from resultframe.functions import markup, strict_json
+
+cloudpickle.register_pickle_by_value(markup)
+cloudpickle.register_pickle_by_value(strict_json)
+
+Helper = Callable[[str], object]
+
+
+def map_texts(helper: Helper, returns: str, texts: Column | str) -> Column:
+    """Apply ``helper`` once to each distinct text of a batch; null stays null."""
+    return map_texts_with(lambda: helper, returns, texts)
 
-def map_texts(helper: Callable[[str], object], returns: str, texts: Column | str) -> Column:
-    """Apply ``helper`` once to each distinct text of a batch; null stays null.
 
-    The helper's module travels with the task, so executors need not have this package installed. It may
-    therefore call nothing but its own module and the standard library.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[getattr(helper, "func", helper).__module__])
+def map_texts_with(make_helper: Callable[[], Helper], returns: str, texts: Column | str) -> Column:
+    """As ``map_texts``, for a helper that is made afresh for each batch because it keeps a cache."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def each_distinct(batch: pa.Array) -> pa.Array:
         encoded = batch.dictionary_encode()
-        return pa.array([helper(text) for text in encoded.dictionary.to_pylist()], arrow_type).take(encoded.indices)
+        return pa.array(list(map(make_helper(), encoded.dictionary.to_pylist())), arrow_type).take(encoded.indices)
 
     # Without this mark the optimiser copies the call into every filter on its result and parses twice.
     return F.arrow_udf(each_distinct, spark_type).asNondeterministic()(texts)

@@ -47,15 +47,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+    hot: dict[int, int] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table`` (inner, left, semi or anti), dividing each hot key among several tasks.
 
     ``spread_by`` names columns that differ between the rows of one key. The salt is their hash, so a
-    repeated task sends every row to the same place again. The key columns of ``rows`` are read twice.
+    repeated task sends every row to the same place again. The key columns of ``rows`` are read an extra
+    time, unless the caller has their ``hot_keys`` already.
     """
     spark = rows.sparkSession
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if hot is None else hot
     if not hot:
         return rows.join(table, list(on), how)
 

@@ -27,7 +27,9 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
     They include every pair within ``MAX_EDITS`` edits, and few others. The caller measures the distance.
     """
-    ways = texts.withColumn("size", F.length("text")).select("*", F.inline(F.expr(_ways_to_match())))
+    n_tasks = task_count(texts.sparkSession)
+    sized = texts.repartition(n_tasks, "id").withColumn("size", F.length("text"))
+    ways = sized.select("*", F.inline(F.expr(_ways_to_match())))
     signed = (
         ways.withColumn("original", F.col("size") - F.col("growth"))
         .where(F.col("original") >= 0)
@@ -49,7 +51,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     n_tiles = F.ceil(F.col("n_indexed") / TILE_TEXTS)
     indexed = shared.where("is_indexed").select("signature", F.pmod(F.xxhash64("id"), n_tiles).alias("tile"), "id")
     probing = shared.select("signature", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), "id")
-    tiles = (task_count(texts.sparkSession), "signature", "tile")
+    tiles = (n_tasks, "signature", "tile")
     met = indexed.repartition(*tiles).join(probing.toDF("signature", "tile", "other").repartition(*tiles), [*tiles[1:]])
     pairs = met.where(F.col("id") != F.col("other"))
     return pairs.select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")).distinct()

@@ -1,6 +1,6 @@
 """Named queries that run a whole job, store its output at ``out`` and return rows read back from there."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import mark_count, ticket
@@ -23,9 +23,7 @@ def resume_scrape(spark: SparkSession, data_dir: str, out: str | None = None) ->
     responses = read_spread(spark, data_dir, "responses")
     for runs in in_loads(read_table(spark, data_dir, "scrape_runs"), F.unix_micros("started_at")).values():
         job.load(runs, responses)
-    return job.tickets.read().select(
-        "exam_id", "requested", "run_id", "outcome", "n_runs", ticket(), "student.name", "marks", "result"
-    )
+    return job.read()
 
 
 def convert_log_to_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -43,7 +41,7 @@ def convert_files_to_reports(spark: SparkSession, data_dir: str, out: str | None
 def append_ndjson(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Export the archive to an append-only JSON-lines log, with one append per exam that is not in it yet."""
     log = RecordLog(spark, output_folder(spark, out))
-    log.append_each(read_spread(spark, data_dir, "exam_records"), "exam_id", ["seq"])
+    log.append_each(read_table(spark, data_dir, "exam_records"), "exam_id", ["seq"])
     return log.records(position="line_pos").select(
         "line_pos", ticket(), "student.name", "result", "status", mark_count().alias("n_marks"), _as_line()
     )
@@ -74,5 +72,5 @@ def consolidate_records(spark: SparkSession, data_dir: str, out: str | None = No
     return archive.consolidate(*sources, output_folder(spark, out)).read("records")
 
 
-def _as_line():
+def _as_line() -> Column:
     return F.col("json").alias("line")

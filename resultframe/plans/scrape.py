@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from resultframe.operators.joins import lookup_join
 from resultframe.operators.picking import last_per
-from resultframe.reports.single import DETAILED, Report, StoredReport
+from resultframe.reports.headers import DETAILED
+from resultframe.reports.single import Report
+from resultframe.reports.stored import StoredReport
 from resultframe.schemas import NO_RESULT, RECORD, TABLES
 from resultframe.scraping import outcomes
 from resultframe.scraping.pages import SITE, PageLayout, is_logged
@@ -20,7 +22,7 @@ _LOG_ORDER = ["run_id", "requested_number"]
 class Scrape:
     """The output of a scrape: ``log``, whose lines name the request they answer, and ``report``.
 
-    Beside its four tables the report holds ``errors`` and ``refused_runs``.
+    Beside its four tables the report holds ``subjects``, ``errors`` and ``refused_runs``.
     """
 
     def __init__(self, spark: SparkSession, out: str):
@@ -35,7 +37,8 @@ class Scrape:
         """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
         self.log.replace(_in_log_order(classified.where(is_logged())), _LOG_ORDER)
         report = report_on_requests(staged(self.log.records()), DETAILED)
-        return report.publish(self.report, errors=outcomes.failed_requests(classified), refused_runs=refused_runs(runs))
+        errors = outcomes.failed_requests(classified)
+        return report.publish(self.report, subjects=report.subjects(), errors=errors, refused_runs=refused_runs(runs))
 
 
 def report_on_requests(records: DataFrame, layout: str) -> Report:
@@ -73,6 +76,11 @@ class ResumableScrape:
             classified = outcomes.classify(new_runs, theirs, "exam_id", "started_at", with_records=True, layout=layout)
             self.tickets.add(load, classified.withColumn("n_runs", F.lit(1)))
 
+    def read(self) -> DataFrame:
+        """Each ticket's deciding run and outcome, how many runs asked for it, and what was saved."""
+        decision = ("exam_id", "requested", "run_id", "outcome", "n_runs")
+        return self.tickets.read().select(*decision, "student.hallticket", "student.name", "marks", "result")
+
 
 def _in_log_order(records: DataFrame) -> DataFrame:
     return records.withColumn("requested_number", F.col("requested").cast("long"))

@@ -109,9 +109,11 @@ class ResultHistory:
         digested = real.select("exam_id", ticket(), *FETCH_ORDER, content_digest().alias("content"), "result")
         self.fetches.add_unseen(digested, "seq")
         for load in self.fetches.loads_missing_from(self._versions):
-            touched = self.fetches.read_load(load).select(*SITTING).distinct()
-            fetches = checkpointed(salted_join(self.fetches.read(), touched, SITTING, ["seq"], "semi"))
-            self._versions.add(load, versions_of(fetches).withColumn("revision", F.lit(len(self._versions.loads()))))
+            fetches, revision = self.fetches.read(), len(self._versions.loads())
+            if revision:
+                touched = self.fetches.read_load(load).select(*SITTING).distinct()
+                fetches = checkpointed(salted_join(fetches, touched, SITTING, ["seq"], "semi"))
+            self._versions.add(load, versions_of(fetches).withColumn("revision", F.lit(revision)))
 
     def read(self) -> DataFrame:
         return self._versions.read().drop("revision")

@@ -10,11 +10,14 @@ from resultframe.functions.text import or_blank
 from resultframe.functions.tickets import ticket_number
 from resultframe.reports.marks import code_counts
 
+COMPACT, DETAILED = "compact", "detailed"
+
 # The columns that every report of a layout has, before and after those of the subjects.
 COMPACT_LEADING = ("hallticket", "student.name", "student.father")
 COMPACT_TRAILING = ("result",)
 DETAILED_LEADING = (*COMPACT_LEADING, "student.gender", "student.course", "result", "status")
 DETAILED_TRAILING = ("student.hallticket",)
+FIXED_COLUMNS = {COMPACT: (COMPACT_LEADING, COMPACT_TRAILING), DETAILED: (DETAILED_LEADING, DETAILED_TRAILING)}
 MEASURES = ("grade", "credits", "subject")
 
 # More codes or extra fields than this in one report point to a misread page, and are refused.
@@ -27,26 +30,27 @@ def report_headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ``ranked`` lists the codes with their number of marks, most frequent first and ties by code. ``extras``
     lists the records' upper-case fields that are not codes. ``is_numeric`` is whether all tickets are integers.
     """
-    names = F.concat(
-        _tagged("code", F.col("marks.code")),
-        _tagged("extra", F.map_keys("extras") if "extras" in records.columns else F.array().cast("array<string>")),
-        _tagged("ticket", F.array(F.when(ticket_number("student.hallticket").isNull(), "text").otherwise("number"))),
-    )
-    counted = records.select(*by, names.alias("names")).select(*by, F.inline_outer("names"))
-    counted = _within_limit(counted.groupBy(*by, "kind", "name").count(), by)
+    extras = F.map_keys("extras") if "extras" in records.columns else F.lit(None).cast("array<string>")
+    ticket_kind = F.when(ticket_number("student.hallticket").isNull(), "text").otherwise("number")
+    lists = F.create_map(F.lit("code"), "marks.code", F.lit("extra"), extras, F.lit("ticket"), F.array(ticket_kind))
+    names = records.select(*by, F.explode(lists).alias("kind", "names")).select(*by, "kind", F.explode("names"))
+    counted = names.groupBy(*by, "kind", or_blank("col").alias("name")).count()
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, value)))
 
-    by_frequency = of_kind("code", F.struct((-F.col("count")).alias("rank"), "name"))
-    headers = counted.groupBy(*by).agg(
-        F.transform(by_frequency, lambda c: F.struct(c["name"].alias("code"), (-c["rank"]).alias("n_marks"))).alias(
-            "ranked"
-        ),
+    # One name more than is allowed, beside the two kinds of ticket, is enough to refuse a report.
+    too_many = MAX_SUBJECT_COLUMNS + 3
+    entry = F.struct(F.col("name").alias("code"), F.col("count").alias("n_marks")).alias("entry")
+    gathered = _at_most(too_many, counted, by).groupBy(*by).agg(
+        of_kind("code", F.struct(-F.col("count"), entry))["entry"].alias("ranked"),
         of_kind("extra", F.col("name")).alias("extras"),
         (~F.array_contains(of_kind("ticket", F.col("name")), "text")).alias("is_numeric"),
     )
-    return headers.withColumn("extras", F.array_except("extras", "ranked.code"))
+    fits = F.size("ranked") + F.size("extras") <= MAX_SUBJECT_COLUMNS
+    message = f"a report would have over {MAX_SUBJECT_COLUMNS} subject columns; use the long marks table"
+    checked = gathered.where(F.when(fits, True).otherwise(F.raise_error(message)))
+    return checked.withColumn("extras", F.array_except("extras", "ranked.code"))
 
 
 def banded(ranked: Column) -> Column:
@@ -111,14 +115,8 @@ def name_collisions(records: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull())
 
 
-def _tagged(kind: str, names: Column) -> Column:
-    return F.transform(
-        F.coalesce(names, F.array()), lambda name: F.struct(F.lit(kind).alias("kind"), or_blank(name).alias("name"))
-    )
-
-
-def _within_limit(counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Fail while the names are still rows, before any list of them is built."""
-    numbered = counted.withColumn("_nth", F.row_number().over(Window.partitionBy(*by, "kind").orderBy("name")))
-    message = f"a report would have over {MAX_SUBJECT_COLUMNS} subject columns; use the long marks table"
-    return numbered.where(F.assert_true(F.col("_nth") <= MAX_SUBJECT_COLUMNS, message).isNull())
+def _at_most(limit: int, counted: DataFrame, by: Sequence[str]) -> DataFrame:
+    if not by:
+        return counted.limit(limit)
+    nth = F.row_number().over(Window.partitionBy(*by).orderBy("kind", "name"))
+    return counted.withColumn("_nth", nth).where(F.col("_nth") <= limit)

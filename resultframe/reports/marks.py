@@ -2,21 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import ticket
 from resultframe.operators.picking import first_per
 from resultframe.schemas import MARK_FIELDS
+from resultframe.sources.tables import spread
 
 
 def listed_marks(records: DataFrame, *keep: str, fields: Sequence[str] = MARK_FIELDS) -> DataFrame:
     """One row per list element: the ``keep`` columns, ``mark_pos``, ``hallticket`` and ``fields``. Nulls stay."""
     # Zipping single fields, unlike exploding the whole list, lets the scan skip the fields not asked for.
     wanted = F.arrays_zip(*(F.col(f"marks.{field}").alias(field) for field in fields))
-    exploded = records.select(*keep, ticket(), wanted.alias("_marks")).select(
-        *keep, "hallticket", F.posexplode("_marks").alias("mark_pos", "_mark")
-    )
+    exploded = records.select(*keep, ticket(), F.posexplode(wanted).alias("mark_pos", "_mark"))
     return exploded.select(*keep, "mark_pos", "hallticket", "_mark.*")
 
 
@@ -39,7 +38,16 @@ def first_marks_by_ticket(
     The first mark counts even if it is blank. The map has at most one entry per column of the report,
     however many records the ticket has.
     """
-    marks = report_marks(records, *by, *order, fields=["code", *measures])
+    marks = report_marks(spread(records, *by, *order), *by, *order, fields=["code", *measures])
     firsts = first_per(marks, ["hallticket", *by, "code"], [*order, "mark_pos"], carry=measures)
     entries = F.collect_list(F.struct("code", F.struct(*measures)))
     return firsts.groupBy(*by, "hallticket").agg(F.map_from_entries(entries).alias("first_marks"))
+
+
+def values_at(mapping: Column, keys: Column) -> Column:
+    """The value of each of the distinct ``keys`` in turn, null where it has none.
+
+    Zipping two maps takes one pass, whereas each single lookup would search the map from its start.
+    """
+    zipped = F.map_zip_with(F.map_from_arrays(keys, keys), mapping, lambda key, wanted, value: value)
+    return F.slice(F.map_values(zipped), F.lit(1), F.size(keys))

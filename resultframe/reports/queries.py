@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from resultframe.functions.records import ticket
 from resultframe.functions.tickets import ticket_number
 from resultframe.operators.joins import lookup_join
-from resultframe.operators.positions import with_position
+from resultframe.operators.positions import with_position, with_sorted_position
 from resultframe.reports import headers, marks
 from resultframe.reports.grouped import ReportShelf
-from resultframe.reports.single import COMPACT, DETAILED, Report, StoredReport
+from resultframe.reports.headers import COMPACT, DETAILED
+from resultframe.reports.single import Report
+from resultframe.reports.stored import StoredReport
 from resultframe.schemas import MARK_FIELDS, STUDENT_FIELDS
 from resultframe.session import run_together
 from resultframe.sources import logs
@@ -21,24 +23,23 @@ from resultframe.storage.scratch import checkpointed, output_folder
 
 def results_compact(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Show each record with its student's first grade in every subject, and store it with a column per code."""
-    return _stored_results(spark, data_dir, out, COMPACT).drop("extras")
+    return _publish(spark, data_dir, out, COMPACT, "results").packed_results().drop("extras")
 
 
 def results_detailed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Show each whole record with its student's first marks, and store it with three columns per code."""
-    return _stored_results(spark, data_dir, out, DETAILED)
+    return _publish(spark, data_dir, out, DETAILED, "results", "subjects").packed_results()
 
 
 def grades_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Give the matrix of first grades by ticket and code, and store it with a column per code."""
-    store = StoredReport(spark, output_folder(spark, out))
-    return _report(spark, data_dir, COMPACT).publish(store, only=["grades"]).packed_grades()
+    return _publish(spark, data_dir, out, COMPACT, "grades").packed_grades()
 
 
 def marks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every mark under its student's ticket, numbered in order of arrival."""
-    long = marks.report_marks(read_spread(spark, data_dir, "exam_records"), "seq")
-    numbered = with_position(long, "row_pos", ["seq", "mark_pos"])
+    long = marks.report_marks(read_table(spark, data_dir, "exam_records").orderBy("seq"), "seq")
+    numbered = with_sorted_position(long, "row_pos")
     return numbered.select("seq", "mark_pos", "row_pos", "hallticket", *MARK_FIELDS)
 
 
@@ -52,7 +53,7 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, data_dir: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Store both layouts with four tables each, and count the rows, columns and filled cells read back."""
     out = output_folder(spark, out)
-    records = read_spread(spark, data_dir, "exam_records")
+    records = read_table(spark, data_dir, "exam_records")
 
     def write(layout: str) -> DataFrame:
         return Report(records, ["seq"], layout).publish(StoredReport(spark, f"{out}/{layout}"), file_format).account()
@@ -65,8 +66,8 @@ def report_per_exam(
     spark: SparkSession, data_dir: str, out: str | None = None, exam_ids: list[int] | None = None
 ) -> DataFrame:
     """Store a compact report for each exam with only its own subjects. ``exam_ids`` rebuilds just those exams."""
-    records = read_spread(spark, data_dir, "exam_records")
-    shelf = ReportShelf(spark, output_folder(spark, out), "exam_id")
+    records = read_table(spark, data_dir, "exam_records")
+    shelf = ReportShelf(spark, output_folder(spark, out), "exam_id", own_folders=True)
     if exam_ids is None:
         shelf.publish_all(records, ["seq"])
     else:
@@ -146,9 +147,8 @@ def join_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, data_dir: str, layout: str) -> Report:
-    return Report(read_spread(spark, data_dir, "exam_records"), ["seq"], layout, ids=["seq"])
+    return Report(read_table(spark, data_dir, "exam_records"), ["seq"], layout, ids=["seq"])
 
 
-def _stored_results(spark: SparkSession, data_dir: str, out: str | None, layout: str) -> DataFrame:
-    store = StoredReport(spark, output_folder(spark, out))
-    return _report(spark, data_dir, layout).publish(store, only=["results"]).packed_results()
+def _publish(spark: SparkSession, data_dir: str, out: str | None, layout: str, *tables: str) -> StoredReport:
+    return _report(spark, data_dir, layout).publish(StoredReport(spark, output_folder(spark, out)), tables=tables)

@@ -1,29 +1,21 @@
 """One report over all given records, with a real column for every subject code."""
 
 from collections.abc import Sequence
-from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions.literals import literal
 from resultframe.functions.records import record_json, ticket
 from resultframe.functions.text import or_blank
-from resultframe.operators.joins import salted_join
-from resultframe.operators.positions import with_stored_position
+from resultframe.operators.joins import hot_keys, salted_join
 from resultframe.reports import headers
-from resultframe.reports.marks import first_marks_by_ticket, report_marks
-from resultframe.schemas import MARK_FIELDS, MARKS
+from resultframe.reports.headers import COMPACT, DETAILED, FIXED_COLUMNS
+from resultframe.reports.marks import first_marks_by_ticket, report_marks, values_at
+from resultframe.reports.stored import TABLE_NAMES, StoredReport
+from resultframe.schemas import MARK_FIELDS
+from resultframe.session import run_together
 from resultframe.storage.scratch import checkpointed
-from resultframe.storage.table_set import TableSet
-
-COMPACT, DETAILED = "compact", "detailed"
-TABLE_NAMES = ("results", "grades", "marks", "raw")
-
-_FIXED_COLUMNS = {
-    COMPACT: (headers.COMPACT_LEADING, headers.COMPACT_TRAILING),
-    DETAILED: (headers.DETAILED_LEADING, headers.DETAILED_TRAILING),
-}
 
 
 class Report:
@@ -37,29 +29,38 @@ class Report:
     """
 
     def __init__(self, records: DataFrame, order: Sequence[str], layout: str = COMPACT, ids: Sequence[str] = ()):
-        if layout not in _FIXED_COLUMNS:
+        if layout not in FIXED_COLUMNS:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
         self._measures = ["grade"] if layout == COMPACT else list(headers.MEASURES)
 
         ranked = F.col("ranked")
         codes = (headers.banded(ranked) if layout == COMPACT else ranked)["code"]
-        (found,) = headers.report_headers(records).select(codes.alias("codes"), "extras", "is_numeric").collect()
+        header = headers.report_headers(records).select(codes.alias("codes"), "extras", "is_numeric")
+        first_marks, (found,), self._hot_tickets = run_together(
+            records.sparkSession,
+            lambda: checkpointed(first_marks_by_ticket(records, order, self._measures)),
+            header.collect,
+            lambda: hot_keys(records.select(ticket()), ["hallticket"]),
+        )
         self.codes: list[str] = found.codes
         self.extras: list[str] = found.extras if layout == COMPACT else []
         self.is_numeric: bool = found.is_numeric
+        aligned = first_marks.withColumn("cells", values_at(F.col("first_marks"), literal(self.codes, "array<string>")))
+        self._cells = aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures))
 
     def results(self) -> DataFrame:
-        """One row per record, by ticket, with the first marks of that ticket from whichever record."""
-        leading, trailing = _FIXED_COLUMNS[self.layout]
+        """One row per record, by ticket, with the first marks of that ticket from whichever record.
+
+        The subjects stay in arrays through the join and the sort, and become columns only at the end.
+        """
+        leading, trailing = FIXED_COLUMNS[self.layout]
         fixed = {name: f"_fixed{index}" for index, name in enumerate([*leading[1:], *trailing])}
-        flat = self.records.select(
-            ticket(),
-            *dict.fromkeys([*self.order, *self.ids]),
-            *(F.col(name).alias(alias) for name, alias in fixed.items()),
-            *([_values_at(F.col("extras"), self.extras).alias("extras")] if self.extras else []),
-        )
-        joined = salted_join(flat, self._cells, ["hallticket"], self.order, "left")
+        carried = [F.col(name).alias(alias) for name, alias in fixed.items()]
+        if self.extras:
+            carried.append(values_at(F.col("extras"), literal(self.extras, "array<string>")).alias("extras"))
+        flat = self.records.select(ticket(), *dict.fromkeys([*self.order, *self.ids]), *carried)
+        joined = salted_join(flat, self._cells, ["hallticket"], self.order, "left", self._hot_tickets)
         if self.layout == COMPACT:
             joined = joined.withColumn("hallticket", or_blank("hallticket"))
         ordered = joined.orderBy(*headers.ticket_order(F.lit(self.is_numeric)), *self.order)
@@ -76,10 +77,6 @@ class Report:
         values = (f"coalesce({value}, '')" if self.layout == COMPACT else value for value in columns.values())
         return ordered.selectExpr(*values, *self.ids).toDF(*columns, *self.ids)
 
-    def pivot(self) -> DataFrame:
-        """One row per ticket that has marks, with the subject columns of ``results``, in no row order."""
-        return self._pivot(self._cells, self._measures, self.codes)
-
     def grades(self) -> DataFrame:
         """One row per ticket that has marks and one column per code, both in text order; null for no mark."""
         return self._pivot(self._cells.orderBy("hallticket"), ["grade"], sorted(self.codes))
@@ -92,24 +89,25 @@ class Report:
         """Each whole record as JSON in log order."""
         return raw_records(self.records, self.order)
 
+    def pivot(self) -> DataFrame:
+        """One row per ticket that has marks, with the subject columns of ``results``, in no row order."""
+        return self._pivot(self._cells, self._measures, self.codes)
+
+    def subjects(self) -> DataFrame:
+        """The detailed ``pivot`` as one list per ticket, without the codes for which it has no mark."""
+        cells = F.arrays_zip(literal(self.codes, "array<string>").alias("code"), *MARK_FIELDS[1:])
+        return self._cells.select("hallticket", F.filter(cells, lambda mark: mark["grade"].isNotNull()).alias("subjects"))
+
     def publish(
-        self, store: "StoredReport", file_format: str = "parquet", only: Sequence[str] = TABLE_NAMES, **also: DataFrame
-    ) -> "StoredReport":
+        self, store: StoredReport, file_format: str = "parquet", tables: Sequence[str] = TABLE_NAMES, **also: DataFrame
+    ) -> StoredReport:
         """Replace the report in ``store``. Tables in ``also``, such as rejects, are replaced along with it."""
-        builders = {"results": self.results, "grades": self.grades, "marks": self.marks, "raw": self.raw}
         notes = {"layout": self.layout, "codes": self.codes, "extras": self.extras, "ids": self.ids}
-        return store.publish({**{name: builders[name]() for name in only}, **also}, file_format, **notes)
-
-    @cached_property
-    def _cells(self) -> DataFrame:
-        """Per ticket, one array for each measure with a cell for each of ``codes``."""
-        by_ticket = first_marks_by_ticket(self.records, self.order, self._measures)
-        aligned = by_ticket.select("hallticket", _values_at(F.col("first_marks"), self.codes).alias("cells"))
-        return checkpointed(aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures)))
+        return store.publish({**{name: getattr(self, name)() for name in tables}, **also}, file_format, notes)
 
     def _pivot(self, cells: DataFrame, measures: list[str], codes: list[str]) -> DataFrame:
         columns = self._subject_columns(measures, codes)
-        stored = headers.storable_names(list(columns), sum(_FIXED_COLUMNS[self.layout], ()))
+        stored = headers.storable_names(list(columns), sum(FIXED_COLUMNS[self.layout], ()))
         return cells.selectExpr("hallticket", *columns.values()).toDF("hallticket", *map(stored.get, columns))
 
     def _subject_columns(self, measures: list[str], codes: list[str]) -> dict[str, str]:
@@ -122,72 +120,12 @@ class Report:
         }
 
 
-class StoredReport(TableSet):
-    """A published report. Its notes hold the true ``codes`` and ``extras`` behind any escaped column names."""
-
-    def packed_results(self) -> DataFrame:
-        """``results`` under a schema that does not depend on the data, with each row's stored ``row_pos``.
-
-        Compact reports give ``grades`` and ``extras`` as arrays in column order. Detailed ones give
-        ``subjects``, the marks that the row has.
-        """
-        published = self.published()
-        layout, codes, ids = published["layout"], published["codes"], published["ids"]
-        leading = [name.removeprefix("student.") for name in _FIXED_COLUMNS[layout][0]]
-        table = self.read("results", published)
-        cells = [f"c{index}" for index in range(len(table.columns) - len(leading) - len(ids))]
-        numbered = with_stored_position(table.toDF(*leading, *cells, *ids), "row_pos")
-
-        if layout == COMPACT:
-            grades, result, extras = cells[: len(codes)], cells[len(codes)], cells[len(codes) + 1 :]
-            packed = [_array_of(grades).alias("grades"), F.col(result).alias("result"), _array_of(extras).alias("extras")]
-        else:
-            fields = {name: _array_of(cells[index:-1:3]) for index, name in enumerate(headers.MEASURES)}
-            fields["code"] = literal(codes, "array<string>")
-            subjects = F.arrays_zip(*(fields[name].alias(name) for name in MARK_FIELDS))
-            packed = [F.filter(subjects, lambda mark: mark["grade"].isNotNull()).cast(MARKS).alias("subjects")]
-        return numbered.select(*ids, "row_pos", *leading, *packed)
-
-    def packed_grades(self) -> DataFrame:
-        """``grades`` with its cells as one array, and each row's stored ``row_pos``."""
-        table = self.read("grades")
-        cells = [f"c{index}" for index in range(len(table.columns) - 1)]
-        numbered = with_stored_position(table.toDF("hallticket", *cells), "row_pos")
-        return numbered.select("hallticket", "row_pos", _array_of(cells).alias("grades"))
-
-    def account(self) -> DataFrame:
-        """For each of the four tables as read back: its rows, its columns and its cells that hold something."""
-        published = self.published()
-
-        def describe(name: str) -> DataFrame:
-            table = self.read(name, published)
-            cells = [f"c{index}" for index in range(len(table.columns))]
-            filled = F.size(F.filter(_array_of(cells), lambda cell: cell != ""))
-            return table.toDF(*cells).select(
-                F.lit(published["layout"]).alias("layout"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("n_rows"),
-                F.lit(len(cells)).alias("n_columns"),
-                F.coalesce(F.sum(filled), F.lit(0)).alias("n_filled"),
-            )
-
-        return reduce(DataFrame.unionByName, map(describe, TABLE_NAMES))
-
-
 def long_marks(records: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    ordered = report_marks(records, *by, *order).orderBy(*by, *order, "mark_pos")
-    return ordered.select(*by, "hallticket", *MARK_FIELDS)
+    """The marks in log order. Sorting the records before they are exploded moves far fewer rows."""
+    return report_marks(records.orderBy(*by, *order), *by).drop("mark_pos")
 
 
 def raw_records(records: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Records that were read from JSON keep their text, and with it any unknown members."""
+    """The records as JSON in log order. Those read from JSON keep their text, and so any unknown members."""
     text = F.col("json") if "json" in records.columns else record_json()
     return records.orderBy(*by, *order).select(*by, text.alias("json"))
-
-
-def _values_at(mapping: Column, keys: list[str]) -> Column:
-    return F.transform(literal(keys, "array<string>"), lambda key: mapping[key])
-
-
-def _array_of(columns: list[str]) -> Column:
-    return F.expr(f"CAST(array({', '.join(columns)}) AS array<string>)")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions import markup
-from resultframe.functions.per_value import map_texts
+from resultframe.functions.per_value import map_texts_with
 from resultframe.functions.records import no_marks, placeholder_student, ticket
 from resultframe.operators.joins import salted_join
 from resultframe.operators.picking import last_per
@@ -177,7 +177,7 @@ def mismatches(accepted: DataFrame) -> DataFrame:
 
 
 def _scan(html: Column, table_ids: list[str]) -> Column:
-    return map_texts(partial(markup.scan_page, table_ids=table_ids), markup.PAGE_TYPE, html)
+    return map_texts_with(partial(markup.page_reader, table_ids), markup.PAGE_TYPE, html)
 
 
 def _cell(grid: Column, row: int, cell: int) -> Column:

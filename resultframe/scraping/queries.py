@@ -59,7 +59,7 @@ def extract_result(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_marks(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the marks on each student's newest page as a long table with one folder per exam."""
     marks = pages.newest_marks(_accepted_pages(spark, data_dir))
-    stored = TableSet(spark, output_folder(spark, out)).publish({"marks": marks}, divide_by=["exam_id"])
+    stored = TableSet(spark, output_folder(spark, out)).publish({"marks": marks}, partitionBy="exam_id")
     return stored.read("marks")
 
 

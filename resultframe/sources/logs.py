@@ -30,7 +30,10 @@ def is_tidy(line: Column | str) -> Column:
 
 
 def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``."""
+    """The lines of all files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``.
+
+    Spark's text source takes a byte-order mark at the very start of a file as its encoding, not as text.
+    """
     scan = spark.read.text(require_folder(spark, folder), recursiveFileLookup=True)
     return number_lines(scan.select(F.col("_metadata.file_path").alias("log_id"), "value"))
 
@@ -38,7 +41,7 @@ def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
 def number_lines(scan: DataFrame) -> DataFrame:
     """Turn a text scan with a ``log_id`` into numbered lines."""
     numbered = with_line_position(scan, "line_pos", ["log_id"])
-    return numbered.select("log_id", (F.col("line_pos") + 1).alias("line_no"), F.col("value").alias("line"))
+    return numbered.select("log_id", (F.col("line_pos") + 1).alias("line_no"), F.make_valid_utf8("value").alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

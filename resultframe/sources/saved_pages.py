@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from resultframe.scraping.pages import SITE, PageLayout
 from resultframe.session import task_count
+from resultframe.sources.tables import file_count
 from resultframe.storage.folder import require_folder
 from resultframe.storage.table_set import TableSet
 
@@ -30,16 +31,16 @@ def read_saved_pages(spark: SparkSession, folder: str, layout: PageLayout = SITE
     pages = files.select(
         F.regexp_extract(path, _PAGE_PATH, 1).try_cast("long").alias("exam_id"),
         _percent_decoded(F.regexp_extract(path, r"/ticket-([^/]*)\.html$", 1)).alias("hallticket"),
-        F.col("value").alias("html"),
+        F.make_valid_utf8("value").alias("html"),
     )
     # Spark gives a task only a few dozen small files, which would store the table in as many splinters.
-    n_tasks = max(task_count(spark), len(files._jdf.inputFiles()) // _PAGES_PER_STORED_FILE)
+    n_tasks = max(task_count(spark), file_count(files) // _PAGES_PER_STORED_FILE)
     return pages.withColumn("has_marker", layout.has_marker()).coalesce(n_tasks)
 
 
-def import_saved_pages(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Store a folder of saved pages as the table ``pages`` at ``out``, and return that table."""
-    return TableSet(spark, out).publish({"pages": read_saved_pages(spark, folder)}).read("pages")
+def import_saved_pages(spark: SparkSession, folder: str, out: str) -> TableSet:
+    """Store a folder of saved pages as the table ``pages`` at ``out``."""
+    return TableSet(spark, out).publish({"pages": read_saved_pages(spark, folder)})
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -1,11 +1,16 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+import math
 from itertools import pairwise
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.schemas import TABLES
+from resultframe.storage.folder import Folder
+
+_SMALLEST_SPLIT = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,12 +28,19 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(table, *table.columns[:2])
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Repartition a scan that would leave half the cores idle. A large scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores, F.xxhash64(*keys))
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Repartition rows that come from too few bytes for Spark to use half the cores. Large input is not shuffled."""
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < file_count(rows) <= cores // 2:
+        return rows
+    n_splits = sum(math.ceil(Folder(spark, unquote(file)).size() / _SMALLEST_SPLIT) for file in rows.inputFiles())
+    return rows.repartition(cores, F.xxhash64(*keys)) if n_splits <= cores // 2 else rows
+
+
+def file_count(rows: DataFrame) -> int:
+    """The number of files behind ``rows``, without copying their names to Python."""
+    return len(rows._jdf.inputFiles())
 
 
 def in_loads(table: DataFrame, arrival: Column, n_loads: int = 2) -> dict[str, DataFrame]:

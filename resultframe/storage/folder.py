@@ -14,9 +14,15 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
+    def uri(self) -> str:
+        return self._files.makeQualified(self._resolve("")).toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
+    def size(self) -> int:
+        return self._files.getContentSummary(self._resolve("")).getLength()
+
     def names_in(self, name: str = "") -> list[str]:
         """The sorted names inside a subfolder; none if it does not exist."""
         if not self.exists(name):
@@ -46,6 +52,10 @@ class Folder:
             raise ValueError("the folder itself is never removed")
         self._files.delete(self._resolve(name), True)
 
+    def remove_at_exit(self) -> None:
+        """Have a folder that the caller made itself removed when the application ends."""
+        self._files.deleteOnExit(self._resolve(""))
+
     def _resolve(self, name: str):
         return self._hadoop_path(self.path_of(name))
 

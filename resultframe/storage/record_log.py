@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -47,8 +47,8 @@ class RecordLog(Output):
 
         folder = self.new_folder(base)
         piece = F.lpad(F.array_position(F.lit(pending).cast(f"array<{dict(records.dtypes)[by]}>"), F.col(by)), 5, "0")
-        lines = records.where(F.col(by).isin(pending)).select(piece.alias("piece"), *order, self._line())
-        lines.orderBy("piece", *order).drop(*order).write.partitionBy("piece").text(self.folder.path_of(folder))
+        ordered = records.where(F.col(by).isin(pending)).withColumn("piece", piece).orderBy("piece", *order)
+        ordered.select("piece", self._line()).write.partitionBy("piece").text(self.folder.path_of(folder))
         for number, value in enumerate(pending, 1):
             part = {"folder": folder, "files": f"{folder}/piece={number:05d}", "name": f"{by}={value}"}
             base = self.commit(base, [*base["parts"], part])
@@ -72,7 +72,7 @@ class RecordLog(Output):
         parsed = F.from_json("value", self._line_schema, {"mode": "FAILFAST"})
         return lines.withColumn("_record", parsed).select("_record.*", *lines.columns).withColumnRenamed("value", "json")
 
-    def _line(self):
+    def _line(self) -> Column:
         return record_json(*self._origin).alias("value")
 
     def _write(self, base: dict, name: str, records: DataFrame, order: Sequence) -> dict:

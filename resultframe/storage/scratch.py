@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from resultframe.storage.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,11 +16,13 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on a single machine falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not configured and context.master.partition("[")[0] != "local":
+    configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if configured and not (in_use or "").startswith(Folder(spark, configured).uri() + "/"):
+        context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="resultframe-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="resultframe-"))
     return context.getCheckpointDir()
 
 
@@ -39,8 +43,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute wide rows once into Parquet, from which each later step reads only its own columns."""
+    """Compute wide rows once into Parquet, from which each later step reads only its own columns.
+
+    The files last as long as the application.
+    """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
     rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,6 +1,5 @@
 """Named tables that are replaced together."""
 
-from collections.abc import Sequence
 from functools import partial
 from typing import Self
 
@@ -20,14 +19,14 @@ class TableSet(Output):
     """The tables that one job writes, such as a report or a clean table with its quarantine."""
 
     def publish(
-        self, tables: dict[str, DataFrame], file_format: str = "parquet", divide_by: Sequence[str] = (), **notes
+        self, tables: dict[str, DataFrame], file_format: str = "parquet", notes: dict | None = None, **options
     ) -> Self:
         """Write all ``tables``, then put them in place of whatever was published before.
 
-        ``divide_by`` names partition columns, and ``notes`` are kept with the tables.
+        ``notes`` are kept with the tables, and ``options`` such as ``partitionBy`` go to Spark's writer.
         """
         base = self.current()
-        self.commit(base, [{**notes, **self._write(base, tables, file_format, divide_by)}])
+        self.commit(base, [{**(notes or {}), **self._write(base, tables, file_format, **options)}])
         return self
 
     def published(self) -> dict:
@@ -48,16 +47,14 @@ class TableSet(Output):
         table = self.spark.read.load(self.path_of(name, part), file_format, schema, **READ_OPTIONS[file_format])
         return table if table.columns == schema.names else table.select(*schema.names)
 
-    def _write(
-        self, base: dict, tables: dict[str, DataFrame], file_format: str = "parquet", divide_by: Sequence[str] = ()
-    ) -> dict:
+    def _write(self, base: dict, tables: dict[str, DataFrame], file_format: str = "parquet", **options) -> dict:
         if file_format not in WRITE_OPTIONS:
             raise ValueError(f"file_format must be one of {sorted(WRITE_OPTIONS)}, not {file_format!r}")
         folder = self.new_folder(base)
 
         def write(name: str) -> None:
             writer = tables[name].write.options(**WRITE_OPTIONS[file_format])
-            writer.save(self.folder.path_of(f"{folder}/{name}"), file_format, partitionBy=list(divide_by) or None)
+            writer.save(self.folder.path_of(f"{folder}/{name}"), file_format, **options)
 
         run_together(self.spark, *(partial(write, name) for name in tables))
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}

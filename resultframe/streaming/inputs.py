@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from resultframe.schemas import TABLES
-from resultframe.sources.tables import read_table, table_path
+from resultframe.sources.tables import file_count, read_table, table_path
 from resultframe.storage.table_set import TableSet
 
 
@@ -25,12 +25,13 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, landing: str, n
     so that a restarted job finds the same files again.
     """
     stored = read_table(spark, data_dir, table)
-    folder, n_files = table_path(data_dir, table), len(stored.inputFiles())
+    folder, n_files = table_path(data_dir, table), file_count(stored)
     if n_files < n_batches:
         landed = TableSet(spark, landing)
         if not landed.exists():
-            landed.publish({table: stored.repartition(n_batches * spark.sparkContext.defaultParallelism)})
-        folder, n_files = landed.path_of(table), len(landed.read(table).inputFiles())
+            rows_per_file = stored.count() // (n_batches * spark.sparkContext.defaultParallelism) + 1
+            landed.publish({table: stored}, maxRecordsPerFile=rows_per_file)
+        folder, n_files = landed.path_of(table), file_count(landed.read(table))
     return follow_folder(spark, folder, table, math.ceil(n_files / n_batches))
 
 

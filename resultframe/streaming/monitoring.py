@@ -42,7 +42,13 @@ class RunProgress(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         self._tickets.add(load, asked_for(batch, self._runs))
         touched = batch.select("run_id").distinct()
-        tickets = self._tickets.read(lambda rows: lookup_join(rows, touched, ["run_id"], ["requested"], "semi"))
+        ((lowest, highest),) = batch.agg(F.min("run_id"), F.max("run_id")).collect()
+
+        def of_touched_runs(tickets: DataFrame) -> DataFrame:
+            nearby = tickets.where(F.col("run_id").between(lowest, highest))
+            return lookup_join(nearby, touched, ["run_id"], ["requested"], "semi")
+
+        tickets = self._tickets.read(of_touched_runs)
         counts = tickets.groupBy("run_id").agg(
             F.count_if("is_answered").alias("n_answered"),
             F.count_if(~F.col("is_answered")).alias("n_failed"),
@@ -114,12 +120,17 @@ class Outages(StreamJob):
     def apply(self, batch: DataFrame, load: str) -> None:
         self.failures.add(load, batch)
         stored = self._spells.read()
-        ((earliest,),) = batch.agg(F.min(F.unix_micros("fetched_at"))).collect()
-        settled = stored.where(F.unix_micros("last_at") < earliest - self._gap)
-        settled_until = settled.groupBy("exam_id").agg(F.max("last_at").alias("settled_until"))
-        failures = lookup_join(self.failures.read(), settled_until, ["exam_id"], ["response_id"], "left")
-        unsettled = failures.where("settled_until IS NULL OR fetched_at > settled_until")
-        self._spells.replace(load, settled.unionByName(failure_spells(unsettled, self._gap)))
+        earliest = batch.agg(F.min(F.unix_micros("fetched_at"))).first()[0]
+        is_settled = F.unix_micros("last_at") < earliest - self._gap
+        since = F.least(F.min(F.unix_micros("first_at")), F.lit(earliest)).alias("since")
+        reopened = stored.where(~is_settled)
+
+        # One bound for all exams lets the scan skip old files. The join then applies each exam's own.
+        overall = F.timestamp_micros(F.lit(reopened.agg(since).first()[0]))
+        recent = self.failures.read().where(F.col("fetched_at") >= overall)
+        bounded = lookup_join(recent, reopened.groupBy("exam_id").agg(since), ["exam_id"], ["response_id"], "left")
+        unsettled = bounded.where(F.unix_micros("fetched_at") >= F.coalesce("since", F.lit(earliest)))
+        self._spells.replace(load, stored.where(is_settled).unionByName(failure_spells(unsettled, self._gap)))
 
     def read(self) -> DataFrame:
         """The spells that are long enough to count, whether or not they have ended."""

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from resultframe.plans.scrape import Scrape, report_on_requests
-from resultframe.reports.single import COMPACT, Report, StoredReport
+from resultframe.reports.headers import COMPACT
+from resultframe.reports.single import Report
+from resultframe.reports.stored import StoredReport
 from resultframe.schemas import RECORD, TABLES
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for

@@ -57,6 +57,11 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(0))
+
+
 @pytest.fixture(scope="session")
 def data_folder(table_choice, tmp_path_factory):
     if table_choice == "empty":
