@@ -21,7 +21,8 @@ def grade_shares(records: DataFrame) -> DataFrame:
 def pass_rates(records: DataFrame) -> DataFrame:
     """Pass rates by exam, college and course, with every subtotal. A student counts once per exam."""
     sittings = first_per(_real_records(records, "student.course", "result"), ["hallticket", "exam_id"], ["seq"])
-    placed = sittings.withColumns({"college": or_blank(college_of("hallticket")), "course": F.upper(or_blank("course"))})
+    placed = sittings.withColumns({"college": college_of("hallticket"), "course": F.upper("course")})
+    placed = placed.fillna("", ["college", "course"])
     levels = ["exam_id", "college", "course"]
     totals = placed.rollup(*levels).agg(
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),

@@ -57,7 +57,8 @@ FROM standing GROUP BY hallticket
 
 OPEN_BACKLOGS = f"""
 SELECT hallticket, code, count(*) AS n_attempts, first(exam_id ORDER BY published_at, exam_id) AS first_exam_id,
-       last(exam_id ORDER BY published_at, exam_id) AS last_exam_id, last(grade ORDER BY published_at, exam_id) AS last_grade
+       last(exam_id ORDER BY published_at, exam_id) AS last_exam_id,
+       last(grade ORDER BY published_at, exam_id) AS last_grade
 FROM ({GRADED_MARKS}) JOIN exams USING (exam_id) GROUP BY ALL HAVING NOT bool_or(is_pass)
 """
 
@@ -68,7 +69,8 @@ FROM (SELECT exam_id, code, coalesce(grade, '') AS grade, count(*) AS n_students
 
 RESULT_ROLLUP = f"""
 WITH sittings AS (
-    SELECT exam_id, CASE WHEN regexp_full_match(hallticket, '[0-9]{{7,}}') THEN left(hallticket, -6) ELSE '' END AS college,
+    SELECT exam_id,
+           CASE WHEN regexp_full_match(hallticket, '[0-9]{{7,}}') THEN left(hallticket, -6) ELSE '' END AS college,
            upper(coalesce(course, '')) AS course, result
     FROM ({PROMOTE_KEY}) WHERE hallticket <> '' AND status IS DISTINCT FROM 'NO_RESULT'
     QUALIFY row_number() OVER (PARTITION BY exam_id, hallticket ORDER BY seq) = 1
@@ -111,7 +113,8 @@ SELECT *, n_students / sum(n_students) OVER (PARTITION BY term_no, result) AS sh
 
 COLLEGE_SUBJECT_OUTLIERS = f"""
 WITH colleges AS (
-    SELECT exam_id, code, left(hallticket, -6) AS college, count(*) AS n_students, count(*) FILTER (NOT is_pass) AS n_failed
+    SELECT exam_id, code, left(hallticket, -6) AS college, count(*) AS n_students,
+           count(*) FILTER (NOT is_pass) AS n_failed
     FROM ({GRADED_MARKS}) WHERE regexp_full_match(hallticket, '[0-9]{{7,}}') GROUP BY ALL
 ), rated AS (
     SELECT *, sum(n_failed) OVER subject / sum(n_students) OVER subject AS overall_rate
@@ -135,7 +138,8 @@ WITH RECURSIVE failed AS (
 ), subsets(exam_id, hallticket, codes) AS (
     SELECT exam_id, hallticket, [code] FROM failed
     UNION ALL
-    SELECT exam_id, hallticket, codes || [code] FROM subsets JOIN failed USING (exam_id, hallticket) WHERE code > codes[-1]
+    SELECT exam_id, hallticket, codes || [code] FROM subsets JOIN failed USING (exam_id, hallticket)
+    WHERE code > codes[-1]
 ), baskets AS (
     SELECT count(DISTINCT (exam_id, hallticket)) AS n FROM failed
 )

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from resultframe import catalog
 from resultframe.plans import convert
@@ -25,7 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="resultframe", description="Run exam-result jobs on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, action, *places: str) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, *places: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
         for place in places:
@@ -34,7 +34,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command("list", _list)
     command("run", _run, "data", "out").add_argument("query", choices=catalog.named_queries(), metavar="QUERY")
-    command("convert-logs", _convert_logs, "logs", "out").add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
+    convert_logs = command("convert-logs", _convert_logs, "logs", "out")
+    convert_logs.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     command("convert-files", _convert_files, "files", "out")
     command("import-pages", _import_pages, "pages", "out")
     return parser

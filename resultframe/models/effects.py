@@ -8,7 +8,8 @@ over the students in a single pass. So the fit is exact and needs no iteration.
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from resultframe.analytics.grading import GradeScale, graded_marks, scored_marks
@@ -78,25 +79,27 @@ def estimate_grades(records: DataFrame, scale: GradeScale) -> DataFrame:
     same_kind = Window.partitionBy("hallticket", is_lab(F.col("code")))
 
     lowest_graded_code = F.min(F.when(F.col("points").isNotNull(), F.col("code"))).over(sitting)
+    is_test = is_held_out() & (F.col("code") == lowest_graded_code)
     marks = scored_marks(records, scale).select("exam_id", "hallticket", "code", "points").repartition("hallticket")
-    marks = checkpointed(marks.withColumn("split", split("points", is_held_out() & (F.col("code") == lowest_graded_code))))
+    marks = checkpointed(marks.withColumn("split", split("points", is_test)))
     effects = fit_effects(totals_per_subject(marks.where(is_train())))
 
-    def corrected(over, penalty: float) -> Column:
+    def corrected(over: WindowSpec, penalty: float) -> Column:
         error = F.when(is_train(), F.col("points") - F.col("estimate"))
         return F.col("estimate") + F.coalesce(F.sum(error).over(over), F.lit(0)) / (F.count(error).over(over) + penalty)
 
+    within_scale = F.greatest(F.lit(scale.lowest), F.least(F.lit(scale.highest), "estimate"))
     return (
         marks.join(effects.eases, "code", "left")
         .withColumn("estimate", effects.mean + F.coalesce("ease", F.lit(0)))
         .withColumn("estimate", corrected(student, PENALTY))
         .withColumn("estimate", corrected(same_kind, _LEANING_PENALTY))
-        .select(*marks.columns, F.greatest(F.lit(scale.lowest), F.least(F.lit(scale.highest), "estimate")).alias("estimate"))
+        .select(*marks.columns, within_scale.alias("estimate"))
     )
 
 
-def _solve(sums) -> tuple[float, list[tuple[str, float]]]:
-    """Solve the equations given by a pandas frame with one row per pair of codes that share a student."""
+def _solve(sums: pd.DataFrame) -> tuple[float, list[tuple[str, float]]]:
+    """Solve the equations given by one row per pair of codes that share a student."""
     if len(set(sums.code_a) | set(sums.code_b)) > MAX_CODES:
         raise ValueError(f"subject effects are fitted for at most {MAX_CODES} codes")
     own = sums[sums.code_a == sums.code_b]

@@ -70,14 +70,15 @@ def predict_failures(records: DataFrame, scale: GradeScale, exams: DataFrame) ->
         "failed_share": F.round(so_far("n_failed", "n"), 1),
     }
     label = F.first("n_failed").over(by_term.rangeBetween(1, 1)) > 0
-    terms = checkpointed(terms.withColumns({"label": label, **features}).withColumn("split", split("label", is_held_out())))
+    terms = terms.withColumns({"label": label, **features})
+    terms = checkpointed(terms.withColumn("split", split("label", is_held_out())))
 
     examples = _weighted_examples(terms, features, F.col("label"))
     labels = [row.label for row in examples.select("label").distinct().collect()]
     risk = F.lit(labels[0] if labels else 0.5)
     if len(labels) == 2:
-        model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, weightCol="weight").fit(examples)
-        terms, risk = model.transform(_with_vector(terms, features)), F.col("prediction")
+        logistic = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3, weightCol="weight")
+        terms, risk = logistic.fit(examples).transform(_with_vector(terms, features)), F.col("prediction")
     return terms.select("hallticket", "term_no", "label", "split", risk.alias("risk"))
 
 

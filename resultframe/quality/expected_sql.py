@@ -66,7 +66,8 @@ WITH unused AS (
     FROM ({PROMOTE_KEY}) WHERE regexp_full_match(hallticket, '[1-9][0-9]{{0,17}}')
     GROUP BY n HAVING bool_and(status IS NOT DISTINCT FROM 'NO_RESULT')
 )
-SELECT min(n) AS start_ticket, max(n) AS end_ticket, count(*) AS n_tickets, CAST(sum(n_records) AS BIGINT) AS n_placeholders
+SELECT min(n) AS start_ticket, max(n) AS end_ticket, count(*) AS n_tickets,
+       CAST(sum(n_records) AS BIGINT) AS n_placeholders
 FROM (SELECT *, n - row_number() OVER (ORDER BY n) AS stretch FROM unused) GROUP BY stretch
 """
 
@@ -104,13 +105,15 @@ WITH fetches AS (
     SELECT exam_id, student.hallticket, fetched_at, seq, result, struct_pack(student, marks, result) AS content
     FROM exam_records WHERE student.hallticket <> '' AND status IS DISTINCT FROM 'NO_RESULT'
 ), flagged AS (
-    SELECT *, content IS DISTINCT FROM lag(content) OVER (PARTITION BY exam_id, hallticket ORDER BY fetched_at, seq) AS opens
-    FROM fetches
+    SELECT *, content IS DISTINCT FROM lag(content) OVER sitting AS opens
+    FROM fetches WINDOW sitting AS (PARTITION BY exam_id, hallticket ORDER BY fetched_at, seq)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY exam_id, hallticket ORDER BY fetched_at, seq) AS nth FROM flagged
+    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY exam_id, hallticket ORDER BY fetched_at, seq) AS nth
+    FROM flagged
 )
 SELECT exam_id, hallticket, CAST(nth AS INT) AS version_no, min(seq) FILTER (opens) AS first_seq,
-       min(fetched_at) AS valid_from, lead(min(fetched_at)) OVER (PARTITION BY exam_id, hallticket ORDER BY nth) AS valid_to,
+       min(fetched_at) AS valid_from,
+       lead(min(fetched_at)) OVER (PARTITION BY exam_id, hallticket ORDER BY nth) AS valid_to,
        count(*) AS n_fetches, min(result) AS result
 FROM numbered GROUP BY exam_id, hallticket, nth
 """
@@ -129,7 +132,8 @@ WITH RECURSIVE spellings AS (
     SELECT hallticket, hallticket FROM spellings
     UNION
     SELECT r.hallticket, b.hallticket
-    FROM reached r JOIN spellings a ON a.hallticket = r.other JOIN spellings b ON a.name = b.name AND a.father = b.father
+    FROM reached r JOIN spellings a ON a.hallticket = r.other
+    JOIN spellings b ON a.name = b.name AND a.father = b.father
 )
 SELECT hallticket, min(other) AS person_ticket, count(DISTINCT other) AS n_tickets FROM reached GROUP BY hallticket
 """

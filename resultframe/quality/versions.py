@@ -43,9 +43,8 @@ def shadowed(records: DataFrame) -> DataFrame:
     )
     shown = firsts.where("differs").drop("differs").toDF(*key, "shown_seq", "shown_grade", "shown_exam")
     hidden = salted_join(marks, shown, key, ["seq"]).where(F.col("grade") != F.col("shown_grade"))
-    return hidden.selectExpr(
-        "seq", "mark_pos", *key, "grade AS hidden_grade", "shown_seq", "shown_grade", "exam_id = shown_exam AS same_exam"
-    )
+    same_exam = "exam_id = shown_exam AS same_exam"
+    return hidden.selectExpr("seq", "mark_pos", *key, "grade AS hidden_grade", "shown_seq", "shown_grade", same_exam)
 
 
 def revaluations(records: DataFrame, scale: GradeScale) -> DataFrame:

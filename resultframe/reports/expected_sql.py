@@ -25,7 +25,8 @@ _STEPS = f"""
 WITH long_marks AS (
     SELECT *, {{report}} AS report FROM ({REPORT_MARKS})
 ), firsts AS (
-    SELECT * FROM long_marks QUALIFY row_number() OVER (PARTITION BY report, hallticket, code ORDER BY seq, mark_pos) = 1
+    SELECT * FROM long_marks
+    QUALIFY row_number() OVER (PARTITION BY report, hallticket, code ORDER BY seq, mark_pos) = 1
 ), counted AS (
     SELECT report, code, count(*) AS n_marks, contains(code, 'LAB') AS is_lab FROM long_marks GROUP BY ALL
 ), codes AS (
@@ -66,7 +67,8 @@ RESULTS_DETAILED = f"""
     SELECT hallticket, list(struct_pack(code, subject, credits, grade) ORDER BY n_marks DESC, code) AS subjects
     FROM firsts JOIN codes USING (code) GROUP BY hallticket
 )
-SELECT seq, row_number() OVER (ORDER BY CASE WHEN is_numeric THEN number END, hallticket NULLS LAST, seq) - 1 AS row_pos,
+SELECT seq,
+       row_number() OVER (ORDER BY CASE WHEN is_numeric THEN number END, hallticket NULLS LAST, seq) - 1 AS row_pos,
        hallticket, name, father, gender, course, result, status, coalesce(subjects, []) AS subjects
 FROM flat LEFT JOIN subject_lists USING (hallticket)
 """
@@ -80,7 +82,8 @@ GROUP BY t.hallticket
 """
 
 MARKS_TABLE = f"""
-SELECT seq, mark_pos, row_number() OVER (ORDER BY seq, mark_pos) - 1 AS row_pos, hallticket, code, subject, credits, grade
+SELECT seq, mark_pos, row_number() OVER (ORDER BY seq, mark_pos) - 1 AS row_pos, hallticket, code, subject, credits,
+       grade
 FROM ({REPORT_MARKS})
 """
 
@@ -96,7 +99,8 @@ WRITE_REPORT = f"""
     SELECT 'compact' AS layout, 'results' AS table_name, unnest([hallticket, name, father, result] || grades) AS cell
     FROM compact
     UNION ALL
-    SELECT 'detailed', 'results', unnest([hallticket, name, father, gender, course, result, status, hallticket]) FROM flat
+    SELECT 'detailed', 'results', unnest([hallticket, name, father, gender, course, result, status, hallticket])
+    FROM flat
     UNION ALL SELECT 'detailed', 'results', unnest([grade, credits, subject]) FROM flat JOIN firsts USING (hallticket)
     UNION ALL SELECT NULL, 'grades', hallticket FROM (SELECT DISTINCT hallticket FROM firsts)
     UNION ALL SELECT NULL, 'grades', grade FROM firsts

@@ -96,7 +96,8 @@ class Report:
     def subjects(self) -> DataFrame:
         """The detailed ``pivot`` as one list per ticket, without the codes for which it has no mark."""
         cells = F.arrays_zip(literal(self.codes, "array<string>").alias("code"), *MARK_FIELDS[1:])
-        return self._cells.select("hallticket", F.filter(cells, lambda mark: mark["grade"].isNotNull()).alias("subjects"))
+        present = F.filter(cells, lambda mark: mark["grade"].isNotNull())
+        return self._cells.select("hallticket", present.alias("subjects"))
 
     def publish(
         self, store: StoredReport, file_format: str = "parquet", tables: Sequence[str] = TABLE_NAMES, **also: DataFrame

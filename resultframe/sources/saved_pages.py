@@ -23,7 +23,7 @@ def page_path(exam_id: Column, ticket: Column) -> Column:
 
 
 def read_saved_pages(spark: SparkSession, folder: str, layout: PageLayout = SITE) -> DataFrame:
-    """One row per ticket file: ``exam_id`` (null outside an exam's folder), ``hallticket``, ``html``, ``has_marker``."""
+    """One row per ticket file: ``exam_id`` (null if no folder has it), ``hallticket``, ``html``, ``has_marker``."""
     files = spark.read.text(
         require_folder(spark, folder), wholetext=True, recursiveFileLookup=True, pathGlobFilter="ticket-*.html"
     )

@@ -69,8 +69,8 @@ class RecordLog(Output):
         else:
             lines = self.spark.read.text(paths, recursiveFileLookup=True)
             lines = with_line_position(lines, position) if position else lines
-        parsed = F.from_json("value", self._line_schema, {"mode": "FAILFAST"})
-        return lines.withColumn("_record", parsed).select("_record.*", *lines.columns).withColumnRenamed("value", "json")
+        parsed = lines.withColumn("_record", F.from_json("value", self._line_schema, {"mode": "FAILFAST"}))
+        return parsed.select("_record.*", *lines.columns).withColumnRenamed("value", "json")
 
     def _line(self) -> Column:
         return record_json(*self._origin).alias("value")

@@ -13,7 +13,9 @@ from resultframe.streaming import ingest, monitoring, reporting
 from resultframe.streaming.inputs import replay_table
 from resultframe.streaming.job import StreamJob
 
-_NO_RESULTS = "seq long, row_pos long, hallticket string, name string, father string, grades array<string>, result string"
+_COMPACT_RESULTS = (
+    "seq bigint, row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
+)
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -40,7 +42,7 @@ def stream_first_marks(spark: SparkSession, data_dir: str, out: str | None = Non
 def stream_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the compact report current while records arrive, adding a column for each new subject."""
     report = _replay(reporting.LiveReport(spark, output_folder(spark, out)), data_dir, "exam_records").report
-    return report.packed_results().drop("extras") if report.exists() else local_frame(spark, _NO_RESULTS)
+    return report.packed_results().drop("extras") if report.exists() else local_frame(spark, _COMPACT_RESULTS)
 
 
 def stream_finalize(spark: SparkSession, data_dir: str, out: str | None = None, refresh: bool = True) -> DataFrame:

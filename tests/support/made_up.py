@@ -74,7 +74,7 @@ def response(response_id, ticket, html, run_id=1, exam_id=1, seconds=None, statu
 ODD_LINES = [
     None,
     "",
-    " \t 　",
+    " \t\u00a0\u3000",
     "{}",
     "null",
     "17",
@@ -91,16 +91,18 @@ ODD_LINES = [
     '{"student": {"name": "bad \\q escape"}, "marks": [], "result": null}',
     '{"student": {"name": "one", "name": null, "other": "x"}, "marks": [{"grade": "A", "grade": "B"}], "result": null}',
     '{"student": {"name": "\\"\\\\\\/\\b\\f\\n\\r\\t"}, "marks": [], "result": "{}", "status": null}',
-    "﻿" + record_line("1"),
-    " " + record_line("2", mark("MTH", "A")) + " \r",
+    "\ufeff" + record_line("1"),
+    "\u00a0" + record_line("2", mark("MTH", "A")) + "\u2003\r",
     record_line("3") + record_line("3"),
     record_line("4") + " # checked",
     'saved {"note": "{", "inner": ' + record_line("5") + "} and " + record_line("6")[:-9],
-    '{"student":\r{"hallticket": 7, "name": "A B \\u00e9 \\ud83d\\ude00", "father": true, "course": {"a": 1}}}',
+    '{"student":\r{"hallticket": 7, "name": "A\u2028B \\u00e9 \\ud83d\\ude00", "father": true, "course": {"a": 1}}}',
     '{"student": "none", "marks": "none", "result": ["x"], "status": 1.50e+3}',
     '{"student": {"hallticket": "8"}, "student": {"name": "later"}, "Result": "x", "hallticket": "OLD"}',
-    '{"marks": [null, 3, [], {"code": 101, "credits": 4.0, "grade": false, "note": 1}, {"code": "SGPA", "grade": "O"}]}',
-    '{"student": {"hallticket": "9"}, "SGPA": 8.50, "RANK_2": null, "FEE": {"DUE": -0, "paid": true, "BY": {"k": [1, {}]}}}',
+    '{"marks": [null, 3, [], {"code": 101, "credits": 4.0, "grade": false, "note": 1}, '
+    '{"code": "SGPA", "grade": "O"}]}',
+    '{"student": {"hallticket": "9"}, "SGPA": 8.50, "RANK_2": null, '
+    '"FEE": {"DUE": -0, "paid": true, "BY": {"k": [1, {}]}}}',
     '{"a.b": 1, "a": {"b": [ ], "c": {"z": "é \\" ", "y": 1E2}}, "TAGS": [1], "E": {}, "123": 1, "RESULT": "up"}',
     '{"student": {"hallticket": {"n": 1}}, "status": "NO_RESULT"}',
 ]
@@ -108,7 +110,7 @@ ODD_LINES = [
 ODD_BODIES = [
     None,
     "",
-    " \n ",
+    " \n\u00a0",
     "[]",
     "[ ]",
     "[",
@@ -119,11 +121,11 @@ ODD_BODIES = [
     "[{}][{}]",
     "[{}] x",
     "[NaN]",
-    f' \n[ {record_line("10", mark("MTH", "A"))} ,\r\n 1, null, "{{}}", [{{}}], {record_line("9")} ]\n',
+    f'\u00a0\n[ {record_line("10", mark("MTH", "A"))} ,\r\n 1, null, "{{}}", [{{}}], {record_line("9")} ]\n',
     f"[{record_line('11')}, {record_line('12')}, {record_line('13')[:30]}",
-    "﻿[{}]",
+    "\ufeff[{}]",
     json.dumps(json.loads(record_line("14", mark("MTH", "B"))), indent=1),
-    f"{record_line('15')}\r{record_line('16')}\r\n\n{record_line('17')} {record_line('18')}",
+    f"{record_line('15')}\r{record_line('16')}\r\n\n{record_line('17')}\u2028{record_line('18')}",
     "[{}]",
     "[{}]",
     "",
@@ -131,11 +133,22 @@ ODD_BODIES = [
 ]
 
 _CODES = ["MTH", "MTH", "ENG", "ENG", "PHY", "ART", "CSLAB", "LAB-2", "Phylab", "EL.1", "924", "MTH ", "mth"]
-_ODD_CODES = [None, "", "Result", "seq", "a`b", "\U0001f600", "Ａ", "hallticket"]
+_ODD_CODES = [None, "", "Result", "seq", "a`b", "\U0001f600", "\uff21", "hallticket"]
 _GRADES = ["F", "F", "AB", "C", "B", "A", "A", "O", "O", None, "", "a", "WH"]
 _CREDITS = ["3", "3", "4", "1.5", "4.0", "2", "0", "-", " 3", "3\n", "1e1", "", None]
 _NAMES = ["ANA LI", "ana  li ", "ANNA LI", "ANA LÌ", "BO", "B", "CY DEE", "CYD EE", "\U0001f600 LI", " ", "", None]
-_ODD_TICKETS = [None, "", " 7", "+8", "-3", "007", "9X", "1234567\n", "١٢٣٤٥٦٧", "9223372036854775808"]
+_ODD_TICKETS = [
+    None,
+    "",
+    " 7",
+    "+8",
+    "-3",
+    "007",
+    "9X",
+    "1234567\n",
+    "\u0661\u0662\u0663\u0664\u0665\u0666\u0667",
+    "9223372036854775808",
+]
 _LARGEST = 2**63 - 1
 
 
@@ -144,14 +157,23 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     kinds = [(1, "regular", 0), (1, "supplementary", 9), (2, "regular", 9), (4, "regular", 5)]
     exams = [
-        {"exam_id": no, "url": "https://results.example", "title": "Exam", "term_no": term, "kind": kind, "published_at": at(s)}
+        {
+            "exam_id": no,
+            "url": "https://results.example",
+            "title": "Exam",
+            "term_no": term,
+            "kind": kind,
+            "published_at": at(s),
+        }
         for no, (term, kind, s) in enumerate(kinds, 1)
     ]
     records = _records(chance)
     lines = [*ODD_LINES, *(_as_line(row) for row in records[:60])]
     chance.shuffle(lines)
     bodies = [*ODD_BODIES, "\n".join(filter(None, lines)), "[" + ",".join(map(_as_line, records[60:90])) + "]"]
-    bounds = [(8, 12), (10, 20), (21, 21), (95, 104), (8, 12), (23, 30), (5, None), (9, 3), (_LARGEST - 1, _LARGEST), (-2, 1)]
+    bounds = [
+        (8, 12), (10, 20), (21, 21), (95, 104), (8, 12), (23, 30), (5, None), (9, 3), (_LARGEST - 1, _LARGEST), (-2, 1)
+    ]
     runs = [run(no, *bounds[no % len(bounds)], exam_id=1 + no // 12, seconds=chance.randrange(4)) for no in range(16)]
     return {
         "exams": exams,
@@ -191,19 +213,35 @@ def _records(chance: random.Random) -> list[dict]:
         exam_id = chance.choice([1, 1, 1, 2, 3, 3, 4, 99])
         odd = _ODD_TICKETS[2:6] if exam_id == 3 else _ODD_TICKETS
         ticket = tickets[0] if chance.random() < 0.33 else chance.choice(odd if chance.random() < 0.2 else tickets)
-        details = {"name": chance.choice(_NAMES), "father": chance.choice(_NAMES), "course": chance.choice(["BA", "ba", None])}
+        details = {
+            "name": chance.choice(_NAMES), "father": chance.choice(_NAMES), "course": chance.choice(["BA", "ba", None])
+        }
         result = chance.choice(["PASSED", "Passed", "PROMOTED", "FAILED", "", None])
-        row = record(seq, ticket, *_marks(chance), exam_id=exam_id, seconds=chance.randrange(40), result=result, **details)
+        row = record(
+            seq, ticket, *_marks(chance), exam_id=exam_id, seconds=chance.randrange(40), result=result, **details
+        )
         damage = chance.random()
         if damage < 0.15:
             unused = chance.choice([ticket, str(chance.randrange(95, 125))])
-            row.update(student={**dict.fromkeys(STUDENT_FIELDS), "hallticket": unused}, marks=[], result=None, status="NO_RESULT")
+            row.update(
+                student={**dict.fromkeys(STUDENT_FIELDS), "hallticket": unused},
+                marks=[],
+                result=None,
+                status="NO_RESULT",
+            )
         elif damage < 0.3:
-            row.update(chance.choice([{"student": None}, {"marks": None}, {"marks": [None]}, {"status": "NO_RESULT"}, {"status": ""}]))
+            row.update(
+                chance.choice(
+                    [{"student": None}, {"marks": None}, {"marks": [None]}, {"status": "NO_RESULT"}, {"status": ""}]
+                )
+            )
         elif damage < 0.55 and rows:
             row = {**rows[-1], "seq": seq}
         rows.append(row)
-    rows += [record(2000 + roll, f"11112{roll:03d}", mark("PHY", "F"), *[mark("ART", "F")][: roll % 20]) for roll in range(20)]
+    rows += [
+        record(2000 + roll, f"11112{roll:03d}", mark("PHY", "F"), *[mark("ART", "F")][: roll % 20])
+        for roll in range(20)
+    ]
     rows += [record(3000 + roll, f"12112{roll:03d}", mark("PHY", "O"), name=f"N{roll}") for roll in range(30)]
     rows.append(record(4000, "1", exam_id=5))
     chance.shuffle(rows)

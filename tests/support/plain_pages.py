@@ -59,7 +59,9 @@ def scan(html):
     builder.close()
     elements = builder.stack[0].elements()
     tables = [next((element for element in elements if element.id == table_id), None) for table_id in TABLE_IDS]
-    grids = [table and [[cell.text() for cell in row.elements("td")] for row in table.elements("tr")] for table in tables]
+    grids = [
+        table and [[cell.text() for cell in row.elements("td")] for row in table.elements("tr")] for table in tables
+    ]
     return [element.id for element in elements if element.id], grids
 
 

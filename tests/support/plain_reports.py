@@ -30,12 +30,16 @@ def ranked_codes(records):
 def compact_codes(records):
     ranked = ranked_codes(records)
     theory = [code for code in ranked if "LAB" not in code]
-    return sorted(ranked, key=lambda code: 1 if "LAB" in code else 0 if 2 * theory.index(code) + 2 <= len(theory) else 2)
+    return sorted(
+        ranked, key=lambda code: 1 if "LAB" in code else 0 if 2 * theory.index(code) + 2 <= len(theory) else 2
+    )
 
 
 def row_positions(tickets):
     numeric = all(t and re.fullmatch(" *[+-]?[0-9]+ *", t) and -(2**63) <= int(t) < 2**63 for t in tickets)
-    order = sorted(range(len(tickets)), key=lambda i: (int(tickets[i]) if numeric else 0, tickets[i] is None, tickets[i] or ""))
+    order = sorted(
+        range(len(tickets)), key=lambda i: (int(tickets[i]) if numeric else 0, tickets[i] is None, tickets[i] or "")
+    )
     return {index: position for position, index in enumerate(order)}
 
 
@@ -60,7 +64,9 @@ def detailed_rows(records):
         {
             "row_pos": positions[index],
             **{name: record[name] for name in ("hallticket", "name", "father", "gender", "course", "result", "status")},
-            "subjects": [firsts[record["hallticket"], code] for code in codes if (record["hallticket"], code) in firsts],
+            "subjects": [
+                firsts[record["hallticket"], code] for code in codes if (record["hallticket"], code) in firsts
+            ],
         }
         for index, record in enumerate(records)
     ]

@@ -79,7 +79,9 @@ def test_similar_names_are_those_found_by_comparing_all_pairs(spark, data):
 def test_subject_difficulty_is_at_the_minimum(spark, data):
     marks = data.sql(GRADED_MARKS)
     rows = rows_of(models.subject_difficulty(spark, data.path))
-    plain = data.sql(f"SELECT code, count(*) AS n_marks, avg(points) AS mean_points FROM ({GRADED_MARKS}) GROUP BY code")
+    plain = data.sql(
+        f"SELECT code, count(*) AS n_marks, avg(points) AS mean_points FROM ({GRADED_MARKS}) GROUP BY code"
+    )
     assert_same_rows(without(rows, "adjusted_points"), plain)
 
     # The loss is strictly convex, so it is at its minimum exactly where its gradient vanishes.

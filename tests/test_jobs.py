@@ -108,7 +108,9 @@ def test_a_snapshot_loses_no_record_and_leaves_nothing_else(spark, tmp_path):
 def test_every_record_is_either_clean_or_in_quarantine(spark, awkward, tmp_path):
     quality.validate_records(spark, awkward.path, tmp_path)
     stored = TableSet(spark, tmp_path)
-    assert_same_rows(stored.read("clean").union(stored.read("quarantine").drop("problems")), awkward.rows("exam_records"))
+    assert_same_rows(
+        stored.read("clean").union(stored.read("quarantine").drop("problems")), awkward.rows("exam_records")
+    )
 
 
 def test_consolidation_sets_aside_what_gave_no_record(spark, tmp_path):

@@ -9,8 +9,9 @@ from tests.support.tables import frame, rows_of
 
 # Made-up pieces of markup, to be joined in any order and so mostly into broken pages.
 PIECES = [
-    *("<table id=AutoNumber3>", "<DIV title='a > b' ID=\"AutoNumber4\">", "<tr id = 'AutoNumber5'>", "<p id=autonumber3>"),
-    *("<input id=AutoNumber4>", "<p data-id=AutoNumber3>", "<p title='id=AutoNumber3'>", "<p id=x id='&#65;utoNumber3'>"),
+    *("<table id=AutoNumber3>", "<DIV title='a > b' ID=\"AutoNumber4\">", "<tr id = 'AutoNumber5'>"),
+    *("<p id=autonumber3>", "<input id=AutoNumber4>", "<p data-id=AutoNumber3>", "<p title='id=AutoNumber3'>"),
+    "<p id=x id='&#65;utoNumber3'>",
     *("<table>", "</table>", "</div>", "</p>", "<b>", "</B >", "</span>", "<br>", "<br/>", "<td/>", "<a href=x/>"),
     *["<tr>", "<TR VALIGN=top>", "</tr>", "<td>", "<td class='v'>", "</td>", "</TD>", "<th>", "</th>"] * 3,
     *("<!-- <td>x</td> -->", "<script>'<tr><td>y'</script>", "<STYLE>td{}</STYLE>", "<scripted>"),
@@ -34,7 +35,9 @@ def test_text_nodes_are_stripped_and_joined_without_separator():
 
 
 def test_unclosed_cells_nest_and_inner_tables_count():
-    assert cells("<tr><td>a<td>b<td>c</tr><tr><td><table><tr><td>d</table>e") == [["abc", "bc", "c"], ["de", "d"], ["d"]]
+    assert cells(
+        "<tr><td>a<td>b<td>c</tr><tr><td><table><tr><td>d</table>e"
+    ) == [["abc", "bc", "c"], ["de", "d"], ["d"]]
 
 
 def test_a_page_cut_inside_markup_keeps_what_came_before():

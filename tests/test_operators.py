@@ -84,7 +84,9 @@ def test_sliced_groups_look_back_and_ahead_like_whole_ones(spark, as_if_large):
     described = along_groups(local_frame(spark, "key int, step int, value int", rows), ["key"], ["step"], describe)
     expected = []
     for key, step, _ in rows:
-        earlier, later = ([value for other, _, value in part if other == key] for part in (rows[:step], rows[step + 1 :]))
+        earlier, later = (
+            [value for other, _, value in part if other == key] for part in (rows[:step], rows[step + 1 :])
+        )
         known = [value for value in earlier if value is not None]
         expected.append((step, [None, *earlier][-1], [*later, None][0], max(known, default=None), sum(known)))
     assert tuples(described.select("step", "before.value", "after.value", "top", "total")) == expected
@@ -92,7 +94,9 @@ def test_sliced_groups_look_back_and_ahead_like_whole_ones(spark, as_if_large):
 
 def test_one_long_range_swallows_ranges_in_later_slices(spark, as_if_large):
     bounds = [(0, 300), *((low, low + 1) for low in range(10, 400, 10))]
-    ranges = local_frame(spark, "key int, id int, low long, high long", [(1, no, *pair) for no, pair in enumerate(bounds)])
+    ranges = local_frame(
+        spark, "key int, id int, low long, high long", [(1, no, *pair) for no, pair in enumerate(bounds)]
+    )
     chained = with_stretch_start(ranges, ["key"], "low", "high", "id", gap=1)
     assert tuples(chained.select("low", "stretch_start")) == [(low, 0 if low <= 300 else low) for low, _ in bounds]
 
@@ -136,5 +140,7 @@ def test_every_pair_within_two_edits_is_found(spark, as_if_large):
 
 
 def test_sharing_a_name_does_not_make_texts_candidates(spark):
-    texts = spark.range(3_000).selectExpr("id", "1 AS group", "concat('A VERY COMMON NAME', left(md5(string(id)), 18)) AS text")
+    texts = spark.range(3_000).selectExpr(
+        "id", "1 AS group", "concat('A VERY COMMON NAME', left(md5(string(id)), 18)) AS text"
+    )
     assert max(Counter(row.id_a for row in candidate_pairs(texts).collect()).values(), default=0) <= 2

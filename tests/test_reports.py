@@ -140,7 +140,9 @@ def test_rebuilding_one_exam_leaves_the_others_as_they_are(spark, tmp_path):
     queries.report_per_exam(spark, archive("before", "F", [1, 2, 3]), out)
     files_before = {path: path.read_bytes() for path in out.rglob("part-*")}
     rows = rows_of(queries.report_per_exam(spark, archive("after", "A", [1, 2]), out, exam_ids=[2, 3]))
-    assert sorted((row["exam_id"], row["header"][3], row["cells"][3]) for row in rows) == [(1, "C1", "F"), (2, "C2", "A")]
+    assert sorted(
+        (row["exam_id"], row["header"][3], row["cells"][3]) for row in rows
+    ) == [(1, "C1", "F"), (2, "C2", "A")]
     assert all(path.read_bytes() == content for path, content in files_before.items())
 
     shelf = ReportShelf(spark, out, "exam_id")

@@ -16,7 +16,9 @@ from tests.support.tables import frame
 
 
 def failing(spark):
-    return spark.range(4).select(F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("made-up fault")).alias("id"))
+    return spark.range(4).select(
+        F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("made-up fault")).alias("id")
+    )
 
 
 def test_publishing_replaces_all_tables_at_once(spark, tmp_path):
@@ -57,7 +59,20 @@ def test_a_commit_over_another_writers_is_refused(spark, tmp_path):
 
 
 def test_csv_gives_back_every_text(spark, tmp_path):
-    texts = [None, "", " a ", 'say "x"', '"', "a,b", "two\nlines", "cr\rlf\r\n", "back\\", "#no comment", "é\U0001f600", "null"]
+    texts = [
+        None,
+        "",
+        " a ",
+        'say "x"',
+        '"',
+        "a,b",
+        "two\nlines",
+        "cr\rlf\r\n",
+        "back\\",
+        "#no comment",
+        "é\U0001f600",
+        "null",
+    ]
     rows = [(text, other) for text in texts for other in (text, None, "z")]
     table = local_frame(spark, "a string, b string", rows).coalesce(1).toDF("student.name", "odd, name ")
     stored = TableSet(spark, tmp_path).publish({"t": table}, "csv").read("t")
@@ -67,7 +82,9 @@ def test_csv_gives_back_every_text(spark, tmp_path):
 
 def test_a_merge_table_adds_each_load_once_and_keeps_few_parts(spark, tmp_path):
     def table():
-        return MergeTable(spark, tmp_path, "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")))
+        return MergeTable(
+            spark, tmp_path, "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
+        )
 
     assert table().read().isEmpty()
     n_parts = []

@@ -102,7 +102,9 @@ def test_ingest_lists_failures_apart_and_can_bound_its_memory(spark, tmp_path):
 
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
     for seq in range(4):
-        write_table(tmp_path / f"exam_records.parquet/{seq}.parquet", "exam_records", [record(seq, "1", mark("MTH", "A"))])
+        write_table(
+            tmp_path / f"exam_records.parquet/{seq}.parquet", "exam_records", [record(seq, "1", mark("MTH", "A"))]
+        )
     (row,) = catalog.named_queries()["stream_first_marks"](spark, str(tmp_path), tmp_path / "out").collect()
     assert (row.seq, row.n_marks) == (0, 4)
     assert not (tmp_path / "out/landing").exists()
