@@ -25,7 +25,7 @@ def student_profiles(records: DataFrame, scale: GradeScale, n_profiles: int = 5)
     students = checkpointed(means.dropna())
     assembler = VectorAssembler(inputCols=_AXES, outputCol="features")
     pairs = checkpointed(assembler.transform(students.groupBy(*_AXES).agg(F.count("*").cast("double").alias("weight"))))
-    if pairs.isEmpty():
+    if pairs.count() < 2:
         return students.withColumn("cluster_no", F.lit(0))
 
     model = KMeans(k=n_profiles, weightCol="weight", maxIter=100, tol=0.01, seed=1).fit(pairs)

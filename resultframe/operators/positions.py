@@ -49,6 +49,14 @@ def with_line_position(scan: DataFrame, name: str, within: Sequence[str] = ()) -
     return _number_chunks(checkpointed(chunked), name, within, chunk_order)
 
 
+def in_stored_order(scan: DataFrame) -> DataFrame:
+    """The rows of a table in the order of its files, which Spark does not keep when it reads several."""
+    place = F.struct(
+        file_order(F.col("_metadata.file_name")), "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    return scan.withColumn("_place", place).orderBy("_place").drop("_place")
+
+
 def file_order(path: Column) -> Column:
     """A sort key for paths that holds even when the counters in Spark's file names outgrow their padding."""
     counter = r"((?:^|/)part-|[-.]c)"

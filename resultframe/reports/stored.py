@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.operators.joins import salted_join
-from resultframe.operators.positions import with_stored_position
+from resultframe.operators.positions import in_stored_order, with_stored_position
 from resultframe.reports.headers import COMPACT, FIXED_COLUMNS
 from resultframe.storage.table_set import TableSet
 
@@ -20,6 +20,10 @@ _COLUMNS_PER_SCAN = 48
 class StoredReport(TableSet):
     """A published report. Its notes hold the true ``codes`` and ``extras`` behind any escaped column names."""
 
+    def in_order(self, name: str) -> DataFrame:
+        """One table with its rows in report order."""
+        return in_stored_order(self.read(name))
+
     def packed_results(self) -> DataFrame:
         """``results`` under a schema that does not depend on the data, with each row's stored ``row_pos``.
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from resultframe.functions import strict_json
 from resultframe.functions.per_value import map_texts
 from resultframe.functions.text import matches, stripped
+from resultframe.operators.joins import broadcast_if_small
 from resultframe.operators.positions import with_line_position
 from resultframe.schemas import RECORD, RECORD_FIELDS
 from resultframe.storage.folder import require_folder
@@ -29,19 +30,38 @@ def is_tidy(line: Column | str) -> Column:
     return matches(line, _tidy_line_pattern()) & (F.octet_length(line) <= _LONGEST_TIDY_LINE)
 
 
-def read_log_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``.
+def read_log_folder(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
+    """The lines of the files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``.
 
-    Spark's text source takes a byte-order mark at the very start of a file as its encoding, not as text.
+    LF, CRLF and CR end a line. ``larger_than`` selects files by their size in bytes.
     """
-    scan = spark.read.text(require_folder(spark, folder), recursiveFileLookup=True)
-    return number_lines(scan.select(F.col("_metadata.file_path").alias("log_id"), "value"))
+    scan = spark.read.text(require_folder(spark, folder), lineSep="\n", recursiveFileLookup=True)
+    chosen = scan.where(F.col("_metadata.file_size") > larger_than).withColumn("log_id", F.col("_metadata.file_path"))
+    return number_lines(chosen, F.split(F.regexp_replace("value", r"\r\z", ""), r"\r"))
 
 
-def number_lines(scan: DataFrame) -> DataFrame:
-    """Turn a text scan with a ``log_id`` into numbered lines."""
-    numbered = with_line_position(scan, "line_pos", ["log_id"])
-    return numbered.select("log_id", (F.col("line_pos") + 1).alias("line_no"), F.make_valid_utf8("value").alias("line"))
+def number_lines(scan: DataFrame, lines_of_value: Column | None = None) -> DataFrame:
+    """Number the lines of each ``log_id`` in a scan of text files that was split at line feeds.
+
+    Spark drops a byte-order mark from the start of a file. It is put back where a file's size shows that it was
+    there, so that a line is judged alike wherever it stands.
+    """
+    lines_of_value = F.array("value") if lines_of_value is None else lines_of_value
+    pieces = scan.select(
+        "log_id",
+        "_metadata.file_name",
+        "_metadata.file_size",
+        (F.octet_length("value") + 1).alias("n_bytes"),
+        F.posexplode(lines_of_value).alias("piece", "line"),
+    )
+    numbered = with_line_position(pieces, "line_pos", ["log_id"])
+    unread = F.max("file_size") - F.sum(F.when(F.col("piece") == 0, F.col("n_bytes")))
+    files = numbered.groupBy("log_id", "file_name").agg(F.min("line_pos").alias("line_pos"), unread.alias("unread"))
+    # The mark has three bytes, and the last line feed may be missing.
+    marked = files.where(F.col("unread").isin(2, 3)).select("log_id", "line_pos", F.lit("\ufeff").alias("mark"))
+    restored = numbered.join(broadcast_if_small(marked) or marked, ["log_id", "line_pos"], "left")
+    line = F.make_valid_utf8(F.concat_ws("", "mark", "line"))
+    return restored.select("log_id", (F.col("line_pos") + 1).alias("line_no"), line.alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -124,6 +124,7 @@ ODD_BODIES = [
     f'\u00a0\n[ {record_line("10", mark("MTH", "A"))} ,\r\n 1, null, "{{}}", [{{}}], {record_line("9")} ]\n',
     f"[{record_line('11')}, {record_line('12')}, {record_line('13')[:30]}",
     "\ufeff[{}]",
+    '\ufeff{"result": "first"}\r\n{}',
     json.dumps(json.loads(record_line("14", mark("MTH", "B"))), indent=1),
     f"{record_line('15')}\r{record_line('16')}\r\n\n{record_line('17')}\u2028{record_line('18')}",
     "[{}]",
@@ -182,6 +183,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "responses": _responses(chance, runs),
         "log_lines": [
             {"log_id": 77, "line_no": 1, "line": "no record in this log"},
+            {"log_id": 78, "line_no": 1, "line": "\ufeff{}"},
+            {"log_id": 78, "line_no": 2, "line": "{}"},
             *({"log_id": chance.choice([9, 10, 10, 2**40]), "line_no": no, "line": x} for no, x in enumerate(lines, 1)),
         ],
         "result_files": [{"file_id": no, "file_name": "a.json", "body": body} for no, body in enumerate(bodies)],

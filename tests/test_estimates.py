@@ -5,15 +5,17 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from resultframe.analytics import queries as analytics
 from resultframe.analytics.expected_sql import GRADE_POINT_AVERAGES, GRADED_MARKS, SCORED_MARKS
 from resultframe.models import queries as models
 from resultframe.quality import queries as quality
 from resultframe.reports.expected_sql import EXPLODE_MARKS, PROMOTE_KEY
+from tests.support.made_up import GRADE_SCALE, mark, record
 from tests.support.plain_pages import grouped, pick
 from tests.support.plain_text import edit_distance
-from tests.support.tables import assert_same_rows, rows_of
+from tests.support.tables import assert_same_rows, rows_of, write_tables
 
 HELD_OUT = "right(hallticket, 1) IN ('0', '5')"
 SPLIT = f"CASE WHEN label IS NULL THEN 'unlabelled' WHEN {HELD_OUT} THEN 'test' ELSE 'train' END AS split"
@@ -167,3 +169,44 @@ def test_profiles_are_tight_clusters(spark, data):
         print(f"variance left within clusters: {left:.3f}")
         assert (squared.argmin(axis=1) == own).mean() >= 0.95
         assert left <= 0.3
+
+
+def sitting(seq, ticket, exam_id, grade, result="PASSED"):
+    return record(seq, ticket, mark("MTH", grade), mark("CSLAB", grade), exam_id=exam_id, result=result)
+
+
+@pytest.mark.parametrize(
+    "records",
+    [
+        pytest.param([sitting(1, "10", 1, "A")], id="nothing to train on"),
+        pytest.param([sitting(1, "11", 1, "A"), sitting(2, "11", 3, "A")], id="one label"),
+        pytest.param(
+            [sitting(1, "11", 1, "A"), sitting(2, "11", 3, "A"), sitting(3, "12", 1, "A"), sitting(4, "12", 3, "F")],
+            id="equal features",
+        ),
+        pytest.param(
+            [sitting(1, "11", 1, "O"), sitting(2, "11", 3, "A"), sitting(3, "12", 1, "F"), sitting(4, "12", 3, "F")],
+            id="separable",
+        ),
+    ],
+)
+def test_models_cope_with_hardly_any_data(spark, awkward, tmp_path, records):
+    path = write_tables(tmp_path, exam_records=records, exams=awkward.rows("exams"), grade_scale=GRADE_SCALE).path
+    can_train = records[0]["student"]["hallticket"] != "10"
+    assert {
+        row.predicted for row in models.predict_missing_result(spark, path).collect()
+    } == {"PASSED" if can_train else None}
+    assert all(0 <= row.risk <= 1 for row in models.predict_next_term_failure(spark, path).collect())
+    assert all(0 <= row.estimate <= 10 for row in models.estimate_missing_grades(spark, path).collect())
+    assert all(0 <= row.cluster_no < 5 for row in models.cluster_students(spark, path).collect())
+
+
+def test_held_out_grades_and_later_terms_do_not_reach_their_own_estimates(spark, awkward, tmp_path):
+    def estimates(hidden_grade):
+        held_out = [sitting(9001, "770", 1, "B"), record(9002, "770", mark("ART", hidden_grade), exam_id=3)]
+        tables = {"exams": awkward.rows("exams"), "exam_records": awkward.rows("exam_records") + held_out}
+        path = write_tables(tmp_path / hidden_grade, grade_scale=GRADE_SCALE, **tables).path
+        risks = models.predict_next_term_failure(spark, path).where("term_no = 1").select("hallticket", "risk")
+        return rows_of(models.estimate_missing_grades(spark, path).drop("points")) + rows_of(risks)
+
+    assert_same_rows(estimates("F"), estimates("O"))

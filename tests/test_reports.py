@@ -66,6 +66,15 @@ def test_the_compact_report(lines, tmp_path, as_if_large):
     assert stored(report, "rejects")[1:] == [[1, 4, "MALFORMED", LOG[3]]]
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_tables_read_back_in_report_order(spark, tmp_path, as_if_large, file_format):
+    rows = [record(seq, str(200 - seq), mark("MTH", "A"), name="N" * seq) for seq in range(200)]
+    report = Report(frame(spark, "exam_records", rows), ["seq"]).publish(StoredReport(spark, tmp_path), file_format)
+    tickets = [str(number) for number in range(1, 201)]
+    for name, expected in {"results": tickets, "grades": sorted(tickets), "marks": tickets[::-1]}.items():
+        assert [row.hallticket for row in report.in_order(name).collect()] == expected
+
+
 def test_the_detailed_report(spark, lines, tmp_path, as_if_large):
     records = logs.accepted_lines(logs.parse_lines(lines)).drop("json")
     report = Report(records, logs.LINE_KEY, headers.DETAILED).publish(StoredReport(spark, tmp_path))
