@@ -26,6 +26,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     """For rows of ``id``, ``group`` and ``text``, distinct pairs ``id_a`` < ``id_b`` of one group.
 
     They include every pair within ``MAX_EDITS`` edits, and few others. The caller measures the distance.
+    The texts of a group should be distinct, or else their copies all become pairs.
     """
     n_tasks = task_count(texts.sparkSession)
     sized = texts.repartition(n_tasks, "id").withColumn("size", F.length("text"))
@@ -50,9 +51,10 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
     n_tiles = F.ceil(F.col("n_indexed") / TILE_TEXTS)
     indexed = shared.where("is_indexed").select("signature", F.pmod(F.xxhash64("id"), n_tiles).alias("tile"), "id")
-    probing = shared.select("signature", F.explode(F.sequence(F.lit(0), n_tiles - 1)).alias("tile"), "id")
-    tiles = (n_tasks, "signature", "tile")
-    met = indexed.repartition(*tiles).join(probing.toDF("signature", "tile", "other").repartition(*tiles), [*tiles[1:]])
+    every_tile = F.explode(F.sequence(F.lit(0), n_tiles - 1))
+    probing = shared.select("signature", every_tile.alias("tile"), F.col("id").alias("other"))
+    tile = ["signature", "tile"]
+    met = indexed.repartition(n_tasks, *tile).hint("merge").join(probing.repartition(n_tasks, *tile), tile)
     pairs = met.where(F.col("id") != F.col("other"))
     return pairs.select(F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")).distinct()
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultframe.operators.joins import lookup_join
 from resultframe.operators.picking import last_per
 from resultframe.reports.headers import DETAILED
 from resultframe.reports.single import Report
@@ -72,7 +71,7 @@ class ResumableScrape:
         self.runs.add_unseen(runs, "run_id")
         for load in self.runs.loads_missing_from(self.tickets):
             new_runs = self.runs.read_load(load)
-            theirs = lookup_join(responses, new_runs.select("run_id"), ["run_id"], ["response_id"], "semi")
+            theirs = outcomes.near_runs(responses, new_runs)
             classified = outcomes.classify(new_runs, theirs, "exam_id", "started_at", with_records=True, layout=layout)
             self.tickets.add(load, classified.withColumn("n_runs", F.lit(1)))
 

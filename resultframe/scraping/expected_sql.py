@@ -30,7 +30,7 @@ FROM responses WHERE error IS NULL AND contains(html, 'Personal Details')
 """
 
 STRAY_RESPONSES = f"""
-WITH judged AS (
+WITH checked AS (
     SELECT response_id, r.run_id, r.hallticket,
            CASE WHEN s.run_id IS NULL THEN 'NO_RUN'
                 WHEN (start_ticket <= end_ticket) IS NOT TRUE THEN 'BAD_RANGE'
@@ -41,5 +41,5 @@ WITH judged AS (
     LEFT JOIN scrape_runs s ON s.run_id = r.run_id
     LEFT JOIN ({_TICKETS}) t ON t.run_id = r.run_id AND t.hallticket = r.hallticket
 )
-SELECT *, count(*) AS n_deliveries FROM judged WHERE reason IS NOT NULL GROUP BY ALL
+SELECT *, count(*) AS n_deliveries FROM checked WHERE reason IS NOT NULL GROUP BY ALL
 """

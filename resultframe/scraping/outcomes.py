@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.operators.intervals import ticket_stretches
-from resultframe.operators.joins import lookup_join
+from resultframe.operators.joins import broadcast_if_small, lookup_join
 from resultframe.operators.picking import last_per
 from resultframe.schemas import NO_RESULT, RECORD_FIELDS
 from resultframe.scraping.pages import SITE, PageLayout, answers, is_logged
@@ -18,6 +18,14 @@ def of_any_run(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("run_id").isNotNull())
 
 
+def near_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
+    """At least the responses of ``runs``, and as few others as can be told apart without shuffling pages."""
+    ((lowest, highest),) = runs.agg(F.min("run_id"), F.max("run_id")).collect()
+    nearby = responses.where(F.col("run_id").between(lowest, highest))
+    run_ids = broadcast_if_small(runs.select("run_id"))
+    return nearby if run_ids is None else nearby.join(run_ids, "run_id", "semi")
+
+
 def last_responses(rows: DataFrame, **totals: Column) -> DataFrame:
     """Of several responses to one request, the one with the highest ``response_id`` counts."""
     return last_per(rows, REQUEST, ["response_id"], **totals)
@@ -25,7 +33,8 @@ def last_responses(rows: DataFrame, **totals: Column) -> DataFrame:
 
 def match_requests(runs: DataFrame, last: DataFrame, *keep: str) -> DataFrame:
     """Every requested ticket with its row of ``last_responses``, or nulls if there is none."""
-    return requested_tickets(runs, *keep).join(last, REQUEST, "left")
+    # Spark sizes the tickets by the few runs that they come from, and might otherwise broadcast billions.
+    return requested_tickets(runs, *keep).hint("merge").join(last, REQUEST, "left")
 
 
 def with_unanswered(runs: DataFrame, last: DataFrame, *keep: str) -> DataFrame:
@@ -52,8 +61,8 @@ def failed_requests(outcomes: DataFrame) -> DataFrame:
 
 def summarise_runs(runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE) -> DataFrame:
     """How each run's tickets ended. Unanswered tickets are counted by subtraction, not listed."""
-    requested = asked_for(responses.withColumn("requested", F.col("hallticket")), runs).drop("requested")
-    last = last_responses(answers(requested, layout).select(*REQUEST, "response_id", "outcome"))
+    answered = answers(of_any_run(responses), layout).select(*REQUEST, "response_id", "outcome")
+    last = asked_for(last_responses(answered), runs)
     outcomes = {"n_saved": "SAVED", "n_no_result": NO_RESULT, "n_failed": "ERROR"}
     counts = last.groupBy("run_id").agg(
         F.count("*").alias("n_responses"),
@@ -85,11 +94,11 @@ def strays(runs: DataFrame, responses: DataFrame) -> DataFrame:
         .when(F.col("range_state") != "VALID", "BAD_RANGE")
         .when(~is_in_range("hallticket"), "NOT_REQUESTED")
     )
-    judged = lookup_join(distinct, ranges, ["run_id"], ["response_id"], "left")
-    judged = checkpointed(judged.select(*distinct.columns, reason.alias("reason")))
-    requested = judged.where(F.col("reason").isNull())
+    checked = lookup_join(distinct, ranges, ["run_id"], ["response_id"], "left")
+    checked = checkpointed(checked.select(*distinct.columns, reason.alias("reason")))
+    requested = checked.where(F.col("reason").isNull())
     counting = requested.groupBy("run_id", "hallticket").agg(F.max("response_id").alias("response_id"))
-    return judged.join(counting, "response_id", "anti").fillna({"reason": "SUPERSEDED"})
+    return checked.join(counting, "response_id", "anti").fillna({"reason": "SUPERSEDED"})
 
 
 def open_ranges(runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE) -> DataFrame:

@@ -44,7 +44,7 @@ def number_lines(scan: DataFrame, lines_of_value: Column | None = None) -> DataF
     """Number the lines of each ``log_id`` in a scan of text files that was split at line feeds.
 
     Spark drops a byte-order mark from the start of a file. It is put back where a file's size shows that it was
-    there, so that a line is judged alike wherever it stands.
+    there, so that a line is read alike wherever it stands.
     """
     lines_of_value = F.array("value") if lines_of_value is None else lines_of_value
     pieces = scan.select(

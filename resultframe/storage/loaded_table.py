@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 from resultframe.session import local_frame
 from resultframe.storage.output import Output
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class LoadedTable(Output):
     """A table stored as parts, each of which holds one or more whole loads."""
@@ -81,9 +83,10 @@ class MergeTable(LoadedTable):
     "the newest wins" or "counts add up". Rewriting a large table for each small load would be wasteful, so a
     load is merged only with the recent parts that hold no more loads than it has gathered. After n loads a
     row has been rewritten at most log2(n) times, and about as many parts are left for a reader to merge.
+    Without ``merge`` all rows stay, and only the small parts are gathered into larger ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Step = lambda rows: rows):
         super().__init__(spark, path, schema)
         self._merge = merge
 
@@ -97,7 +100,7 @@ class MergeTable(LoadedTable):
         merged = self._merged(self._scan(absorbed).unionByName(self._conformed(rows)))
         self._store(base, kept, merged, [*_loads(absorbed), load])
 
-    def read(self, select_keys: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, select_keys: Step = lambda rows: rows) -> DataFrame:
         """One row per key. ``select_keys`` narrows the stored rows to some keys before they are merged."""
         parts = self.current()["parts"]
         rows = select_keys(self._scan(parts))

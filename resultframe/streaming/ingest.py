@@ -101,6 +101,8 @@ class LogImport(StreamJob):
 class FirstMarks(StreamJob):
     """Keeps the first mark and the number of marks per ticket and code. Log order decides, not arrival."""
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
         self._marks = MergeTable(

@@ -16,6 +16,9 @@ class StreamJob(ABC):
     a load of that name and ignores a load that it already has, so no input is lost or counted twice.
     """
 
+    # Only a job without stateful steps that reads each batch just once should switch this off.
+    caches_batches = True
+
     def __init__(self, spark: SparkSession, out: str):
         self.spark, self.out = spark, str(out)
 
@@ -34,7 +37,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, load: str) -> None:
-        """Take a batch, which is cached and not empty, into the stored output."""
+        """Take a batch, which is never empty, into the stored output."""
 
     def checkpoint(self) -> str:
         return f"{self.out}/checkpoint"
@@ -44,10 +47,10 @@ class StreamJob(ABC):
         return writer.option("checkpointLocation", self.checkpoint()).trigger(**trigger).start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        batch.persist()
         try:
             # Counting reads every partition, which stateful steps need even when a replay stores nothing.
-            if batch.count():
+            has_rows = batch.persist().count() > 0 if self.caches_batches else not batch.isEmpty()
+            if has_rows:
                 self.apply(batch, f"batch-{number}")
         finally:
             batch.unpersist()

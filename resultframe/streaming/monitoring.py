@@ -8,7 +8,7 @@ from resultframe.operators.joins import lookup_join
 from resultframe.operators.picking import last_per
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for, range_length, valid_runs
-from resultframe.storage.loaded_table import AppendTable, MergeTable, SnapshotTable
+from resultframe.storage.loaded_table import MergeTable, SnapshotTable
 from resultframe.streaming.inputs import first_deliveries
 from resultframe.streaming.job import StreamJob
 
@@ -105,7 +105,7 @@ class Outages(StreamJob):
     def __init__(self, spark: SparkSession, out: str, gap_seconds: int = 60, min_failures: int = 3):
         super().__init__(spark, out)
         self._gap, self._min_failures = gap_seconds * 1_000_000, min_failures
-        self.failures = AppendTable(
+        self.failures = MergeTable(
             spark, f"{out}/failures", "response_id bigint, exam_id bigint, hallticket string, fetched_at timestamp"
         )
         self._spells = SnapshotTable(

@@ -15,7 +15,7 @@ from resultframe.schemas import RECORD, TABLES
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
-from resultframe.storage.loaded_table import AppendTable, MergeTable
+from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.output import Output
 from resultframe.streaming.inputs import first_deliveries
 from resultframe.streaming.job import StreamJob
@@ -24,9 +24,11 @@ from resultframe.streaming.job import StreamJob
 class LiveReport(StreamJob):
     """Replaces the compact ``report`` after each batch of records. There is no report before the first record."""
 
+    caches_batches = False
+
     def __init__(self, spark: SparkSession, out: str):
         super().__init__(spark, out)
-        self.records = AppendTable(spark, f"{out}/records", TABLES["exam_records"])
+        self.records = MergeTable(spark, f"{out}/records", TABLES["exam_records"])
         self.report = StoredReport(spark, f"{out}/report")
 
     def apply(self, batch: DataFrame, load: str) -> None:
