@@ -6,10 +6,28 @@ from collections.abc import Callable, Sequence
 
 from resultframe import catalog
 from resultframe.plans import convert
+from resultframe.reports.grouped import ReportShelf
 from resultframe.session import build_session
 from resultframe.sources.saved_pages import import_saved_pages
-from resultframe.storage.folder import require_folder
+from resultframe.sources.tables import read_table
+from resultframe.storage.folder import Folder, require_folder
 from resultframe.storage.table_set import WRITE_OPTIONS, TableSet
+from resultframe.streaming import ingest, monitoring, reporting
+from resultframe.streaming.inputs import follow_folder
+from resultframe.streaming.job import DEFAULT_INTERVAL_SECONDS
+
+# Each streaming job, with the table whose rows it follows.
+_STREAM_JOBS = {
+    "ingest": (ingest.PageIngest, "responses"),
+    "newest-results": (ingest.NewestResults, "responses"),
+    "log-import": (ingest.LogImport, "log_lines"),
+    "first-marks": (ingest.FirstMarks, "exam_records"),
+    "report": (reporting.LiveReport, "exam_records"),
+    "scrape": (reporting.LiveScrape, "responses"),
+    "progress": (monitoring.RunProgress, "responses"),
+    "health": (monitoring.FetchHealth, "responses"),
+    "outages": (monitoring.Outages, "responses"),
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,6 +56,13 @@ def _parser() -> argparse.ArgumentParser:
     convert_logs.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
     command("convert-files", _convert_files, "files", "out")
     command("import-pages", _import_pages, "pages", "out")
+    export = command("export-report", _export_report, "reports", "out")
+    export.add_argument("report", help="the report's exam id, file id or file path")
+    follow = command("follow", _follow, "inbox", "out")
+    follow.add_argument("job", choices=_STREAM_JOBS)
+    follow.add_argument("--data", metavar="FOLDER", help="where scrape_runs is, for the jobs scrape and progress")
+    follow.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, metavar="SECONDS")
+    follow.add_argument("--finish", action="store_true", help="stop when the inbox is worked through")
     return parser
 
 
@@ -72,6 +97,31 @@ def _import_pages(options: argparse.Namespace) -> None:
     _announce(import_saved_pages(build_session(), options.pages, options.out))
 
 
+def _export_report(options: argparse.Namespace) -> None:
+    """Write the report of one exam or file as four CSV tables with its own columns."""
+    spark = build_session()
+    by, key_type = TableSet(spark, options.reports).read("headers").dtypes[0]
+    report = Folder(spark, options.report).url() if key_type == "string" else int(options.report)
+    _announce(ReportShelf(spark, options.reports, by).export(report, options.out))
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Run a streaming job on the Parquet files that appear in a folder, going on from where it last stopped."""
+    spark, (job_class, table) = build_session(), _STREAM_JOBS[options.job]
+    stream = follow_folder(spark, require_folder(spark, options.inbox), table)
+    if job_class in (reporting.LiveScrape, monitoring.RunProgress):
+        if not options.data:
+            raise SystemExit(f"{options.job} needs --data")
+        job = job_class(read_table(spark, options.data, "scrape_runs"), options.out)
+    else:
+        job = job_class(spark, options.out)
+
+    if not options.finish:
+        job.start(stream, options.interval).awaitTermination()
+    elif isinstance(job.drain(stream), reporting.LiveScrape):
+        _announce(job.finish())
+
+
 def _announce(stored: TableSet) -> None:
     published = stored.published()
     for name in published["tables"]:

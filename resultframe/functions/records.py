@@ -39,10 +39,10 @@ def is_credit_number(credits: Column | str) -> Column:
     return matches(credits, r"[0-9]+(?:\.[0-9]+)?")
 
 
-def placeholder_student(requested: Column | str) -> Column:
+def placeholder_student(requested: str) -> Column:
     """A student of whom only the requested ticket is known."""
     unknown = (F.lit(None).cast("string").alias(field) for field in STUDENT_FIELDS[1:])
-    return F.struct(F.coalesce(requested).alias("hallticket"), *unknown)
+    return F.struct(F.col(requested).alias("hallticket"), *unknown)
 
 
 def content_digest() -> Column:

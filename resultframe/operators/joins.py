@@ -92,3 +92,21 @@ def lookup_join(
     if small is None:
         return salted_join(rows, table, on, spread_by, how)
     return rows.join(small, list(on), how)
+
+
+def within_bounds_of(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys lie between the lowest and highest that have ``arrived``.
+
+    Unlike a join this filter reaches the scan, which then skips files of other times, runs or exams.
+    """
+    bounds = arrived.agg(*(F.array(F.min(key), F.max(key)) for key in keys)).first()
+    for key, (lowest, highest) in zip(keys, bounds):
+        stored = stored.where(F.col(key).between(F.lit(lowest), F.lit(highest)))
+    return stored
+
+
+def with_keys_of(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The stored rows that a new load touches. A small load does not make the stored table shuffle."""
+    return lookup_join(
+        within_bounds_of(stored, arrived, keys), arrived.select(*keys).distinct(), keys, spread_by, "semi"
+    )

@@ -1,4 +1,4 @@
-"""One row per key, chosen by an aggregate so that each task reduces its rows before the shuffle."""
+"""One row per key, made by an aggregate so that each task reduces its rows before the shuffle."""
 
 from collections.abc import Callable, Sequence
 
@@ -25,6 +25,12 @@ def last_per(
     return _pick(F.max_by, rows, keys, order, carry, totals)
 
 
+def totals_per(rows: DataFrame, keys: Sequence[str], greatest: Sequence[str] = ()) -> DataFrame:
+    """For each key the sum of every other column, or its maximum if it is named in ``greatest``."""
+    totals = ((F.max if name in greatest else F.sum)(name).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*totals)
+
+
 def _pick(
     choose: Callable, rows: DataFrame, keys: Sequence[str], order: Order, carry: Sequence[str], totals: dict
 ) -> DataFrame:

@@ -35,14 +35,14 @@ class Scrape:
     def finish(self, runs: DataFrame, classified: DataFrame) -> StoredReport:
         """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
         self.log.replace(_in_log_order(classified.where(is_logged())), _LOG_ORDER)
-        report = report_on_requests(staged(self.log.records()), DETAILED)
+        report = report_on_requests(staged(self.log.records().drop("json")), DETAILED)
         errors = outcomes.failed_requests(classified)
         return report.publish(self.report, subjects=report.subjects(), errors=errors, refused_runs=refused_runs(runs))
 
 
 def report_on_requests(records: DataFrame, layout: str) -> Report:
     """A report whose log order is by run and requested number, whatever order the pages came in."""
-    return Report(_in_log_order(records.drop("json")), _LOG_ORDER, layout, ids=outcomes.REQUEST)
+    return Report(_in_log_order(records), _LOG_ORDER, layout, ids=outcomes.REQUEST)
 
 
 class ResumableScrape:

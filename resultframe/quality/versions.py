@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from resultframe.analytics.grading import GradeScale
 from resultframe.functions.records import content_digest, has_ticket, is_placeholder, ticket
 from resultframe.functions.text import is_filled, or_blank
-from resultframe.operators.joins import salted_join
+from resultframe.operators.joins import salted_join, with_keys_of
 from resultframe.operators.picking import first_per, last_per
 from resultframe.operators.sequences import GroupOrder, along_groups
 from resultframe.reports.marks import report_marks
@@ -110,8 +110,7 @@ class ResultHistory:
         for load in self.fetches.loads_missing_from(self._versions):
             fetches, revision = self.fetches.read(), len(self._versions.loads())
             if revision:
-                touched = self.fetches.read_load(load).select(*SITTING).distinct()
-                fetches = checkpointed(salted_join(fetches, touched, SITTING, ["seq"], "semi"))
+                fetches = checkpointed(with_keys_of(fetches, self.fetches.read_load(load), SITTING, ["seq"]))
             self._versions.add(load, versions_of(fetches).withColumn("revision", F.lit(revision)))
 
     def read(self) -> DataFrame:

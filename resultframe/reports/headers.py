@@ -24,17 +24,17 @@ MEASURES = ("grade", "credits", "subject")
 MAX_SUBJECT_COLUMNS = 5_000
 
 
+def extra_fields(records: DataFrame) -> Column:
+    """The upper-case fields of records that were read from JSON. Other records have none."""
+    return F.col("extras") if "extras" in records.columns else F.lit(None).cast("map<string,string>")
+
+
 def report_headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per report, from one pass over the records; without ``by`` all records form one report.
 
     ``ranked`` lists the codes with their number of marks, most frequent first and ties by code. ``extras``
     lists the records' upper-case fields that are not codes. ``is_numeric`` is whether all tickets are integers.
     """
-    extras = F.map_keys("extras") if "extras" in records.columns else F.lit(None).cast("array<string>")
-    ticket_kind = F.when(ticket_number("student.hallticket").isNull(), "text").otherwise("number")
-    lists = F.create_map(F.lit("code"), "marks.code", F.lit("extra"), extras, F.lit("ticket"), F.array(ticket_kind))
-    names = records.select(*by, F.explode(lists).alias("kind", "names")).select(*by, "kind", F.explode("names"))
-    counted = names.groupBy(*by, "kind", or_blank("col").alias("name")).count()
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, value)))
@@ -42,7 +42,8 @@ def report_headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     # One name more than is allowed, beside the two kinds of ticket, is enough to refuse a report.
     too_many = MAX_SUBJECT_COLUMNS + 3
     entry = F.struct(F.col("name").alias("code"), F.col("count").alias("n_marks")).alias("entry")
-    gathered = _at_most(too_many, counted, by).groupBy(*by).agg(
+    counted = _at_most(too_many, _counted_names(records, by), by)
+    gathered = counted.groupBy(*by).agg(
         of_kind("code", F.struct(-F.col("count"), entry))["entry"].alias("ranked"),
         of_kind("extra", F.col("name")).alias("extras"),
         (~F.array_contains(of_kind("ticket", F.col("name")), "text")).alias("is_numeric"),
@@ -115,6 +116,18 @@ def name_collisions(records: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull())
 
 
+def _counted_names(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Count three kinds of name in one aggregate: codes, extra fields, and tickets as 'number' or 'text'."""
+    lists = {
+        "code": F.col("marks.code"),
+        "extra": F.map_keys(extra_fields(records)),
+        "ticket": F.array(F.when(ticket_number("student.hallticket").isNull(), "text").otherwise("number")),
+    }
+    by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
+    names = records.select(*by, F.explode(by_kind).alias("kind", "names")).withColumn("name", F.explode("names"))
+    return names.groupBy(*by, "kind", or_blank("name").alias("name")).count()
+
+
 def _at_most(limit: int, counted: DataFrame, by: Sequence[str]) -> DataFrame:
     if not by:
         return counted.limit(limit)

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.operators.intervals import ticket_stretches
-from resultframe.operators.joins import broadcast_if_small, lookup_join
+from resultframe.operators.joins import broadcast_if_small, lookup_join, within_bounds_of
 from resultframe.operators.picking import last_per
 from resultframe.schemas import NO_RESULT, RECORD_FIELDS
-from resultframe.scraping.pages import SITE, PageLayout, answers, is_logged
+from resultframe.scraping.pages import SITE, PageLayout, answers, has_bad_status, is_answered, is_logged
 from resultframe.scraping.runs import asked_for, is_in_range, range_length, range_state, requested_tickets
 from resultframe.storage.scratch import checkpointed
 
@@ -20,8 +20,7 @@ def of_any_run(responses: DataFrame) -> DataFrame:
 
 def near_runs(responses: DataFrame, runs: DataFrame) -> DataFrame:
     """At least the responses of ``runs``, and as few others as can be told apart without shuffling pages."""
-    ((lowest, highest),) = runs.agg(F.min("run_id"), F.max("run_id")).collect()
-    nearby = responses.where(F.col("run_id").between(lowest, highest))
+    nearby = within_bounds_of(responses, runs, ["run_id"])
     run_ids = broadcast_if_small(runs.select("run_id"))
     return nearby if run_ids is None else nearby.join(run_ids, "run_id", "semi")
 
@@ -109,3 +108,17 @@ def open_ranges(runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE
     )
     still_open = checkpointed(tickets.where(~F.col("is_settled")))
     return ticket_stretches(still_open, "number", ["exam_id"], n_unanswered=F.count_if(F.col("n_responses") == 0))
+
+
+def doubtful_ranges(runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE) -> DataFrame:
+    """Each exam's stretches of tickets that got placeholders, but never a page that clearly had no result.
+
+    A page is clear if it gave a record, or came with status 200, was not empty and lacked the marker.
+    """
+    says_no_result = ~has_bad_status() & (F.col("html") != "") & ~layout.has_marker()
+    answered = answers(of_any_run(responses).where(is_answered()).withColumn("says_no_result", says_no_result), layout)
+    is_clear = (F.col("says_no_result") | (F.col("outcome") == "SAVED")).alias("is_clear")
+    requested = asked_for(answered.select("exam_id", *REQUEST, "response_id", is_clear), runs)
+    tickets = requested.groupBy("exam_id", F.col("requested").try_cast("long").alias("number"))
+    doubtful = tickets.agg(F.bool_or("is_clear").alias("is_clear")).where(~F.col("is_clear"))
+    return ticket_stretches(checkpointed(doubtful), "number", ["exam_id"])

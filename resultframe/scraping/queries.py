@@ -1,9 +1,10 @@
 """Named queries over ``scrape_runs`` and ``responses``. Those that store tables do so at ``out``."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultframe.operators.positions import with_position
 from resultframe.schemas import RECORD_FIELDS
 from resultframe.scraping import outcomes, pages, runs
 from resultframe.sources.tables import read_spread, read_table
@@ -100,13 +101,18 @@ def stray_responses(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def retry_ranges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Store the ranges that are still to be fetched as ``scrape_runs`` with unused run ids, for a new scrape."""
+    return _planned_ranges(spark, data_dir, out, outcomes.open_ranges)
+
+
+def recheck_ranges(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store as new runs the tickets whose placeholders rest only on busy, empty or damaged pages."""
+    return _planned_ranges(spark, data_dir, out, outcomes.doubtful_ranges)
+
+
+def _planned_ranges(spark: SparkSession, data_dir: str, out: str | None, find_ranges: Callable) -> DataFrame:
     scrape_runs = read_table(spark, data_dir, "scrape_runs")
-    ranges = outcomes.open_ranges(scrape_runs, read_spread(spark, data_dir, "responses"))
-    next_run_id = scrape_runs.agg(F.max("run_id") + 1).scalar()
-    planned = with_position(ranges, "run_id", ["exam_id", "start_ticket"]).withColumns(
-        {"run_id": F.col("run_id") + next_run_id, "started_at": F.current_timestamp()}
-    )
-    stored = TableSet(spark, output_folder(spark, out)).publish({"scrape_runs": planned})
+    ranges = find_ranges(scrape_runs, read_spread(spark, data_dir, "responses"))
+    stored = TableSet(spark, output_folder(spark, out)).publish({"scrape_runs": runs.as_new_runs(ranges, scrape_runs)})
     return stored.read("scrape_runs").select(*ranges.columns)
 
 

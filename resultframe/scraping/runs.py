@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from resultframe.functions.tickets import exact_number
 from resultframe.operators.intervals import expand_ranges, with_stretch_start
 from resultframe.operators.joins import lookup_join
+from resultframe.operators.positions import with_position
 
 
 def range_state() -> Column:
@@ -45,6 +46,13 @@ def asked_for(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return bounded.where(is_in_range("requested")).select(*rows.columns)
 
 
+def as_new_runs(ranges: DataFrame, runs: DataFrame) -> DataFrame:
+    """Ranges in the shape of runs that start now, with ids above those of all ``runs``."""
+    next_run_id = runs.agg(F.max("run_id") + 1).scalar()
+    numbered = with_position(ranges, "run_id", ["exam_id", "start_ticket"])
+    return numbered.withColumns({"run_id": F.col("run_id") + next_run_id, "started_at": F.current_timestamp()})
+
+
 def merged_ranges(runs: DataFrame) -> DataFrame:
     """Each exam's fewest ranges that cover all its requests, with the lookups that overlap has wasted."""
     ranges = valid_runs(runs).select("exam_id", "run_id", "start_ticket", "end_ticket")

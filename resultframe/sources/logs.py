@@ -27,7 +27,7 @@ def _tidy_line_pattern() -> str:
 
 def is_tidy(line: Column | str) -> Column:
     """Whether Spark's own parser is certain to read the line exactly."""
-    return matches(line, _tidy_line_pattern()) & (F.octet_length(line) <= _LONGEST_TIDY_LINE)
+    return (F.octet_length(line) <= _LONGEST_TIDY_LINE) & matches(line, _tidy_line_pattern())
 
 
 def read_log_folder(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:

@@ -24,8 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table whose rows are costly to process, sharing a small one among the cores."""
-    table = read_table(spark, data_dir, name)
-    return spread(table, *table.columns[:2])
+    return spread(read_table(spark, data_dir, name), "_metadata.row_index")
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -14,9 +14,13 @@ class Folder:
     def path_of(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 
-    def uri(self) -> str:
+    def full_path(self) -> str:
         return self._files.makeQualified(self._resolve("")).toString()
 
+    def url(self) -> str:
+        """The full path percent-encoded, as Spark reports the files that it reads."""
+        return self._files.makeQualified(self._resolve("")).toUri().toString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 

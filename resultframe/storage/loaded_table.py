@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from resultframe.operators.joins import within_bounds_of
 from resultframe.session import local_frame
 from resultframe.storage.output import Output
 
@@ -48,14 +48,10 @@ class AppendTable(LoadedTable):
             self._store(base, base["parts"], self._conformed(rows), [load])
 
     def add_unseen(self, rows: DataFrame, key: str) -> None:
-        """Add, as the next load, the rows whose unique ``key`` the table does not hold yet.
-
-        Keys mostly rise with time, so looking only within the new rows' range of keys skips most stored files.
-        """
+        """Add, as the next load, the rows whose unique ``key`` the table does not hold yet."""
         n_loads = len(self.loads())
         if n_loads:
-            ((low, high),) = rows.agg(F.min(key), F.max(key)).collect()
-            rows = rows.join(self.read().select(key).where(F.col(key).between(low, high)), key, "anti")
+            rows = rows.join(within_bounds_of(self.read().select(key), rows, [key]), key, "anti")
         self.add(f"load-{n_loads}", rows)
 
     def loads_missing_from(self, derived: LoadedTable) -> list[str]:

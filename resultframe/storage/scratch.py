@@ -17,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
-    if configured and not (in_use or "").startswith(Folder(spark, configured).uri() + "/"):
+    if configured and not (in_use or "").startswith(Folder(spark, configured).full_path() + "/"):
         context.setCheckpointDir(configured)
     elif in_use is None:
         if not context.master.startswith("local"):

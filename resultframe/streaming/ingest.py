@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import is_placeholder, mark_count
-from resultframe.operators.picking import first_per
+from resultframe.operators.picking import first_per, totals_per
 from resultframe.reports.marks import report_marks
 from resultframe.schemas import MARKS, RECORD
 from resultframe.scraping import pages
@@ -74,7 +74,9 @@ class LogImport(StreamJob):
         self.records = AppendTable(spark, f"{out}/records", f"{position}, {RECORD}")
         self.rejects = AppendTable(spark, f"{out}/rejects", f"{position}, reason string, line string")
         tally = ", ".join(f"{name} bigint" for name in ("log_id", *_TALLIES, "last_line_no"))
-        self.tally = MergeTable(spark, f"{out}/tally", tally, _added_up)
+        self.tally = MergeTable(
+            spark, f"{out}/tally", tally, lambda rows: totals_per(rows, ["log_id"], greatest=["last_line_no"])
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return logs.without_accepted_text(logs.parse_lines(stream)).drop("json", "extras")
@@ -118,8 +120,3 @@ class FirstMarks(StreamJob):
 
     def read(self) -> DataFrame:
         return self._marks.read().drop("mark_pos")
-
-
-def _added_up(counts: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in _TALLIES)
-    return counts.groupBy("log_id").agg(*sums, F.max("last_line_no").alias("last_line_no"))

@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.operators.intervals import with_stretch_start
-from resultframe.operators.joins import lookup_join
-from resultframe.operators.picking import last_per
+from resultframe.operators.joins import lookup_join, with_keys_of
+from resultframe.operators.picking import totals_per
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for, range_length, valid_runs
 from resultframe.storage.loaded_table import MergeTable, SnapshotTable
+from resultframe.storage.scratch import checkpointed
 from resultframe.streaming.inputs import first_deliveries
 from resultframe.streaming.job import StreamJob
 
@@ -16,7 +17,11 @@ _HEALTH_COUNTS = ("n_responses", "n_errors", "n_bad_status", "n_with_marker")
 
 
 class RunProgress(StreamJob):
-    """Keeps each valid run's numbers of answered, failed and open tickets. A batch recounts only its own runs."""
+    """Keeps each valid run's numbers of answered, failed and open tickets.
+
+    A later response may overturn an earlier one, so the state of each ticket is stored, and a batch adds to
+    its runs' counts the difference that it makes to its own tickets.
+    """
 
     def __init__(self, runs: DataFrame, out: str):
         super().__init__(runs.sparkSession, out)
@@ -24,14 +29,14 @@ class RunProgress(StreamJob):
         self._tickets = MergeTable(
             self.spark,
             f"{out}/tickets",
-            "run_id bigint, requested string, response_id bigint, is_answered boolean, fetched_at timestamp",
-            lambda rows: outcomes.last_responses(rows, fetched_at=F.max("fetched_at")),
+            "run_id bigint, requested string, response_id bigint, is_answered boolean",
+            outcomes.last_responses,
         )
         self._progress = MergeTable(
             self.spark,
             f"{out}/progress",
-            "run_id bigint, n_answered bigint, n_failed bigint, last_fetched_at timestamp, revision int",
-            lambda rows: last_per(rows, ["run_id"], ["revision"]),
+            "run_id bigint, n_answered bigint, n_failed bigint, last_fetched_at timestamp",
+            lambda rows: totals_per(rows, ["run_id"], greatest=["last_fetched_at"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -40,21 +45,19 @@ class RunProgress(StreamJob):
         return outcomes.of_any_run(stream).select("run_id", requested, "response_id", answered, "fetched_at")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._tickets.add(load, asked_for(batch, self._runs))
-        touched = batch.select("run_id").distinct()
-        ((lowest, highest),) = batch.agg(F.min("run_id"), F.max("run_id")).collect()
-
-        def of_touched_runs(tickets: DataFrame) -> DataFrame:
-            nearby = tickets.where(F.col("run_id").between(lowest, highest))
-            return lookup_join(nearby, touched, ["run_id"], ["requested"], "semi")
-
-        tickets = self._tickets.read(of_touched_runs)
-        counts = tickets.groupBy("run_id").agg(
-            F.count_if("is_answered").alias("n_answered"),
-            F.count_if(~F.col("is_answered")).alias("n_failed"),
-            F.max("fetched_at").alias("last_fetched_at"),
-        )
-        self._progress.add(load, counts.withColumn("revision", F.lit(len(self._progress.loads()))))
+        arrived = outcomes.last_responses(asked_for(batch, self._runs), fetched_at=F.max("fetched_at"))
+        arrived = checkpointed(arrived)
+        known = self._tickets.read(lambda rows: with_keys_of(rows, arrived, outcomes.REQUEST, ["response_id"]))
+        compared = arrived.join(known.toDF(*outcomes.REQUEST, "known_id", "was_answered"), outcomes.REQUEST, "left")
+
+        def gain(state: bool) -> Column:
+            now, before = (F.col(name).eqNullSafe(state).cast("int") for name in ("is_answered", "was_answered"))
+            return F.when(F.col("known_id") >= F.col("response_id"), 0).otherwise(now - before)
+
+        changes = {"n_answered": gain(True), "n_failed": gain(False), "last_fetched_at": F.col("fetched_at")}
+        # The counts go first: a replay that has still to store them must find the tickets as they were.
+        self._progress.add(load, compared.withColumns(changes))
+        self._tickets.add(load, arrived)
 
     def read(self) -> DataFrame:
         """The stored progress, completed by the runs that have had no response yet."""
@@ -82,7 +85,7 @@ class FetchHealth(StreamJob):
             spark,
             f"{out}/windows",
             f"exam_id bigint, window_start timestamp, {counts}",
-            lambda rows: rows.groupBy("exam_id", "window_start").agg(*(F.sum(n).alias(n) for n in _HEALTH_COUNTS)),
+            lambda rows: totals_per(rows, ["exam_id", "window_start"]),
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,7 +102,7 @@ class Outages(StreamJob):
     """Keeps the spells in which an exam's site kept failing, and in ``failures`` the requests to repeat.
 
     Failures at most ``gap_seconds`` apart form one spell. A late failure may join two spells, so a batch
-    works out anew each exam's spells from its own earliest failure on, and keeps those before.
+    works out anew the spells from its earliest failure on, and keeps those before.
     """
 
     def __init__(self, spark: SparkSession, out: str, gap_seconds: int = 60, min_failures: int = 3):

@@ -17,6 +17,7 @@ from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
 from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.output import Output
+from resultframe.storage.scratch import staged
 from resultframe.streaming.inputs import first_deliveries
 from resultframe.streaming.job import StreamJob
 
@@ -72,9 +73,10 @@ class LiveScrape(StreamJob):
             lambda: self.scrape.log.append(load, requested.where(pages.is_logged())),
             lambda: self._answers.add(load, requested),
         )
-        logged = self._answers.read().where(pages.is_logged())
-        if self._refresh and not logged.isEmpty():
-            report_on_requests(logged, COMPACT).publish(self.scrape.report)
+        if self._refresh:
+            logged = staged(self._answers.read().where(pages.is_logged()))
+            if not logged.isEmpty():
+                report_on_requests(logged, COMPACT).publish(self.scrape.report)
 
     def finish(self, running: StreamingQuery | None = None) -> StoredReport:
         """Write the settled log and the detailed report. A ``running`` query is first drained and stopped."""

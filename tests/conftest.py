@@ -5,6 +5,7 @@ import pytest
 
 from resultframe.operators import joins, near_texts
 from resultframe.quality import identity
+from resultframe.reports import grouped
 from resultframe.session import build_session
 from resultframe.sources import files
 from tests.support import made_up
@@ -46,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the paths meant for large ones: many partitions, hot keys and no broadcast."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(grouped, "BROADCAST_HEADERS", 1)
     monkeypatch.setattr(near_texts, "TILE_TEXTS", 2)
     monkeypatch.setattr(identity, "BUNDLE_TICKETS", 2)
     monkeypatch.setattr(files, "LONG_FILE_RECORDS", 3)
