@@ -19,7 +19,7 @@ class Folder:
 
     def url(self) -> str:
         """The full path percent-encoded, as Spark reports the files that it reads."""
-        return self._files.makeQualified(self._resolve("")).toUri().toString()
+        return self._hadoop_path(self.full_path()).toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))

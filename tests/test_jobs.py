@@ -15,9 +15,10 @@ from resultframe.scraping import queries as scraping
 from resultframe.scraping.runs import requested_tickets
 from resultframe.sources.saved_pages import import_saved_pages
 from resultframe.storage.table_set import TableSet
+from resultframe.streaming.ingest import PageIngest
 from tests.support.made_up import mark, page, record_line, response, run
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
+from tests.support.tables import assert_same_rows, frame, rows_of, write_table, write_tables
 
 RUNS = [run(1, 9, 12), run(2, 5, 3), run(3, None, 3)]
 RESPONSES = [
@@ -146,3 +147,18 @@ def test_the_command_line_runs_a_query_and_says_where_its_rows_are(spark, awkwar
     with pytest.raises(SystemExit, match="1"):
         cli.main(["convert-logs", "--logs", str(tmp_path / "absent"), "--out", str(tmp_path / "unused")])
     assert not (tmp_path / "unused").exists()
+
+
+def test_the_command_line_exports_the_report_of_one_file(spark, tmp_path):
+    (tmp_path / "handed in").mkdir()
+    (tmp_path / "handed in/class é.json").write_text(record_line("1", mark("MTH", "A")))
+    cli.main(["convert-files", "--files", f"{tmp_path}/handed in", "--out", f"{tmp_path}/all"])
+    places = ["--reports", f"{tmp_path}/all", "--out", f"{tmp_path}/one"]
+    cli.main(["export-report", f"{tmp_path}/handed in/class é.json", *places])
+    assert [path.read_text() for path in tmp_path.glob("one/data/*/grades/*.csv")] == ["hallticket,MTH\n1,A\n"]
+
+
+def test_the_command_line_follows_a_folder(spark, tmp_path):
+    write_table(tmp_path / "inbox/1.parquet", "responses", RESPONSES)
+    cli.main(["follow", "ingest", "--inbox", f"{tmp_path}/inbox", "--out", f"{tmp_path}/out", "--finish"])
+    assert tuples(PageIngest(spark, tmp_path / "out").log.records(), "requested") == [("10",), ("9",)]
