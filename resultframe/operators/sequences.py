@@ -72,8 +72,9 @@ class GroupOrder:
         slice_keys = [*self.by, _SLICE]
         summaries = rows.groupBy(*slice_keys).agg(summarise(value).alias("_summary"))
         handed_in = look_back(F.col("_summary"), self._window(self.by, [_SLICE])).alias("_handed_in")
-        # Neither hot groups nor slices outnumber the tasks, so this is at most two rows per task.
-        informed = rows.join(F.broadcast(summaries.select(*slice_keys, handed_in)), slice_keys)
+        one_slice_each = rows.repartitionById(task_count(rows.sparkSession), _SLICE)
+        # Neither hot groups nor slices outnumber the tasks, so this broadcast has at most two rows per task.
+        informed = one_slice_each.join(F.broadcast(summaries.select(*slice_keys, handed_in)), slice_keys)
         inside = look_back(value, self._window(slice_keys, self.order))
         return checkpointed(informed.withColumn(name, combine(inside, F.col("_handed_in"))).drop("_handed_in"))
 

@@ -45,8 +45,7 @@ class RunProgress(StreamJob):
         return outcomes.of_any_run(stream).select("run_id", requested, "response_id", answered, "fetched_at")
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        arrived = outcomes.last_responses(asked_for(batch, self._runs), fetched_at=F.max("fetched_at"))
-        arrived = checkpointed(arrived)
+        arrived = checkpointed(asked_for(outcomes.last_responses(batch, fetched_at=F.max("fetched_at")), self._runs))
         known = self._tickets.read(lambda rows: with_keys_of(rows, arrived, outcomes.REQUEST, ["response_id"]))
         compared = arrived.join(known.toDF(*outcomes.REQUEST, "known_id", "was_answered"), outcomes.REQUEST, "left")
 

@@ -58,6 +58,15 @@ def test_positions_in_one_huge_group_are_worked_out_in_many_tasks(spark, sixteen
     assert numbered.where("position = 199999 - id").count() == 200_000
 
 
+def test_one_huge_group_is_scanned_in_many_tasks(spark, sixteen_tasks):
+    def count_earlier(rows, group):
+        return group.sum_before(rows, "n_earlier", F.lit(1))
+
+    counted = along_groups(spark.range(200_000).withColumn("key", F.col("id") * 0), ["key"], ["id"], count_earlier)
+    assert largest_task_share(counted) < 0.1
+    assert counted.where("n_earlier = id").count() == 200_000
+
+
 def test_a_table_is_broadcast_only_within_both_bounds(spark, monkeypatch):
     assert joins.broadcast_if_small(spark.range(10), max_rows=10).count() == 10
     assert joins.broadcast_if_small(spark.range(11), max_rows=10) is None
