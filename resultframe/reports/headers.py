@@ -1,6 +1,8 @@
 """What the data decides about a report: its columns, their order and names, and how its rows sort."""
 
+import re
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,15 +95,13 @@ def storable_names(names: Sequence[str], reserved: Sequence[str]) -> dict[str, s
     A name that is taken gets ``~2``, ``~3`` and so on. Names are served in text order, so a column keeps its
     name when the order of the columns changes.
     """
-    taken = {"", *(name.lower() for name in reserved)}
-    stored = {}
-    for name in sorted(names):
-        stored[name], attempt = name, 1
-        while stored[name].lower() in taken:
-            attempt += 1
-            stored[name] = f"{name}~{attempt}"
-        taken.add(stored[name].lower())
-    return stored
+    return _made_distinct({name: name for name in names}, reserved, "~")
+
+
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """Rename the columns of a wide table to letters, digits and underscores, so that none needs quoting in SQL."""
+    plain = {name: re.sub(r"\W|^(?=\d)", "_", name, flags=re.ASCII) for name in table.columns}
+    return table.toDF(*map(_made_distinct(plain, (), "_").get, table.columns))
 
 
 def name_collisions(records: DataFrame) -> DataFrame:
@@ -116,6 +116,16 @@ def name_collisions(records: DataFrame) -> DataFrame:
     return checked.where(F.col("problem").isNotNull())
 
 
+def _made_distinct(wanted: dict[str, str], reserved: Sequence[str], separator: str) -> dict[str, str]:
+    taken = {"", *(name.lower() for name in reserved)}
+    given = {}
+    for name in sorted(wanted):
+        choices = chain([wanted[name]], (f"{wanted[name]}{separator}{number}" for number in count(2)))
+        given[name] = next(choice for choice in choices if choice.lower() not in taken)
+        taken.add(given[name].lower())
+    return given
+
+
 def _counted_names(records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count three kinds of name in one aggregate: codes, extra fields, and tickets as 'number' or 'text'."""
     lists = {

@@ -47,7 +47,7 @@ def first_marks_by_ticket(
 def values_at(mapping: Column, keys: Column) -> Column:
     """The value of each of the distinct ``keys`` in turn, null where it has none.
 
-    Zipping two maps takes one pass, whereas each single lookup would search the map from its start.
+    Zipping two maps takes one pass and keeps the first one's order, whereas each lookup would search the whole map.
     """
     zipped = F.map_zip_with(F.map_from_arrays(keys, keys), mapping, lambda key, wanted, value: value)
     return F.slice(F.map_values(zipped), F.lit(1), F.size(keys))

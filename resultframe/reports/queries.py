@@ -53,13 +53,12 @@ def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report(spark: SparkSession, data_dir: str, out: str | None = None, file_format: str = "parquet") -> DataFrame:
     """Store both layouts with four tables each, and count the rows, columns and filled cells read back."""
     out = output_folder(spark, out)
-    records = read_table(spark, data_dir, "exam_records")
+    detailed = Report(read_table(spark, data_dir, "exam_records"), ["seq"], DETAILED)
 
-    def write(layout: str) -> DataFrame:
-        return Report(records, ["seq"], layout).publish(StoredReport(spark, f"{out}/{layout}"), file_format).account()
+    def write(report: Report) -> DataFrame:
+        return report.publish(StoredReport(spark, f"{out}/{report.layout}"), file_format).account()
 
-    compact, detailed = run_together(spark, partial(write, COMPACT), partial(write, DETAILED))
-    return compact.unionByName(detailed)
+    return DataFrame.unionByName(*run_together(spark, partial(write, detailed.as_compact()), partial(write, detailed)))
 
 
 def report_per_exam(
@@ -132,18 +131,18 @@ def conform_marks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pivot_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ticket's first grades with one real column per code."""
-    return _report(spark, data_dir, COMPACT).pivot()
+    """Give each ticket's first grades with one column per code, named for use in SQL."""
+    return headers.with_plain_names(_report(spark, data_dir, COMPACT).pivot())
 
 
 def pivot_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each ticket's first marks with real grade, credits and subject columns per code."""
-    return _report(spark, data_dir, DETAILED).pivot()
+    """Give each ticket's first marks with grade, credits and subject columns per code, named for use in SQL."""
+    return headers.with_plain_names(_report(spark, data_dir, DETAILED).pivot())
 
 
 def join_pivots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the compact results with one real column per code, without storing them."""
-    return _report(spark, data_dir, COMPACT).results()
+    """Give the compact results with one column per code, named for use in SQL, without storing them."""
+    return headers.with_plain_names(_report(spark, data_dir, COMPACT).results())
 
 
 def _report(spark: SparkSession, data_dir: str, layout: str) -> Report:

@@ -1,6 +1,8 @@
 """One report over all given records, with a real column for every subject code."""
 
 from collections.abc import Sequence
+from copy import copy
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,22 +34,29 @@ class Report:
         if layout not in FIXED_COLUMNS:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
-        self._measures = ["grade"] if layout == COMPACT else list(headers.MEASURES)
-
-        ranked = F.col("ranked")
-        codes = (headers.banded(ranked) if layout == COMPACT else ranked)["code"]
-        header = headers.report_headers(records).select(codes.alias("codes"), "extras", "is_numeric")
-        first_marks, (found,), self._hot_tickets = run_together(
+        header = headers.report_headers(records).withColumn("banded", headers.banded(F.col("ranked")))
+        self._first_marks, (self._header,), self._hot_tickets = run_together(
             records.sparkSession,
             lambda: checkpointed(first_marks_by_ticket(records, order, self._measures)),
             header.collect,
             lambda: hot_keys(records.select(ticket()), ["hallticket"]),
         )
-        self.codes: list[str] = found.codes
-        self.extras: list[str] = found.extras if layout == COMPACT else []
-        self.is_numeric: bool = found.is_numeric
-        aligned = first_marks.withColumn("cells", values_at(F.col("first_marks"), literal(self.codes, "array<string>")))
-        self._cells = aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures))
+
+    @property
+    def codes(self) -> list[str]:
+        """The subject codes in the order of their columns in ``results``."""
+        return [entry.code for entry in (self._header.banded if self.layout == COMPACT else self._header.ranked)]
+
+    @property
+    def extras(self) -> list[str]:
+        """The records' upper-case fields, which a compact report shows after the result."""
+        return self._header.extras if self.layout == COMPACT else []
+
+    def as_compact(self) -> Self:
+        """The same report in the compact layout, without looking for the first marks again."""
+        compact = copy(self)
+        compact.layout = COMPACT
+        return compact
 
     def results(self) -> DataFrame:
         """One row per record, by ticket, with the first marks of that ticket from whichever record.
@@ -63,7 +72,7 @@ class Report:
         joined = salted_join(flat, self._cells, ["hallticket"], self.order, "left", self._hot_tickets)
         if self.layout == COMPACT:
             joined = joined.withColumn("hallticket", or_blank("hallticket"))
-        ordered = joined.orderBy(*headers.ticket_order(F.lit(self.is_numeric)), *self.order)
+        ordered = joined.orderBy(*headers.ticket_order(F.lit(self._header.is_numeric)), *self.order)
 
         subjects = self._subject_columns(self._measures, self.codes)
         extras = {name: f"extras[{index}]" for index, name in enumerate(self.extras)}
@@ -106,6 +115,17 @@ class Report:
         notes = {"layout": self.layout, "codes": self.codes, "extras": self.extras, "ids": self.ids}
         return store.publish({**{name: getattr(self, name)() for name in tables}, **also}, file_format, notes)
 
+    @property
+    def _measures(self) -> list[str]:
+        return ["grade"] if self.layout == COMPACT else list(headers.MEASURES)
+
+    @property
+    def _cells(self) -> DataFrame:
+        """Per ticket, an array for each measure with a cell for each of ``codes``."""
+        cells = values_at(F.col("first_marks"), literal(self.codes, "array<string>"))
+        aligned = self._first_marks.withColumn("cells", cells)
+        return aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures))
+
     def _pivot(self, cells: DataFrame, measures: list[str], codes: list[str]) -> DataFrame:
         columns = self._subject_columns(measures, codes)
         stored = headers.storable_names(list(columns), sum(FIXED_COLUMNS[self.layout], ()))

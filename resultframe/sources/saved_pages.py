@@ -16,12 +16,6 @@ _PAGE_PATH = r".*/exam-(-?[0-9]+)/(?:[^/]+/)*ticket-([^/]*)\.html$"
 _PAGES_PER_STORED_FILE = 50_000
 
 
-def page_path(exam_id: Column, ticket: Column) -> Column:
-    """Where a page belongs inside a folder of saved pages."""
-    encoded = F.replace(F.replace(F.url_encode(ticket), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
-    return F.format_string("exam-%d/ticket-%s.html", exam_id, encoded)
-
-
 def read_saved_pages(spark: SparkSession, folder: str, layout: PageLayout = SITE) -> DataFrame:
     """One row per ticket file: ``exam_id`` (null if no folder has it), ``hallticket``, ``html``, ``has_marker``."""
     files = spark.read.text(

@@ -17,7 +17,7 @@ from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
 from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.output import Output
-from resultframe.storage.scratch import staged
+from resultframe.storage.scratch import checkpointed
 from resultframe.streaming.inputs import first_deliveries
 from resultframe.streaming.job import StreamJob
 
@@ -74,7 +74,7 @@ class LiveScrape(StreamJob):
             lambda: self._answers.add(load, requested),
         )
         if self._refresh:
-            logged = staged(self._answers.read().where(pages.is_logged()))
+            logged = checkpointed(self._answers.read().where(pages.is_logged()))
             if not logged.isEmpty():
                 report_on_requests(logged, COMPACT).publish(self.scrape.report)
 

@@ -122,6 +122,11 @@ def test_names_that_clash_are_escaped_the_same_way_in_any_order():
     assert headers.storable_names(names, ["result"]) == headers.storable_names(names[::-1], ["result"]) == expected
 
 
+def test_plain_names_need_no_quoting_and_stay_distinct(spark):
+    wide = spark.range(1).select(*["id"] * 5).toDF("student.name", "EL.1", "EL-1", "924", "~2")
+    assert headers.with_plain_names(wide).columns == ["student_name", "EL_1_2", "EL_1", "_924", "_2"]
+
+
 @pytest.mark.parametrize("by", [[], ["exam_id"]])
 def test_too_many_codes_are_refused_and_never_cut_off(spark, monkeypatch, by):
     monkeypatch.setattr(headers, "MAX_SUBJECT_COLUMNS", 3)

@@ -7,7 +7,7 @@ import pytest
 from resultframe import catalog
 from resultframe.streaming import ingest, monitoring, reporting
 from resultframe.streaming.inputs import follow_folder
-from tests.support.made_up import at, mark, page, record, response, run
+from tests.support.made_up import at, mark, page, record, record_line, response, run
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import assert_same_rows, frame, rows_of, write_table
 
@@ -100,6 +100,26 @@ def test_ingest_lists_failures_apart_and_can_bound_its_memory(spark, tmp_path):
     assert [row.requested for row in job.failures.read().collect()] == ["2"]
 
 
+def test_imported_lines_end_as_records_or_in_quarantine(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", "log_lines"), ingest.LogImport(spark, tmp_path / "out")
+    for line_no, line in [(2, record_line("7", mark("MTH", "A"))), (1, "made-up noise"), (3, " ")]:
+        job.drain(inbox.deliver({"log_id": 1, "line_no": line_no, "line": line}))
+    assert [(row.line_no, row.student.hallticket) for row in job.records.read().collect()] == [(2, "7")]
+    assert [tuple(row) for row in job.rejects.read().collect()] == [(1, 1, "MALFORMED", "made-up noise")]
+
+
+def test_progress_follows_the_highest_response_whenever_it_comes(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "in", "responses")
+    job = monitoring.RunProgress(frame(spark, "scrape_runs", [run(1, 1, 3)]), tmp_path / "out")
+
+    def progress_after(*responses):
+        return tuple(job.drain(inbox.deliver(*responses)).read().select("n_answered", "n_failed", "n_open").first())
+
+    assert progress_after(response(5, "1", "")) == (1, 0, 2)
+    assert progress_after(response(7, "1", None), response(1, "9", "")) == (0, 1, 2)
+    assert progress_after(response(6, "1", ""), response(7, "1", None), response(8, "2", "")) == (1, 1, 1)
+
+
 def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
     for seq in range(4):
         write_table(
