@@ -16,7 +16,7 @@ from resultframe.reports.headers import COMPACT, DETAILED, FIXED_COLUMNS
 from resultframe.reports.marks import first_marks_by_ticket, report_marks, values_at
 from resultframe.reports.stored import TABLE_NAMES, StoredReport
 from resultframe.schemas import MARK_FIELDS
-from resultframe.session import run_together
+from resultframe.session import prepare_for_wide_tables, run_together
 from resultframe.storage.scratch import checkpointed
 
 
@@ -34,6 +34,7 @@ class Report:
         if layout not in FIXED_COLUMNS:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
+        prepare_for_wide_tables(records.sparkSession)
         header = headers.report_headers(records).withColumn("banded", headers.banded(F.col("ranked")))
         self._first_marks, (self._header,), self._hot_tickets = run_together(
             records.sparkSession,

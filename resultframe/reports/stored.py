@@ -1,5 +1,6 @@
 """Reading a published report back."""
 
+from collections.abc import Sequence
 from functools import reduce
 from itertools import batched
 
@@ -13,8 +14,8 @@ from resultframe.storage.table_set import TableSet
 
 TABLE_NAMES = ("results", "grades", "marks", "raw")
 
-# Spark scans this many Parquet columns in vectors, but hundreds only row by row.
-_COLUMNS_PER_SCAN = 48
+# Spark scans this many Parquet columns in vectors and compiled code, but hundreds only row by row.
+_COLUMNS_PER_SCAN = 24
 
 
 class StoredReport(TableSet):
@@ -56,18 +57,27 @@ class StoredReport(TableSet):
     def account(self) -> DataFrame:
         """For each of the four tables as read back: its rows, its columns and its cells that hold something."""
         published = self.published()
-        scans = []
-        for name in TABLE_NAMES:
+
+        def describe(name: str) -> DataFrame:
             table = self.read(name, published)
             cells = _cell_names(len(table.columns))
-            table = table.toDF(*cells)
-            for group in batched(cells, _COLUMNS_PER_SCAN if published["file_format"] == "parquet" else len(cells)):
-                filled = ", ".join(f"{cell} != ''" for cell in group)
-                n_filled = f"coalesce(sum({len(group)} - size(array_remove(array({filled}), true))), 0) AS n_filled"
-                described = (f"'{name}' AS table_name", "count(*) AS n_rows", f"{len(cells)} AS n_columns", n_filled)
-                scans.append(table.selectExpr(f"'{published['layout']}' AS layout", *described))
-        tables = reduce(DataFrame.union, scans).groupBy("layout", "table_name", "n_rows", "n_columns")
-        return tables.agg(F.sum("n_filled").alias("n_filled"))
+            groups = list(batched(cells, _COLUMNS_PER_SCAN)) if published["file_format"] == "parquet" else [cells]
+            scans = map(table.toDF(*cells).selectExpr, map(_n_filled, groups))
+            return reduce(DataFrame.union, scans).selectExpr(
+                f"'{published['layout']}' AS layout",
+                f"'{name}' AS table_name",
+                f"count(*) div {len(groups)} AS n_rows",
+                f"{len(cells)} AS n_columns",
+                "coalesce(sum(n_filled), 0) AS n_filled",
+            )
+
+        return reduce(DataFrame.union, map(describe, TABLE_NAMES))
+
+
+def _n_filled(columns: Sequence[str]) -> str:
+    """SQL for the number of a row's columns that are neither null nor ''."""
+    is_filled = ", ".join(f"string({column}) != ''" for column in columns)
+    return f"{len(columns)} - size(array_remove(array({is_filled}), true)) AS n_filled"
 
 
 def _cell_names(count: int) -> list[str]:

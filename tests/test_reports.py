@@ -64,6 +64,7 @@ def test_the_compact_report(lines, tmp_path, as_if_large):
     assert marks[-1] == ["100", "ART", "", "", "A"]
     assert stored(report, "raw") == [["json"], *([LOG[index]] for index in (0, 1, 4, 5))]
     assert stored(report, "rejects")[1:] == [[1, 4, "MALFORMED", LOG[3]]]
+    assert tuple(report.account().where("table_name = 'results'").first()) == ("compact", "results", 4, 11, 28)
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
