@@ -4,6 +4,8 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, SparkSession
+
 from resultframe import catalog
 from resultframe.plans import convert
 from resultframe.reports.grouped import ReportShelf
@@ -63,6 +65,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--data", metavar="FOLDER", help="where scrape_runs is, for the jobs scrape and progress")
     follow.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, metavar="SECONDS")
     follow.add_argument("--finish", action="store_true", help="stop when the inbox is worked through")
+    follow.add_argument("--fresh", action="store_true", help="for scrape: empty the log and start again")
+    follow.add_argument("--no-refresh", action="store_true", help="for scrape: write no reports before the final one")
     return parser
 
 
@@ -109,19 +113,27 @@ def _follow(options: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that appear in a folder, going on from where it last stopped."""
     spark, (job_class, table) = build_session(), _STREAM_JOBS[options.job]
     stream = follow_folder(spark, require_folder(spark, options.inbox), table)
-    if job_class in (reporting.LiveScrape, monitoring.RunProgress):
-        if not options.data:
-            raise SystemExit(f"{options.job} needs --data")
-        job = job_class(read_table(spark, options.data, "scrape_runs"), options.out)
+    if job_class is reporting.LiveScrape:
+        job = job_class(_scrape_runs(spark, options), options.out, fresh=options.fresh, refresh=not options.no_refresh)
+    elif job_class is monitoring.RunProgress:
+        job = job_class(_scrape_runs(spark, options), options.out)
     else:
         job = job_class(spark, options.out)
 
     if not options.finish:
         job.start(stream, options.interval).awaitTermination()
-    elif isinstance(job.drain(stream), reporting.LiveScrape):
+        return
+    job.drain(stream)
+    if job_class is reporting.LiveScrape:
         _announce(job.finish())
 
 
+def _scrape_runs(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if not options.data:
+        raise SystemExit(f"{options.job} needs --data")
+    return read_table(spark, require_folder(spark, options.data), "scrape_runs")
+
+
 def _announce(stored: TableSet) -> None:
     published = stored.published()
     for name in published["tables"]:

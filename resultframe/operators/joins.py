@@ -107,6 +107,5 @@ def within_bounds_of(stored: DataFrame, arrived: DataFrame, keys: Sequence[str])
 
 def with_keys_of(stored: DataFrame, arrived: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """The stored rows that a new load touches. A small load does not make the stored table shuffle."""
-    return lookup_join(
-        within_bounds_of(stored, arrived, keys), arrived.select(*keys).distinct(), keys, spread_by, "semi"
-    )
+    touched = arrived.select(*keys).distinct()
+    return lookup_join(within_bounds_of(stored, arrived, keys), touched, keys, spread_by, "semi")

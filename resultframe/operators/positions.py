@@ -1,7 +1,7 @@
 """Gapless row numbers without bringing a table, or one of its groups, into a single task.
 
 Sorted rows lie in chunks: partitions, files or blocks of files. Each task numbers its own chunk, and a
-table with one row per chunk and group tells how far to shift those numbers.
+table with one row per chunk and group tells how far to shift those numbers. Group keys must not be null.
 """
 
 from collections.abc import Sequence

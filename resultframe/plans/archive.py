@@ -10,7 +10,7 @@ from resultframe.functions.text import or_blank
 from resultframe.operators.picking import last_per
 from resultframe.schemas import RECORD, RECORD_FIELDS, TABLES
 from resultframe.scraping import pages
-from resultframe.session import local_frame, run_together
+from resultframe.session import local_frame, run_together, task_count
 from resultframe.sources import files, logs
 from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.output import Output
@@ -89,7 +89,8 @@ class LogShelf(Output):
         folder = self.new_folder(base)
         # JSON treats the two line breaks alike, and only a line feed ends a stored line.
         text = F.replace(or_blank("line"), F.lit("\n"), F.lit("\r"))
-        ordered = lines.orderBy(*logs.LINE_KEY).select("log_id", text)
+        ranged = lines.repartitionByRange(task_count(self.spark), *logs.LINE_KEY)
+        ordered = ranged.sortWithinPartitions(*logs.LINE_KEY).select("log_id", text)
         ordered.write.partitionBy("log_id").text(self.folder.path_of(folder))
         self.commit(base, [{"folder": folder}], keep_replaced=False)
 

@@ -88,6 +88,7 @@ def _in_log_order(records: DataFrame) -> DataFrame:
 def _deciding_runs(rows: DataFrame) -> DataFrame:
     is_saved = F.col("outcome") == "SAVED"
     run_order = (F.unix_micros("started_at"), F.col("run_id"))
+    # The complement reverses the order of whole numbers, and unlike negation it cannot overflow.
     earliest_if_saved = (F.when(is_saved, F.bitwise_not(key)).otherwise(key) for key in run_order)
     preference = [is_saved, F.col("outcome") == NO_RESULT, *earliest_if_saved]
     return last_per(rows, ["exam_id", "requested"], preference, n_runs=F.sum("n_runs"))

@@ -48,11 +48,12 @@ class AppendTable(LoadedTable):
             self._store(base, base["parts"], self._conformed(rows), [load])
 
     def add_unseen(self, rows: DataFrame, key: str) -> None:
-        """Add, as the next load, the rows whose unique ``key`` the table does not hold yet."""
+        """Add, as the next load, the rows whose unique ``key`` the table does not hold yet, if there are any."""
         n_loads = len(self.loads())
         if n_loads:
             rows = rows.join(within_bounds_of(self.read().select(key), rows, [key]), key, "anti")
-        self.add(f"load-{n_loads}", rows)
+        if not rows.isEmpty():
+            self.add(f"load-{n_loads}", rows)
 
     def loads_missing_from(self, derived: LoadedTable) -> list[str]:
         """The loads that a table computed from this one has yet to take in."""

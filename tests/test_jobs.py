@@ -66,7 +66,9 @@ def test_a_resumed_scrape_ends_the_same_however_its_runs_were_loaded(spark, awkw
         scrape.ResumableScrape(spark, tmp_path).load(second, responses)
     job = scrape.ResumableScrape(spark, tmp_path)
     job.load(third, responses)
+    before = job.tickets.current()
     job.load(first, responses)
+    assert job.tickets.current() == before
     assert_same_rows(job.read(), rows_of(plans.resume_scrape(spark, awkward.path)))
 
 
