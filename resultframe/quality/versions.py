@@ -51,7 +51,6 @@ def revaluations(records: DataFrame, scale: GradeScale) -> DataFrame:
     """Grades that differ from the one in the previous fetch of the same exam, ticket and code."""
     grades = F.arrays_zip(F.col("marks.code").alias("code"), F.col("marks.grade").alias("grade"))
     fetches = records.where(has_ticket()).select("exam_id", ticket(), *FETCH_ORDER, grades.alias("grades"))
-    fetches = fetches.where(F.array_size("grades") > 0)
 
     def unlike_previous_fetch(rows: DataFrame, sitting: GroupOrder) -> DataFrame:
         compared = sitting.previous(rows, "before", "grades")

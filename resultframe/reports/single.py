@@ -70,7 +70,7 @@ class Report:
         if self.extras:
             carried.append(values_at(F.col("extras"), literal(self.extras, "array<string>")).alias("extras"))
         flat = self.records.select(ticket(), *dict.fromkeys([*self.order, *self.ids]), *carried)
-        joined = salted_join(flat, self._cells, ["hallticket"], self.order, "left", self._hot_tickets)
+        joined = salted_join(flat, self._cells(), ["hallticket"], self.order, "left", self._hot_tickets)
         if self.layout == COMPACT:
             joined = joined.withColumn("hallticket", or_blank("hallticket"))
         ordered = joined.orderBy(*headers.ticket_order(F.lit(self._header.is_numeric)), *self.order)
@@ -89,7 +89,7 @@ class Report:
 
     def grades(self) -> DataFrame:
         """One row per ticket that has marks and one column per code, both in text order; null for no mark."""
-        return self._pivot(self._cells.orderBy("hallticket"), ["grade"], sorted(self.codes))
+        return self._pivot(self._cells(in_ticket_order=True), ["grade"], sorted(self.codes))
 
     def marks(self) -> DataFrame:
         """One row per mark in log order, repeats kept."""
@@ -101,13 +101,13 @@ class Report:
 
     def pivot(self) -> DataFrame:
         """One row per ticket that has marks, with the subject columns of ``results``, in no row order."""
-        return self._pivot(self._cells, self._measures, self.codes)
+        return self._pivot(self._cells(), self._measures, self.codes)
 
     def subjects(self) -> DataFrame:
         """The detailed ``pivot`` as one list per ticket, without the codes for which it has no mark."""
         cells = F.arrays_zip(literal(self.codes, "array<string>").alias("code"), *MARK_FIELDS[1:])
         present = F.filter(cells, lambda mark: mark["grade"].isNotNull())
-        return self._cells.select("hallticket", present.alias("subjects"))
+        return self._cells().select("hallticket", present.alias("subjects"))
 
     def publish(
         self, store: StoredReport, file_format: str = "parquet", tables: Sequence[str] = TABLE_NAMES, **also: DataFrame
@@ -120,11 +120,11 @@ class Report:
     def _measures(self) -> list[str]:
         return ["grade"] if self.layout == COMPACT else list(headers.MEASURES)
 
-    @property
-    def _cells(self) -> DataFrame:
+    def _cells(self, in_ticket_order: bool = False) -> DataFrame:
         """Per ticket, an array for each measure with a cell for each of ``codes``."""
         cells = values_at(F.col("first_marks"), literal(self.codes, "array<string>"))
-        aligned = self._first_marks.withColumn("cells", cells)
+        tickets = self._first_marks.orderBy("hallticket") if in_ticket_order else self._first_marks
+        aligned = tickets.withColumn("cells", cells)
         return aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures))
 
     def _pivot(self, cells: DataFrame, measures: list[str], codes: list[str]) -> DataFrame:
