@@ -9,8 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from resultframe.session import local_frame, task_count
+from resultframe.storage.scratch import checkpointed
 
 BROADCAST_MAX_ROWS = 500_000
 BROADCAST_MAX_BYTES = 32 * 2**20
@@ -21,13 +23,37 @@ HOT_KEY_SIGHTINGS = 100
 SALTS_PER_TASK = 4
 
 
+def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
+    """Measure a stored table on the executors, and tell whether it has few enough rows and bytes to broadcast."""
+    row_bytes = F.lit(8 * len(table.columns))
+    for name in _varying_columns(table):
+        row_bytes += F.octet_length(F.to_json(F.array(name)))
+    ((n_rows, n_bytes),) = table.agg(F.count("*"), F.sum(row_bytes)).collect()
+    return n_rows <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows) and (n_bytes or 0) <= BROADCAST_MAX_BYTES
+
+
+def sized_for_join(table: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """A stored table, marked for broadcast if it fits, and otherwise for a merge join whose skew Spark can split."""
+    return F.broadcast(table) if fits_broadcast(table, max_rows) else table.hint("merge")
+
+
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
-    """A broadcast copy of ``table``, or None if it has too many rows or bytes for that."""
+    """A broadcast copy of ``table``, computed once, or None if it has too many rows or bytes for that.
+
+    No row leaves the executors before its size is known to fit.
+    """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if _varying_columns(table):
+        head = checkpointed(table.limit(max_rows + 1))
+        return F.broadcast(head) if fits_broadcast(head, max_rows) else None
+    max_rows = min(max_rows, BROADCAST_MAX_BYTES // (8 * len(table.columns)))
     head = table.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_MAX_BYTES:
-        return None
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
+    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema)) if head.num_rows <= max_rows else None
+
+
+def _varying_columns(table: DataFrame) -> list[str]:
+    fixed = (NumericType, BooleanType, DateType, TimestampType)
+    return [field.name for field in table.schema if not isinstance(field.dataType, fixed)]
 
 
 def key_hash(keys: Sequence[str]) -> Column:

@@ -66,10 +66,10 @@ def file_order(path: Column) -> Column:
 
 def _number_chunks(rows: DataFrame, name: str, within: Sequence[str], chunk_order: dict[str, Column]) -> DataFrame:
     keys = [*within, *chunk_order]
-    chunks = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.min("_index").alias("lowest"))
+    chunks = rows.groupBy(*keys).agg(F.count("*").alias("_size"), F.min("_index").alias("_lowest"))
     if within:
         earlier = Window.partitionBy(*within).orderBy(*chunk_order.values())
-        shift = F.sum("size").over(earlier) - F.col("size") - F.col("lowest")
+        shift = F.sum("_size").over(earlier) - F.col("_size") - F.col("_lowest")
         shifts = chunks.select(*keys, shift.alias("_shift"))
         shifts = broadcast_if_small(shifts) or shifts
     else:
@@ -81,6 +81,6 @@ def _number_chunks(rows: DataFrame, name: str, within: Sequence[str], chunk_orde
 def _shifts_of_whole_table(chunks: DataFrame, chunk_order: dict[str, Column]) -> DataFrame:
     """Add up the chunk sizes directly: there is one per partition or file, which Spark already lists."""
     ordered = sorted(chunks.withColumn("rank", F.struct(*chunk_order.values())).collect(), key=lambda c: c.rank)
-    starts = accumulate((chunk.size for chunk in ordered), initial=0)
-    shifts = [(*(chunk[key] for key in chunk_order), start - chunk.lowest) for chunk, start in zip(ordered, starts)]
+    starts = accumulate((chunk["_size"] for chunk in ordered), initial=0)
+    shifts = [(*(chunk[key] for key in chunk_order), at - chunk["_lowest"]) for chunk, at in zip(ordered, starts)]
     return local_frame(chunks.sparkSession, chunks.select(*chunk_order).schema.add("_shift", "long"), shifts)

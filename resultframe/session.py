@@ -1,7 +1,8 @@
 """Starting a Spark session, and small services that depend on one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -44,6 +45,20 @@ def prepare_for_wide_tables(spark: SparkSession) -> None:
     _set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", 8_000)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one setting for the actions inside the block, and put the caller's own back afterwards."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have to keep the whole cluster busy."""
     return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)

@@ -42,13 +42,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute wide rows once into Parquet, from which each later step reads only its own columns.
 
     The files last as long as the application.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "staged")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)
