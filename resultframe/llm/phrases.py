@@ -37,8 +37,8 @@ def cut_phrases(text: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarra
     if len(bare):
         # An empty range goes with them, so that they tie even where the corpus has no others.
         firsts, lasts = np.append(after_previous[bare], 1), np.append(last_bare[bare], 0)
-        apart = -2 * np.arange(1, len(firsts) + 1)
-        rows = np.concatenate([rows, np.stack([apart, firsts, lasts, lasts, lasts + min_bytes], axis=1)])
+        indices = -1 - np.arange(len(firsts))
+        rows = np.concatenate([rows, np.stack([indices, firsts, lasts, lasts, lasts + min_bytes], axis=1)])
         names += bytes(16 * len(firsts))
     return np.frombuffer(names, np.int64).reshape(-1, 2), rows.astype(np.int32)
 

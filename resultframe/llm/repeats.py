@@ -89,6 +89,11 @@ def _merged(spans: DataFrame) -> DataFrame:
     return spans.groupBy("text_key").agg(merge_spans(F.collect_list(F.struct("start", "end"))).alias("spans"))
 
 
+def _is_phrase() -> Column:
+    """False for a range of bare windows."""
+    return F.col("index") >= 0
+
+
 def _tied_phrases(texts: DataFrame, min_bytes: int) -> DataFrame:
     """The phrases that are not unique, with their ranks. The ``copies`` of a text go on as one."""
     schema = ", ".join(["high long", "low long", "text_key binary", *(f"{name} int" for name in _PLACES)])
@@ -114,7 +119,7 @@ def _cut_texts(min_bytes: int, batches: Batches) -> Iterator[pa.RecordBatch]:
 
 def _double_prefixes(phrases: DataFrame, min_bytes: int) -> DataFrame:
     """The (start, end) of the prefixes that reach ``min_bytes`` and still tie."""
-    tied = phrases.where("index >= 0").select(*_POSITION, "start", "end", "rank")
+    tied = phrases.where(_is_phrase()).select(*_POSITION, "start", "end", "rank")
     is_long, offset = F.col("end") - F.col("start") >= min_bytes, 1
     proven = [tied.where(is_long)]
     while not (short := tied.where(~is_long)).isEmpty():
@@ -134,7 +139,7 @@ def _windows_to_count(phrases: DataFrame, proven: DataFrame, min_bytes: int) ->
     backwards = Window.partitionBy("text_key").orderBy(F.desc("index"))
     precedes_unique = ~F.lag("index").over(backwards).eqNullSafe(F.col("index") + 1)
     stops = phrases.withColumn("stop", F.when(precedes_unique, F.col("limit")))
-    last = F.least("start", F.min("stop").over(backwards) - min_bytes)
+    last = F.least("start", F.when(_is_phrase(), F.min("stop").over(backwards) - min_bytes))
     possible = stops.select("text_key", "rank", "first", last.alias("last")).where("first <= last")
 
     both = possible.unionByName(proven.withColumnRenamed("start", "first"), allowMissingColumns=True)
