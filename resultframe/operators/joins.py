@@ -72,6 +72,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return {key: int(count / fraction) for key, count in heaviest.take(task_count(rows.sparkSession))}
 
 
+def hot_among(counted: DataFrame, keys: Sequence[str], n_rows: str) -> dict[int, int]:
+    """As ``hot_keys``, from a table that already has each key's number of rows."""
+    heaviest = counted.where(F.col(n_rows) >= HOT_KEY_ROWS).orderBy(F.desc(n_rows), *keys)
+    return dict(heaviest.select(key_hash(keys), n_rows).take(task_count(counted.sparkSession)))
+
+
 def salted_join(
     rows: DataFrame,
     table: DataFrame,

@@ -26,6 +26,17 @@ def with_sorted_position(ordered: DataFrame, name: str, within: Sequence[str] =
     return _number_chunks(checkpointed(chunked), name, within, {"_partition": F.col("_partition")})
 
 
+def with_offset(rows: DataFrame, name: str, order: Sequence[Column | str], size: Column) -> DataFrame:
+    """Add the total ``size`` of all rows before each one in ``order``."""
+    places = {"_partition": F.spark_partition_id(), "_index": F.monotonically_increasing_id(), "_own": size}
+    chunked = checkpointed(rows.orderBy(*order).withColumns(places))
+    chunks = chunked.groupBy("_partition").agg(F.sum("_own").alias("_size"), F.lit(0).alias("_lowest"))
+    shifts = F.broadcast(_shifts_of_whole_table(chunks, {"_partition": F.col("_partition")}))
+    so_far = F.sum("_own").over(Window.partitionBy("_partition").orderBy("_index"))
+    placed = chunked.join(shifts, "_partition").withColumn(name, F.col("_shift") + so_far - F.col("_own"))
+    return placed.drop("_shift", *places)
+
+
 def with_stored_position(scan: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of a sorted Parquet table from 0 as they are stored, which needs no second sort."""
     chunked = scan.withColumns({"_file": F.col("_metadata.file_name"), "_index": F.col("_metadata.row_index")})
@@ -52,7 +63,7 @@ def with_line_position(scan: DataFrame, name: str, within: Sequence[str] = ()) -
 def in_stored_order(scan: DataFrame) -> DataFrame:
     """The rows of a table in the order of its files, which Spark does not keep when it reads several."""
     place = F.struct(
-        file_order(F.col("_metadata.file_name")), "_metadata.file_block_start", F.monotonically_increasing_id()
+        file_order(F.col("_metadata.file_path")), "_metadata.file_block_start", F.monotonically_increasing_id()
     )
     return scan.withColumn("_place", place).orderBy("_place").drop("_place")
 

@@ -20,11 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One refresh of a live report generates more classes than Spark would keep for the next.
     "spark.sql.codegen.cache.maxEntries": "5000",
-    # The response ids that a stream remembers would outgrow the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One generated method for dozens of columns is too long for the JVM to compile, and takes twice as long.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -32,19 +29,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or start a session. Leave ``master`` out to take it from ``spark-submit``."""
     builder = SparkSession.builder.appName("resultframe").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.sparkContext.master.startswith("local"):
-        _set_if_unset(spark, _SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
-def prepare_for_wide_tables(spark: SparkSession) -> None:
-    """Unless the session has its own limit, have Spark split generated code that is too long for the JVM to compile.
-
-    One method for dozens of columns would be left to the interpreter, and take about twice as long.
-    """
-    _set_if_unset(spark, "spark.sql.codegen.hugeMethodLimit", 8_000)
-
-
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one setting for the actions inside the block, and put the caller's own back afterwards."""
@@ -81,8 +70,3 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
-
-
-def _set_if_unset(spark: SparkSession, key: str, value: int) -> None:
-    if spark.conf.get(key, None) is None:
-        spark.conf.set(key, value)

@@ -1,6 +1,6 @@
 """Parquet tables that grow load by load. Each load has a name, and repeating one changes nothing."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -28,8 +28,8 @@ class LoadedTable(Output):
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _store(self, base: dict, kept: list[dict], rows: DataFrame, loads: list[str]) -> None:
-        part = {"folder": self.new_folder(base), "loads": loads}
+    def _store(self, base: dict, kept: list[dict], rows: DataFrame, loads: list[str], **notes) -> None:
+        part = {"folder": self.new_folder(base), "loads": loads, **notes}
         rows.write.parquet(self.folder.path_of(part["folder"]))
         self.commit(base, [*kept, part])
 
@@ -91,9 +91,7 @@ class MergeTable(LoadedTable):
         base = self.current()
         if load in _loads(base["parts"]):
             return
-        kept, absorbed = list(base["parts"]), []
-        while kept and len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1:
-            absorbed.insert(0, kept.pop())
+        kept, absorbed = _split_off_recent(base["parts"])
         merged = self._merged(self._scan(absorbed).unionByName(self._conformed(rows)))
         self._store(base, kept, merged, [*_loads(absorbed), load])
 
@@ -103,9 +101,44 @@ class MergeTable(LoadedTable):
         rows = select_keys(self._scan(parts))
         return self._merged(rows) if len(parts) > 1 else rows
 
+    def read_with(self, rows: DataFrame) -> DataFrame:
+        """The table as it would be with ``rows`` merged in."""
+        return self._merged(super().read().unionByName(self._conformed(rows)))
+
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
 
 
+class SortedTable(LoadedTable):
+    """A table whose files, in path order, hold its rows in ``order``.
+
+    A load leaves the parts that end before it as they are, so input that arrives in order is seldom written again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._order = order
+
+    def add(self, load: str, rows: DataFrame, first: Sequence, last: Sequence, replaced: DataFrame | None) -> None:
+        """Add rows whose keys lie from ``first`` to ``last``, and drop those stored under the ``replaced`` keys."""
+        base = self.current()
+        if load in _loads(base["parts"]):
+            return
+        kept, absorbed = _split_off_recent(base["parts"], lambda part: part["last"] >= list(first))
+        earlier = self._scan(absorbed)
+        earlier = earlier if replaced is None else earlier.join(replaced, replaced.columns, "anti")
+        ordered = self._conformed(rows).unionByName(earlier).orderBy(*self._order)
+        ends = [list(last), *(part["last"] for part in absorbed)]
+        self._store(base, kept, ordered, [*_loads(absorbed), load], last=max(ends))
+
+
+def _split_off_recent(parts: list[dict], must_go: Callable[[dict], bool] = lambda part: False) -> tuple[list, list]:
+    """The parts that stay, and those at the end that a new load absorbs."""
+    kept, absorbed = list(parts), []
+    while kept and (must_go(kept[-1]) or len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1):
+        absorbed.insert(0, kept.pop())
+    return kept, absorbed
+
+
 def _loads(parts: list[dict]) -> list[str]:
     return [load for part in parts for load in part["loads"]]

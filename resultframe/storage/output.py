@@ -6,12 +6,17 @@ or a mix of old and new tables.
 """
 
 import json
+import re
 import uuid
+from collections import defaultdict
 
 from pyspark.sql import SparkSession
 
 from resultframe.storage.folder import Folder
 
+# By location, the entries that this run has written. Nothing else is ever removed.
+_MADE_IN_THIS_RUN: defaultdict[str, set[str]] = defaultdict(set)
+
 
 class Output:
     """The commits of one location. There must be only one writer at a time."""
@@ -19,11 +24,11 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
-        self._made_here: set[str] = set()
+        self._made_here = _MADE_IN_THIS_RUN[self.folder.full_path()]
 
     def current(self) -> dict:
         """The newest commit: its ``number``, its ``parts`` and whatever the writer noted."""
-        commits = [name for name in self.folder.names_in("commits") if name.endswith(".json")]
+        commits = [name for name in self.folder.names_in("commits") if re.fullmatch(r"\d{10}\.json", name)]
         if not commits:
             return {"number": 0, "parts": []}
         return json.loads(self.folder.read_text(f"commits/{commits[-1]}"))
@@ -31,6 +36,10 @@ class Output:
     def exists(self) -> bool:
         return self.current()["number"] > 0
 
+    def has_begun(self) -> bool:
+        """Whether a writer has been at this location, even if it has finished nothing yet."""
+        return any(re.fullmatch(r"\d{10}-[0-9a-f]{12}", name) for name in self.folder.names_in("data")) or self.exists()
+
     def superseded(self) -> list[str]:
         """Data folders that the newest commit does not use, for the owner's retention policy to expire."""
         in_use = _folders(self.current())
@@ -46,7 +55,7 @@ class Output:
     def commit(self, base: dict, parts: list[dict], keep_replaced: bool = True, **notes) -> dict:
         """Make ``parts``, each a dict with a ``folder``, the output in place of commit ``base``.
 
-        What this object wrote earlier is removed once it is two commits old, which lets running readers
+        What this run wrote earlier is removed once it is two commits old, which lets running readers
         finish, or at once if ``keep_replaced`` is off. What other runs wrote is never removed.
         """
         if self.current()["number"] != base["number"]:

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from resultframe.functions.records import record_json
+from resultframe.operators.joins import within_bounds_of
 from resultframe.operators.positions import with_line_position
 from resultframe.schemas import RECORD
-from resultframe.session import local_frame
+from resultframe.session import local_frame, run_together
 from resultframe.storage.output import Output
 
-MAX_APPENDS_AT_ONCE = 10_000
-
 
 class RecordLog(Output):
     """One append-only log. Its files, taken in path order, hold its lines in log order.
@@ -34,36 +33,41 @@ class RecordLog(Output):
         if name not in _append_names(base):
             self.commit(base, [*base["parts"], self._write(base, name, records, order)])
 
-    def append_each(self, records: DataFrame, by: str, order: Sequence) -> None:
-        """Make one append per value of ``by``, in ascending order, from a single pass over ``records``."""
+    def append_unseen(self, records: DataFrame, keys: Sequence[str]) -> None:
+        """Append, sorted by their unique ``keys``, the records that no earlier call has appended.
+
+        An append's keys are stored beside its lines, and both count only once it is committed.
+        """
         base = self.current()
-        values = [row[0] for row in records.select(by).distinct().orderBy(by).take(MAX_APPENDS_AT_ONCE + 1)]
-        if len(values) > MAX_APPENDS_AT_ONCE:
-            raise ValueError(f"{by} has over {MAX_APPENDS_AT_ONCE} values; use one append ordered by it")
-        done = _append_names(base)
-        pending = [value for value in values if f"{by}={value}" not in done]
-        if not pending:
+        if stored := [self.folder.path_of(part["keys"]) for part in base["parts"] if "keys" in part]:
+            known = self.spark.read.schema(records.select(*keys).schema).parquet(*stored)
+            records = records.join(within_bounds_of(known, records, keys), list(keys), "anti")
+        if records.isEmpty():
             return
-
         folder = self.new_folder(base)
-        piece = F.lpad(F.array_position(F.lit(pending).cast(f"array<{dict(records.dtypes)[by]}>"), F.col(by)), 5, "0")
-        ordered = records.where(F.col(by).isin(pending)).withColumn("piece", piece).orderBy("piece", *order)
-        ordered.select("piece", self._line()).write.partitionBy("piece").text(self.folder.path_of(folder))
-        for number, value in enumerate(pending, 1):
-            part = {"folder": folder, "files": f"{folder}/piece={number:05d}", "name": f"{by}={value}"}
-            base = self.commit(base, [*base["parts"], part])
+        part = {"folder": folder, "files": f"{folder}/lines", "keys": f"{folder}/keys", "name": folder}
+        run_together(
+            self.spark,
+            lambda: records.orderBy(*keys).select(self._line()).write.text(self.folder.path_of(part["files"])),
+            lambda: records.select(*keys).write.parquet(self.folder.path_of(part["keys"])),
+        )
+        self.commit(base, [*base["parts"], part])
 
     def replace(self, records: DataFrame, order: Sequence) -> None:
         """Put ``records`` in place of the whole log."""
         base = self.current()
-        self.commit(base, [self._write(base, "snapshot", records, order)])
+        self.commit(base, [self._write(base, "snapshot", records, order)], keep_replaced=False)
 
     def clear(self) -> None:
-        self.commit(self.current(), [])
+        self.commit(self.current(), [], keep_replaced=False)
+
+    def line_folders(self) -> list[str]:
+        """The folders with the lines of all finished appends, in log order."""
+        return [self.folder.path_of(part["files"]) for part in self.current()["parts"]]
 
     def records(self, position: str | None = None) -> DataFrame:
         """Each line's origin and record, with the line itself as ``json`` and its number as ``position``."""
-        paths = [self.folder.path_of(part["files"]) for part in self.current()["parts"]]
+        paths = self.line_folders()
         if not paths:
             lines = local_frame(self.spark, f"value string, {position} bigint" if position else "value string")
         else:

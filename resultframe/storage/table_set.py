@@ -19,14 +19,20 @@ class TableSet(Output):
     """The tables that one job writes, such as a report or a clean table with its quarantine."""
 
     def publish(
-        self, tables: dict[str, DataFrame], file_format: str = "parquet", notes: dict | None = None, **options
+        self,
+        tables: dict[str, DataFrame],
+        file_format: str = "parquet",
+        notes: dict | None = None,
+        keep_replaced: bool = False,
+        **options,
     ) -> Self:
         """Write all ``tables``, then put them in place of whatever was published before.
 
         ``notes`` are kept with the tables, and ``options`` such as ``partitionBy`` go to Spark's writer.
+        ``keep_replaced`` leaves the version before on disk, for readers who are still at it.
         """
         base = self.current()
-        self.commit(base, [{**(notes or {}), **self._write(base, tables, file_format, **options)}])
+        self.commit(base, [{**(notes or {}), **self._write(base, tables, file_format, **options)}], keep_replaced)
         return self
 
     def published(self) -> dict:

@@ -1,13 +1,15 @@
 import json
+from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from resultframe.session import local_frame
-from resultframe.storage import scratch
-from resultframe.storage.loaded_table import MergeTable
+from resultframe.storage import output, scratch
+from resultframe.storage.loaded_table import MergeTable, SortedTable
 from resultframe.storage.record_log import RecordLog
 from resultframe.storage.table_set import TableSet
 from tests.support.made_up import mark, record
@@ -40,14 +42,18 @@ def test_a_stopped_write_never_passes_for_output(spark, tmp_path):
     assert store.read("a").count() == 5
 
 
-def test_a_writer_clears_away_its_own_old_versions_and_nothing_else(spark, tmp_path):
+def test_a_run_clears_away_its_own_old_versions_and_nothing_else(spark, tmp_path, monkeypatch):
+    def publish(**options) -> Path:
+        return Path(TableSet(spark, tmp_path).publish({"a": spark.range(1)}, **options).path_of("a"))
+
     (tmp_path / "notes.txt").write_text("not ours")
-    earlier_run = Path(TableSet(spark, tmp_path).publish({"a": spark.range(1)}).path_of("a"))
-    store = TableSet(spark, tmp_path)
-    versions = [Path(store.publish({"a": spark.range(n)}).path_of("a")) for n in range(4)]
+    earlier_run = publish()
+    monkeypatch.setattr(output, "_MADE_IN_THIS_RUN", defaultdict(set))
+    versions = [publish(keep_replaced=True) for _ in range(4)]
     assert [path.exists() for path in versions] == [False, False, True, True]
+    assert TableSet(spark, tmp_path).superseded() == [str(earlier_run.parent), str(versions[2].parent)]
+    assert publish().exists() and not any(path.exists() for path in versions)
     assert earlier_run.exists() and (tmp_path / "notes.txt").exists()
-    assert store.superseded() == [str(earlier_run.parent), str(versions[2].parent)]
 
 
 def test_a_commit_over_another_writers_is_refused(spark, tmp_path):
@@ -95,17 +101,33 @@ def test_a_merge_table_adds_each_load_once_and_keeps_few_parts(spark, tmp_path):
     assert dict(table().read().collect()) == {key: 7 - key for key in range(7)}
 
 
+def test_a_sorted_table_rewrites_only_the_parts_that_a_load_reaches_into(spark, tmp_path):
+    table = SortedTable(spark, tmp_path, "id long", ["id"])
+
+    def folders_after(*ids):
+        table.add(str(ids), local_frame(spark, "id long", [(n,) for n in ids]), [min(ids)], [max(ids)], None)
+        return table.paths(table.current()["parts"])
+
+    folders_after(2, 1)
+    (early,) = folders_after(5)
+    assert folders_after(9, 7)[0] == early
+    folders_after(10)
+    (merged,) = folders_after(3)
+    assert pq.read_table(merged)["id"].to_pylist() == [1, 2, 3, 5, 7, 9, 10]
+
+
 def test_appends_keep_earlier_lines_and_survive_a_stop(spark, tmp_path, as_if_large):
     rows = [record(seq, str(seq), mark("MTH", "A"), exam_id=[100, 9, 10][seq % 3], name="NINÉ") for seq in range(60)]
     records = frame(spark, "exam_records", rows)
-    with stopped_at_commit(2):
-        RecordLog(spark, tmp_path).append_each(records, "exam_id", ["seq"])
+    RecordLog(spark, tmp_path).append_unseen(records.where("exam_id = 9"), ["exam_id", "seq"])
+    files_before = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
+    with stopped_at_commit(1):
+        RecordLog(spark, tmp_path).append_unseen(records, ["exam_id", "seq"])
     log = RecordLog(spark, tmp_path)
     assert log.records().count() == 20
-    files_before = {path: path.read_bytes() for path in tmp_path.rglob("part-*")}
 
     for _ in range(2):
-        log.append_each(records, "exam_id", ["seq"])
+        log.append_unseen(records, ["exam_id", "seq"])
         log.append("late", frame(spark, "exam_records", [record(2, "b"), record(1, "a")]), ["seq"])
     expected = [str(row["seq"]) for row in sorted(rows, key=lambda row: row["exam_id"])] + ["a", "b"]
     assert [row.student.hallticket for row in log.records("position").orderBy("position").collect()] == expected
