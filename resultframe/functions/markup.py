@@ -19,6 +19,7 @@ _MARKUP = re.compile(
       | (?i:style)(?=[\s/>]) {_ATTRIBUTES} (?<!/)> .*? (?:</(?i:style)(?=[\s/>])[^>]*+>|\Z)
       | (/?[a-zA-Z] {_ATTRIBUTES})>    # a start or end tag, the only kind that is kept
       | !-- .*? (?:-->|\Z)             # a comment
+      | !\[CDATA\[ .*? (?:\]\]>|\Z)    # character data
       | [!?/][^>]*+>?                  # a declaration
       | [a-zA-Z].*                     # a tag that the end of the page cut short
     )""",

@@ -22,6 +22,11 @@ def is_placeholder() -> Column:
     return F.col("status").eqNullSafe(NO_RESULT)
 
 
+def currency() -> list[Column]:
+    """Sort keys under which a student's current record comes last: any real one, then the latest fetch and ``seq``."""
+    return [~is_placeholder(), F.col("fetched_at"), F.col("seq")]
+
+
 def is_lab(code: Column) -> Column:
     return code.contains(LAB_MARKER)
 

@@ -1,5 +1,7 @@
 """JSON-lines logs: typed records, rejected lines and fields of any shape."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from resultframe.functions.text import matches, stripped
 from resultframe.operators.joins import broadcast_if_small
 from resultframe.operators.positions import with_line_position
 from resultframe.schemas import RECORD, RECORD_FIELDS
+from resultframe.sources.tables import file_count
 from resultframe.storage.folder import require_folder
 
 LINE_KEY = ("log_id", "line_no")
 
 _LONGEST_TIDY_LINE = 1_000_000
+# The endings by which Spark takes a file to be compressed.
+_COMPRESSED = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
 
 
 def _tidy_line_pattern() -> str:
@@ -30,45 +35,67 @@ def is_tidy(line: Column | str) -> Column:
     return (F.octet_length(line) <= _LONGEST_TIDY_LINE) & matches(line, _tidy_line_pattern())
 
 
-def read_log_folder(spark: SparkSession, folder: str, larger_than: int = 0) -> DataFrame:
-    """The lines of the files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``.
+def read_log_folder(spark: SparkSession, folder: str, keep_ends: bool = False) -> DataFrame:
+    """The lines of the files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``."""
+    return read_log_files(spark, [require_folder(spark, folder)], F.lit(True), keep_ends)
+
 
-    LF, CRLF and CR end a line. ``larger_than`` selects files by their size in bytes.
+def read_log_files(spark: SparkSession, folders: list[str], selection: Column, keep_ends: bool = False) -> DataFrame:
+    """As ``read_log_folder``, for the files whose ``_metadata`` meets ``selection``. LF, CRLF and CR end a line.
+
+    Compressed files are unpacked. One that is damaged gives the lines before the damage, as a cut plain file does.
     """
-    scan = spark.read.text(require_folder(spark, folder), lineSep="\n", recursiveFileLookup=True)
-    chosen = scan.where(F.col("_metadata.file_size") > larger_than).withColumn("log_id", F.col("_metadata.file_path"))
-    return number_lines(chosen, F.split(F.regexp_replace("value", r"\r\z", ""), r"\r"))
 
+    def read(are_compressed: bool, **options: str | bool) -> DataFrame | None:
+        scan = spark.read.options(**options).text(folders, lineSep="\n", recursiveFileLookup=True)
+        if are_compressed and not file_count(scan):
+            return None
+        chosen = scan.where(selection & (_is_compressed("_metadata.file_name") == are_compressed))
+        with_ends = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
+        return number_lines(chosen.withColumn("log_id", F.col("_metadata.file_path")), with_ends)
+
+    plain, unpacked = read(False), read(True, pathGlobFilter=f"*.{{{','.join(_COMPRESSED)}}}", ignoreCorruptFiles=True)
+    lines = plain if unpacked is None else plain.union(unpacked)
+    return lines if keep_ends else lines.withColumn("line", F.btrim("line", F.lit("\r\n")))
 
-def number_lines(scan: DataFrame, lines_of_value: Column | None = None) -> DataFrame:
-    """Number the lines of each ``log_id`` in a scan of text files that was split at line feeds.
 
-    Spark drops a byte-order mark from the start of a file. It is put back where a file's size shows that it was
-    there, so that a line is read alike wherever it stands.
+def number_lines(
+    scan: DataFrame, lines_of_value: Column | None = None, within: Sequence[str] = ("log_id",)
+) -> DataFrame:
+    """Number, for each group of ``within``, the lines in a scan of text files that was split at line feeds.
+
+    Spark drops a byte-order mark from the start of a file. It is put back where a plain file's size shows that it
+    was there, so that a line is read alike wherever it stands.
     """
     lines_of_value = F.array("value") if lines_of_value is None else lines_of_value
     pieces = scan.select(
-        "log_id",
+        *within,
         "_metadata.file_name",
         "_metadata.file_size",
         (F.octet_length("value") + 1).alias("n_bytes"),
         F.posexplode(lines_of_value).alias("piece", "line"),
     )
-    numbered = with_line_position(pieces, "line_pos", ["log_id"])
+    numbered = with_line_position(pieces, "line_pos", within)
     unread = F.max("file_size") - F.sum(F.when(F.col("piece") == 0, F.col("n_bytes")))
-    files = numbered.groupBy("log_id", "file_name").agg(F.min("line_pos").alias("line_pos"), unread.alias("unread"))
+    files = numbered.groupBy(*within, "file_name").agg(F.min("line_pos").alias("line_pos"), unread.alias("unread"))
     # The mark has three bytes, and the last line feed may be missing.
-    marked = files.where(F.col("unread").isin(2, 3)).select("log_id", "line_pos", F.lit("\ufeff").alias("mark"))
-    restored = numbered.join(broadcast_if_small(marked) or marked, ["log_id", "line_pos"], "left")
-    line = F.make_valid_utf8(F.concat_ws("", "mark", "line"))
-    return restored.select("log_id", (F.col("line_pos") + 1).alias("line_no"), line.alias("line"))
+    marked = files.where(F.col("unread").isin(2, 3) & ~_is_compressed("file_name"))
+    marked = marked.select(*within, "line_pos", F.lit(True).alias("had_mark"))
+    restored = numbered.join(broadcast_if_small(marked) or marked, [*within, "line_pos"], "left")
+    line = F.make_valid_utf8(F.concat_ws("", F.when(F.col("had_mark"), "\ufeff"), "line"))
+    return restored.select(*within, (F.col("line_pos") + 1).alias("line_no"), line.alias("line"))
+
+
+def _is_compressed(file_name: str) -> Column:
+    return F.col(file_name).rlike(rf"\.({'|'.join(_COMPRESSED)})\z")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its ``kind`` (RECORD, BLANK, NOT_OBJECT or MALFORMED) and what a record holds.
+    """Add to each ``line`` its ``kind`` (RECORD, BLANK, NOT_OBJECT, MALFORMED or TOO_DEEP) and what it holds.
 
     A record line is exactly one JSON object. It gets the record columns, ``extras`` (its flat fields with
     upper-case names) and ``json`` (its text). Tidy lines never leave the JVM; only the rest go to Python.
+    TOO_DEEP is a line that may be valid, but nests some ten thousand levels, which is more than the parser can follow.
     """
     line, tidy = F.col("line"), F.col("_tidy")
     parsed = lines.withColumn("_tidy", F.when(is_tidy(line), F.from_json(line, RECORD)))
@@ -88,7 +115,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def is_rejected() -> Column:
-    return F.col("kind").isin("NOT_OBJECT", "MALFORMED")
+    return F.col("kind").isin("NOT_OBJECT", "MALFORMED", "TOO_DEEP")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:
@@ -117,8 +144,36 @@ def flatten_lines(lines: DataFrame) -> DataFrame:
     Top-level objects are opened one level as ``parent.child`` and top-level lists are left out. Every record
     gets the field ``hallticket`` from its student.
     """
-    fields = lines.select(*LINE_KEY, map_texts(strict_json.flat_fields, strict_json.FIELDS_TYPE, "line").alias("all"))
-    return fields.select(*LINE_KEY, F.inline("all"))
+    return _with_fields(lines, "line").select(*LINE_KEY, F.inline("fields"))
+
+
+def with_leftovers(parsed: DataFrame, known: Sequence[str]) -> DataFrame:
+    """Add to the output of ``parse_lines`` a record's flat fields that are not ``known``, as a map in written order."""
+    others = F.filter("fields", lambda one: ~one["field"].isin(*known))
+    entries = F.transform(others, lambda one: F.struct(one["field"], one["field_value"]))
+    return _with_fields(parsed, "json").withColumn("leftovers", F.map_from_entries(entries)).drop("fields")
+
+
+def _with_fields(lines: DataFrame, text: str) -> DataFrame:
+    """Add the array ``fields``. Tidy lines are flattened in the JVM, unless their student repeats a member."""
+
+    def field(name: Column, value: Column) -> Column:
+        json_type = F.when(value.isNull(), "null").otherwise("string")
+        return F.struct(name.alias("field"), json_type.alias("json_type"), value.alias("field_value"))
+
+    line, tidy = F.col(text), F.col("_tidy")
+    members = F.from_json(line, "student map<string,string>, result string, status string")
+    names = F.map_keys(tidy["student"])
+    is_plain = tidy.isNotNull() & (F.size(F.array_distinct(names)) == F.size(names))
+    of_student = F.zip_with(names, F.map_values(tidy["student"]), lambda n, v: field(F.concat(F.lit("student."), n), v))
+    has_status = tidy["status"].isNotNull() | F.right(line, F.lit(16)).rlike(r'"status": ?null\}\z')
+    result, status = (field(F.lit(name), tidy[name]) for name in ("result", "status"))
+    rest = F.array(result, F.when(has_status, status), field(F.lit("hallticket"), tidy["student"]["hallticket"]))
+
+    parsed = lines.withColumn("_tidy", F.when(is_tidy(line), members))
+    other = map_texts(strict_json.flat_fields, strict_json.FIELDS_TYPE, F.when(~is_plain, line))
+    fields = F.when(is_plain, F.concat(of_student, F.array_compact(rest))).otherwise(F.col("_other"))
+    return parsed.withColumn("_other", other).select(*lines.columns, fields.alias("fields"))
 
 
 def field_inventory(fields: DataFrame) -> DataFrame:

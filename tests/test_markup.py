@@ -14,7 +14,7 @@ PIECES = [
     "<p id=x id='&#65;utoNumber3'>",
     *("<table>", "</table>", "</div>", "</p>", "<b>", "</B >", "</span>", "<br>", "<br/>", "<td/>", "<a href=x/>"),
     *["<tr>", "<TR VALIGN=top>", "</tr>", "<td>", "<td class='v'>", "</td>", "</TD>", "<th>", "</th>"] * 3,
-    *("<!-- <td>x</td> -->", "<script>'<tr><td>y'</script>", "<STYLE>td{}</STYLE>", "<scripted>"),
+    *("<!-- <td>x</td> -->", "<script>'<tr><td>y'</script>", "<STYLE>td{}</STYLE>", "<scripted>", "<![CDATA[x>y]]>"),
     *("A ", " B", "&nbsp;C", " &amp; ", "&#x41;", "&lt;td&gt;", "1 < 2", "\n", " ", "é"),
 ]
 
