@@ -5,18 +5,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultframe.functions.records import has_ticket, is_placeholder, ticket
+from resultframe.functions.records import currency, has_ticket, ticket
 from resultframe.functions.text import or_blank
+from resultframe.operators.intervals import expand_ranges
 from resultframe.operators.picking import last_per
+from resultframe.operators.positions import with_offset
 from resultframe.schemas import RECORD, RECORD_FIELDS, TABLES
 from resultframe.scraping import pages
-from resultframe.session import local_frame, run_together, task_count
+from resultframe.session import local_frame, run_together
 from resultframe.sources import files, logs
 from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.output import Output
 from resultframe.storage.scratch import checkpointed, staged
 from resultframe.storage.table_set import TableSet
 
+# Stored lines find their log through an equality join on runs of this many lines.
+_LINES_PER_CELL = 256
+
 
 class LatestRecords:
     """Each student's current record per exam. Loads may come in any order, and again.
@@ -29,7 +34,7 @@ class LatestRecords:
             spark,
             f"{out}/current",
             f"exam_id bigint, hallticket string, seq bigint, fetched_at timestamp, {RECORD}",
-            lambda rows: last_per(rows, ["hallticket", "exam_id"], [~is_placeholder(), "fetched_at", "seq"]),
+            lambda rows: last_per(rows, ["hallticket", "exam_id"], currency()),
         )
         self.without_ticket = MergeTable(
             spark, f"{out}/without_ticket", TABLES["exam_records"], lambda rows: rows.dropDuplicates(["seq"])
@@ -81,26 +86,37 @@ def consolidate(responses: DataFrame, lines: DataFrame, handed_in: DataFrame, ou
 
 
 class LogShelf(Output):
-    """Many JSON-lines logs, with one folder of text files per ``log_id``."""
+    """Many JSON-lines logs, end to end in the text files of ``lines``, with each one's range of lines in ``index``.
+
+    The number of files follows the size of the logs and not their number.
+    """
 
     def store(self, lines: DataFrame) -> None:
         """Put these logs in place of all stored ones. The old ones stay readable until the new ones are whole."""
         base = self.current()
         folder = self.new_folder(base)
+        path = self.folder.path_of(folder)
         # JSON treats the two line breaks alike, and only a line feed ends a stored line.
         text = F.replace(or_blank("line"), F.lit("\n"), F.lit("\r"))
-        ranged = lines.repartitionByRange(task_count(self.spark), *logs.LINE_KEY)
-        ordered = ranged.sortWithinPartitions(*logs.LINE_KEY).select("log_id", text)
-        ordered.write.partitionBy("log_id").text(self.folder.path_of(folder))
+        sizes = lines.groupBy("log_id").agg(F.count("*").alias("n_lines"))
+        run_together(
+            self.spark,
+            lambda: lines.orderBy(*logs.LINE_KEY).select(text).write.text(f"{path}/lines"),
+            lambda: with_offset(sizes, "n_before", ["log_id"], F.col("n_lines")).write.parquet(f"{path}/index"),
+        )
         self.commit(base, [{"folder": folder}], keep_replaced=False)
 
     def lines(self) -> DataFrame:
         """The stored lines as ``log_id``, ``line_no`` (from 1) and ``line``."""
         paths = self.paths(self.current()["parts"])
-        scan = self.spark.read.text(paths, lineSep="\n") if paths else None
-        if scan is None or "log_id" not in scan.columns:
+        if not paths:
             return local_frame(self.spark, TABLES["log_lines"])
-        return logs.number_lines(scan.withColumn("log_id", F.col("log_id").cast("long")))
+        numbered = logs.number_lines(self.spark.read.text(f"{paths[0]}/lines", lineSep="\n"), within=())
+        index = self.spark.read.schema("log_id bigint, n_lines bigint, n_before bigint").parquet(f"{paths[0]}/index")
+        bounds = f"(n_before + 1) DIV {_LINES_PER_CELL} AS low", f"(n_before + n_lines) DIV {_LINES_PER_CELL} AS high"
+        cells = expand_ranges(index.selectExpr("*", *bounds), "low", "high", "cell").hint("merge")
+        in_log = F.expr(f"cell = line_no DIV {_LINES_PER_CELL} AND line_no - n_before BETWEEN 1 AND n_lines")
+        return numbered.join(cells, in_log).selectExpr("log_id", "line_no - n_before AS line_no", "line")
 
     def snapshot(self) -> None:
         """Replace each log by just its records, in their order, with repeats and unknown members."""

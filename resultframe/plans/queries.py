@@ -3,8 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resultframe.functions.literals import literal
 from resultframe.functions.records import mark_count, ticket
 from resultframe.plans import archive, convert, scrape
+from resultframe.reports.grouped import ReportShelf
+from resultframe.reports.headers import DETAILED
+from resultframe.reports.sheets import SheetFolder
+from resultframe.session import run_together
 from resultframe.sources import files, logs
 from resultframe.sources.tables import in_loads, read_spread, read_table
 from resultframe.storage.record_log import RecordLog
@@ -14,7 +19,7 @@ from resultframe.storage.scratch import output_folder
 def scrape_to_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn the requested ranges and captured pages into a record log and the detailed report."""
     runs, responses = read_table(spark, data_dir, "scrape_runs"), read_spread(spark, data_dir, "responses")
-    return scrape.Scrape(spark, output_folder(spark, out)).run(runs, responses).packed_results()
+    return scrape.Scrape(spark, output_folder(spark, out)).run(runs, responses).packed_results().drop("extras")
 
 
 def resume_scrape(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -31,6 +36,14 @@ def convert_log_to_report(spark: SparkSession, data_dir: str, out: str | None =
     return convert.convert_lines(read_spread(spark, data_dir, "log_lines"), output_folder(spark, out)).packed_results()
 
 
+def detailed_report_from_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Turn all JSON-lines logs into one detailed report that keeps every unknown field as a column."""
+    lines = read_spread(spark, data_dir, "log_lines")
+    report = convert.convert_lines(lines, output_folder(spark, out), layout=DETAILED)
+    names = literal(report.published()["extras"], "array<string>")
+    return report.packed_results().withColumns({"leftover_names": names, "leftover_values": "extras"}).drop("extras")
+
+
 def convert_files_to_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Turn each handed-in file into a compact report of its own, listing the files that give none."""
     loaded = files.load_files(read_spread(spark, data_dir, "result_files"))
@@ -38,10 +51,25 @@ def convert_files_to_reports(spark: SparkSession, data_dir: str, out: str | None
     return shelf.numbered("results").select("file_id", "record_pos", "row_pos", "header", "cells")
 
 
+def export_report_sheets(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Deliver every file's and every exam's compact report as four CSV sheets with its own subject columns."""
+    out, handed_in = output_folder(spark, out), read_spread(spark, data_dir, "result_files")
+    per_file, per_exam = run_together(
+        spark,
+        lambda: convert.convert_files(files.load_files(handed_in), f"{out}/file_reports"),
+        lambda: ReportShelf(spark, f"{out}/exam_reports", "exam_id").publish_all(
+            read_table(spark, data_dir, "exam_records"), ["seq"]
+        ),
+    )
+    sheets = SheetFolder(spark, f"{out}/sheets").publish(file=per_file, exam=per_exam)
+    return sheets.rows().withColumn("report_id", F.col("report_id").cast("long"))
+
+
 def append_ndjson(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Export the archive to an append-only JSON-lines log, with one append per exam that is not in it yet."""
+    """Export the archive to an append-only JSON-lines log, exam by exam. A later run appends what is new."""
     log = RecordLog(spark, output_folder(spark, out))
-    log.append_each(read_table(spark, data_dir, "exam_records"), "exam_id", ["seq"])
+    for records in in_loads(read_table(spark, data_dir, "exam_records"), F.col("exam_id")).values():
+        log.append_unseen(records, ["exam_id", "seq"])
     return log.records(position="line_pos").select(
         "line_pos", ticket(), "student.name", "result", "status", mark_count().alias("n_marks"), _as_line()
     )

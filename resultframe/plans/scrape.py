@@ -15,7 +15,7 @@ from resultframe.storage.loaded_table import AppendTable, MergeTable
 from resultframe.storage.record_log import RecordLog
 from resultframe.storage.scratch import staged
 
-_LOG_ORDER = ["run_id", "requested_number"]
+LOG_ORDER = ["run_id", "requested_number"]
 
 
 class Scrape:
@@ -34,15 +34,20 @@ class Scrape:
 
     def finish(self, runs: DataFrame, classified: DataFrame) -> StoredReport:
         """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
-        self.log.replace(_in_log_order(classified.where(is_logged())), _LOG_ORDER)
+        self.log.replace(in_log_order(classified.where(is_logged())), LOG_ORDER)
         report = report_on_requests(staged(self.log.records().drop("json")), DETAILED)
         errors = outcomes.failed_requests(classified)
-        return report.publish(self.report, subjects=report.subjects(), errors=errors, refused_runs=refused_runs(runs))
+        return report.publish(self.report, list_subjects=True, errors=errors, refused_runs=refused_runs(runs))
 
 
-def report_on_requests(records: DataFrame, layout: str) -> Report:
+def in_log_order(records: DataFrame) -> DataFrame:
+    """Add the column that ``LOG_ORDER`` needs besides the run."""
+    return records.withColumn("requested_number", F.col("requested").cast("long"))
+
+
+def report_on_requests(records: DataFrame, layout: str, tickets: DataFrame | None = None) -> Report:
     """A report whose log order is by run and requested number, whatever order the pages came in."""
-    return Report(_in_log_order(records), _LOG_ORDER, layout, ids=outcomes.REQUEST)
+    return Report(in_log_order(records), LOG_ORDER, layout, outcomes.REQUEST, tickets)
 
 
 class ResumableScrape:
@@ -81,10 +86,6 @@ class ResumableScrape:
         return self.tickets.read().select(*decision, "student.hallticket", "student.name", "marks", "result")
 
 
-def _in_log_order(records: DataFrame) -> DataFrame:
-    return records.withColumn("requested_number", F.col("requested").cast("long"))
-
-
 def _deciding_runs(rows: DataFrame) -> DataFrame:
     is_saved = F.col("outcome") == "SAVED"
     run_order = (F.unix_micros("started_at"), F.col("run_id"))

@@ -164,3 +164,41 @@ SELECT code,
        count(*) AS n_marks, min(seq) AS first_seq
 FROM ({REPORT_MARKS}) GROUP BY code QUALIFY problem IS NOT NULL
 """
+
+REPORT_CHANGES = f"""
+WITH versions AS (
+    SELECT false AS is_new, r.* FROM exam_records r JOIN exams USING (exam_id)
+    WHERE fetched_at < published_at + INTERVAL 168 HOUR
+    UNION ALL
+    SELECT true, * FROM exam_records WHERE student.hallticket <> ''
+    QUALIFY row_number() OVER (
+        PARTITION BY exam_id, student.hallticket
+        ORDER BY status IS NOT DISTINCT FROM 'NO_RESULT', fetched_at DESC, seq DESC
+    ) = 1
+), shown AS (
+    SELECT *, coalesce(student.hallticket, '') AS hallticket,
+           row_number() OVER (PARTITION BY is_new, exam_id, coalesce(student.hallticket, '') ORDER BY seq) AS copy_no
+    FROM versions
+), firsts AS (
+    SELECT is_new, m.exam_id, m.hallticket, code, first(grade ORDER BY seq, mark_pos) AS grade
+    FROM ({REPORT_MARKS}) m JOIN versions USING (seq) GROUP BY ALL
+), fields AS (
+    SELECT is_new, exam_id, hallticket, copy_no, unnest(['student.name', 'student.father', 'result']) AS field,
+           unnest([student.name, student.father, result]) AS cell
+    FROM shown
+    UNION ALL
+    SELECT is_new, exam_id, hallticket, copy_no, 'grade_' || code, grade
+    FROM shown JOIN firsts USING (is_new, exam_id, hallticket) WHERE student.hallticket IS NOT NULL
+), paired AS (
+    SELECT exam_id, hallticket, copy_no, field, bool_or(NOT is_new) AS in_old, bool_or(is_new) AS in_new,
+           coalesce(max(cell) FILTER (NOT is_new), '') AS old_value,
+           coalesce(max(cell) FILTER (is_new), '') AS new_value
+    FROM fields GROUP BY ALL
+)
+SELECT exam_id, hallticket, copy_no, regexp_extract(hallticket, '^([0-9]+)[0-9]{{6}}$', 1) AS college,
+       CASE WHEN NOT bool_or(in_old) THEN 'ADDED' WHEN NOT bool_or(in_new) THEN 'REMOVED' ELSE 'CHANGED' END AS change,
+       coalesce(
+           list(struct_pack(field, old_value, new_value) ORDER BY field) FILTER (old_value <> new_value), []
+       ) AS cells
+FROM paired GROUP BY exam_id, hallticket, copy_no HAVING change <> 'CHANGED' OR len(cells) > 0
+"""

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import is_lab
-from resultframe.functions.text import or_blank
 from resultframe.functions.tickets import ticket_number
+from resultframe.operators.joins import lookup_join
+from resultframe.operators.positions import with_position
 from resultframe.reports.marks import code_counts
 
 COMPACT, DETAILED = "compact", "detailed"
@@ -22,38 +23,75 @@ DETAILED_TRAILING = ("student.hallticket",)
 FIXED_COLUMNS = {COMPACT: (COMPACT_LEADING, COMPACT_TRAILING), DETAILED: (DETAILED_LEADING, DETAILED_TRAILING)}
 MEASURES = ("grade", "credits", "subject")
 
-# More codes or extra fields than this in one report point to a misread page, and are refused.
-MAX_SUBJECT_COLUMNS = 5_000
-
 
 def extra_fields(records: DataFrame) -> Column:
     """The upper-case fields of records that were read from JSON. Other records have none."""
     return F.col("extras") if "extras" in records.columns else F.lit(None).cast("map<string,string>")
 
 
-def report_headers(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per report, from one pass over the records; without ``by`` all records form one report.
+def report_headers(tickets: DataFrame, records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per report, from the rows of ``marks.by_ticket``; without ``by`` all records form one report.
 
     ``ranked`` lists the codes with their number of marks, most frequent first and ties by code. ``extras``
     lists the records' upper-case fields that are not codes. ``is_numeric`` is whether all tickets are integers.
+    A header has one entry per column, and so is no larger than any row of its report.
     """
 
     def of_kind(kind: str, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, value)))
 
-    # One name more than is allowed, beside the two kinds of ticket, is enough to refuse a report.
-    too_many = MAX_SUBJECT_COLUMNS + 3
     entry = F.struct(F.col("name").alias("code"), F.col("count").alias("n_marks")).alias("entry")
-    counted = _at_most(too_many, _counted_names(records, by), by)
-    gathered = counted.groupBy(*by).agg(
+    reports = _counted_names(tickets, records, by).groupBy(*by)
+    gathered = reports.agg(
         of_kind("code", F.struct(-F.col("count"), entry))["entry"].alias("ranked"),
         of_kind("extra", F.col("name")).alias("extras"),
         (~F.array_contains(of_kind("ticket", F.col("name")), "text")).alias("is_numeric"),
     )
-    fits = F.size("ranked") + F.size("extras") <= MAX_SUBJECT_COLUMNS
-    message = f"a report would have over {MAX_SUBJECT_COLUMNS} subject columns; use the long marks table"
-    checked = gathered.where(F.when(fits, True).otherwise(F.raise_error(message)))
-    return checked.withColumn("extras", F.array_except("extras", "ranked.code"))
+    return gathered.withColumn("extras", F.array_except("extras", "ranked.code"))
+
+
+def leftover_names(records: DataFrame, order: Sequence[str]) -> list[str]:
+    """The keys of the records' ``leftovers``: those named like a measure by name, then the rest as they first occur."""
+    fields = records.select(*order, F.posexplode(F.map_keys("leftovers")).alias("field_pos", "name"))
+    firsts = fields.groupBy("name").agg(F.min(F.struct(*order, "field_pos")).alias("place")).collect()
+    names = [row["name"] for row in sorted(firsts, key=lambda row: row["place"])]
+    prefixes = tuple(f"{measure}_" for measure in MEASURES)
+    return sorted(names, key=lambda name: (0, name) if name.startswith(prefixes) else (1, ""))
+
+
+def compact_positions(records: DataFrame, by: str) -> DataFrame:
+    """One row per report and code with its ``band`` and ``code_pos``: the order of ``banded``, for any number."""
+    counts = code_counts(records, by).select(by, "code", "n_marks", is_lab(F.col("code")).alias("is_lab"))
+    ranked = with_position(counts, "rank", [F.desc("n_marks"), "code"], [by, "is_lab"])
+    sizes = ranked.groupBy(by).agg(*map(F.expr, ["count_if(NOT is_lab) DIV 2 AS n_common", "count_if(is_lab) n_labs"]))
+    return lookup_join(ranked, sizes, [by], ["code"]).selectExpr(
+        by,
+        "code",
+        "n_marks",
+        "CASE WHEN is_lab THEN 'lab' WHEN rank < n_common THEN 'common' ELSE 'uncommon' END AS band",
+        "int(rank + CASE WHEN is_lab THEN n_common WHEN rank < n_common THEN 0 ELSE n_labs END) AS code_pos",
+    )
+
+
+def detailed_positions(records: DataFrame, by: str) -> DataFrame:
+    """One row per report and column of its detailed layout: ``column_pos`` and ``column_name``."""
+    counts = code_counts(records, by).select(by, "code", "n_marks")
+    ranked = with_position(counts, "rank", [F.desc("n_marks"), "code"], [by])
+    sizes = records.select(by).distinct().join(ranked.groupBy(by).count(), by, "left").fillna(0, ["count"])
+
+    def columns(rows: DataFrame, first: Column | int, names: Column) -> DataFrame:
+        listed = rows.select("*", F.posexplode(names).alias("step", "column_name"))
+        return listed.select(by, (first + F.col("step")).cast("int").alias("column_pos"), "column_name")
+
+    def after_codes(n_codes: str) -> Column:
+        return len(DETAILED_LEADING) + len(MEASURES) * F.col(n_codes)
+
+    triple = F.array(*(F.concat(F.lit(f"{measure}_"), "code") for measure in MEASURES))
+    return (
+        columns(sizes, 0, F.lit(list(DETAILED_LEADING)))
+        .union(columns(ranked, after_codes("rank"), triple))
+        .union(columns(sizes, after_codes("count"), F.lit(list(DETAILED_TRAILING))))
+    )
 
 
 def banded(ranked: Column) -> Column:
@@ -79,11 +117,6 @@ def compact_header(codes: Column, extras: Column) -> Column:
     return F.concat(F.lit(list(COMPACT_LEADING)), codes, F.lit(list(COMPACT_TRAILING)), extras)
 
 
-def detailed_header(codes: Column) -> Column:
-    triples = F.transform(codes, lambda code: F.array(*(F.concat(F.lit(f"{m}_"), code) for m in MEASURES)))
-    return F.concat(F.lit(list(DETAILED_LEADING)), F.flatten(triples), F.lit(list(DETAILED_TRAILING)))
-
-
 def ticket_order(is_numeric: Column) -> list[Column]:
     """Sort keys for ``hallticket``: its number if all the report's tickets have one, then its text."""
     return [F.when(is_numeric, ticket_number("hallticket")), F.col("hallticket").asc_nulls_last()]
@@ -126,20 +159,11 @@ def _made_distinct(wanted: dict[str, str], reserved: Sequence[str], separator: s
     return given
 
 
-def _counted_names(records: DataFrame, by: Sequence[str]) -> DataFrame:
+def _counted_names(tickets: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
     """Count three kinds of name in one aggregate: codes, extra fields, and tickets as 'number' or 'text'."""
-    lists = {
-        "code": F.col("marks.code"),
-        "extra": F.map_keys(extra_fields(records)),
-        "ticket": F.array(F.when(ticket_number("student.hallticket").isNull(), "text").otherwise("number")),
-    }
-    by_kind = F.map_from_arrays(F.lit(list(lists)), F.array(*lists.values()))
-    names = records.select(*by, F.explode(by_kind).alias("kind", "names")).withColumn("name", F.explode("names"))
-    return names.groupBy(*by, "kind", or_blank("name").alias("name")).count()
-
-
-def _at_most(limit: int, counted: DataFrame, by: Sequence[str]) -> DataFrame:
-    if not by:
-        return counted.limit(limit)
-    nth = F.row_number().over(Window.partitionBy(*by).orderBy("kind", "name"))
-    return counted.withColumn("_nth", nth).where(F.col("_nth") <= limit)
+    codes = tickets.select(*by, F.explode("first_marks")).select(*by, F.lit("code"), "key", "value.n_marks")
+    kind_of_ticket = F.when(ticket_number("hallticket").isNull(), "text").otherwise("number")
+    names = codes.union(tickets.select(*by, F.lit("ticket"), kind_of_ticket, "n_records"))
+    if "extras" in records.columns:
+        names = names.union(records.select(*by, F.lit("extra"), F.explode(F.map_keys("extras")), F.lit(1)))
+    return names.toDF(*by, "kind", "name", "count").groupBy(*by, "kind", "name").agg(F.sum("count").alias("count"))

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import ticket
+from resultframe.functions.text import or_blank
+from resultframe.operators.joins import hot_among
 from resultframe.operators.picking import first_per
 from resultframe.schemas import MARK_FIELDS
-from resultframe.sources.tables import spread
 
 
 def listed_marks(records: DataFrame, *keep: str, fields: Sequence[str] = MARK_FIELDS) -> DataFrame:
@@ -24,24 +25,57 @@ def report_marks(records: DataFrame, *keep: str, fields: Sequence[str] = MARK_FI
     return listed_marks(records, *keep, fields=fields).fillna("", ["hallticket", *fields])
 
 
-def code_counts(records: DataFrame) -> DataFrame:
+def code_counts(records: DataFrame, *by: str) -> DataFrame:
     """The number of marks of each code, repeats included, and the first record that has one."""
-    marks = report_marks(records, "seq", fields=["code"])
-    return marks.groupBy("code").agg(F.count("*").alias("n_marks"), F.min("seq").alias("first_seq"))
+    marks = report_marks(records, *by, "seq", fields=["code"])
+    return marks.groupBy(*by, "code").agg(F.count("*").alias("n_marks"), F.min("seq").alias("first_seq"))
 
 
-def first_marks_by_ticket(
-    records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
-    """One row per ticket, whose ``first_marks`` maps each code to the ``measures`` of its first mark.
+def first_marks(records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Per ticket and code, the ``measures`` and place of its first mark, even if blank, and ``n_marks``.
 
-    The first mark counts even if it is blank. The map has at most one entry per column of the report,
-    however many records the ticket has.
+    Each record is counted once in ``n_records``, under a null code if it has no marks. Records that repeat a
+    ticket's list are reduced to the first before any list is exploded.
     """
-    marks = report_marks(spread(records, *by, *order), *by, *order, fields=["code", *measures])
-    firsts = first_per(marks, ["hallticket", *by, "code"], [*order, "mark_pos"], carry=measures)
-    entries = F.collect_list(F.struct("code", F.struct(*measures)))
-    return firsts.groupBy(*by, "hallticket").agg(F.map_from_entries(entries).alias("first_marks"))
+    fields = ["code", *measures]
+    lists = records.select(*by, *order, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
+    # The least of plain numbers, unlike that of structs, is found without sorting.
+    earliest = F.struct(F.min(order[0]).alias(order[0])) if len(order) == 1 else F.min(F.struct(*order))
+    distinct = lists.groupBy("hallticket", *by, *fields).agg(earliest.alias("place"), F.count("*").alias("n_marks"))
+    marks = distinct.select(
+        *by, "hallticket", "place.*", "n_marks", F.posexplode_outer(F.arrays_zip(*fields)).alias("mark_pos", "mark")
+    )
+    position = F.col("mark_pos")
+    values = {name: F.when(position.isNotNull(), or_blank(f"mark.{name}")) for name in fields}
+    counted = marks.withColumns({**values, "n_records": F.when(position > 0, 0).otherwise(F.col("n_marks"))})
+    return merge_first_marks(counted.drop("mark"), order, by)
+
+
+def merge_first_marks(marks: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Combine the ``first_marks`` of several sets of records into those of all."""
+    totals = {name: F.sum(name) for name in ("n_marks", "n_records")}
+    return first_per(marks, ["hallticket", *by, "code"], [*order, "mark_pos"], **totals)
+
+
+def by_ticket(firsts: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per ticket with its ``n_records``, and ``first_marks`` as a map from code to measures and n_marks.
+
+    The map has at most one entry per column of the report, however many records the ticket has.
+    """
+    entries = F.collect_list(F.when(F.col("code").isNotNull(), F.struct("code", F.struct(*measures, "n_marks"))))
+    totals = F.map_from_entries(entries).alias("first_marks"), F.sum("n_records").alias("n_records")
+    return firsts.groupBy(*by, "hallticket").agg(*totals)
+
+
+def has_marks() -> Column:
+    return F.size("first_marks") > 0
+
+
+def hot_tickets(tickets: DataFrame, by: Sequence[str] = ()) -> dict[int, int]:
+    """The hot keys of the records behind ``by_ticket``, which counts a null ticket as ''."""
+    own = F.col("hallticket")
+    spellings = F.when(own == "", F.array(own, F.lit(None))).otherwise(F.array(own))
+    return hot_among(tickets.withColumn("hallticket", F.explode(spellings)), [*by, "hallticket"], "n_records")
 
 
 def values_at(mapping: Column, keys: Column) -> Column:

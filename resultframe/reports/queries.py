@@ -5,11 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resultframe.functions.records import ticket
+from resultframe.functions.records import mark_count, ticket
 from resultframe.functions.tickets import ticket_number
 from resultframe.operators.joins import lookup_join
-from resultframe.operators.positions import with_position, with_sorted_position
-from resultframe.reports import headers, marks
+from resultframe.operators.positions import with_offset, with_position
+from resultframe.reports import changes, headers, marks
 from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.headers import COMPACT, DETAILED
 from resultframe.reports.single import Report
@@ -28,7 +28,7 @@ def results_compact(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def results_detailed(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Show each whole record with its student's first marks, and store it with three columns per code."""
-    return _publish(spark, data_dir, out, DETAILED, "results", "subjects").packed_results()
+    return _publish(spark, data_dir, out, DETAILED, "results").packed_results().drop("extras")
 
 
 def grades_table(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -38,9 +38,9 @@ def grades_table(spark: SparkSession, data_dir: str, out: str | None = None) ->
 
 def marks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every mark under its student's ticket, numbered in order of arrival."""
-    long = marks.report_marks(read_table(spark, data_dir, "exam_records").orderBy("seq"), "seq")
-    numbered = with_sorted_position(long, "row_pos")
-    return numbered.select("seq", "mark_pos", "row_pos", "hallticket", *MARK_FIELDS)
+    records = read_table(spark, data_dir, "exam_records").select("seq", F.struct(ticket()).alias("student"), "marks")
+    long = marks.report_marks(with_offset(records, "first_pos", ["seq"], mark_count()), "seq", "first_pos")
+    return long.selectExpr("seq", "mark_pos", "first_pos + mark_pos AS row_pos", "hallticket", *MARK_FIELDS)
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +74,12 @@ def report_per_exam(
     return shelf.numbered("results").select("seq", "exam_id", "row_pos", "header", "cells")
 
 
+def report_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """List the rows and cells of each exam's report that differ between its first week and its current records."""
+    found = changes.since_first_week(read_table(spark, data_dir, "exam_records"), read_table(spark, data_dir, "exams"))
+    return changes.store_by_college(found, output_folder(spark, out)).read("changes")
+
+
 def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the marks of each subject code and number the codes from the most frequent down."""
     counts = marks.code_counts(read_table(spark, data_dir, "exam_records")).select("code", "n_marks")
@@ -83,16 +89,12 @@ def code_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each exam's codes in the order of its compact report: common subjects, labs, uncommon subjects."""
-    found = headers.report_headers(read_table(spark, data_dir, "exam_records"), ["exam_id"])
-    ordered = found.select("exam_id", F.posexplode(headers.banded(F.col("ranked"))).alias("code_pos", "entry"))
-    return ordered.select("exam_id", "entry.*", "code_pos")
+    return headers.compact_positions(read_table(spark, data_dir, "exam_records"), "exam_id")
 
 
 def order_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full header of each exam's detailed report, in which frequent subjects come first."""
-    found = headers.report_headers(read_table(spark, data_dir, "exam_records"), ["exam_id"])
-    header = headers.detailed_header(F.col("ranked.code"))
-    return found.select("exam_id", F.posexplode(header).alias("column_pos", "column_name"))
+    return headers.detailed_positions(read_table(spark, data_dir, "exam_records"), "exam_id")
 
 
 def sort_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,5 +151,6 @@ def _report(spark: SparkSession, data_dir: str, layout: str) -> Report:
     return Report(read_table(spark, data_dir, "exam_records"), ["seq"], layout, ids=["seq"])
 
 
-def _publish(spark: SparkSession, data_dir: str, out: str | None, layout: str, *tables: str) -> StoredReport:
-    return _report(spark, data_dir, layout).publish(StoredReport(spark, output_folder(spark, out)), tables=tables)
+def _publish(spark: SparkSession, data_dir: str, out: str | None, layout: str, table: str) -> StoredReport:
+    store = StoredReport(spark, output_folder(spark, out))
+    return _report(spark, data_dir, layout).publish(store, tables=[table], list_subjects=layout == DETAILED)

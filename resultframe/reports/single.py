@@ -2,45 +2,85 @@
 
 from collections.abc import Sequence
 from copy import copy
+from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions.literals import literal
 from resultframe.functions.records import record_json, ticket
 from resultframe.functions.text import or_blank
-from resultframe.operators.joins import hot_keys, salted_join
+from resultframe.operators.joins import salted_join
 from resultframe.reports import headers
 from resultframe.reports.headers import COMPACT, DETAILED, FIXED_COLUMNS
-from resultframe.reports.marks import first_marks_by_ticket, report_marks, values_at
-from resultframe.reports.stored import TABLE_NAMES, StoredReport
+from resultframe.reports.marks import by_ticket, first_marks, has_marks, hot_tickets, report_marks, values_at
+from resultframe.reports.stored import SUBJECT_LIST, TABLE_NAMES, StoredReport, group_name
 from resultframe.schemas import MARK_FIELDS
-from resultframe.session import prepare_for_wide_tables, run_together
+from resultframe.session import run_together
 from resultframe.storage.scratch import checkpointed
 
+COLUMNS_PER_GROUP = 1_000
+
+
+@dataclass(frozen=True)
+class _WideTable:
+    """Rows that hold their cells in arrays, with the name and SQL of each column between hallticket and ``ids``."""
+
+    rows: DataFrame
+    columns: dict[str, str]
+    ids: Sequence[str] = ()
+
+    def whole(self) -> DataFrame:
+        return self._select(self.rows, self.columns, self.ids)
+
+    def in_groups(self, name: str, *last: str) -> dict[str, DataFrame]:
+        """The table in groups of columns, each with all rows in order and their keys. The first also has ``last``."""
+        groups = [dict(group) for group in batched(self.columns.items(), COLUMNS_PER_GROUP)] or [{}]
+        rows = checkpointed(self.rows) if len(groups) > 1 else self.rows
+        return {
+            group_name(name, number): self._select(rows, group, self.ids if number else [*self.ids, *last])
+            for number, group in enumerate(groups)
+        }
+
+    @staticmethod
+    def _select(rows: DataFrame, columns: dict[str, str], last: Sequence[str]) -> DataFrame:
+        return rows.selectExpr("hallticket", *columns.values(), *last).toDF("hallticket", *columns, *last)
+
 
 class Report:
     """The four tables of a report.
 
     The compact layout has one grade column per code, ordered common, labs, uncommon, and shows '' for
     anything missing. The detailed one has grade, credits and subject per code, by frequency, and keeps nulls.
+    Of records with a column ``leftovers`` it also shows every other field.
 
     ``records`` is read several times, so it should be a stored table. The columns named in ``order`` give the
     log order. Those in ``ids`` are added at the end of ``results``, to trace a row back to its source.
+    A caller who keeps the first marks up to date passes them as ``tickets``, in the shape of ``marks.by_ticket``.
     """
 
-    def __init__(self, records: DataFrame, order: Sequence[str], layout: str = COMPACT, ids: Sequence[str] = ()):
+    def __init__(
+        self,
+        records: DataFrame,
+        order: Sequence[str],
+        layout: str = COMPACT,
+        ids: Sequence[str] = (),
+        tickets: DataFrame | None = None,
+    ):
         if layout not in FIXED_COLUMNS:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
-        prepare_for_wide_tables(records.sparkSession)
-        header = headers.report_headers(records).withColumn("banded", headers.banded(F.col("ranked")))
-        self._first_marks, (self._header,), self._hot_tickets = run_together(
+        if tickets is None:
+            tickets = by_ticket(first_marks(records, order, self._measures), self._measures)
+        self._tickets = checkpointed(tickets)
+        header = headers.report_headers(self._tickets, records).withColumn("banded", headers.banded(F.col("ranked")))
+        (self._header,), self._hot_tickets, self._leftovers = run_together(
             records.sparkSession,
-            lambda: checkpointed(first_marks_by_ticket(records, order, self._measures)),
             header.collect,
-            lambda: hot_keys(records.select(ticket()), ["hallticket"]),
+            lambda: hot_tickets(self._tickets),
+            lambda: headers.leftover_names(records, order) if "leftovers" in records.columns else [],
         )
 
     @property
@@ -50,8 +90,8 @@ class Report:
 
     @property
     def extras(self) -> list[str]:
-        """The records' upper-case fields, which a compact report shows after the result."""
-        return self._header.extras if self.layout == COMPACT else []
+        """The other fields that ``results`` ends with: upper-case ones if it is compact, and otherwise all."""
+        return self._header.extras if self.layout == COMPACT else self._leftovers
 
     def as_compact(self) -> Self:
         """The same report in the compact layout, without looking for the first marks again."""
@@ -60,36 +100,12 @@ class Report:
         return compact
 
     def results(self) -> DataFrame:
-        """One row per record, by ticket, with the first marks of that ticket from whichever record.
-
-        The subjects stay in arrays through the join and the sort, and become columns only at the end.
-        """
-        leading, trailing = FIXED_COLUMNS[self.layout]
-        fixed = {name: f"_fixed{index}" for index, name in enumerate([*leading[1:], *trailing])}
-        carried = [F.col(name).alias(alias) for name, alias in fixed.items()]
-        if self.extras:
-            carried.append(values_at(F.col("extras"), literal(self.extras, "array<string>")).alias("extras"))
-        flat = self.records.select(ticket(), *dict.fromkeys([*self.order, *self.ids]), *carried)
-        joined = salted_join(flat, self._cells(), ["hallticket"], self.order, "left", self._hot_tickets)
-        if self.layout == COMPACT:
-            joined = joined.withColumn("hallticket", or_blank("hallticket"))
-        ordered = joined.orderBy(*headers.ticket_order(F.lit(self._header.is_numeric)), *self.order)
-
-        subjects = self._subject_columns(self._measures, self.codes)
-        extras = {name: f"extras[{index}]" for index, name in enumerate(self.extras)}
-        stored = headers.storable_names([*subjects, *extras], [*leading, *trailing, *self.ids])
-        columns = {
-            **{name: fixed.get(name, name) for name in leading},
-            **{stored[name]: value for name, value in subjects.items()},
-            **{name: fixed[name] for name in trailing},
-            **{stored[name]: value for name, value in extras.items()},
-        }
-        values = (f"coalesce({value}, '')" if self.layout == COMPACT else value for value in columns.values())
-        return ordered.selectExpr(*values, *self.ids).toDF(*columns, *self.ids)
+        """One row per record, by ticket, with the first marks of that ticket from whichever record."""
+        return self._results().whole()
 
     def grades(self) -> DataFrame:
         """One row per ticket that has marks and one column per code, both in text order; null for no mark."""
-        return self._pivot(self._cells(in_ticket_order=True), ["grade"], sorted(self.codes))
+        return self._grades().whole()
 
     def marks(self) -> DataFrame:
         """One row per mark in log order, repeats kept."""
@@ -101,36 +117,84 @@ class Report:
 
     def pivot(self) -> DataFrame:
         """One row per ticket that has marks, with the subject columns of ``results``, in no row order."""
-        return self._pivot(self._cells(), self._measures, self.codes)
-
-    def subjects(self) -> DataFrame:
-        """The detailed ``pivot`` as one list per ticket, without the codes for which it has no mark."""
-        cells = F.arrays_zip(literal(self.codes, "array<string>").alias("code"), *MARK_FIELDS[1:])
-        present = F.filter(cells, lambda mark: mark["grade"].isNotNull())
-        return self._cells().select("hallticket", present.alias("subjects"))
+        return self._pivot(self._cells(), self._measures, self.codes).whole()
 
     def publish(
-        self, store: StoredReport, file_format: str = "parquet", tables: Sequence[str] = TABLE_NAMES, **also: DataFrame
+        self,
+        store: StoredReport,
+        file_format: str = "parquet",
+        tables: Sequence[str] = TABLE_NAMES,
+        list_subjects: bool = False,
+        elsewhere: dict[str, dict] | None = None,
+        **also: DataFrame,
     ) -> StoredReport:
-        """Replace the report in ``store``. Tables in ``also``, such as rejects, are replaced along with it."""
+        """Replace the report in ``store``. Tables in ``also``, such as rejects, are replaced along with it.
+
+        ``list_subjects`` ends a detailed Parquet ``results`` with each row's marks as one list. ``elsewhere`` gives
+        the paths and schema of tables that a live report keeps itself; its last version then stays readable.
+        """
+        makers = {
+            "results": lambda: self._results(list_subjects).in_groups("results", *[SUBJECT_LIST] * list_subjects),
+            "grades": lambda: self._grades().in_groups("grades"),
+            "marks": lambda: {"marks": self.marks()},
+            "raw": lambda: {"raw": self.raw()},
+        }
+        made = {name: table for wanted in tables for name, table in makers[wanted]().items()}
         notes = {"layout": self.layout, "codes": self.codes, "extras": self.extras, "ids": self.ids}
-        return store.publish({**{name: getattr(self, name)() for name in tables}, **also}, file_format, notes)
+        return store.publish(made | also, file_format, notes | {"elsewhere": elsewhere or {}}, bool(elsewhere))
 
     @property
     def _measures(self) -> list[str]:
         return ["grade"] if self.layout == COMPACT else list(headers.MEASURES)
 
+    def _results(self, list_subjects: bool = False) -> _WideTable:
+        """The subjects stay in arrays through the join and the sort, and become columns only at the end."""
+        leading, trailing = FIXED_COLUMNS[self.layout]
+        trailing = () if self.layout == DETAILED and "leftovers" in self.records.columns else trailing
+        fixed = {name: f"_fixed{index}" for index, name in enumerate([*leading[1:], *trailing])}
+        carried = [F.col(name).alias(alias) for name, alias in fixed.items()]
+        if self.extras:
+            others = F.col("extras" if self.layout == COMPACT else "leftovers")
+            carried.append(values_at(others, literal(self.extras, "array<string>")).alias("extras"))
+        flat = self.records.select(ticket(), *dict.fromkeys([*self.order, *self.ids]), *carried)
+        joined = salted_join(flat, self._cells().hint("merge"), ["hallticket"], self.order, "left", self._hot_tickets)
+        if self.layout == COMPACT:
+            joined = joined.withColumn("hallticket", or_blank("hallticket"))
+        ordered = joined.orderBy(*headers.ticket_order(F.lit(self._header.is_numeric)), *self.order)
+        if list_subjects:
+            cells = F.arrays_zip(literal(self.codes, "array<string>").alias("code"), *MARK_FIELDS[1:])
+            present = F.filter(cells, lambda mark: mark["grade"].isNotNull())
+            ordered = ordered.withColumn(SUBJECT_LIST, F.coalesce(present, F.array()))
+
+        subjects, reserved = self._subject_columns(self._measures, self.codes), [*leading, *trailing, *self.ids]
+        reserved += [SUBJECT_LIST] if self.layout == DETAILED else []
+        stored = headers.storable_names([*subjects, *self.extras], reserved)
+        namesakes = [name for name in self.extras if name in subjects]
+        stored_extras = stored | headers.storable_names(namesakes, [*reserved, *stored.values()])
+        columns = {
+            **{name: fixed[name] for name in leading[1:]},
+            **{stored[name]: value for name, value in subjects.items()},
+            **{name: fixed[name] for name in trailing},
+            **{stored_extras[name]: f"extras[{index}]" for index, name in enumerate(self.extras)},
+        }
+        if self.layout == COMPACT:
+            columns = {name: f"coalesce({value}, '')" for name, value in columns.items()}
+        return _WideTable(ordered, columns, self.ids)
+
+    def _grades(self) -> _WideTable:
+        return self._pivot(self._cells(in_ticket_order=True), ["grade"], sorted(self.codes))
+
     def _cells(self, in_ticket_order: bool = False) -> DataFrame:
-        """Per ticket, an array for each measure with a cell for each of ``codes``."""
+        """Per ticket that has marks, an array for each measure with a cell for each of ``codes``."""
         cells = values_at(F.col("first_marks"), literal(self.codes, "array<string>"))
-        tickets = self._first_marks.orderBy("hallticket") if in_ticket_order else self._first_marks
-        aligned = tickets.withColumn("cells", cells)
+        tickets = self._tickets.where(has_marks())
+        aligned = (tickets.orderBy("hallticket") if in_ticket_order else tickets).withColumn("cells", cells)
         return aligned.select("hallticket", *(f"cells.{measure}" for measure in self._measures))
 
-    def _pivot(self, cells: DataFrame, measures: list[str], codes: list[str]) -> DataFrame:
+    def _pivot(self, cells: DataFrame, measures: list[str], codes: list[str]) -> _WideTable:
         columns = self._subject_columns(measures, codes)
         stored = headers.storable_names(list(columns), sum(FIXED_COLUMNS[self.layout], ()))
-        return cells.selectExpr("hallticket", *columns.values()).toDF("hallticket", *map(stored.get, columns))
+        return _WideTable(cells, {stored[name]: value for name, value in columns.items()})
 
     def _subject_columns(self, measures: list[str], codes: list[str]) -> dict[str, str]:
         """Each subject column's name, and the SQL that takes its value from ``_cells``."""
@@ -144,10 +208,17 @@ class Report:
 
 def long_marks(records: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The marks in log order. Sorting the records before they are exploded moves far fewer rows."""
-    return report_marks(records.orderBy(*by, *order), *by).drop("mark_pos")
+    marks = report_marks(records.orderBy(*by, *order), *by, *order)
+    # A writer with a folder per report cannot see the order through the explode. It would sort by report alone,
+    # which is not stable once it spills.
+    return (marks.sortWithinPartitions(*by, *order, "mark_pos") if by else marks).drop(*order, "mark_pos")
 
 
 def raw_records(records: DataFrame, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The records as JSON in log order. Those read from JSON keep their text, and so any unknown members."""
-    text = F.col("json") if "json" in records.columns else record_json()
-    return records.orderBy(*by, *order).select(*by, text.alias("json"))
+    """The records as JSON in log order."""
+    return records.orderBy(*by, *order).select(*by, raw_text(records))
+
+
+def raw_text(records: DataFrame) -> Column:
+    """A record as ``json``. One that was read from JSON keeps its text, and so any unknown members."""
+    return F.col("json") if "json" in records.columns else record_json().alias("json")

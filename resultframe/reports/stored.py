@@ -2,77 +2,115 @@
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import batched
+from itertools import batched, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resultframe.operators.joins import salted_join
+from resultframe.functions.literals import literal
 from resultframe.operators.positions import in_stored_order, with_stored_position
-from resultframe.reports.headers import COMPACT, FIXED_COLUMNS
+from resultframe.reports.headers import COMPACT, FIXED_COLUMNS, MEASURES
 from resultframe.storage.table_set import TableSet
 
 TABLE_NAMES = ("results", "grades", "marks", "raw")
+SUBJECT_LIST = "subjects"
 
 # Spark scans this many Parquet columns in vectors and compiled code, but hundreds only row by row.
 _COLUMNS_PER_SCAN = 24
 
 
 class StoredReport(TableSet):
-    """A published report. Its notes hold the true ``codes`` and ``extras`` behind any escaped column names."""
+    """A published report. Its notes hold the true ``codes`` and ``extras`` behind any escaped column names.
+
+    A very wide table goes on in ``results_2``, ``results_3`` and so on, which repeat its ticket and id columns.
+    """
+
+    def read(self, name: str, published: dict | None = None) -> DataFrame:
+        published = published or self.published()
+        if place := published.get("elsewhere", {}).get(name):
+            return self.spark.read.schema(place["schema"]).parquet(*place["paths"])
+        return super().read(name, published)
 
     def in_order(self, name: str) -> DataFrame:
         """One table with its rows in report order."""
         return in_stored_order(self.read(name))
 
-    def packed_results(self) -> DataFrame:
+    def column_groups(self, name: str, published: dict | None = None) -> list[DataFrame]:
+        """The tables that hold the columns of one table, from left to right."""
+        published = published or self.published()
+        further = takewhile(published["tables"].get, (group_name(name, number) for number in count(1)))
+        return [self.read(stored, published) for stored in (name, *further)]
+
+    def packed_results(self, published: dict | None = None) -> DataFrame:
         """``results`` under a schema that does not depend on the data, with each row's stored ``row_pos``.
 
-        A compact report gives ``grades`` and ``extras`` as arrays in column order. A detailed one gives the
-        marks that each row has, from the table ``subjects``, which must have been published with it.
+        A compact report gives its ``grades`` as an array in column order. A detailed one, which must have been
+        published with its list of subjects, gives that. Both end with the array ``extras``.
         """
-        published = self.published()
-        codes, ids = published["codes"], published["ids"]
-        leading = [name.removeprefix("student.") for name in FIXED_COLUMNS[published["layout"]][0]]
-        table = self.read("results", published)
-        cells = _cell_names(len(table.columns) - len(leading) - len(ids))
-        table = table.toDF(*leading, *cells, *ids)
-
+        published = published or self.published()
+        ids, n_codes, n_extras = published["ids"], len(published["codes"]), len(published["extras"])
+        _, *leading = (name.removeprefix("student.") for name in FIXED_COLUMNS[published["layout"]][0])
+        cells, n_leading = F.col("cells"), len(leading)
         if published["layout"] == COMPACT:
-            grades, result, extras = cells[: len(codes)], cells[len(codes)], cells[len(codes) + 1 :]
-            packed = {"grades": _array_of(grades), "result": F.col(result), "extras": _array_of(extras)}
-            narrow = table.select(*ids, *leading, *(value.alias(name) for name, value in packed.items()))
-            return with_stored_position(narrow, "row_pos").select(*ids, "row_pos", *leading, *packed)
-        numbered = with_stored_position(table.select(*ids, *leading), "row_pos")
-        joined = salted_join(numbered, self.read("subjects", published), ["hallticket"], ["row_pos"], "left")
-        return joined.select(*ids, "row_pos", *leading, F.coalesce("subjects", F.array()).alias("subjects"))
+            wanted, carried = range(n_leading + n_codes + 1 + n_extras), ids
+            marks = [F.slice(cells, n_leading + 1, n_codes).alias("grades"), cells[n_leading + n_codes].alias("result")]
+        else:
+            first_extra = n_leading + len(MEASURES) * n_codes
+            wanted, carried = [*range(n_leading), *range(first_extra, first_extra + n_extras)], [*ids, SUBJECT_LIST]
+            marks = [SUBJECT_LIST]
+        fields = (cells[index].alias(name) for index, name in enumerate(leading))
+        extras = F.slice(cells, len(wanted) - n_extras + 1, n_extras).alias("extras")
+        packed = self._packed("results", published, wanted, carried)
+        return packed.select(*ids, "row_pos", "hallticket", *fields, *marks, extras)
 
     def packed_grades(self) -> DataFrame:
         """``grades`` with its cells as one array, and each row's stored ``row_pos``."""
-        table = self.read("grades")
-        cells = _cell_names(len(table.columns) - 1)
-        narrow = table.toDF("hallticket", *cells).select("hallticket", _array_of(cells).alias("grades"))
-        return with_stored_position(narrow, "row_pos").select("hallticket", "row_pos", "grades")
+        published = self.published()
+        packed = self._packed("grades", published, range(len(published["codes"])))
+        return packed.select("hallticket", "row_pos", F.col("cells").alias("grades"))
 
     def account(self) -> DataFrame:
         """For each of the four tables as read back: its rows, its columns and its cells that hold something."""
         published = self.published()
 
         def describe(name: str) -> DataFrame:
-            table = self.read(name, published)
-            cells = _cell_names(len(table.columns))
-            groups = list(batched(cells, _COLUMNS_PER_SCAN)) if published["file_format"] == "parquet" else [cells]
-            scans = map(table.toDF(*cells).selectExpr, map(_n_filled, groups))
+            first, *further = self.column_groups(name, published)
+            keys = ["hallticket", *(published["ids"] if name == "results" else ())]
+            tables, scans = [first, *(table.drop(*keys) for table in further)], []
+            for table in tables:
+                cells = _cell_names(len(table.columns))
+                in_vectors = published["file_format"] == "parquet" and not further
+                groups = batched(cells, _COLUMNS_PER_SCAN) if in_vectors else [cells]
+                scans += map(table.toDF(*cells).selectExpr, map(_n_filled, groups))
             return reduce(DataFrame.union, scans).selectExpr(
                 f"'{published['layout']}' AS layout",
                 f"'{name}' AS table_name",
-                f"count(*) div {len(groups)} AS n_rows",
-                f"{len(cells)} AS n_columns",
+                f"count(*) div {len(scans)} AS n_rows",
+                f"{sum(len(table.columns) for table in tables)} AS n_columns",
                 "coalesce(sum(n_filled), 0) AS n_filled",
             )
 
         return reduce(DataFrame.union, map(describe, TABLE_NAMES))
 
+    def _packed(self, name: str, published: dict, wanted: Sequence[int], carried: Sequence[str] = ()) -> DataFrame:
+        """row_pos, hallticket, the ``carried`` last columns, and as ``cells`` the wanted ones of those between."""
+        narrow, first = [], 0
+        for number, table in enumerate(self.column_groups(name, published)):
+            last = [column for column in carried if column in table.columns]
+            cells = _cell_names(len(table.columns) - 1 - len(last))
+            own = _array_of([cells[index - first] for index in wanted if first <= index < first + len(cells)])
+            kept = () if number else ("hallticket", *last)
+            renamed = table.toDF("hallticket", *cells, *last)
+            narrow.append(with_stored_position(renamed.select(*kept, own.alias(f"cells{number}")), "row_pos"))
+            first += len(cells)
+        joined = reduce(lambda left, right: left.join(right, "row_pos"), narrow)
+        return joined.withColumn("cells", F.concat(*(f"cells{number}" for number in range(len(narrow)))))
+
+
+def group_name(table: str, number: int) -> str:
+    """The name under which a table's group of columns, counted from 0, is stored."""
+    return f"{table}_{number + 1}" if number else table
+
 
 def _n_filled(columns: Sequence[str]) -> str:
     """SQL for the number of a row's columns that are neither null nor ''."""
@@ -80,9 +118,9 @@ def _n_filled(columns: Sequence[str]) -> str:
     return f"{len(columns)} - size(array_remove(array({is_filled}), true)) AS n_filled"
 
 
-def _cell_names(count: int) -> list[str]:
+def _cell_names(n_cells: int) -> list[str]:
     """Plain names to stand in for stored ones, which may hold any character."""
-    return [f"c{index}" for index in range(count)]
+    return [f"c{index}" for index in range(n_cells)]
 
 
 def _array_of(columns: list[str]) -> Column:

@@ -5,7 +5,7 @@ import pytest
 
 from resultframe.operators import joins, near_texts
 from resultframe.quality import identity
-from resultframe.reports import grouped
+from resultframe.reports import grouped, sheets
 from resultframe.session import build_session
 from resultframe.sources import files
 from tests.support import made_up
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -48,6 +50,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
     monkeypatch.setattr(grouped, "BROADCAST_HEADERS", 1)
+    monkeypatch.setattr(sheets, "ROWS_PER_PART", 100)
     monkeypatch.setattr(near_texts, "TILE_TEXTS", 2)
     monkeypatch.setattr(identity, "BUNDLE_TICKETS", 2)
     monkeypatch.setattr(files, "LONG_FILE_RECORDS", 3)

@@ -4,17 +4,17 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from resultframe.plans import convert
-from resultframe.reports import headers, queries
-from resultframe.reports.expected_sql import WRITE_REPORT
+from resultframe.plans import queries as plans
+from resultframe.reports import changes, expected_sql, headers, queries, single
 from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.single import Report
-from resultframe.reports.stored import StoredReport
+from resultframe.reports.stored import TABLE_NAMES, StoredReport
 from resultframe.sources import logs
 from tests.support import plain_reports
 from tests.support.made_up import mark, record, record_line
+from tests.support.plain_pages import grouped
 from tests.support.tables import assert_same_rows, frame, rows_of, write_tables
 
 PLACEHOLDER = '{"student": {"hallticket": "11"}, "marks": [], "result": null, "status": "NO_RESULT"}'
@@ -128,22 +128,82 @@ def test_plain_names_need_no_quoting_and_stay_distinct(spark):
     assert headers.with_plain_names(wide).columns == ["student_name", "EL_1_2", "EL_1", "_924", "_2"]
 
 
-@pytest.mark.parametrize("by", [[], ["exam_id"]])
-def test_too_many_codes_are_refused_and_never_cut_off(spark, monkeypatch, by):
-    monkeypatch.setattr(headers, "MAX_SUBJECT_COLUMNS", 3)
+@pytest.fixture(scope="module")
+def very_wide(tmp_path_factory):
+    codes = [f"LAB{number}" if number % 7 == 0 else f"C{number}" for number in range(6_000)]
+    records = [record(seq, str(seq % 5), *(mark(code, "AB"[seq % 2]) for code in codes[seq::9])) for seq in range(12)]
+    bodies = [record_line("1", **dict.fromkeys(codes, "x")), record_line("2", mark("MTH", "A"))]
+    files = [{"file_id": file_id, "body": body} for file_id, body in enumerate(bodies)]
+    return write_tables(tmp_path_factory.mktemp("wide"), exam_records=records, result_files=files)
 
-    def codes_found(n_codes):
-        rows = [record(1, "1", *(mark(f"C{no}", "A") for no in range(n_codes))), record(2, "X")]
-        return headers.report_headers(frame(spark, "exam_records", rows), by).select(F.size("ranked")).first()[0]
 
-    assert codes_found(3) == 3
-    for n_codes in (4, 50):
-        with pytest.raises(Exception, match="over 3 subject columns"):
-            codes_found(n_codes)
+@pytest.mark.parametrize("name", ["order_by_band", "order_by_frequency", "report_per_exam", "results_compact"])
+def test_six_thousand_codes_all_get_their_column(spark, very_wide, name):
+    assert_same_rows(getattr(queries, name)(spark, very_wide.path), very_wide.sql(getattr(expected_sql, name.upper())))
+
+
+def test_a_very_wide_file_stops_no_other(spark, very_wide):
+    rows = rows_of(plans.convert_files_to_reports(spark, very_wide.path))
+    assert {row["file_id"]: row["cells"][3:] for row in rows} == {0: ["PASSED", *["x"] * 6_000], 1: ["A", "PASSED"]}
+
+
+@pytest.mark.parametrize("name", ["results_detailed", "grades_table", "write_report"])
+def test_groups_of_columns_read_back_as_one_table(spark, awkward, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(single, "COLUMNS_PER_GROUP", 7)
+    expected = awkward.sql(getattr(expected_sql, name.upper()))
+    assert_same_rows(getattr(queries, name)(spark, awkward.path, tmp_path), expected)
+    assert list(tmp_path.rglob("*_2"))
+
+
+def test_a_leftover_field_named_like_a_subject_column_keeps_its_own(spark, tmp_path):
+    line = record_line("1", mark("MTH", "A"), zone="z", grade_MTH="own", subjects="s", log_id=None)
+    lines = frame(spark, "log_lines", [{"log_id": 1, "line_no": 1, "line": line}])
+    header, row = stored(convert.convert_lines(lines, tmp_path, layout=headers.DETAILED), "results")
+    assert list(zip(header, row))[7:15] == [
+        *[("grade_MTH", "A"), ("credits_MTH", "3"), ("subject_MTH", "Some Subject"), ("grade_MTH~2", "own")],
+        *[("student.hallticket", "1"), ("zone", "z"), ("subjects~2", "s"), ("log_id~2", None)],
+    ]
+
+
+def test_each_exams_tables_keep_their_order_when_sorts_spill(spark, awkward, tmp_path):
+    # Sorters take this limit from the application's settings and not the session's.
+    limit, settings = "spark.shuffle.spill.numElementsForceSpillThreshold", spark._jvm.SparkEnv.get().conf()
+    settings.set(limit, "40")
+    try:
+        queries.report_per_exam(spark, awkward.path, tmp_path)
+    finally:
+        settings.remove(limit)
+    shelf = ReportShelf(spark, tmp_path, "exam_id")
+    archive = [plain_reports.flat(row) for row in sorted(awkward.rows("exam_records"), key=lambda row: row["seq"])]
+    for exam_id, records in grouped(archive, lambda row: row["exam_id"]).items():
+        files = {name: pq.read_table(f"{shelf.path_of(name)}/exam_id={exam_id}").to_pylist() for name in TABLE_NAMES}
+        shown = sorted(plain_reports.compact_rows(records), key=lambda row: row["row_pos"])
+        firsts, codes = plain_reports.first_marks(records), sorted(plain_reports.ranked_codes(records))
+        assert [row["cells"] for row in files["results"]] == [
+            [row["hallticket"], row["name"], row["father"], *row["grades"], row["result"]] for row in shown
+        ]
+        assert [row["cells"] for row in files["grades"]] == [
+            [ticket, *(firsts.get((ticket, code), {}).get("grade") for code in codes)]
+            for ticket in sorted({ticket for ticket, _ in firsts})
+        ]
+        assert files["marks"] == plain_reports.long_marks(records)
+        assert [json.loads(row["json"])["marks"] for row in files["raw"]] == [row["marks"] for row in records]
+
+
+def test_two_stored_reports_are_compared_by_ticket_and_field(spark, tmp_path):
+    def version(name, *rows):
+        report = Report(frame(spark, "exam_records", rows), ["seq"])
+        return changes.stored_version(report.publish(StoredReport(spark, tmp_path / name), tables=["results"]))
+
+    same = record(1, "5", mark("ART", "C"))
+    old = version("old", same, record(2, "12000001", mark("MTH", "F")))
+    new = version("new", same, record(2, "12000001", mark("MTH", "B"), mark("AAA", "")))
+    cells = [{"field": "grade_MTH", "old_value": "F", "new_value": "B"}]
+    assert as_lists(changes.compare(old, new).toArrow())[1:] == [["12000001", 1, "12", "CHANGED", cells]]
 
 
 def test_csv_and_parquet_reports_hold_the_same(spark, data):
-    assert_same_rows(queries.write_report(spark, data.path, file_format="csv"), data.sql(WRITE_REPORT))
+    assert_same_rows(queries.write_report(spark, data.path, file_format="csv"), data.sql(expected_sql.WRITE_REPORT))
 
 
 def test_rebuilding_one_exam_leaves_the_others_as_they_are(spark, tmp_path):
