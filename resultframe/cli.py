@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from resultframe import catalog
 from resultframe.plans import convert
+from resultframe.reports import changes
 from resultframe.reports.grouped import ReportShelf
+from resultframe.reports.headers import COMPACT, FIXED_COLUMNS
+from resultframe.reports.sheets import SheetFolder
+from resultframe.reports.stored import StoredReport
 from resultframe.session import build_session
 from resultframe.sources.saved_pages import import_saved_pages
 from resultframe.sources.tables import read_table
 from resultframe.storage.folder import Folder, require_folder
 from resultframe.storage.table_set import WRITE_OPTIONS, TableSet
-from resultframe.streaming import ingest, monitoring, reporting
+from resultframe.streaming import ingest, log_reports, monitoring, reporting
 from resultframe.streaming.inputs import follow_folder
 from resultframe.streaming.job import DEFAULT_INTERVAL_SECONDS
 
@@ -25,6 +29,7 @@ _STREAM_JOBS = {
     "log-import": (ingest.LogImport, "log_lines"),
     "first-marks": (ingest.FirstMarks, "exam_records"),
     "report": (reporting.LiveReport, "exam_records"),
+    "log-report": (log_reports.LiveLogReport, "log_lines"),
     "scrape": (reporting.LiveScrape, "responses"),
     "progress": (monitoring.RunProgress, "responses"),
     "health": (monitoring.FetchHealth, "responses"),
@@ -56,7 +61,13 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "data", "out").add_argument("query", choices=catalog.named_queries(), metavar="QUERY")
     convert_logs = command("convert-logs", _convert_logs, "logs", "out")
     convert_logs.add_argument("--format", choices=WRITE_OPTIONS, default="parquet")
-    command("convert-files", _convert_files, "files", "out")
+    convert_logs.add_argument("--layout", choices=FIXED_COLUMNS, default=COMPACT)
+    convert_files = command("convert-files", _convert_files, "files", "out")
+    convert_files.add_argument("--sheets", metavar="FOLDER", help="also write each report there as four CSV sheets")
+    command("compare-reports", _compare_reports, "old", "new", "out")
+    follow_logs = command("follow-logs", _follow_logs, "logs", "out")
+    follow_logs.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, metavar="SECONDS")
+    follow_logs.add_argument("--finish", action="store_true", help="stop when the lines so far are taken in")
     command("import-pages", _import_pages, "pages", "out")
     export = command("export-report", _export_report, "reports", "out")
     export.add_argument("report", help="the report's exam id, file id or file path")
@@ -87,13 +98,32 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _convert_logs(options: argparse.Namespace) -> None:
-    """Turn a folder of JSON-lines logs into one compact report."""
-    _announce(convert.convert_log_folder(build_session(), options.logs, options.out, options.format))
+    """Turn a folder of JSON-lines logs into one report."""
+    _announce(convert.convert_log_folder(build_session(), options.logs, options.out, options.format, options.layout))
 
 
 def _convert_files(options: argparse.Namespace) -> None:
     """Turn each JSON or JSON-lines file of a folder into a compact report of its own."""
-    _announce(convert.convert_file_folder(build_session(), options.files, options.out))
+    shelf = convert.convert_file_folder(build_session(), options.files, options.out)
+    _announce(shelf)
+    if options.sheets:
+        sheets = SheetFolder(shelf.spark, options.sheets).publish(file=shelf)
+        print("sheets", *sheets.paths(sheets.current()["parts"]), sep="\t")
+
+
+def _compare_reports(options: argparse.Namespace) -> None:
+    """List the rows and cells in which two stored compact reports differ."""
+    old, new = (changes.stored_version(StoredReport(build_session(), path)) for path in (options.old, options.new))
+    _announce(changes.store_by_college(changes.compare(old, new), options.out))
+
+
+def _follow_logs(options: argparse.Namespace) -> None:
+    """Keep the compact report of a growing folder of JSON-lines logs current."""
+    job = log_reports.LogFolderReport(build_session(), options.logs, options.out)
+    if options.finish:
+        job.poll()
+    else:
+        job.start(options.interval).awaitTermination()
 
 
 def _import_pages(options: argparse.Namespace) -> None:

@@ -12,20 +12,17 @@ from resultframe.session import run_together
 from resultframe.sources import logs
 from resultframe.storage.loaded_table import AppendTable, MergeTable
 from resultframe.storage.record_log import RecordLog
-from resultframe.streaming.inputs import first_deliveries
-from resultframe.streaming.job import StreamJob
+from resultframe.streaming.job import OncePerResponse, StreamJob
 
 _TALLIES = ("n_records", "n_placeholders", "n_marks", "n_blank", "n_rejected")
 
 
-class PageIngest(StreamJob):
+class PageIngest(OncePerResponse):
     """Appends a record or placeholder to ``log`` for each answered response, and lists the rest in ``failures``."""
 
-    def __init__(
-        self, spark: SparkSession, out: str, layout: pages.PageLayout = pages.SITE, max_lateness: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, out: str, layout: pages.PageLayout = pages.SITE):
         super().__init__(spark, out)
-        self._layout, self._max_lateness = layout, max_lateness
+        self._layout = layout
         self.log = RecordLog(spark, f"{out}/log", origin="response_id bigint, requested string")
         self.failures = AppendTable(
             spark,
@@ -34,7 +31,7 @@ class PageIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(pages.answers(stream, self._layout), self._max_lateness)
+        return pages.answers(stream, self._layout)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         run_together(

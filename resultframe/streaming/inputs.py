@@ -1,15 +1,15 @@
 """Streams of the input tables."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from resultframe.schemas import TABLES
 from resultframe.sources.tables import file_count, read_table, table_path
-from resultframe.storage.table_set import TableSet
+from resultframe.storage.folder import Folder
+
+# Rows of a table that agree in these columns are copies of each other.
+_ROW_KEYS = {"responses": ["response_id"], "log_lines": ["log_id", "line_no"], "exam_records": ["seq"]}
 
 
 def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -19,35 +19,25 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, landing: str, n_batches: int = 3) -> DataFrame:
-    """Stream a whole stored table in about ``n_batches`` batches.
+    """Stream a whole stored table in up to ``n_batches`` batches, and after a restart what it has gained.
 
-    A table with enough files is streamed in place. Any other is first cut into files at ``landing``, once,
-    so that a restarted job finds the same files again.
+    A folder is followed in place. A single file cannot be, so the rows that ``landing`` lacks are added there as new
+    files. A job that has begun with ``landing`` keeps to it, because a checkpoint belongs to one source.
     """
-    stored = read_table(spark, data_dir, table)
-    folder, n_files = table_path(data_dir, table), file_count(stored)
-    if n_files < n_batches:
-        landed = TableSet(spark, landing)
-        if not landed.exists():
-            rows_per_file = stored.count() // (n_batches * spark.sparkContext.defaultParallelism) + 1
-            landed.publish({table: stored}, maxRecordsPerFile=rows_per_file)
-        folder, n_files = landed.path_of(table), file_count(landed.read(table))
+    folder = table_path(data_dir, table)
+    if Folder(spark, landing).exists() or not Folder(spark, folder).is_folder():
+        _land_unseen(read_table(spark, data_dir, table), _ROW_KEYS[table], landing, n_batches)
+        folder = landing
+    n_files = file_count(spark.read.schema(TABLES[table]).parquet(folder))
     return follow_folder(spark, folder, table, math.ceil(n_files / n_batches))
 
 
-def first_deliveries(stream: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Pass on each ``response_id`` once, across batches and restarts.
-
-    By default every id is remembered, so that no response is ever too late. A ``max_lateness`` such as
-    "10 days" bounds that memory with a watermark on ``fetched_at``, and drops what comes later still.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["response_id"].to_numpy(), return_index=True)[1])
-
-    # Streaming deduplication has no map-side step, so a flood of copies would otherwise all reach one task.
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if max_lateness:
-        return thinned.withWatermark("fetched_at", max_lateness).dropDuplicatesWithinWatermark(["response_id"])
-    return thinned.dropDuplicates(["response_id"])
+def _land_unseen(rows: DataFrame, keys: list[str], landing: str, n_batches: int) -> None:
+    spark = rows.sparkSession
+    has_begun = Folder(spark, landing).exists()
+    if has_begun:
+        rows = rows.join(spark.read.schema(rows.schema).parquet(landing).select(*keys).distinct(), keys, "anti")
+    n_rows = rows.count()
+    if n_rows or not has_begun:
+        rows_per_file = n_rows // (n_batches * spark.sparkContext.defaultParallelism) + 1
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(landing, mode="append")

@@ -6,6 +6,9 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from resultframe.operators.joins import within_bounds_of
+from resultframe.storage.loaded_table import MergeTable
+
 DEFAULT_INTERVAL_SECONDS = 10
 
 
@@ -16,7 +19,7 @@ class StreamJob(ABC):
     a load of that name and ignores a load that it already has, so no input is lost or counted twice.
     """
 
-    # Only a job without stateful steps that reads each batch just once should switch this off.
+    # Only a job that reads each batch just once should switch this off.
     caches_batches = True
 
     def __init__(self, spark: SparkSession, out: str):
@@ -39,18 +42,41 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, load: str) -> None:
         """Take a batch, which is never empty, into the stored output."""
 
-    def checkpoint(self) -> str:
-        return f"{self.out}/checkpoint"
+    def state_folder(self) -> str:
+        """Where the checkpoint lies, with all else that belongs to one pass over the input."""
+        return self.out
 
     def _start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         writer = self.prepare(stream).writeStream.foreachBatch(self._on_batch)
-        return writer.option("checkpointLocation", self.checkpoint()).trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{self.state_folder()}/checkpoint").trigger(**trigger).start()
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         try:
-            # Counting reads every partition, which stateful steps need even when a replay stores nothing.
             has_rows = batch.persist().count() > 0 if self.caches_batches else not batch.isEmpty()
             if has_rows:
-                self.apply(batch, f"batch-{number}")
+                self._take(batch, f"batch-{number}")
         finally:
             batch.unpersist()
+
+    def _take(self, batch: DataFrame, load: str) -> None:
+        self.apply(batch, load)
+
+
+class OncePerResponse(StreamJob):
+    """A job that is given each ``response_id`` once, however late a copy comes.
+
+    The ids seen so far are a table, not stream state. A copy has its original's ``fetched_at``, so a batch is
+    compared only with the files that overlap it in time. Its ids are stored last, so a replay sees the same rows.
+    """
+
+    def _take(self, batch: DataFrame, load: str) -> None:
+        seen = MergeTable(self.spark, f"{self.state_folder()}/seen", "response_id bigint, fetched_at timestamp")
+        fresh = batch.dropDuplicates(["response_id"])
+        if seen.exists():
+            fresh = fresh.join(within_bounds_of(seen.read(), batch, seen.schema.names), "response_id", "anti")
+        try:
+            if fresh.persist().count():
+                self.apply(fresh, load)
+                seen.add(load, fresh)
+        finally:
+            fresh.unpersist()

@@ -10,8 +10,7 @@ from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for, range_length, valid_runs
 from resultframe.storage.loaded_table import MergeTable, SnapshotTable
 from resultframe.storage.scratch import checkpointed
-from resultframe.streaming.inputs import first_deliveries
-from resultframe.streaming.job import StreamJob
+from resultframe.streaming.job import OncePerResponse, StreamJob
 
 _HEALTH_COUNTS = ("n_responses", "n_errors", "n_bad_status", "n_with_marker")
 
@@ -66,19 +65,14 @@ class RunProgress(StreamJob):
         return progress.selectExpr("run_id", "n_requested", "n_answered", "n_failed", n_open, "last_fetched_at")
 
 
-class FetchHealth(StreamJob):
+class FetchHealth(OncePerResponse):
     """Keeps in ``windows`` each exam's responses, errors, bad statuses and result pages per window of time."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out: str,
-        window: str = "10 minutes",
-        layout: pages.PageLayout = pages.SITE,
-        max_lateness: str | None = None,
+        self, spark: SparkSession, out: str, window: str = "10 minutes", layout: pages.PageLayout = pages.SITE
     ):
         super().__init__(spark, out)
-        self._window, self._layout, self._max_lateness = window, layout, max_lateness
+        self._window, self._layout = window, layout
         counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
         self.windows = MergeTable(
             spark,
@@ -91,13 +85,13 @@ class FetchHealth(StreamJob):
         answered = pages.is_answered()
         flags = (F.lit(True), ~answered, answered & pages.has_bad_status(), answered & self._layout.has_marker())
         counted = (flag.alias(name) for flag, name in zip(flags, _HEALTH_COUNTS))
-        return first_deliveries(stream.select("response_id", "exam_id", "fetched_at", *counted), self._max_lateness)
+        return stream.select("response_id", "exam_id", "fetched_at", *counted)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self.windows.add(load, batch.withColumn("window_start", F.window("fetched_at", self._window)["start"]))
 
 
-class Outages(StreamJob):
+class Outages(OncePerResponse):
     """Keeps the spells in which an exam's site kept failing, and in ``failures`` the requests to repeat.
 
     Failures at most ``gap_seconds`` apart form one spell. A late failure may join two spells, so a batch
@@ -117,7 +111,7 @@ class Outages(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.where(is_site_failure()).select(*self.failures.schema.names))
+        return stream.where(is_site_failure()).select(*self.failures.schema.names)
 
     def apply(self, batch: DataFrame, load: str) -> None:
         self.failures.add(load, batch)

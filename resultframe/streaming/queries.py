@@ -9,13 +9,11 @@ from resultframe.schemas import RECORD_FIELDS
 from resultframe.session import local_frame
 from resultframe.sources.tables import read_table
 from resultframe.storage.scratch import output_folder
-from resultframe.streaming import ingest, monitoring, reporting
+from resultframe.streaming import ingest, log_reports, monitoring, reporting
 from resultframe.streaming.inputs import replay_table
 from resultframe.streaming.job import StreamJob
 
-_COMPACT_RESULTS = (
-    "seq bigint, row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
-)
+_COMPACT = "row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -42,13 +40,20 @@ def stream_first_marks(spark: SparkSession, data_dir: str, out: str | None = Non
 def stream_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the compact report current while records arrive, adding a column for each new subject."""
     report = _replay(reporting.LiveReport(spark, output_folder(spark, out)), data_dir, "exam_records").report
-    return report.packed_results().drop("extras") if report.exists() else local_frame(spark, _COMPACT_RESULTS)
+    return report.packed_results().drop("extras") if report.exists() else local_frame(spark, f"seq bigint, {_COMPACT}")
+
+
+def stream_log_to_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Keep the compact report of JSON-lines logs current while their lines are shipped."""
+    report = _replay(log_reports.LiveLogReport(spark, output_folder(spark, out)), data_dir, "log_lines").report
+    columns = f"log_id bigint, line_no bigint, {_COMPACT}, extras array<string>"
+    return report.packed_results() if report.exists() else local_frame(spark, columns)
 
 
 def stream_finalize(spark: SparkSession, data_dir: str, out: str | None = None, refresh: bool = True) -> DataFrame:
     """Run a live scrape with compact reports along the way, and the detailed report once the pages end."""
     job = reporting.LiveScrape(read_table(spark, data_dir, "scrape_runs"), output_folder(spark, out), refresh=refresh)
-    return _replay(job, data_dir, "responses").finish().packed_results()
+    return _replay(job, data_dir, "responses").finish().packed_results().drop("extras")
 
 
 def stream_run_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

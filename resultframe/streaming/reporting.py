@@ -1,43 +1,96 @@
 """Jobs that keep a whole report current.
 
-A stream cannot gain columns, and a new code or an earlier mark can change any row of a report. So batches
-are stored as they come, and each refresh publishes a complete new version from what is stored.
+A new code or an earlier mark can change any row of ``results`` and ``grades``, so each refresh publishes those anew.
+It builds them from first marks that are merged batch by batch. ``marks`` and ``raw`` keep the parts that lie before
+the batch in log order, and the report points to them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from resultframe.plans.scrape import Scrape, report_on_requests
+from resultframe.functions.records import ticket
+from resultframe.operators.joins import lookup_join, with_keys_of
+from resultframe.operators.picking import last_per
+from resultframe.plans.scrape import LOG_ORDER, Scrape, in_log_order, report_on_requests
 from resultframe.reports.headers import COMPACT
-from resultframe.reports.single import Report
+from resultframe.reports.marks import by_ticket, first_marks, merge_first_marks, report_marks
+from resultframe.reports.single import Report, raw_text
 from resultframe.reports.stored import StoredReport
-from resultframe.schemas import RECORD, TABLES
+from resultframe.schemas import MARK_FIELDS, RECORD, STUDENT
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
-from resultframe.storage.loaded_table import MergeTable
+from resultframe.storage.loaded_table import MergeTable, SortedTable
 from resultframe.storage.output import Output
 from resultframe.storage.scratch import checkpointed
-from resultframe.streaming.inputs import first_deliveries
-from resultframe.streaming.job import StreamJob
+from resultframe.streaming.job import OncePerResponse, StreamJob
+
+_LONG_TABLES = {"marks": ", ".join(f"{name} string" for name in ("hallticket", *MARK_FIELDS)), "raw": "json string"}
+
+
+class LongTables:
+    """The ``marks`` and ``raw`` of a live report. ``keys`` declares, as DDL, the columns that give the log order."""
+
+    def __init__(self, spark: SparkSession, folder: str, keys: str):
+        self.order = StructType.fromDDL(keys).names
+        marks = f"{_LONG_TABLES['marks']}, {keys}, mark_pos int"
+        self._tables = {
+            "marks": SortedTable(spark, f"{folder}/marks", marks, [*self.order, "mark_pos"]),
+            "raw": SortedTable(spark, f"{folder}/raw", f"{_LONG_TABLES['raw']}, {keys}", self.order),
+        }
+
+    def add(self, load: str, records: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Add some records. If given, ``replaced`` has their keys and all others whose stored rows must go."""
+        key = F.struct(*self.order)
+        bounds = (records if replaced is None else replaced).agg(F.min(key), F.max(key)).first()
+        run_together(
+            records.sparkSession,
+            lambda: self._tables["marks"].add(load, report_marks(records, *self.order), *bounds, replaced),
+            lambda: self._tables["raw"].add(load, records.select(*self.order, raw_text(records)), *bounds, replaced),
+        )
+
+    def publish_with(self, report: Report, store: StoredReport) -> None:
+        places = {
+            name: {"schema": _LONG_TABLES[name], "paths": table.paths(table.current()["parts"])}
+            for name, table in self._tables.items()
+        }
+        report.publish(store, tables=("results", "grades"), elsewhere=places)
 
 
 class LiveReport(StreamJob):
-    """Replaces the compact ``report`` after each batch of records. There is no report before the first record."""
+    """Replaces the compact ``report`` after each batch of records. There is no report before the first record.
 
-    caches_batches = False
+    ``keys`` declares the columns that identify a record and give the log order. Records from JSON have extras.
+    """
 
-    def __init__(self, spark: SparkSession, out: str):
+    def __init__(self, spark: SparkSession, out: str, keys: str = "seq bigint", has_extras: bool = False):
         super().__init__(spark, out)
-        self.records = MergeTable(spark, f"{out}/records", TABLES["exam_records"])
         self.report = StoredReport(spark, f"{out}/report")
+        shown = f"{keys}, student {STUDENT}, result string" + (", extras map<string,string>" if has_extras else "")
+        self._shown = MergeTable(spark, f"{out}/records", shown)
+        self._long = LongTables(spark, out, keys)
+        self._firsts = MergeTable(
+            spark,
+            f"{out}/first_marks",
+            f"hallticket string, code string, grade string, {keys}, mark_pos int, n_marks bigint, n_records bigint",
+            lambda rows: merge_first_marks(rows, self._long.order),
+        )
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self.records.add(load, batch)
-        Report(self.records.read(), ["seq"], COMPACT, ids=["seq"]).publish(self.report)
+        order = self._long.order
+        run_together(
+            self.spark,
+            lambda: self._shown.add(load, batch),
+            lambda: self._firsts.add(load, first_marks(batch, order, ["grade"])),
+            lambda: self._long.add(load, batch),
+        )
+        tickets = by_ticket(self._firsts.read(), ["grade"])
+        self._long.publish_with(Report(self._shown.read(), order, COMPACT, order, tickets), self.report)
 
 
-class LiveScrape(StreamJob):
+class LiveScrape(OncePerResponse):
     """A scrape whose pages are still arriving: logs them, shows a compact report, and ends in the detailed one.
 
     A new object goes on where the last one at ``out`` stopped. With ``fresh`` it empties the log and starts
@@ -62,21 +115,29 @@ class LiveScrape(StreamJob):
             f"run_id bigint, requested string, response_id bigint, outcome string, error string, {RECORD}",
             outcomes.last_responses,
         )
+        self._long = LongTables(self.spark, self._attempt, "run_id bigint, requested_number bigint")
+        self._tickets = MergeTable(
+            self.spark,
+            f"{self._attempt}/tickets",
+            "hallticket string, first_marks map<string,struct<grade:string,n_marks:bigint>>, n_records bigint, "
+            "version int",
+            lambda rows: last_per(rows, ["hallticket"], ["version"]),
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(pages.answers(outcomes.of_any_run(stream), self._layout))
+        return pages.answers(outcomes.of_any_run(stream), self._layout)
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        requested = asked_for(batch, self._runs)
+        requested = checkpointed(asked_for(batch, self._runs))
+        if requested.isEmpty():
+            return
         run_together(
             self.spark,
             lambda: self.scrape.log.append(load, requested.where(pages.is_logged())),
-            lambda: self._answers.add(load, requested),
+            lambda: self._refresh and self._refresh_report(requested, load),
         )
-        if self._refresh:
-            logged = checkpointed(self._answers.read().where(pages.is_logged()))
-            if not logged.isEmpty():
-                report_on_requests(logged, COMPACT).publish(self.scrape.report)
+        # The answers go last: a replay that has still to refresh must find the records that the batch replaces.
+        self._answers.add(load, requested)
 
     def finish(self, running: StreamingQuery | None = None) -> StoredReport:
         """Write the settled log and the detailed report. A ``running`` query is first drained and stopped."""
@@ -85,8 +146,30 @@ class LiveScrape(StreamJob):
             running.stop()
         return self.scrape.finish(self._runs, outcomes.with_unanswered(self._runs, self._answers.read()))
 
-    def checkpoint(self) -> str:
-        return f"{self._attempt}/checkpoint"
+    def state_folder(self) -> str:
+        return self._attempt
+
+    def _refresh_report(self, arrived: DataFrame, load: str) -> None:
+        """A later response can withdraw a record, so first marks are found anew for just the tickets it touches."""
+        is_up_to_date = set(self._answers.loads()[-1:]) <= set(self._tickets.loads())
+
+        def touched(answers: DataFrame) -> DataFrame:
+            return with_keys_of(answers, arrived, outcomes.REQUEST, ["response_id"]) if is_up_to_date else answers
+
+        current = checkpointed(in_log_order(self._answers.read_with(arrived)))
+        logged, changed = current.where(pages.is_logged()), touched(current)
+        old_and_new = self._answers.read(touched).unionByName(changed, allowMissingColumns=True)
+        tickets = checkpointed(old_and_new.where(pages.is_logged()).select(ticket()).distinct())
+        theirs = lookup_join(logged.select("*", ticket()), tickets, ["hallticket"], LOG_ORDER, "semi")
+        found = tickets.join(by_ticket(first_marks(theirs, LOG_ORDER, ["grade"]), ["grade"]), "hallticket", "left")
+        run_together(
+            self.spark,
+            lambda: self._tickets.add(load, found.withColumn("version", F.lit(len(self._tickets.loads())))),
+            lambda: self._long.add(load, changed.where(pages.is_logged()), changed.select(*LOG_ORDER)),
+        )
+        if self.scrape.report.exists() or not logged.isEmpty():
+            report = report_on_requests(logged, COMPACT, self._tickets.read().where("n_records > 0"))
+            self._long.publish_with(report, self.scrape.report)
 
     def _attempt_folder(self, fresh: bool) -> str:
         """Each fresh start has its own folder for the checkpoint and the answers so far."""

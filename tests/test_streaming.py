@@ -5,25 +5,28 @@ from itertools import count
 import pytest
 
 from resultframe import catalog
-from resultframe.streaming import ingest, monitoring, reporting
+from resultframe.streaming import ingest, log_reports, monitoring, reporting
 from resultframe.streaming.inputs import follow_folder
 from tests.support.made_up import at, mark, page, record, record_line, response, run
 from tests.support.stops import stopped_at_commit
-from tests.support.tables import assert_same_rows, frame, rows_of, write_table
+from tests.support.tables import assert_same_rows, frame, rows_of, write_table, write_tables
 
 
 @pytest.mark.parametrize("name", catalog.queries_of("streaming"))
-def test_a_stop_within_a_batch_loses_and_repeats_nothing(spark, awkward, tmp_path, name):
+def test_a_stop_within_a_batch_loses_and_repeats_nothing_though_the_input_grows(spark, awkward, tmp_path, name):
     query = catalog.named_queries()[name]
+    whole = {table: awkward.rows(table) for table in ("scrape_runs", "responses", "log_lines", "exam_records")}
+    early = {table: rows if table == "scrape_runs" else rows[: len(rows) * 3 // 4] for table, rows in whole.items()}
 
     def finished_batches():
         return len(list(tmp_path.glob("**/checkpoint/commits/[0-9]")))
 
     with stopped_at_commit(1, after_it=True, once=finished_batches):
-        query(spark, awkward.path, tmp_path)
+        query(spark, write_tables(tmp_path / "in", **early).path, tmp_path)
     assert finished_batches() == 1
-    assert_same_rows(query(spark, awkward.path, tmp_path), rows_of(query(spark, awkward.path)))
-    assert finished_batches() == 3
+    restarted = query(spark, write_tables(tmp_path / "in", **whole).path, tmp_path)
+    assert_same_rows(restarted, rows_of(query(spark, awkward.path)))
+    assert finished_batches() >= 3 and not list(tmp_path.glob("**/checkpoint/state"))
 
 
 class Inbox:
@@ -39,7 +42,7 @@ class Inbox:
         return self.stream
 
 
-def test_a_live_report_gains_columns_and_takes_earlier_marks_late(spark, tmp_path):
+def test_a_live_report_gains_columns_and_takes_earlier_marks_late(spark, tmp_path, monkeypatch):
     inbox, job = Inbox(spark, tmp_path / "in", "exam_records"), reporting.LiveReport(spark, tmp_path / "out")
     assert not job.drain(inbox.deliver()).report.exists()
     job.drain(inbox.deliver(record(5, "1", mark("MTH", "A"))))
@@ -48,6 +51,28 @@ def test_a_live_report_gains_columns_and_takes_earlier_marks_late(spark, tmp_pat
     assert rows_of(job.report.read("grades")) == [{"hallticket": "1", "ENG": "B", "MTH": "F"}]
     assert [job.report.read(name).count() for name in ("results", "marks", "raw")] == [2, 3, 2]
 
+    earlier_files, exploded, first_marks = job.report.read("marks").inputFiles(), [], reporting.first_marks
+    monkeypatch.setattr(reporting, "first_marks", lambda *args: exploded.append(args[0].count()) or first_marks(*args))
+    job.drain(inbox.deliver(record(9, "1", mark("MTH", "C"))))
+    assert exploded == [1] and set(earlier_files) < set(job.report.read("marks").inputFiles())
+    assert [row.grade for row in job.report.in_order("marks").collect()] == ["F", "B", "A", "C"]
+
+
+def test_a_live_scrape_takes_back_the_marks_of_a_replaced_page(spark, tmp_path):
+    inbox, runs = Inbox(spark, tmp_path / "in", "responses"), frame(spark, "scrape_runs", [run(1, 1, 3)])
+
+    def report_after(*responses, refresh=True):
+        job = reporting.LiveScrape(runs, tmp_path / "out", refresh=refresh)
+        return job.drain(inbox.deliver(*responses)).scrape.report
+
+    report_after(response(1, "2", page("1", mark("MTH", "B"))), refresh=False)
+    report = report_after(response(2, "1", page("1", mark("MTH", "A"))), response(3, "3", page("3", mark("ART", "C"))))
+    assert report.in_order("grades").collect() == [("1", None, "A"), ("3", "C", None)]
+    assert [row.grade for row in report.in_order("marks").collect()] == ["A", "B", "C"]
+    report = report_after(response(4, "1", None), response(5, "3", ""))
+    assert report.read("grades").collect() == [("1", "B")]
+    assert [report.read(name).count() for name in ("results", "marks", "raw")] == [2, 1, 2]
+
 
 def test_a_live_scrape_shows_compact_reports_and_ends_in_the_detailed_one(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "responses")
@@ -90,15 +115,49 @@ def test_a_late_failure_joins_two_spells(spark, tmp_path):
     assert spells_after(1250, 1311) == [early, (at(1000), at(1250), 6)]
 
 
-def test_ingest_lists_failures_apart_and_can_bound_its_memory(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path / "in", "responses")
-    job = ingest.PageIngest(spark, tmp_path / "out", max_lateness="1 hour")
-    answered, failed = response(9000, "1", page("1")), response(9001, "2", page("2"), error="")
+def test_ingest_lists_failures_apart_and_counts_late_responses_and_copies_once(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", "responses"), ingest.PageIngest(spark, tmp_path / "out")
+    answered, failed = response(9_000_000, "1", page("1", mark("MTH", "A"))), response(9_000_001, "2", "", error="")
     job.drain(inbox.deliver(answered, failed))
-    job.drain(inbox.deliver(answered, failed, response(8000, "3", ""), response(1, "too late", "")))
-    assert sorted(row.requested for row in job.log.records().collect()) == ["1", "3"]
+    job.drain(inbox.deliver(answered, failed, response(8_000, "3", ""), response(1, "very late", "")))
+    job.drain(inbox.deliver(response(1, "very late", "")))
+    assert sorted(row.requested for row in job.log.records().collect()) == ["1", "3", "very late"]
     assert [row.requested for row in job.failures.read().collect()] == ["2"]
 
+    with stopped_at_commit(1):
+        job.log.append("never finished", job.log.records())
+    following = log_reports.LogFolderReport(spark, tmp_path / "out/log", tmp_path / "report")
+    following.poll()
+    assert [row.MTH for row in following.live.report.in_order("results").collect()] == ["A", "", ""]
+
+
+def test_a_report_follows_log_files_that_appear_and_grow(spark, tmp_path):
+    folder, out = tmp_path / "logs", tmp_path / "out"
+    folder.mkdir()
+    # The noise is made up for the test, and the last line is at first only half written.
+    text = "\n".join(["noise", record_line("1", mark("MTH", "A")), record_line("2", mark("ENG", "B"), SGPA=9)])
+    job = log_reports.LogFolderReport(spark, folder, out)
+    job.poll()
+    assert not job.live.report.exists()
+    (folder / "b.ndjson").write_text(text[:-20])
+    with stopped_at_commit(3, after_it=True):
+        job.poll()
+
+    (folder / "b.ndjson").write_text(text)
+    (folder / "a.ndjson").write_text(record_line("1", mark("MTH", "F")))
+    job = log_reports.LogFolderReport(spark, folder, out)
+    running = job.start(interval_seconds=600)
+    while not (running.lastProgress or running.awaitTermination(1)):
+        pass
+    running.stop()
+    shown = job.live.report.in_order("results").select("hallticket", "MTH", "ENG", "SGPA")
+    assert shown.collect() == [("1", "F", "", ""), ("1", "F", "", ""), ("2", "", "B", "9")]
+    assert [row.grade for row in job.live.report.in_order("marks").collect()] == ["F", "A", "B"]
+    assert [row.line for row in job.live.rejects().collect()] == ["noise"]
+    published = job.live.report.published()
+    job.poll()
+    assert job.live.report.published() == published
+
 
 def test_imported_lines_end_as_records_or_in_quarantine(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path / "in", "log_lines"), ingest.LogImport(spark, tmp_path / "out")
@@ -120,11 +179,11 @@ def test_progress_follows_the_highest_response_whenever_it_comes(spark, tmp_path
     assert progress_after(response(6, "1", ""), response(7, "1", None), response(8, "2", "")) == (1, 1, 1)
 
 
-def test_a_table_of_many_files_is_streamed_without_a_copy(spark, tmp_path):
-    for seq in range(4):
-        write_table(
-            tmp_path / f"exam_records.parquet/{seq}.parquet", "exam_records", [record(seq, "1", mark("MTH", "A"))]
-        )
-    (row,) = catalog.named_queries()["stream_first_marks"](spark, str(tmp_path), tmp_path / "out").collect()
-    assert (row.seq, row.n_marks) == (0, 4)
+def test_a_folder_is_streamed_without_a_copy_as_it_gains_files(spark, tmp_path):
+    for seqs in ([0, 1], [2]):
+        for seq in seqs:
+            rows = [record(seq, "1", mark("MTH", "A"))]
+            write_table(tmp_path / f"exam_records.parquet/{seq}.parquet", "exam_records", rows)
+        (row,) = catalog.named_queries()["stream_first_marks"](spark, str(tmp_path), tmp_path / "out").collect()
+        assert (row.seq, row.n_marks) == (0, seqs[-1] + 1)
     assert not (tmp_path / "out/landing").exists()
