@@ -1,5 +1,6 @@
 """The grade scale, and the marks that count: the first one of each exam, ticket and code."""
 
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,30 +8,46 @@ from pyspark.sql import functions as F
 
 from resultframe.functions.literals import literal
 from resultframe.functions.records import has_ticket, is_credit_number, ticket
-from resultframe.operators.joins import lookup_join
+from resultframe.operators.joins import lookup_join, salted_join
 from resultframe.sources.tables import read_spread, read_table
 
-MAX_GRADES = 1_000
+INLINE_GRADES = 1_000
 # The order in which exams follow each other.
 EXAM_ORDER = ["published_at", "exam_id"]
 
 
 class GradeScale:
-    """The known grades, as lookups inside expressions. A join would put all marks on a handful of keys."""
+    """The known grades, as lookups inside expressions on rows that have been through ``attach``.
+
+    A scale of up to INLINE_GRADES is part of the plan. A larger one is joined, and each row gets its own grades' part.
+    """
 
     def __init__(self, table: DataFrame):
-        rows = table.take(MAX_GRADES + 1)
-        if len(rows) > MAX_GRADES:
-            raise ValueError(f"a grade scale has at most {MAX_GRADES} grades")
-        self._points = literal({row.grade: row.points for row in rows}, "map<string,int>")
-        self._passes = literal({row.grade: row.is_pass for row in rows}, "map<string,boolean>")
-        self.lowest: int = min((row.points for row in rows), default=0)
-        self.highest: int = max((row.points for row in rows), default=0)
+        self._table = table
+        rows = table.take(INLINE_GRADES + 1)
+        self._is_inline = len(rows) <= INLINE_GRADES
+        if self._is_inline:
+            self._points = literal({row.grade: row.points for row in rows}, "map<string,int>")
+            self._passes = literal({row.grade: row.is_pass for row in rows}, "map<string,boolean>")
+            self.lowest, self.highest = (end((row.points for row in rows), default=0) for end in (min, max))
+        else:
+            self._points, self._passes = F.col("_points"), F.col("_passes")
+            self.lowest, self.highest = table.agg(F.min("points"), F.max("points")).first()
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Self:
         return cls(read_table(spark, data_dir, "grade_scale"))
 
+    def attach(self, rows: DataFrame, grades: Column, spread_by: Sequence[str] = ("seq",)) -> DataFrame:
+        """Prepare ``rows`` for looking up the elements of the array ``grades``."""
+        if self._is_inline:
+            return rows
+        keyed = rows.withColumn("_grades", F.sort_array(F.array_distinct(grades)))
+        wanted = keyed.select("_grades").distinct().withColumn("grade", F.explode("_grades"))
+        parts = (F.map_from_entries(F.collect_list(F.struct("grade", name))) for name in ("points", "is_pass"))
+        lookups = lookup_join(wanted, self._table, ["grade"], ["_grades"]).groupBy("_grades").agg(*parts)
+        return salted_join(keyed, lookups.toDF("_grades", "_points", "_passes"), ["_grades"], spread_by, "left")
+
     def points(self, grade: Column) -> Column:
         """Null for a grade outside the scale."""
         return self._points[grade]
@@ -44,7 +61,7 @@ def records_and_scale(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Gr
     return read_spread(spark, data_dir, "exam_records"), GradeScale.load(spark, data_dir)
 
 
-def counted_marks(records: DataFrame, **derived: Column) -> DataFrame:
+def counted_marks(records: DataFrame, scale: GradeScale | None = None, **derived: Column) -> DataFrame:
     """The first mark in log order for each exam, ticket and code, with its ``grade`` and ``derived`` values.
 
     Marks without ticket or code do not count. Repeats within a record are dropped first, so ``seq`` alone
@@ -58,7 +75,7 @@ def counted_marks(records: DataFrame, **derived: Column) -> DataFrame:
         {"grade": F.get("all_grade", "mark_pos"), "credits": F.get("all_credits", "mark_pos")}
     )
     values = {"grade": F.col("grade"), **derived}
-    grouped = firsts.groupBy("hallticket", "exam_id", "code")
+    grouped = (scale.attach(firsts, F.array("grade")) if scale else firsts).groupBy("hallticket", "exam_id", "code")
     return grouped.agg(*(F.min_by(value, "seq").alias(name) for name, value in values.items()))
 
 
@@ -70,7 +87,7 @@ def scored_marks(records: DataFrame, scale: GradeScale) -> DataFrame:
     grade, credits = F.col("grade"), F.col("credits")
     is_weighed = scale.points(grade).isNotNull() & is_credit_number(credits)
     weight = F.when(is_weighed, F.nullif(credits.try_cast("double"), F.lit(0.0)))
-    return counted_marks(records, points=scale.points(grade), is_pass=scale.is_pass(grade), credits=weight)
+    return counted_marks(records, scale, points=scale.points(grade), is_pass=scale.is_pass(grade), credits=weight)
 
 
 def graded_marks(records: DataFrame, scale: GradeScale) -> DataFrame:

@@ -1,14 +1,14 @@
 """The additive model of a mark: points = overall mean + the student's ability + the subject's ease.
 
 It minimises squared error plus the squares of all abilities and eases. Given the eases, each ability has a
-closed form. Putting that form back in leaves one linear equation per code, whose coefficients Spark sums
-over the students in a single pass. So the fit is exact and needs no iteration.
+closed form. Putting that form back in leaves one linear equation per code. These are solved by conjugate
+gradients, one pass over the marks per step, with each block of codes solved exactly inside a task. An archive whose
+codes fit one block is thus done after one step, and no number of codes is too large.
 """
 
+import math
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -16,18 +16,20 @@ from resultframe.analytics.grading import GradeScale, graded_marks, scored_marks
 from resultframe.functions.records import is_lab
 from resultframe.models.splits import is_held_out, is_train, split
 from resultframe.operators.cross_products import cross_products
-from resultframe.session import local_frame
-from resultframe.storage.scratch import checkpointed
+from resultframe.operators.joins import lookup_join
+from resultframe.operators.linear_systems import block_inverse, conjugate_gradient
+from resultframe.storage.scratch import checkpointed, staged
 
 PENALTY = 1.0
-MAX_CODES = 2_000
+BLOCK_CODES = 1_024
+_TOLERANCE = 1e-10
 # How many marks it takes before a student's leaning towards labs or theory is half believed.
 _LEANING_PENALTY = 3.0
 
 
 @dataclass(frozen=True)
 class SubjectEffects:
-    """The overall ``mean``, and in ``eases`` a broadcast table of at most MAX_CODES rows: ``code``, ``ease``."""
+    """The overall ``mean``, and the table ``eases`` of ``code`` and ``ease``."""
 
     mean: float
     eases: DataFrame
@@ -45,19 +47,30 @@ def fit_effects(totals: DataFrame) -> SubjectEffects:
         (F.sum("n") + PENALTY).alias("weight"),
         F.sum("total").alias("all_points"),
     )
+    marks = students.select("hallticket", "weight", "all_points", F.inline("subjects"))
+    marks = staged(marks.withColumn("share", F.col("n") / F.col("weight")))
+    mean, n_codes = marks.agg(F.try_divide(F.sum("total"), F.sum("n")), F.count_distinct("code")).first()
+    mean, n_blocks = mean or 0.0, math.ceil(n_codes / BLOCK_CODES) or 1
 
-    def entry(subject: Column) -> Column:
-        share = subject["n"] / F.col("weight")
-        unexplained = subject["total"] - share * F.col("all_points")
-        return subject.withField("share", share).withField("unexplained", unexplained)
+    def block_of(code: str) -> Column:
+        return F.pmod(F.xxhash64(code), F.lit(n_blocks))
 
-    sums = cross_products(
-        students.select(F.transform("subjects", entry).alias("entries")),
-        coupling=("share", "n"),
-        **{name: (name, "one") for name in ("n", "total", "share", "unexplained")},
-    )
-    mean, eases = _solve(sums.limit(MAX_CODES**2).toArrow().to_pandas())
-    return SubjectEffects(mean, F.broadcast(local_frame(totals.sparkSession, "code string, ease double", eases)))
+    def per_code(rows: DataFrame, value: Column) -> DataFrame:
+        return rows.groupBy(F.col("code").alias("key")).agg(value.alias("value"))
+
+    def multiply(eases: DataFrame) -> DataFrame:
+        eased = lookup_join(marks, eases.toDF("code", "ease"), ["code"], ["hallticket"])
+        # A student has one row per code, which bounds this window.
+        summed = eased.withColumn("all_ease", F.sum(F.col("n") * F.col("ease")).over(Window.partitionBy("hallticket")))
+        return per_code(summed, F.expr("sum(n * ease - share * all_ease)") + PENALTY * F.first("ease"))
+
+    entries = F.collect_list(F.struct("code", "n", "share")).alias("entries")
+    coupling = cross_products(marks.groupBy("hallticket", block_of("code")).agg(entries), value=("share", "n"))
+    diagonal = per_code(marks, F.sum("n") + PENALTY).selectExpr("key AS key_a", "key AS key_b", "value")
+    in_blocks = staged(diagonal.union(coupling.selectExpr("code_a", "code_b", "-value")))
+    unexplained = per_code(marks, F.sum(F.col("total") - F.col("share") * (F.col("all_points") + mean * PENALTY)))
+    eases = conjugate_gradient(unexplained, multiply, block_inverse(in_blocks, block_of), _TOLERANCE)
+    return SubjectEffects(mean, eases.toDF("code", "ease"))
 
 
 def difficulty(records: DataFrame, scale: GradeScale) -> DataFrame:
@@ -90,25 +103,9 @@ def estimate_grades(records: DataFrame, scale: GradeScale) -> DataFrame:
 
     within_scale = F.greatest(F.lit(scale.lowest), F.least(F.lit(scale.highest), "estimate"))
     return (
-        marks.join(effects.eases, "code", "left")
+        lookup_join(marks, effects.eases, ["code"], ["hallticket"], "left")
         .withColumn("estimate", effects.mean + F.coalesce("ease", F.lit(0)))
         .withColumn("estimate", corrected(student, PENALTY))
         .withColumn("estimate", corrected(same_kind, _LEANING_PENALTY))
         .select(*marks.columns, within_scale.alias("estimate"))
     )
-
-
-def _solve(sums: pd.DataFrame) -> tuple[float, list[tuple[str, float]]]:
-    """Solve the equations given by one row per pair of codes that share a student."""
-    if len(set(sums.code_a) | set(sums.code_b)) > MAX_CODES:
-        raise ValueError(f"subject effects are fitted for at most {MAX_CODES} codes")
-    own = sums[sums.code_a == sums.code_b]
-    if own.empty:
-        return 0.0, []
-    index = {code: position for position, code in enumerate(own.code_a)}
-    a, b = sums.code_a.map(index).to_numpy(), sums.code_b.map(index).to_numpy()
-    coupling = np.zeros((len(own), len(own)))
-    coupling[a, b] = coupling[b, a] = sums.coupling.to_numpy()
-    mean = float(own.total.sum() / own.n.sum())
-    eases = np.linalg.solve(np.diag(own.n + PENALTY) - coupling, own.unexplained - mean * PENALTY * own.share)
-    return mean, list(zip(own.code_a, eases.tolist()))

@@ -33,7 +33,7 @@ def predict_results(records: DataFrame, scale: GradeScale) -> DataFrame:
         "total_points": F.aggregate(points, F.lit(0), lambda total, value: total + value),
     }
     label = F.when(F.upper("result").isin(RESULTS), F.upper("result"))
-    described = records.where(has_ticket()).select(
+    described = scale.attach(records.where(has_ticket()), F.col("marks.grade")).select(
         "exam_id", ticket(), "seq", label.alias("label"), *(value.alias(name) for name, value in features.items())
     )
     sittings = first_per(described.where(F.col("n_graded") > 0), ["hallticket", "exam_id"], ["seq"])

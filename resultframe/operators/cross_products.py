@@ -1,13 +1,14 @@
-"""Sums of products between the entries of sparse rows, as matrix products instead of one row per pair."""
+"""Sums of products between the entries of sparse rows, added up inside each task instead of one row per pair."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_MATRIX = 2_048
+PAIRS_AT_ONCE = 2**19
 
 
 def cross_products(rows: DataFrame, **products: tuple[str, str]) -> DataFrame:
@@ -15,26 +16,33 @@ def cross_products(rows: DataFrame, **products: tuple[str, str]) -> DataFrame:
 
     ``rows`` has ``entries``, an array of structs with a ``code``, distinct within the row, and numeric fields.
     Each of ``products`` multiplies a field of the entry for ``code_a`` by one of the entry for ``code_b``.
-    The field ``one`` is always there.
+    The field ``one`` is always there. A task's memory does not depend on the number of codes.
     """
-    fields = {field for pair in products.values() for field in pair} - {"one"}
-
-    def multiply(entries: pa.ListArray) -> pa.RecordBatch:
-        flat = entries.flatten()
-        encoded = flat.field("code").dictionary_encode()
-        row = np.repeat(np.arange(len(entries)), entries.value_lengths().to_numpy())
-        matrices = {field: np.zeros((len(entries), len(encoded.dictionary))) for field in (*fields, "one")}
-        for field, matrix in matrices.items():
-            matrix[row, encoded.indices.to_numpy()] = 1 if field == "one" else flat.field(field).to_numpy()
-        a, b = np.nonzero(matrices["one"].T @ matrices["one"])
-        sums = {name: (matrices[left].T @ matrices[right])[a, b] for name, (left, right) in products.items()}
-        return pa.record_batch({"code_a": encoded.dictionary.take(a), "code_b": encoded.dictionary.take(b), **sums})
+    fields, pairs_at_once = {field for pair in products.values() for field in pair} - {"one"}, PAIRS_AT_ONCE
+
+    def multiply(entries: pa.ListArray) -> Iterator[pa.RecordBatch]:
+        flat, lengths = entries.flatten(), entries.value_lengths().to_numpy()
+        codes = flat.field("code").unique().sort()
+        number = pc.index_in(flat.field("code"), codes).to_numpy().astype(np.int64)
+        order = np.lexsort((number, np.repeat(np.arange(len(entries)), lengths)))
+        values = {field: flat.field(field).to_numpy()[order].astype(float) for field in fields}
+        values["one"], number = np.ones(len(flat)), number[order]
+
+        # Each entry pairs with itself and with those after it in its row.
+        places = np.arange(len(flat))
+        n_partners = np.repeat(np.cumsum(lengths), lengths) - places
+        for some in np.split(places, np.flatnonzero(np.diff(np.cumsum(n_partners) // pairs_at_once)) + 1):
+            a = np.repeat(some, n_partners[some])
+            b = a + np.arange(len(a)) - np.repeat(np.cumsum(n_partners[some]) - n_partners[some], n_partners[some])
+            pairs = pa.array(number[a] * len(codes) + number[b]).dictionary_encode()
+            pair, (first, second) = pairs.indices.to_numpy(), np.divmod(pairs.dictionary.to_numpy(), len(codes))
+            sums = {name: np.bincount(pair, values[x][a] * values[y][b]) for name, (x, y) in products.items()}
+            yield pa.record_batch({"code_a": codes.take(first), "code_b": codes.take(second), **sums})
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ROWS_PER_MATRIX):
-                yield multiply(batch["entries"].slice(start, _ROWS_PER_MATRIX))
+            yield from multiply(batch["entries"])
 
     schema = ", ".join(["code_a string", "code_b string", *(f"{name} double" for name in products)])
-    partial = rows.select("entries").mapInArrow(partial_sums, schema).where(F.col("code_a") <= F.col("code_b"))
+    partial = rows.select("entries").where(F.size("entries") > 0).mapInArrow(partial_sums, schema)
     return partial.groupBy("code_a", "code_b").agg(*(F.sum(name).alias(name) for name in products))

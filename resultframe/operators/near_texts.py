@@ -10,9 +10,10 @@ This extends the segment filter of Li et al., "Pass-Join" (VLDB 2011), to severa
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from resultframe.operators.joins import lookup_join
 from resultframe.session import task_count
 from resultframe.storage.scratch import checkpointed
 
@@ -40,14 +41,10 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
             ((F.col("growth") == 0) & (F.col("first_growth") == 0)).alias("is_indexed"),
         )
     )
-    bucket = Window.partitionBy("signature")
-    counted = signed.withColumns(
-        {
-            "n_indexed": F.count_if("is_indexed").over(bucket),
-            "is_shared": F.min("id").over(bucket) != F.max("id").over(bucket),
-        }
-    )
-    shared = checkpointed(counted.where(F.col("is_shared") & (F.col("n_indexed") > 0)))
+    is_shared = (F.min("id") != F.max("id")).alias("is_shared")
+    buckets = signed.groupBy("signature").agg(F.count_if("is_indexed").alias("n_indexed"), is_shared)
+    useful = checkpointed(buckets.where("is_shared AND n_indexed > 0").drop("is_shared"))
+    shared = checkpointed(lookup_join(signed, useful, ["signature"], ["id"]))
 
     n_tiles = F.ceil(F.col("n_indexed") / TILE_TEXTS)
     indexed = shared.where("is_indexed").select("signature", F.pmod(F.xxhash64("id"), n_tiles).alias("tile"), "id")

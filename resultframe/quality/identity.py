@@ -1,6 +1,6 @@
 """Who is behind a ticket: details that disagree, names that nearly agree, and tickets of one person."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.functions.records import has_ticket, ticket
@@ -41,7 +41,7 @@ def similar_names(records: DataFrame) -> DataFrame:
 
     spellings = bundles.where(F.col("bundle") == 0)
     near = candidate_pairs(spellings.selectExpr("id", "college AS group", "concat(name, father) AS text"))
-    equal = spellings.where(F.size("tickets") > 1).selectExpr("id AS id_a", "id AS id_b")
+    equal = spellings.where(F.col("n_tickets") > 1).selectExpr("id AS id_a", "id AS id_b")
 
     def side(letter: str) -> DataFrame:
         return bundles.toDF(*(f"{name}_{letter}" for name in bundles.columns))
@@ -85,15 +85,12 @@ def _spellings(records: DataFrame) -> DataFrame:
 
 
 def _bundles_of_namesakes(students: DataFrame) -> DataFrame:
-    # A college has only six digits for its tickets, which bounds the rows of this window.
-    namesakes = Window.partitionBy("college", "name", "father").orderBy("hallticket")
-    numbered = students.withColumns(
-        {
-            "id": F.first("hallticket").over(namesakes),
-            "bundle": F.floor((F.row_number().over(namesakes) - 1) / BUNDLE_TICKETS),
-        }
-    )
-    grouped = numbered.groupBy("college", "name", "father", "id", "bundle")
+    """Deal each spelling's tickets into bundles by hash. Its lowest ticket is its ``id``, and lies in bundle 0."""
+    spelling, students = ["college", "name", "father"], checkpointed(students)
+    sizes = students.groupBy(*spelling).agg(F.min("hallticket").alias("id"), F.count("*").alias("n_tickets"))
+    dealt = F.pmod(F.xxhash64("hallticket"), F.ceil(F.col("n_tickets") / BUNDLE_TICKETS))
+    bundle = F.when(F.col("hallticket") == F.col("id"), 0).otherwise(dealt).alias("bundle")
+    grouped = salted_join(students, sizes, spelling, ["hallticket"]).groupBy(*spelling, "id", "n_tickets", bundle)
     return grouped.agg(F.collect_list("hallticket").alias("tickets"))
 
 

@@ -34,7 +34,7 @@ def problems(scale: GradeScale) -> Column:
 
 def split_by_validity(records: DataFrame, scale: GradeScale) -> dict[str, DataFrame]:
     """The ``clean`` records, and in ``quarantine`` the others with their ``problems``."""
-    checked = records.withColumn("problems", problems(scale))
+    checked = scale.attach(records, F.col("marks.grade")).select(*records.columns, problems(scale).alias("problems"))
     is_clean = F.size("problems") == 0
     return {"clean": checked.where(is_clean).drop("problems"), "quarantine": checked.where(~is_clean)}
 

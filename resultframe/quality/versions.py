@@ -67,7 +67,8 @@ def revaluations(records: DataFrame, scale: GradeScale) -> DataFrame:
         *SITTING, *FETCH_ORDER, "mark.code", or_blank("mark.grade").alias("grade")
     )
     old, new = F.col("before.grade"), F.col("grade")
-    return along_groups(marks, [*SITTING, "code"], FETCH_ORDER, unlike_previous_grade).select(
+    changed = along_groups(marks, [*SITTING, "code"], FETCH_ORDER, unlike_previous_grade)
+    return scale.attach(changed, F.array(old, new)).select(
         "seq",
         "code",
         "exam_id",

@@ -79,6 +79,18 @@ def test_similar_names_are_those_found_by_comparing_all_pairs(spark, data):
 
 
 def test_subject_difficulty_is_at_the_minimum(spark, data):
+    assert_difficulty_at_minimum(spark, data)
+
+
+def test_five_thousand_codes_reach_the_minimum_too(spark, tmp_path):
+    def marks_of(seq):
+        return (mark(f"C{(seq * step) % 5_040}", "ABCOF"[(seq // step) % 5]) for step in (1, 11))
+
+    records = [record(seq, str(seq), *marks_of(seq)) for seq in range(5_040)]
+    assert_difficulty_at_minimum(spark, write_tables(tmp_path, exam_records=records, grade_scale=GRADE_SCALE))
+
+
+def assert_difficulty_at_minimum(spark, data):
     marks = data.sql(GRADED_MARKS)
     rows = rows_of(models.subject_difficulty(spark, data.path))
     plain = data.sql(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from resultframe.operators import joins
 from resultframe.operators.components import lowest_connected
+from resultframe.operators.cross_products import cross_products
 from resultframe.operators.intervals import expand_ranges, with_stretch_start
 from resultframe.operators.near_texts import candidate_pairs
 from resultframe.operators.positions import file_order, with_position
@@ -153,3 +154,18 @@ def test_sharing_a_name_does_not_make_texts_candidates(spark):
         "id", "1 AS group", "concat('A VERY COMMON NAME', left(md5(string(id)), 18)) AS text"
     )
     assert max(Counter(row.id_a for row in candidate_pairs(texts).collect()).values(), default=0) <= 2
+
+
+def test_cross_products_need_no_matrix_of_all_codes(spark):
+    entries = "transform(array(id + 1, id), n -> named_struct('code', lpad(n, 6, '0'), 'x', n)) AS entries"
+    sums = cross_products(spark.range(100_000, numPartitions=1).selectExpr(entries), ab=("x", "x"), a=("x", "one"))
+    assert sums.count() == 200_001
+    assert sorted(sums.where("code_a = '000007'").drop("code_a").collect()) == [("000007", 98, 14), ("000008", 56, 7)]
+
+
+def test_rows_of_unknown_width_are_measured_before_any_is_fetched(spark, monkeypatch):
+    wide = spark.range(3).selectExpr("id", "array_repeat('made-up name', 1000) AS names")
+    monkeypatch.setattr(joins, "BROADCAST_MAX_BYTES", 20_000)
+    monkeypatch.setattr(type(wide), "toArrow", None)
+    assert joins.broadcast_if_small(wide) is None
+    assert joins.broadcast_if_small(wide.limit(1)).count() == 1

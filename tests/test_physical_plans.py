@@ -62,8 +62,43 @@ def test_averages_read_only_their_fields_and_aggregate_by_hashing(table, plan_of
 
 
 @pytest.mark.parametrize(
-    ("name", "unread"), [("order_by_band", "grade"), ("result_rollup", "marks"), ("identity_conflicts", "marks")]
+    ("name", "unread"),
+    [("column_name_collisions", "grade"), ("result_rollup", "marks"), ("identity_conflicts", "marks")],
 )
 def test_fields_that_a_query_does_not_need_stay_unread(spark, awkward, plan_of, name, unread):
     schemas = re.findall("ReadSchema: .*", plan_of(catalog.named_queries()[name](spark, awkward.path)))
     assert schemas and not any(unread in schema for schema in schemas)
+
+
+@pytest.fixture
+def plans_run_by(spark, awkward, plan_of, monkeypatch):
+    """The plans of a query's checkpoints and of its result, as one text."""
+
+    def run(name):
+        frames, checkpoint = [], type(spark.range(1)).checkpoint
+        monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+        result = catalog.named_queries()[name](spark, awkward.path)
+        return "".join(map(plan_of, [*frames, result]))
+
+    return run
+
+
+def test_codes_are_banded_as_rows_without_reading_grades(plans_run_by):
+    plans = plans_run_by("order_by_band")
+    schemas = re.findall("ReadSchema: .*", plans)
+    assert schemas and not any("grade" in schema for schema in schemas) and "collect_list" not in plans
+
+
+def test_no_window_gathers_namesakes_or_signatures(plans_run_by):
+    assert not steps(plans_run_by("similar_student_names"), "Window")
+
+
+def test_a_report_scans_its_records_twice_and_joins_them_once(plans_run_by):
+    plans = plans_run_by("join_pivots")
+    assert len(steps(plans, "Scan parquet")) == 2 and len(steps(plans, r"\w+Join")) == 1
+    assert not steps(plans_run_by("results_detailed"), "SortMergeJoin")
+
+
+def test_only_untidy_lines_are_flattened_in_python(table, plan_of):
+    (python,) = steps(plan_of(logs.flatten_lines(table("log_lines"))), "ArrowEvalPython")
+    assert "each_distinct(CASE WHEN" in python

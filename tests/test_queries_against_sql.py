@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from resultframe import catalog
+from resultframe.analytics import grading
 from tests.support.tables import assert_same_rows
 
 
@@ -21,3 +22,10 @@ def _cases():
 @pytest.mark.parametrize(("query", "statement"), list(_cases()))
 def test_query_matches_its_sql(spark, data, query, statement):
     assert_same_rows(query(spark, data.path), data.sql(statement))
+
+
+@pytest.mark.parametrize("name", ["grade_point_averages", "validate_records", "grade_changes"])
+def test_a_scale_too_large_for_the_plan_is_joined(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(grading, "INLINE_GRADES", 2)
+    query, statement = next(case.values for case in _cases() if case.id == name)
+    assert_same_rows(query(spark, awkward.path), awkward.sql(statement))
