@@ -137,3 +137,35 @@ WITH RECURSIVE spellings AS (
 )
 SELECT hallticket, min(other) AS person_ticket, count(DISTINCT other) AS n_tickets FROM reached GROUP BY hallticket
 """
+
+_LAST_FILLED = ", ".join(
+    f"last(student.{field} ORDER BY place) FILTER (student.{field} <> '') AS {field}"
+    for field in ("name", "father", "gender", "course")
+)
+STUDENT_REGISTER = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (ORDER BY published_at NULLS FIRST, exam_id, fetched_at, seq) AS place,
+           row_number() OVER (PARTITION BY student.hallticket, exam_id) AS nth_of_exam
+    FROM exam_records LEFT JOIN exams USING (exam_id)
+    WHERE student.hallticket <> '' AND status IS DISTINCT FROM 'NO_RESULT'
+)
+SELECT student.hallticket, {_LAST_FILLED}, list(exam_id ORDER BY place) FILTER (nth_of_exam = 1) AS exam_ids,
+       last(result ORDER BY place) AS last_result
+FROM placed GROUP BY student.hallticket
+"""
+
+UNFETCHED_RESULTS = """
+WITH RECURSIVE predecessors AS (
+    SELECT e.exam_id, last(p.exam_id ORDER BY p.published_at, p.exam_id) AS earlier_id
+    FROM exams e JOIN exams p ON p.kind = 'regular' AND p.term_no = e.term_no - CAST(e.kind = 'regular' AS INT)
+    WHERE (p.published_at, p.exam_id) < (e.published_at, e.exam_id) GROUP BY e.exam_id
+), records AS (
+    SELECT exam_id, student.hallticket, status, published_at FROM exam_records JOIN exams USING (exam_id)
+    WHERE regexp_full_match(student.hallticket, '[1-9][0-9]{0,17}')
+), implied AS (
+    SELECT exam_id, hallticket, exam_id AS seen_id, published_at FROM records WHERE status IS DISTINCT FROM 'NO_RESULT'
+    UNION SELECT earlier_id, hallticket, seen_id, published_at FROM implied JOIN predecessors USING (exam_id)
+)
+SELECT exam_id, hallticket, first(seen_id ORDER BY published_at, seen_id) AS seen_exam_id
+FROM implied ANTI JOIN records USING (exam_id, hallticket) GROUP BY ALL
+"""

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from resultframe.analytics.grading import GradeScale
 from resultframe.functions.records import ticket
-from resultframe.quality import identity, validation, versions
+from resultframe.operators.intervals import ticket_stretches
+from resultframe.quality import identity, students, validation, versions
+from resultframe.scraping.runs import as_new_runs
 from resultframe.sources.tables import in_loads, read_spread, read_table
-from resultframe.storage.scratch import output_folder
+from resultframe.storage.scratch import output_folder, staged
 from resultframe.storage.table_set import TableSet
 
 
@@ -56,6 +58,20 @@ def record_history(spark: SparkSession, data_dir: str, out: str | None = None) -
     return history.read()
 
 
+def student_register(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store one row per student with their current details, their exams and their last result."""
+    register = students.register(read_table(spark, data_dir, "exam_records"), read_table(spark, data_dir, "exams"))
+    return TableSet(spark, output_folder(spark, out)).publish({"students": register}).read("students")
+
+
+def unfetched_results(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Find earlier exams that a student must have sat but the archive lacks, and store them as runs to scrape."""
+    missing = staged(students.unfetched(*(read_table(spark, data_dir, name) for name in ("exam_records", "exams"))))
+    ranges = ticket_stretches(missing.selectExpr("exam_id", "bigint(hallticket) AS number"), "number", ["exam_id"])
+    TableSet(spark, output_folder(spark, out)).publish({"scrape_runs": as_new_runs(ranges)})
+    return missing
+
+
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List tickets whose name, father, gender or course differs between records, with the latest value."""
     return identity.conflicts(_records(spark, data_dir))

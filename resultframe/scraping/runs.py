@@ -46,9 +46,9 @@ def asked_for(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return bounded.where(is_in_range("requested")).select(*rows.columns)
 
 
-def as_new_runs(ranges: DataFrame, runs: DataFrame) -> DataFrame:
-    """Ranges in the shape of runs that start now, with ids above those of all ``runs``."""
-    next_run_id = runs.agg(F.max("run_id") + 1).scalar()
+def as_new_runs(ranges: DataFrame, runs: DataFrame | None = None) -> DataFrame:
+    """Ranges in the shape of runs that start now, with ids above those of all ``runs``, or else from 1."""
+    next_run_id = 1 if runs is None else runs.agg(F.max("run_id") + 1).scalar()
     numbered = with_position(ranges, "run_id", ["exam_id", "start_ticket"])
     return numbered.withColumns({"run_id": F.col("run_id") + next_run_id, "started_at": F.current_timestamp()})
 

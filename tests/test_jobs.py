@@ -9,14 +9,15 @@ from resultframe.plans import archive, scrape
 from resultframe.plans import queries as plans
 from resultframe.plans.expected_sql import UPSERT_LATEST_RECORDS
 from resultframe.quality import queries as quality
-from resultframe.quality.expected_sql import RECORD_HISTORY
+from resultframe.quality.expected_sql import RECORD_HISTORY, UNFETCHED_RESULTS
 from resultframe.quality.versions import ResultHistory
 from resultframe.scraping import queries as scraping
 from resultframe.scraping.runs import requested_tickets
+from resultframe.sources import queries as sources
 from resultframe.sources.saved_pages import import_saved_pages
 from resultframe.storage.table_set import TableSet
 from resultframe.streaming.ingest import PageIngest
-from tests.support.made_up import mark, page, record_line, response, run
+from tests.support.made_up import at, mark, page, record, record_line, response, run
 from tests.support.stops import stopped_at_commit
 from tests.support.tables import assert_same_rows, frame, rows_of, write_table, write_tables
 
@@ -102,10 +103,55 @@ def test_a_snapshot_loses_no_record_and_leaves_nothing_else(spark, tmp_path):
     with stopped_at_commit(1):
         shelf.snapshot()
     assert shelf.lines().count() == 6
+    (tmp_path / "notes.txt").write_text("not ours")
     for _ in range(2):
-        shelf.snapshot()
+        archive.LogShelf(spark, tmp_path).snapshot()
         assert tuples(shelf.lines(), "*") == [(1, no, record_line(ticket)) for no, ticket in enumerate("212", 1)]
     assert not any(b"noise" in path.read_bytes() for path in tmp_path.rglob("part-*"))
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_many_logs_share_few_files(spark, tmp_path):
+    lines = [{"log_id": n % 900 if n % 3 else -1, "line_no": n, "line": f"\ufeff{n}"} for n in range(3_000)]
+    shelf = archive.LogShelf(spark, tmp_path)
+    shelf.store(frame(spark, "log_lines", lines))
+    assert len(list(tmp_path.rglob("*"))) < 40
+    expected = [(row["log_id"], row["line"]) for row in sorted(lines, key=lambda row: row["log_id"])]
+    assert [(log_id, line) for log_id, _, line in tuples(shelf.lines(), "*")] == expected
+
+
+def test_a_second_export_appends_just_the_new_records_of_known_exams(spark, tmp_path):
+    rows = [record(seq, str(seq), exam_id=seq % 2) for seq in (4, 5, 6, 7, 8, 9, 1, 10, 11)]
+    for n_rows in (6, 9, 9):
+        log = plans.append_ndjson(spark, write_tables(tmp_path, exam_records=rows[:n_rows]).path, tmp_path / "out")
+    assert [ticket for _, ticket in tuples(log, "line_pos", "hallticket")] == "4 6 8 5 7 9 10 1 11".split()
+
+
+def test_what_queries_store_beside_their_rows(spark, tmp_path):
+    files = [{"file_id": 5, "body": "[{}"}, {"file_id": 6, "body": "{}"}, {"file_id": 7, "body": None}]
+    responses = [*RESPONSES, response(4, "10", page("10", mark("ART", "B")), exam_id=2)]
+    folder = write_tables(tmp_path / "in", scrape_runs=RUNS, responses=responses, result_files=files)
+
+    def stored_by(query) -> TableSet:
+        query(spark, folder.path, tmp_path / query.__name__)
+        return TableSet(spark, tmp_path / query.__name__)
+
+    for query in (scraping.key_range, scraping.classify_outcomes):
+        assert tuples(stored_by(query).read("refused_runs"), "run_id", "reason") == [(2, "REVERSED"), (3, "NO_BOUND")]
+    unusable = stored_by(sources.read_records).read("unusable_files")
+    assert tuples(unusable, "file_id", "load_state") == [(5, "BROKEN"), (7, "NO_DATA")]
+    marks = stored_by(scraping.extract_marks).path_of("marks")
+    assert [tuples(spark.read.parquet(f"{marks}/exam_id={n}"), "code") for n in (1, 2)] == [[("MTH",)], [("ART",)]]
+
+
+def test_unfetched_results_follow_long_chains_and_are_stored_as_runs(spark, tmp_path):
+    exams = [{"exam_id": n, "term_no": min(n, 6), "kind": "regular", "published_at": at(n)} for n in range(1, 8)]
+    exams[-1]["kind"] = "supplementary"
+    records = [record(1, "10", exam_id=7), record(2, "11", exam_id=2), record(3, "10", exam_id=4, status="NO_RESULT")]
+    folder = write_tables(tmp_path / "in", exams=exams, exam_records=records)
+    assert_same_rows(quality.unfetched_results(spark, folder.path, tmp_path / "out"), folder.sql(UNFETCHED_RESULTS))
+    planned = tuples(TableSet(spark, tmp_path / "out").read("scrape_runs"), "exam_id", "start_ticket", "end_ticket")
+    assert planned == [(1, 10, 11), (2, 10, 10), (3, 10, 10), (5, 10, 10), (6, 10, 10)]
 
 
 def test_every_record_is_either_clean_or_in_quarantine(spark, awkward, tmp_path):
