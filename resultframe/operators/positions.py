@@ -17,11 +17,7 @@ from resultframe.storage.scratch import checkpointed
 
 def with_position(rows: DataFrame, name: str, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 in ``order``, starting again in each group of ``within``."""
-    return with_sorted_position(rows.orderBy(*within, *order), name, within)
-
-
-def with_sorted_position(ordered: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 0 that were sorted, by ``within`` first, and have not been shuffled since."""
+    ordered = rows.orderBy(*within, *order)
     chunked = ordered.withColumns({"_partition": F.spark_partition_id(), "_index": F.monotonically_increasing_id()})
     return _number_chunks(checkpointed(chunked), name, within, {"_partition": F.col("_partition")})
 

@@ -7,7 +7,6 @@ from itertools import batched, count, takewhile
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from resultframe.functions.literals import literal
 from resultframe.operators.positions import in_stored_order, with_stored_position
 from resultframe.reports.headers import COMPACT, FIXED_COLUMNS, MEASURES
 from resultframe.storage.table_set import TableSet

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_ACTIONS_AT_ONCE = 16
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -67,6 +68,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -167,7 +167,7 @@ def test_a_leftover_field_named_like_a_subject_column_keeps_its_own(spark, tmp_p
 
 def test_each_exams_tables_keep_their_order_when_sorts_spill(spark, awkward, tmp_path):
     # Sorters take this limit from the application's settings and not the session's.
-    limit, settings = "spark.shuffle.spill.numElementsForceSpillThreshold", spark._jvm.SparkEnv.get().conf()
+    limit, settings = "spark.shuffle.spill.numElementsForceSpillThreshold", spark._jsc.sc().conf()
     settings.set(limit, "40")
     try:
         queries.report_per_exam(spark, awkward.path, tmp_path)
