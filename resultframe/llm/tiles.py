@@ -7,7 +7,7 @@ A group of near copies thus takes linear work, and still no link between differe
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from resultframe.operators.picking import last_per
 from resultframe.session import task_count
 
 PIVOTS = 12
+_BATCHES_PER_FOREST = 100
 
 # Takes the rows of one tile, and gives for each the place of the first row of its component.
 FindRoots = Callable[[pa.RecordBatch], np.ndarray]
@@ -43,8 +44,9 @@ def spanning_links(members: DataFrame, find_roots: FindRoots) -> DataFrame:
         unfinished = members.join(sized_for_join(largest), "group").join(settled, ["group", "root", "node"], "left")
         roots = roots.union(_roots_in_tiles(unfinished, _pairs_of_blocks(), find_roots))
 
-    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("parent")
-    return roots.where("node != root").select(*ends)
+    # A node is linked once in each of its groups. Where all its links meet, nearly all prove redundant.
+    links = roots.where("node != root").select("node", "root").distinct().repartition("node")
+    return links.sortWithinPartitions("node").mapInArrow(_thin_links, "node long, parent long")
 
 
 def component_roots(near: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
@@ -100,3 +102,16 @@ def _link_tiles(find_roots: FindRoots, batches: Batches) -> Iterator[pa.RecordBa
         roots = np.concatenate([start + find_roots(rows.slice(start, end - start)) for start, end in tiles])
         linked = rows.select(["group", "node", "n_members", "n_blocks"]).append_column("root", rows["node"].take(roots))
         yield linked.filter((roots != np.arange(len(roots))) | (rows["n_blocks"].to_numpy() > 1))
+
+
+def _thin_links(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded number of links at a time by one from each node to the lowest that they connect it with."""
+    for some in batched(batches, _BATCHES_PER_FOREST):
+        links = pa.concat_batches(some)
+        nodes, (a, b) = np.unique([links["node"].to_numpy(), links["root"].to_numpy()], return_inverse=True)
+        lowest = np.arange(len(nodes))
+        while (lowest[a] != lowest[b]).any():
+            np.minimum.at(lowest, np.maximum(lowest[a], lowest[b]), np.minimum(lowest[a], lowest[b]))
+            while (lowest != lowest[lowest]).any():
+                lowest = lowest[lowest]
+        yield pa.record_batch({"node": nodes, "parent": nodes[lowest]}).filter(nodes != nodes[lowest])
