@@ -5,28 +5,32 @@ import os
 import re
 import string
 from collections.abc import Iterator
-from itertools import batched
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from resultframe.llm.batches import Batches, bounds_of, bytes_of, ranges, text_slices
 from resultframe.llm.expressions import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SLICE_BYTES = 6 * 2**20
-_WORDS_PER_CALL = 2_048
+SLICE_BYTES = 4 * 2**20
+REMEMBERED_WORDS = 800_000
+_WORDS_PER_STRING = 256
+_STRINGS_PER_CALL = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` file, by default the one in TOKENIZER_DIR, to the executors. Its size is fixed."""
     file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast(file.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
 
 
 def encodable(docs: DataFrame) -> DataFrame:
@@ -34,35 +38,77 @@ def encodable(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(text_or_empty()).alias("text"))
 
 
-def encode_batches(definition: str, end_id: int, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+def encode_batches(shared: dict, end_id: int, batches: Batches) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Yield doc_ids, their token ids end to end with ``end_id`` after each document, and each document's bounds.
 
-    Where the tokenizer never merges across words, each distinct word of a slice is encoded only once.
+    ``shared`` is the value of ``share_tokenizer``. A worker keeps that between tasks, and with it the encoder.
     """
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    by_word = _keeps_words_apart(json.loads(definition))
-    for batch in text_slices(batches, SLICE_BYTES if by_word else SLICE_BYTES // 16):
-        data, text_bounds = bytes_of(batch["text"])
-        is_cut = _word_starts(data) if by_word else np.zeros(len(data) + 1, bool)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        ids, word_bounds = _encode_words(tokenizer, words)
-        bounds = word_bounds[np.searchsorted(cuts, text_bounds)]
+    if "encoder" not in shared:
+        shared["encoder"] = _Encoder(shared["definition"])
+    for batch in text_slices(batches, SLICE_BYTES):
+        ids, bounds = shared["encoder"].encode(batch["text"])
         yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    coded = words.dictionary_encode()
-    ids, lengths = [np.empty(0, "<u4")], [np.empty(0, np.int64)]
-    for some in batched(coded.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, "<u4"))
-        lengths.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    ids, lengths, which = np.concatenate(ids), np.concatenate(lengths), coded.indices.to_numpy()
-    return ids[ranges(bounds_of(lengths)[which], lengths[which])], bounds_of(lengths[which])
+class _Encoder:
+    """A tokenizer that, if it never merges across words, is asked only about words that it has not met yet."""
+
+    def __init__(self, definition: str):
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        self._by_word = _keeps_words_apart(json.loads(definition))
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+        self._remembered = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and the bounds of each text's."""
+        if not self._by_word:
+            return self._encode_whole(texts)
+        data, text_bounds = bytes_of(texts)
+        is_cut = _word_starts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        coded = _strings(data, cuts).dictionary_encode()
+        ids, starts, lengths = self._look_up(coded.dictionary)
+        starts, lengths = starts[coded.indices.to_numpy()], lengths[coded.indices.to_numpy()]
+        return ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some ids, and where among them each word's lie. Once memory is full, the words met first stay in it."""
+        words, ids, bounds = self._remembered
+        wanted_as = pc.index_in(words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(words) + np.arange(len(new_words))
+        new_ids, new_bounds = self._encode_words(new_words)
+        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
+        if len(words) < REMEMBERED_WORDS:
+            self._remembered = pa.concat_arrays([words, new_words]), ids, bounds
+        return ids, bounds[places], bounds[places + 1] - bounds[places]
+
+    def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as one string wherever they cannot run together, and part the ids by their bytes."""
+        data, bounds = bytes_of(words)
+        breaks = np.union1d(bounds[~_word_starts(data)[bounds]], bounds[::_WORDS_PER_STRING])
+        ids, _ = self._encode_whole(_strings(data, breaks))
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+
+    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        calls = (texts.slice(first, _STRINGS_PER_CALL).to_pylist() for first in range(0, len(texts), _STRINGS_PER_CALL))
+        encoded = chain.from_iterable(self._tokenizer.encode_batch_fast(c, add_special_tokens=False) for c in calls)
+        ids = [np.array(one.ids, "<u4") for one in encoded]
+        return np.concatenate([np.empty(0, "<u4"), *ids]), bounds_of(list(map(len, ids)))
+
+
+def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 
 
 def _keeps_words_apart(settings: dict) -> bool:
@@ -73,7 +119,10 @@ def _keeps_words_apart(settings: dict) -> bool:
         token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]", token["content"])
         for token in settings.get("added_tokens", [])
     )
-    return bool(is_plain) and not (spans_cuts or settings.get("normalizer") or settings["model"].get("dropout"))
+    if not is_plain or spans_cuts or settings.get("normalizer") or settings["model"].get("type") != "BPE":
+        return False
+    has_options = any(map(settings["model"].get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+    return not has_options and set(ByteLevel.alphabet()) <= settings["model"]["vocab"].keys()
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:

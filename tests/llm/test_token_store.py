@@ -8,9 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from resultframe.llm import direct_codes, queries
+from resultframe.llm import direct_codes, queries, tokens
 from resultframe.llm.token_store import TokenStore
-from resultframe.llm.tokens import encode_batches
 from tests.llm import corpora, plain
 from tests.support.tables import assert_same_rows, rows_of
 
@@ -47,11 +46,13 @@ def test_the_stored_stream_can_be_read_whole_or_at_any_position(spark, tmp_path,
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_distinct_words_once_changes_no_id(name):
+def test_encoding_distinct_words_once_changes_no_id(name, monkeypatch):
+    monkeypatch.setattr(tokens, "SLICE_BYTES", 5_000)
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 2_000)
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(PIECES, size % 30)) for size in range(3_000)]
     batches = [pa.record_batch({"doc_id": range(len(some)), "text": some}) for some in (texts, [""])]
-    encoded = encode_batches(plain.tokenizer_file(name).read_text(), 0, batches)
+    encoded = tokens.encode_batches({"definition": plain.tokenizer_file(name).read_text()}, 0, batches)
     found = [ids[start:end].tolist() for _, ids, bounds in encoded for start, end in pairwise(bounds)]
     assert found == [plain.token_ids(text, name) for text in [*texts, ""]]
 
