@@ -17,11 +17,9 @@ def encode(ids: np.ndarray) -> list[dict]:
     """The levels of some ids. The last has neither bitmap nor directory."""
     levels, rest = [], ids.astype(np.uint64)
     for width in best_widths(ids):
-        bits = np.unpackbits(rest.astype("<u4").view(np.uint8), bitorder="little").reshape(-1, 32)[:, :width]
-        rest = rest >> width
-        continues = rest > 0
-        rest = rest[continues]
-        levels.append({"width": width, "chunks": _packed(bits) + bytes(8), **_with_directory(continues)})
+        continues = rest >= 1 << width
+        levels.append({"width": width, "chunks": _pack_chunks(rest, width), **_with_directory(continues)})
+        rest = rest.take(np.flatnonzero(continues)) >> width
     return levels
 
 
@@ -52,22 +50,40 @@ def access(levels: list[dict], places: np.ndarray) -> np.ndarray:
 
 def decode(levels: list[dict], n_ids: int) -> np.ndarray:
     """All ids. Read in order, each level's places simply count up, so the directories are not needed."""
-    ids, unfinished, shift = np.zeros(n_ids, "<u4"), np.arange(n_ids), 0
-    for level in levels:
-        ids[unfinished] |= _chunks_at(level, np.arange(len(unfinished))) << shift
+    level, *higher = levels
+    ids = _unpack_chunks(level["chunks"], level["width"])[:n_ids]
+    if higher:
         flags = np.unpackbits(np.frombuffer(level["continues"], np.uint8), bitorder="little")
-        unfinished, shift = unfinished[np.flatnonzero(flags.view(bool))], shift + level["width"]
+        longer = np.flatnonzero(flags.view(bool))
+        ids[longer] |= decode(higher, len(longer)) << level["width"]
     return ids
 
 
-def _packed(bits: np.ndarray) -> bytes:
-    return np.packbits(bits, axis=None, bitorder="little").tobytes()
+def _pack_chunks(values: np.ndarray, width: int) -> bytes:
+    """The lowest bits of all values, end to end. Every 64 chunks fill ``width`` words in the same way."""
+    lanes = (np.pad(values, (0, -len(values) % 64)) & ((1 << width) - 1)).reshape(-1, 64).T
+    words = np.zeros((width, lanes.shape[1]), "<u8")
+    for number, lane in enumerate(lanes):
+        word, shift = divmod(number * width, 64)
+        words[word] |= lane << shift
+        if shift + width > 64:
+            words[word + 1] |= lane >> (64 - shift)
+    return words.T.tobytes() + bytes(8)
+
+
+def _unpack_chunks(chunks: bytes, width: int) -> np.ndarray:
+    """All chunks, padding included. Every eighth starts at the same bit of a byte, ``width`` bytes further on."""
+    values = np.empty(((len(chunks) - 8) // width, 8), "<u4")
+    for number in range(8):
+        byte, shift = divmod(number * width, 8)
+        values[:, number] = (np.ndarray(len(values), "<u8", chunks, byte, (width,)) >> shift) & ((1 << width) - 1)
+    return values.ravel()
 
 
 def _with_directory(continues: np.ndarray) -> dict:
     if not continues.any():
         return {"continues": b"", "ranks": b""}
-    bitmap = _packed(np.pad(continues, (0, -len(continues) % (64 * WORDS_PER_RANK))))
+    bitmap = np.packbits(np.pad(continues, (0, -len(continues) % (64 * WORDS_PER_RANK))), bitorder="little").tobytes()
     per_block = np.bitwise_count(np.frombuffer(bitmap, "<u8")).reshape(-1, WORDS_PER_RANK).sum(axis=1)
     return {"continues": bitmap, "ranks": (np.cumsum(per_block) - per_block).astype("<u4").tobytes()}
 

@@ -21,11 +21,11 @@ from pyspark.sql.types import StructType
 
 from resultframe.llm.batches import Batches, bounds_of, run_bounds
 from resultframe.llm.direct_codes import LEVEL_TYPE, access, decode, encode
-from resultframe.llm.expressions import fingerprint
+from resultframe.llm.expressions import text_or_empty
 from resultframe.llm.tokens import encodable, encode_batches, share_tokenizer
 from resultframe.session import local_frame
 
-SEGMENT_TOKENS = 2**17
+SEGMENT_TOKENS = 2**18
 _SEGMENTS = (
     f"shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL_TYPE}>"
 )
@@ -50,13 +50,13 @@ class TokenStore:
         """Encode whole texts, each followed by ``end_id``, in ascending doc_id order. An existing store is refused.
 
         A null text is empty, and so one id long. Null ids come last, rows that share an id are ordered by the
-        SHA-256 of their texts, and repeated rows are each stored. Other columns are ignored.
+        CRC-32 of their texts and then by text, and repeated rows are each stored. Other columns are ignored.
         """
         order = [F.asc_nulls_last("doc_id"), F.col("tie")]
-        ordered = encodable(docs).withColumn("tie", fingerprint()).repartitionByRange(*order)
+        ordered = docs.select("doc_id", "text", F.crc32(text_or_empty()).alias("tie")).repartitionByRange(*order)
         schema, tokenizer = StructType.fromDDL(_SEGMENTS), share_tokenizer(self.spark, tokenizer_file)
         to_segments = partial(_encode_segments, tokenizer, end_id, SEGMENT_TOKENS, to_arrow_schema(schema))
-        segments = ordered.sortWithinPartitions(*order).mapInArrow(to_segments, schema)
+        segments = encodable(ordered.sortWithinPartitions(*order, "text")).mapInArrow(to_segments, schema)
         segments.write.options(**_WRITE_OPTIONS).parquet(f"{self.path}/segments")
 
         sizes = sorted(self._read("segments", _SEGMENTS).groupBy("shard").sum("n_tokens").collect())

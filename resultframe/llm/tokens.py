@@ -5,26 +5,25 @@ import os
 import re
 import string
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from resultframe.llm.batches import Batches, bounds_of, bytes_of, ranges, text_slices
+from resultframe.llm.batches import Batches, bounds_of, bytes_of, ranges, scramble, text_slices
 from resultframe.llm.expressions import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-SLICE_BYTES = 4 * 2**20
-REMEMBERED_WORDS = 800_000
+SLICE_BYTES = 2**19
+TABLE_BITS = 21
+REMEMBERED_IDS = 2**23
+_LONGEST_KEY = 15
 _WORDS_PER_STRING = 256
-_STRINGS_PER_CALL = 256
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -51,7 +50,10 @@ def encode_batches(shared: dict, end_id: int, batches: Batches) -> Iterator[tupl
 
 
 class _Encoder:
-    """A tokenizer that, if it never merges across words, is asked only about words that it has not met yet."""
+    """A tokenizer that, if it never merges across words, is asked only about words that it does not remember.
+
+    A slot of the table holds the bytes and length of one short word, and the place of its ids in the pool.
+    """
 
     def __init__(self, definition: str):
         # Spark already runs one task per core.
@@ -63,7 +65,7 @@ class _Encoder:
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
-        self._remembered = pa.array([], pa.large_string()), np.empty(0, "<u4"), np.zeros(1, np.int64)
+        self._forget(0)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
@@ -73,25 +75,31 @@ class _Encoder:
         is_cut = _word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        coded = _strings(data, cuts).dictionary_encode()
-        ids, starts, lengths = self._look_up(coded.dictionary)
-        starts, lengths = starts[coded.indices.to_numpy()], lengths[coded.indices.to_numpy()]
-        return ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Some ids, and where among them each word's lie. Once memory is full, the words met first stay in it."""
-        words, ids, bounds = self._remembered
-        wanted_as = pc.index_in(words, distinct).fill_null(-1).to_numpy()
-        places = np.full(len(distinct), -1)
-        places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
-
-        new_words = distinct.filter(places < 0)
-        places[places < 0] = len(words) + np.arange(len(new_words))
-        new_ids, new_bounds = self._encode_words(new_words)
-        ids, bounds = np.concatenate([ids, new_ids]), np.concatenate([bounds, bounds[-1] + new_bounds[1:]])
-        if len(words) < REMEMBERED_WORDS:
-            self._remembered = pa.concat_arrays([words, new_words]), ids, bounds
-        return ids, bounds[places], bounds[places + 1] - bounds[places]
+        if self._n_pooled + len(data) > len(self._pool):
+            self._forget(len(data))
+        places = self._look_up(data, cuts)
+        lengths = places & 0xFFFFFFFF
+        return self._pool.take(ranges(places >> 32, lengths)), bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _forget(self, room: int) -> None:
+        self._table = np.zeros((2**TABLE_BITS, 3), np.int64)
+        self._pool, self._n_pooled = np.empty(max(REMEMBERED_IDS, room), "<u4"), 0
+
+    def _look_up(self, data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """For each word, the start of its ids in the pool and their number, as the halves of one integer."""
+        low, high = _keys(data, cuts)
+        slots = (scramble((low + high * 0x2545F4914F6CDD1D).view(np.uint64)) >> (64 - TABLE_BITS)).view(np.int64)
+        held_low, held_high, places = self._table.take(slots, axis=0).T
+        unknown = np.flatnonzero((held_low != low) | (held_high != high))
+
+        coded = _strings(data, cuts).take(unknown).dictionary_encode()
+        ids, bounds = self._encode_words(coded.dictionary)
+        self._pool[self._n_pooled : self._n_pooled + len(ids)] = ids
+        places[unknown] = ((self._n_pooled + bounds[:-1]) << 32 | np.diff(bounds))[coded.indices.to_numpy()]
+        self._n_pooled += len(ids)
+        short = unknown[high[unknown] >> 56 <= _LONGEST_KEY]
+        self._table[slots[short]] = np.stack([low[short], high[short], places[short]], axis=1)
+        return places
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words as one string wherever they cannot run together, and part the ids by their bytes."""
@@ -101,12 +109,21 @@ class _Encoder:
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        calls = (texts.slice(first, _STRINGS_PER_CALL).to_pylist() for first in range(0, len(texts), _STRINGS_PER_CALL))
-        encoded = chain.from_iterable(self._tokenizer.encode_batch_fast(c, add_special_tokens=False) for c in calls)
+        encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         ids = [np.array(one.ids, "<u4") for one in encoded]
         return np.concatenate([np.empty(0, "<u4"), *ids]), bounds_of(list(map(len, ids)))
 
 
+def _keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two integers per word: its first 15 bytes and then its length, which for any longer word is 16."""
+    eight_bytes = np.ndarray(len(data) + 8, "<i8", np.pad(data, (0, 16)), strides=(1,))
+    masks = np.array([(1 << 8 * n) - 1 for n in range(8)] + [-1])
+    sizes, possible = np.minimum(np.diff(cuts), _LONGEST_KEY + 1), np.arange(_LONGEST_KEY + 2)
+    low = eight_bytes[cuts[:-1]] & masks[possible.clip(0, 8)].take(sizes)
+    high = eight_bytes[8:][cuts[:-1]] & masks[(possible - 8).clip(0, 7)].take(sizes)
+    return low, high | sizes << 56
+
+
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
 

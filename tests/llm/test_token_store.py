@@ -1,4 +1,4 @@
-import hashlib
+import zlib
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -13,12 +13,12 @@ from resultframe.llm.token_store import TokenStore
 from tests.llm import corpora, plain
 from tests.support.tables import assert_same_rows, rows_of
 
-PIECES = ["a", "B", "7", "'s", "'", " ", "  ", "\n", "\t", ".", ",", "é", "×", "漢", "\u00a0", "\u2028", "<|endoftext|>"]
+PIECES = [*"aB7\0", "'s", "'", " ", "  ", "\n", "\t", ".", ",", "é", "×", "漢", "\u00a0", "\u2028", "<|endoftext|>"]
 
 
 def in_stream_order(rows: list[dict]) -> list[dict]:
     def place(row: dict) -> tuple:
-        return row["doc_id"] is None, row["doc_id"], hashlib.sha256((row["text"] or "").encode()).digest()
+        return row["doc_id"] is None, row["doc_id"], zlib.crc32((row["text"] or "").encode()), row["text"] or ""
 
     return sorted(rows, key=place)
 
@@ -48,7 +48,8 @@ def test_the_stored_stream_can_be_read_whole_or_at_any_position(spark, tmp_path,
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_distinct_words_once_changes_no_id(name, monkeypatch):
     monkeypatch.setattr(tokens, "SLICE_BYTES", 5_000)
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 2_000)
+    monkeypatch.setattr(tokens, "REMEMBERED_IDS", 20_000)
+    monkeypatch.setattr(tokens, "TABLE_BITS", 8)
     chance = np.random.default_rng(0)
     texts = ["".join(chance.choice(PIECES, size % 30)) for size in range(3_000)]
     batches = [pa.record_batch({"doc_id": range(len(some)), "text": some}) for some in (texts, [""])]
