@@ -13,7 +13,7 @@ from resultframe.scraping.pages import SITE, PageLayout, is_logged
 from resultframe.scraping.runs import refused_runs
 from resultframe.storage.loaded_table import AppendTable, MergeTable
 from resultframe.storage.record_log import RecordLog
-from resultframe.storage.scratch import staged
+from resultframe.storage.scratch import checkpointed, staged
 
 LOG_ORDER = ["run_id", "requested_number"]
 
@@ -21,7 +21,7 @@ LOG_ORDER = ["run_id", "requested_number"]
 class Scrape:
     """The output of a scrape: ``log``, whose lines name the request they answer, and ``report``.
 
-    Beside its four tables the report holds ``subjects``, ``errors`` and ``refused_runs``.
+    Beside its four tables the report holds ``errors`` and ``refused_runs``.
     """
 
     def __init__(self, spark: SparkSession, out: str):
@@ -35,7 +35,7 @@ class Scrape:
     def finish(self, runs: DataFrame, classified: DataFrame) -> StoredReport:
         """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
         self.log.replace(in_log_order(classified.where(is_logged())), LOG_ORDER)
-        report = report_on_requests(staged(self.log.records().drop("json")), DETAILED)
+        report = report_on_requests(checkpointed(self.log.records_in_order().drop("json")), DETAILED, in_order=True)
         errors = outcomes.failed_requests(classified)
         return report.publish(self.report, list_subjects=True, errors=errors, refused_runs=refused_runs(runs))
 
@@ -45,9 +45,9 @@ def in_log_order(records: DataFrame) -> DataFrame:
     return records.withColumn("requested_number", F.col("requested").cast("long"))
 
 
-def report_on_requests(records: DataFrame, layout: str, tickets: DataFrame | None = None) -> Report:
+def report_on_requests(records: DataFrame, layout: str, **options) -> Report:
     """A report whose log order is by run and requested number, whatever order the pages came in."""
-    return Report(in_log_order(records), LOG_ORDER, layout, outcomes.REQUEST, tickets)
+    return Report(in_log_order(records), LOG_ORDER, layout, outcomes.REQUEST, **options)
 
 
 class ResumableScrape:

@@ -59,6 +59,7 @@ class Report:
     ``records`` is read several times, so it should be a stored table. The columns named in ``order`` give the
     log order. Those in ``ids`` are added at the end of ``results``, to trace a row back to its source.
     A caller who keeps the first marks up to date passes them as ``tickets``, in the shape of ``marks.by_ticket``.
+    Records that are already ``in_order`` are not sorted again for ``marks`` and ``raw``.
     """
 
     def __init__(
@@ -68,10 +69,12 @@ class Report:
         layout: str = COMPACT,
         ids: Sequence[str] = (),
         tickets: DataFrame | None = None,
+        in_order: bool = False,
     ):
         if layout not in FIXED_COLUMNS:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
+        self._in_order = in_order
         if tickets is None:
             tickets = by_ticket(first_marks(records, order, self._measures), self._measures)
         self._tickets = checkpointed(tickets)
@@ -109,11 +112,11 @@ class Report:
 
     def marks(self) -> DataFrame:
         """One row per mark in log order, repeats kept."""
-        return long_marks(self.records, self.order)
+        return report_marks(self.records).drop("mark_pos") if self._in_order else long_marks(self.records, self.order)
 
     def raw(self) -> DataFrame:
         """Each whole record as JSON in log order."""
-        return raw_records(self.records, self.order)
+        return self.records.select(raw_text(self.records)) if self._in_order else raw_records(self.records, self.order)
 
     def pivot(self) -> DataFrame:
         """One row per ticket that has marks, with the subject columns of ``results``, in no row order."""

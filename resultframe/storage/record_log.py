@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from resultframe.functions.records import record_json
 from resultframe.operators.joins import within_bounds_of
-from resultframe.operators.positions import with_line_position
+from resultframe.operators.positions import in_stored_order, with_line_position
 from resultframe.schemas import RECORD
 from resultframe.session import local_frame, run_together
 from resultframe.storage.output import Output
@@ -73,6 +73,13 @@ class RecordLog(Output):
         else:
             lines = self.spark.read.text(paths, recursiveFileLookup=True)
             lines = with_line_position(lines, position) if position else lines
+        return self._parsed(lines)
+
+    def records_in_order(self) -> DataFrame:
+        """As ``records`` of a log that has been written, in line order. Lines are ordered before they are parsed."""
+        return self._parsed(in_stored_order(self.spark.read.text(self.line_folders(), recursiveFileLookup=True)))
+
+    def _parsed(self, lines: DataFrame) -> DataFrame:
         parsed = lines.withColumn("_record", F.from_json("value", self._line_schema, {"mode": "FAILFAST"}))
         return parsed.select("_record.*", *lines.columns).withColumnRenamed("value", "json")
 

@@ -168,7 +168,7 @@ class LiveScrape(OncePerResponse):
             lambda: self._long.add(load, changed.where(pages.is_logged()), changed.select(*LOG_ORDER)),
         )
         if self.scrape.report.exists() or not logged.isEmpty():
-            report = report_on_requests(logged, COMPACT, self._tickets.read().where("n_records > 0"))
+            report = report_on_requests(logged, COMPACT, tickets=self._tickets.read().where("n_records > 0"))
             self._long.publish_with(report, self.scrape.report)
 
     def _attempt_folder(self, fresh: bool) -> str:

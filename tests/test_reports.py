@@ -176,7 +176,8 @@ def test_each_exams_tables_keep_their_order_when_sorts_spill(spark, awkward, tmp
     shelf = ReportShelf(spark, tmp_path, "exam_id")
     archive = [plain_reports.flat(row) for row in sorted(awkward.rows("exam_records"), key=lambda row: row["seq"])]
     for exam_id, records in grouped(archive, lambda row: row["exam_id"]).items():
-        files = {name: pq.read_table(f"{shelf.path_of(name)}/exam_id={exam_id}").to_pylist() for name in TABLE_NAMES}
+        tables = (pq.read_table(shelf.path_of(name), filters=[("exam_id", "=", exam_id)]) for name in TABLE_NAMES)
+        files = {name: table.drop_columns("exam_id").to_pylist() for name, table in zip(TABLE_NAMES, tables)}
         shown = sorted(plain_reports.compact_rows(records), key=lambda row: row["row_pos"])
         firsts, codes = plain_reports.first_marks(records), sorted(plain_reports.ranked_codes(records))
         assert [row["cells"] for row in files["results"]] == [
