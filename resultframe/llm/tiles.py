@@ -45,8 +45,9 @@ def spanning_links(members: DataFrame, find_roots: FindRoots) -> DataFrame:
         roots = roots.union(_roots_in_tiles(unfinished, _pairs_of_blocks(), find_roots))
 
     # A node is linked once in each of its groups. Where all its links meet, nearly all prove redundant.
+    # They are sorted in full, so that a task that is run again keeps the same ones.
     links = roots.where("node != root").select("node", "root").distinct().repartition("node")
-    return links.sortWithinPartitions("node").mapInArrow(_thin_links, "node long, parent long")
+    return links.sortWithinPartitions("node", "root").mapInArrow(_thin_links, "node long, parent long")
 
 
 def component_roots(near: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
