@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder named by ``spark.checkpoint.dir``.
 
-    Only a session that runs on a single machine falls back to a temporary folder.
+    Only a session that runs on a single machine falls back to a temporary folder, which goes when it ends.
     """
     context = spark.sparkContext
     configured, in_use = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
@@ -22,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif in_use is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="resultframe-"))
+        temporary = tempfile.mkdtemp(prefix="resultframe-")
+        context.setCheckpointDir(temporary)
+        Folder(spark, temporary).remove_at_exit()
     return context.getCheckpointDir()
 
 
