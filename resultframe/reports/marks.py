@@ -10,6 +10,7 @@ from resultframe.functions.text import or_blank
 from resultframe.operators.joins import hot_among
 from resultframe.operators.picking import first_per
 from resultframe.schemas import MARK_FIELDS
+from resultframe.sources.tables import spread
 
 
 def listed_marks(records: DataFrame, *keep: str, fields: Sequence[str] = MARK_FIELDS) -> DataFrame:
@@ -34,17 +35,12 @@ def code_counts(records: DataFrame, *by: str) -> DataFrame:
 def first_marks(records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per ticket and code, the ``measures`` and place of its first mark, even if blank, and ``n_marks``.
 
-    Each record is counted once in ``n_records``, under a null code if it has no marks. Records that repeat a
-    ticket's list are reduced to the first before any list is exploded.
+    Each record is counted once in ``n_records``, under a null code if it has no marks.
     """
     fields = ["code", *measures]
     lists = records.select(*by, *order, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
-    # The least of plain numbers, unlike that of structs, is found without sorting.
-    earliest = F.struct(F.min(order[0]).alias(order[0])) if len(order) == 1 else F.min(F.struct(*order))
-    distinct = lists.groupBy("hallticket", *by, *fields).agg(earliest.alias("place"), F.count("*").alias("n_marks"))
-    marks = distinct.select(
-        *by, "hallticket", "place.*", "n_marks", F.posexplode_outer(F.arrays_zip(*fields)).alias("mark_pos", "mark")
-    )
+    listed = F.posexplode_outer(F.arrays_zip(*fields)).alias("mark_pos", "mark")
+    marks = spread(lists, *by, *order).select(*by, "hallticket", *order, F.lit(1).alias("n_marks"), listed)
     position = F.col("mark_pos")
     values = {name: F.when(position.isNotNull(), or_blank(f"mark.{name}")) for name in fields}
     counted = marks.withColumns({**values, "n_records": F.when(position > 0, 0).otherwise(F.col("n_marks"))})
