@@ -34,7 +34,12 @@ def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
 
 def sized_for_join(table: DataFrame, max_rows: int | None = None) -> DataFrame:
     """A stored table, marked for broadcast if it fits, and otherwise for a merge join whose skew Spark can split."""
-    return F.broadcast(table) if fits_broadcast(table, max_rows) else table.hint("merge")
+    return marked_for_join(table, fits_broadcast(table, max_rows))
+
+
+def marked_for_join(table: DataFrame, fits: bool) -> DataFrame:
+    """As ``sized_for_join``, for a table that ``fits_broadcast`` has measured before."""
+    return F.broadcast(table) if fits else table.hint("merge")
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFrame | None:
@@ -45,7 +50,7 @@ def broadcast_if_small(table: DataFrame, max_rows: int | None = None) -> DataFra
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if _varying_columns(table):
         head = checkpointed(table.limit(max_rows + 1))
-        return F.broadcast(head) if fits_broadcast(head, max_rows) else None
+        return F.broadcast(head) if fits_broadcast(head.coalesce(1), max_rows) else None
     max_rows = min(max_rows, BROADCAST_MAX_BYTES // (8 * len(table.columns)))
     head = table.limit(max_rows + 1).toArrow()
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema)) if head.num_rows <= max_rows else None

@@ -45,7 +45,7 @@ def report_headers(tickets: DataFrame, records: DataFrame, by: Sequence[str] = (
     gathered = reports.agg(
         of_kind("code", F.struct(-F.col("count"), entry))["entry"].alias("ranked"),
         of_kind("extra", F.col("name")).alias("extras"),
-        (~F.array_contains(of_kind("ticket", F.col("name")), "text")).alias("is_numeric"),
+        F.coalesce(F.bool_and("is_numeric"), F.lit(True)).alias("is_numeric"),
     )
     return gathered.withColumn("extras", F.array_except("extras", "ranked.code"))
 
@@ -160,10 +160,15 @@ def _made_distinct(wanted: dict[str, str], reserved: Sequence[str], separator: s
 
 
 def _counted_names(tickets: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count three kinds of name in one aggregate: codes, extra fields, and tickets as 'number' or 'text'."""
-    codes = tickets.select(*by, F.explode("first_marks")).select(*by, F.lit("code"), "key", "value.n_marks")
-    kind_of_ticket = F.when(ticket_number("hallticket").isNull(), "text").otherwise("number")
-    names = codes.union(tickets.select(*by, F.lit("ticket"), kind_of_ticket, "n_records"))
+    """Count codes and extra fields in one aggregate, which also tells whether a code's tickets are all integers.
+
+    Tickets without marks come under a null kind, so that one pass over ``tickets`` covers them all.
+    """
+    flagged = tickets.withColumn("is_numeric", ticket_number("hallticket").isNotNull())
+    codes = flagged.select(*by, "is_numeric", F.explode_outer("first_marks"))
+    names = codes.select(*by, F.when(F.col("key").isNotNull(), "code"), "key", "value.n_marks", "is_numeric")
     if "extras" in records.columns:
-        names = names.union(records.select(*by, F.lit("extra"), F.explode(F.map_keys("extras")), F.lit(1)))
-    return names.toDF(*by, "kind", "name", "count").groupBy(*by, "kind", "name").agg(F.sum("count").alias("count"))
+        extras = records.select(*by, F.lit("extra"), F.explode(F.map_keys("extras")), F.lit(1), F.lit(True))
+        names = names.union(extras)
+    totals = F.sum("count").alias("count"), F.bool_and("is_numeric").alias("is_numeric")
+    return names.toDF(*by, "kind", "name", "count", "is_numeric").groupBy(*by, "kind", "name").agg(*totals)

@@ -40,7 +40,7 @@ def first_marks(records: DataFrame, order: Sequence[str], measures: Sequence[str
     fields = ["code", *measures]
     lists = records.select(*by, *order, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
     listed = F.posexplode_outer(F.arrays_zip(*fields)).alias("mark_pos", "mark")
-    marks = spread(lists, *by, *order).select(*by, "hallticket", *order, F.lit(1).alias("n_marks"), listed)
+    marks = spread(lists, *by, "hallticket").select(*by, "hallticket", *order, F.lit(1).alias("n_marks"), listed)
     position = F.col("mark_pos")
     values = {name: F.when(position.isNotNull(), or_blank(f"mark.{name}")) for name in fields}
     counted = marks.withColumns({**values, "n_records": F.when(position > 0, 0).otherwise(F.col("n_marks"))})

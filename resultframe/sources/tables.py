@@ -28,13 +28,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition rows that come from too few bytes for Spark to use half the cores. Large input is not shuffled."""
+    """Repartition rows that come from too few bytes for Spark to use half the cores. Large input is not shuffled.
+
+    Later aggregates whose keys include ``keys`` reuse the partitioning.
+    """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if not 0 < file_count(rows) <= cores // 2:
         return rows
     n_splits = sum(math.ceil(Folder(spark, unquote(file)).size() / _SMALLEST_SPLIT) for file in rows.inputFiles())
-    return rows.repartition(cores, F.xxhash64(*keys)) if n_splits <= cores // 2 else rows
+    return rows.repartition(cores, *keys) if n_splits <= cores // 2 else rows
 
 
 def file_count(rows: DataFrame) -> int:

@@ -7,6 +7,9 @@ import pytest
 from resultframe import catalog
 from resultframe.analytics.grading import GradeScale
 from resultframe.analytics.students import averages
+from resultframe.reports import grouped
+from resultframe.reports.headers import report_headers
+from resultframe.reports.marks import by_ticket, first_marks
 from resultframe.scraping import outcomes, pages
 from resultframe.sources import logs
 from resultframe.sources.tables import read_table
@@ -99,6 +102,24 @@ def test_a_report_scans_its_records_twice_and_joins_them_once(plans_run_by):
     assert not steps(plans_run_by("results_detailed"), "SortMergeJoin")
 
 
+def test_first_marks_of_a_small_table_take_one_shuffle_and_its_header_one_pass(table, plan_of):
+    records = table("exam_records")
+    tickets = by_ticket(first_marks(records, ["seq"], ["grade"]), ["grade"])
+    assert len(steps(plan_of(tickets), "Exchange")) == 1
+    assert len(steps(plan_of(report_headers(tickets, records)), "Scan parquet")) == 1
+
+
+@pytest.mark.parametrize(("max_headers", "n_merge_joins"), [(1, 1), (1_000, 0)])
+def test_stored_headers_are_broadcast_only_if_they_were_measured_to_fit(
+    spark, table, plan_of, tmp_path, monkeypatch, max_headers, n_merge_joins
+):
+    monkeypatch.setattr(grouped, "BROADCAST_HEADERS", max_headers)
+    grouped.ReportShelf(spark, tmp_path, "exam_id").publish_all(table("exam_records"), ["seq"])
+    monkeypatch.delattr(grouped, "fits_broadcast")
+    read_back = grouped.ReportShelf(spark, tmp_path, "exam_id").numbered("results")
+    assert len(steps(plan_of(read_back), "SortMergeJoin")) == n_merge_joins
+
+
 def test_only_untidy_lines_are_flattened_in_python(table, plan_of):
     (python,) = steps(plan_of(logs.flatten_lines(table("log_lines"))), "ArrowEvalPython")
     assert "each_distinct(CASE WHEN" in python
