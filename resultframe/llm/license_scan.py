@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from resultframe.llm.expressions import computed_once, let, text_or_empty
 from resultframe.llm.license_templates import TEMPLATES
-from resultframe.session import local_frame
 
 # Paragraphs end at a line of nothing but comment marks; then come lines and sentences.
 _PASSAGE_BREAKS = (r"\n[ \t\r#*/;-]*\n", "\n", r"[.!?]\s")
+_WORDING_TYPE = "array<struct<license:string,text:string>>"
 _TEMPLATE_TYPE = "array<struct<license:string,bigrams:array<bigint>>>"
 
 
@@ -32,7 +32,8 @@ def scan_licenses(
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
-    wordings = local_frame(docs.sparkSession, "license string, text string", list(templates))
+    listed = json.dumps([{"license": name, "text": wording} for name, wording in templates])
+    wordings = docs.sparkSession.tvf.inline(F.from_json(F.lit(listed), _WORDING_TYPE))
     prepared = wordings.select("license", word_bigrams(text_or_empty()).alias("bigrams")).collect()
     catalogue = F.from_json(F.lit(json.dumps([row.asDict() for row in prepared])), _TEMPLATE_TYPE)
     vocabulary = sorted({bigram for row in prepared for bigram in row.bigrams})
