@@ -23,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "5000",
     # One generated method for dozens of columns is too long for the JVM to compile, and takes twice as long.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # No job adds classes to its session, so executors need not ask for each name that generated code looks up.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind each column expression takes several calls to the JVM, and a report has thousands.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

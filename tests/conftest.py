@@ -32,8 +32,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             # The status tracker then shows each task as soon as it starts.
             "spark.ui.liveUpdate.period": "0",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
