@@ -137,11 +137,21 @@ def very_wide(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("wide"), exam_records=records, result_files=files)
 
 
-@pytest.mark.parametrize("name", ["order_by_band", "order_by_frequency", "report_per_exam", "results_compact"])
+@pytest.mark.parametrize(
+    "name", ["order_by_band", "order_by_frequency", "report_per_exam", "results_compact", "results_detailed"]
+)
 def test_six_thousand_codes_all_get_their_column(spark, very_wide, name):
     assert_same_rows(getattr(queries, name)(spark, very_wide.path), very_wide.sql(getattr(expected_sql, name.upper())))
 
 
+def test_a_report_leaves_the_settings_of_its_session_alone(spark, awkward):
+    own = spark.newSession()
+    own.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    before = own.conf.getAll
+    queries.results_compact(own, awkward.path)
+    assert own.conf.getAll == before
+
+
 def test_a_very_wide_file_stops_no_other(spark, very_wide):
     rows = rows_of(plans.convert_files_to_reports(spark, very_wide.path))
     assert {row["file_id"]: row["cells"][3:] for row in rows} == {0: ["PASSED", *["x"] * 6_000], 1: ["A", "PASSED"]}
