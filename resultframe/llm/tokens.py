@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from resultframe.llm.batches import Batches, bounds_of, bytes_of, ranges, scramble, text_slices
+from resultframe.llm.batches import Batches, bounds_of, bytes_of, ranges, scramble, strings_of, text_slices
 from resultframe.llm.expressions import text_or_empty
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -26,10 +26,13 @@ _LONGEST_KEY = 15
 _WORDS_PER_STRING = 256
 
 
+def tokenizer_file(path: str | None) -> Path:
+    return Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+
+
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
     """Send a ``tokenizers`` file, by default the one in TOKENIZER_DIR, to the executors. Its size is fixed."""
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    return spark.sparkContext.broadcast({"definition": file.read_text(encoding="utf-8")})
+    return spark.sparkContext.broadcast({"definition": tokenizer_file(path).read_text(encoding="utf-8")})
 
 
 def encodable(docs: DataFrame) -> DataFrame:
@@ -43,13 +46,13 @@ def encode_batches(shared: dict, end_id: int, batches: Batches) -> Iterator[tupl
     ``shared`` is the value of ``share_tokenizer``. A worker keeps that between tasks, and with it the encoder.
     """
     if "encoder" not in shared:
-        shared["encoder"] = _Encoder(shared["definition"])
+        shared["encoder"] = Encoder(shared["definition"])
     for batch in text_slices(batches, SLICE_BYTES):
         ids, bounds = shared["encoder"].encode(batch["text"])
         yield batch["doc_id"], np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
-class _Encoder:
+class Encoder:
     """A tokenizer that, if it never merges across words, is asked only about words that it does not remember.
 
     A slot of the table holds the bytes and length of one short word, and the place of its ids in the pool.
@@ -61,7 +64,7 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _keeps_words_apart(json.loads(definition))
+        self.by_word = _keeps_words_apart(json.loads(definition))
         sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
         sizes |= {n: len(added.content.encode()) for n, added in self._tokenizer.get_added_tokens_decoder().items()}
         self._token_bytes = np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
@@ -69,17 +72,29 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the bounds of each text's."""
-        if not self._by_word:
+        if not self.by_word:
             return self._encode_whole(texts)
+        places, word_bounds = self._words_of(texts)
+        lengths = places & 0xFFFFFFFF
+        return self._pool.take(ranges(places >> 32, lengths)), bounds_of(lengths)[word_bounds]
+
+    def lengths(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids of each text, without putting the ids together."""
+        if not self.by_word:
+            encoded = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+            return np.fromiter(map(len, encoded), np.int64)
+        places, word_bounds = self._words_of(texts)
+        return np.diff(bounds_of(places & 0xFFFFFFFF)[word_bounds])
+
+    def _words_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The pool's entry for each word of all texts, and the bounds of each text's words."""
         data, text_bounds = bytes_of(texts)
-        is_cut = _word_starts(data)
+        is_cut = word_starts(data)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         if self._n_pooled + len(data) > len(self._pool):
             self._forget(len(data))
-        places = self._look_up(data, cuts)
-        lengths = places & 0xFFFFFFFF
-        return self._pool.take(ranges(places >> 32, lengths)), bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+        return self._look_up(data, cuts), np.searchsorted(cuts, text_bounds)
 
     def _forget(self, room: int) -> None:
         self._table = np.zeros((2**TABLE_BITS, 3), np.int64)
@@ -92,7 +107,7 @@ class _Encoder:
         held_low, held_high, places = self._table.take(slots, axis=0).T
         unknown = np.flatnonzero((held_low != low) | (held_high != high))
 
-        coded = _strings(data, cuts).take(unknown).dictionary_encode()
+        coded = strings_of(data, cuts).take(unknown).dictionary_encode()
         ids, bounds = self._encode_words(coded.dictionary)
         self._pool[self._n_pooled : self._n_pooled + len(ids)] = ids
         places[unknown] = ((self._n_pooled + bounds[:-1]) << 32 | np.diff(bounds))[coded.indices.to_numpy()]
@@ -104,8 +119,8 @@ class _Encoder:
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words as one string wherever they cannot run together, and part the ids by their bytes."""
         data, bounds = bytes_of(words)
-        breaks = np.union1d(bounds[~_word_starts(data)[bounds]], bounds[::_WORDS_PER_STRING])
-        ids, _ = self._encode_whole(_strings(data, breaks))
+        breaks = np.union1d(bounds[~word_starts(data)[bounds]], bounds[::_WORDS_PER_STRING])
+        ids, _ = self._encode_whole(strings_of(data, breaks))
         return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -124,12 +139,8 @@ def _keys(data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, high | sizes << 56
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-
-
 def _keeps_words_apart(settings: dict) -> bool:
-    """Whether the tokenizer is plain byte-level BPE, whose own splitting includes every cut of ``_word_starts``."""
+    """Whether the tokenizer is plain byte-level BPE, whose own splitting includes every cut of ``word_starts``."""
     splitter = settings.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
     spans_cuts = any(
@@ -142,7 +153,7 @@ def _keeps_words_apart(settings: dict) -> bool:
     return not has_options and set(ByteLevel.alphabet()) <= settings["model"]["vocab"].keys()
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def word_starts(data: np.ndarray) -> np.ndarray:
     """Mark white space after a visible character, and a full stop or comma after a letter or digit."""
     is_alphanumeric = np.zeros(256, bool)
     is_alphanumeric[list((string.ascii_letters + string.digits).encode())] = True
