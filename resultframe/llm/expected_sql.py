@@ -45,3 +45,39 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, min(other_id) AS component_id, m
 FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id)
 GROUP BY doc_id, size
 """
+
+COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), places AS (
+    SELECT lang, words, unnest(range(1, len(words) + 1)) AS place
+    FROM (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces)
+), counts AS MATERIALIZED (
+    SELECT lang, words[place : place + size - 1] AS words, count(*) AS f
+    FROM places, range(1, 6) AS sizes(size) WHERE place + size - 1 <= len(places.words) GROUP BY ALL
+), totals AS (
+    SELECT lang, sum(f)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a FROM counts WHERE len(words) > 1 AND f >= 100
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.a >= own.a
+            AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ')
+    )
+), scored AS (
+    SELECT cuts.lang, phrase, a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * a * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN counts head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1 :]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored
+QUALIFY rank <= 2000
+"""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from resultframe.llm import quality
 from resultframe.llm.chat import rotate_perspectives
+from resultframe.llm.collocations import top_collocations
 from resultframe.llm.license_scan import scan_licenses
 from resultframe.llm.mixing import Mixture
 from resultframe.llm.near_duplicates import NearDuplicates
@@ -13,6 +14,7 @@ from resultframe.llm.repeats import find_repeats
 from resultframe.llm.search import top_k_inner_product
 from resultframe.llm.secret_scan import scan_secrets
 from resultframe.llm.tables import read_corpus
+from resultframe.llm.token_counts import count_tokens
 from resultframe.llm.token_store import TokenStore
 from resultframe.storage.scratch import output_folder
 
@@ -100,3 +102,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words taken from each document when the sources weigh 1, 2, 3, 1, ... and repeat at most three times."""
     return Mixture(read_corpus(spark, data_dir), weights=(1, 2, 3), max_repeats=3).decisions()
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is too long for a context of 1024 tokens."""
+    return count_tokens(read_corpus(spark, data_dir), limit=1024)
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 most strongly bound phrases, of two to five words and at least 100 occurrences."""
+    return top_collocations(read_corpus(spark, data_dir), per_language=2000, min_count=100, max_words=5)
