@@ -3,7 +3,18 @@ from pathlib import Path
 
 import pytest
 
-from resultframe.llm import mixing, near_duplicates, rows, search, tiles, token_store
+from resultframe.llm import (
+    mixing,
+    near_duplicates,
+    pair_tiles,
+    ranked_ids,
+    rows,
+    search,
+    spelling,
+    tiles,
+    token_counts,
+    token_store,
+)
 from resultframe.session import setting
 from tests.llm import corpora
 
@@ -18,6 +29,11 @@ def in_small_pieces(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(token_store, "SEGMENT_TOKENS", 700)
     monkeypatch.setattr(mixing, "KNAPSACK_BUDGETS", (64, 2**24))
     monkeypatch.setattr(rows, "COPIES_PER_LOT", 2)
+    monkeypatch.setattr(token_counts, "BATCH_BYTES", 50)
+    monkeypatch.setattr(pair_tiles, "TILE_BITS", 2)
+    monkeypatch.setattr(pair_tiles, "IDS_PER_CHUNK", 600)
+    monkeypatch.setattr(ranked_ids, "SHARED_BYTES", 200)
+    monkeypatch.setattr(spelling, "SHARD_WORDS", 6)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
         yield
 
