@@ -6,6 +6,7 @@
    of three words, and the step repeats. The runs shrink each time, as a frequent phrase has only frequent parts.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from resultframe.llm.batches import Batches, bounds_of, bytes_of, strings_of, text_slices
-from resultframe.llm.pair_tiles import IDS_PER_CHUNK, frequent_pairs, id_chunks, pair_places
+from resultframe.llm.pair_tiles import IDS_PER_CHUNK, frequent_pairs, id_chunks, pair_keys, pair_places
 from resultframe.llm.ranked_ids import RankedIds, Stretches
 from resultframe.llm.rows import saved
 from resultframe.operators.joins import sized_for_join
@@ -92,7 +93,7 @@ def _frequent_levels(texts: DataFrame, words: DataFrame, min_count: int, max_wor
             break
         levels.append(ranked.table)
         corpus, read = ranked.rewrite(corpus, read), _pairs
-        frequent = saved(frequent_pairs(corpus, ranked.n_occurrences, min_count)).withColumn("key", _pair_key())
+        frequent = saved(frequent_pairs(corpus, ranked.n_occurrences, min_count))
     return [*levels, frequent.withColumn("id", F.lit(None).cast("long"))]
 
 
@@ -128,17 +129,11 @@ def _language_of_key() -> Column:
     return F.split(F.col("key").cast("string"), " ", 2)[1].alias("lang")
 
 
-def _pair_key() -> Column:
-    """Both ids as big-endian integers, which is also how ``_pairs`` spells them."""
-    return F.unhex(F.concat(*(F.lpad(F.hex(name), 16, "0") for name in ("left", "right"))))
-
-
 def _pairs(batches: Batches) -> Stretches:
     for ids in id_chunks(batches, IDS_PER_CHUNK):
         places, indices = pair_places(ids), np.full(len(ids), -1)
         indices[places] = np.arange(len(places))
-        spelt = np.stack([ids[places], ids[places + 1]], axis=1, dtype=">i8")
-        yield pa.Array.from_buffers(pa.binary(16), len(places), [None, pa.py_buffer(spelt)]), indices
+        yield pair_keys(ids[places], ids[places + 1]), indices
 
 
 def _words(batches: Batches) -> Stretches:
@@ -166,6 +161,6 @@ def _is_among(data: bytes, wanted: bytes) -> np.ndarray:
     return np.frombuffer(data.translate(bytes(value in wanted for value in range(256))), bool)
 
 
-def _count_words(batches: Batches):
+def _count_words(batches: Batches) -> Iterator[pa.RecordBatch]:
     for keys, indices in _words(batches):
         yield pa.record_batch({"key": keys.cast(pa.binary()), "n": np.bincount(indices + 1)[1:]})

@@ -30,14 +30,13 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 def frequent_pairs(runs: DataFrame, n_ids: int, min_count: int) -> DataFrame:
     """The pairs (left, right) that are neighbours n >= ``min_count`` times in the arrays ``ids``, where 0 is a gap.
 
-    ``n_ids``, at least the number of ids, sizes the shards so that each fits a task's memory.
+    Each has its ``key`` of ``pair_keys``. ``n_ids``, at least the number of ids, sizes the shards so that each fits a task's memory.
     """
-    n_tasks = task_count(runs.sparkSession)
-    n_shards = max(4 * n_tasks, math.ceil(n_ids / PAIRS_PER_SHARD))
+    n_shards = max(4 * task_count(runs.sparkSession), math.ceil(n_ids / PAIRS_PER_SHARD))
     lists = ", ".join(f"{name} array<long>" for name in _COLUMNS)
     counted = runs.mapInArrow(partial(_count_chunks, TILE_BITS, IDS_PER_CHUNK, n_shards), f"shard long, {lists}")
-    dealt = counted.repartition(n_tasks, "shard").sortWithinPartitions("shard")
-    return dealt.mapInArrow(partial(_add_up_shards, TILE_BITS, min_count), "left long, right long, n long")
+    dealt = counted.repartition("shard").sortWithinPartitions("shard")
+    return dealt.mapInArrow(partial(_add_up_shards, TILE_BITS, min_count), "left long, right long, n long, key binary")
 
 
 def count_in_tiles(left: np.ndarray, right: np.ndarray, weights: np.ndarray | None, tile_bits: int) -> Pairs:
@@ -96,6 +95,12 @@ def pair_places(ids: np.ndarray) -> np.ndarray:
     return np.flatnonzero((ids[:-1] != 0) & (ids[1:] != 0))
 
 
+def pair_keys(left: np.ndarray, right: np.ndarray) -> pa.Array:
+    """Each pair as 16 bytes. They are little-endian, as Arrow's hash tables make little use of a word's last bytes."""
+    spelt = np.stack([left, right], axis=1, dtype="<i8")
+    return pa.Array.from_buffers(pa.binary(16), len(spelt), [None, pa.py_buffer(spelt)])
+
+
 def _count_chunks(tile_bits: int, chunk_size: int, n_shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     for ids in id_chunks(batches, chunk_size):
         places = pair_places(ids)
@@ -111,4 +116,5 @@ def _add_up_shards(tile_bits: int, min_count: int, batches: Batches) -> Iterator
     for rows, bounds in sorted_groups(batches, ["shard"]):
         for start, end in pairwise(bounds):
             totals = count_in_tiles(*(rows[name][start:end].flatten().to_numpy() for name in _COLUMNS), tile_bits)
-            yield pa.record_batch(dict(zip(_COLUMNS, totals))).filter(totals[-1] >= min_count)
+            left, right, n = (column[totals[-1] >= min_count] for column in totals)
+            yield pa.record_batch({"left": left, "right": right, "n": n, "key": pair_keys(left, right).cast("binary")})
