@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,9 @@ from resultframe.reports.headers import COMPACT, FIXED_COLUMNS
 from resultframe.reports.sheets import SheetFolder
 from resultframe.reports.stored import StoredReport
 from resultframe.session import build_session
+from resultframe.sources.files import import_folder
 from resultframe.sources.saved_pages import import_saved_pages
+from resultframe.sources.sheets import import_sheets
 from resultframe.sources.tables import read_table
 from resultframe.storage.folder import Folder, require_folder
 from resultframe.storage.table_set import WRITE_OPTIONS, TableSet
@@ -69,6 +72,8 @@ def _parser() -> argparse.ArgumentParser:
     follow_logs.add_argument("--interval", type=float, default=DEFAULT_INTERVAL_SECONDS, metavar="SECONDS")
     follow_logs.add_argument("--finish", action="store_true", help="stop when the lines so far are taken in")
     command("import-pages", _import_pages, "pages", "out")
+    command("import-files", _import_files, "files", "out")
+    command("import-sheets", _import_sheets, "sheets", "out")
     export = command("export-report", _export_report, "reports", "out")
     export.add_argument("report", help="the report's exam id, file id or file path")
     follow = command("follow", _follow, "inbox", "out")
@@ -118,10 +123,11 @@ def _compare_reports(options: argparse.Namespace) -> None:
 
 
 def _follow_logs(options: argparse.Namespace) -> None:
-    """Keep the compact report of a growing folder of JSON-lines logs current."""
+    """Keep the compact report of a folder of JSON-lines logs current, while they grow or are rewritten."""
     job = log_reports.LogFolderReport(build_session(), options.logs, options.out)
     if options.finish:
         job.poll()
+        _warn_of(job.unusable_files())
     else:
         job.start(options.interval).awaitTermination()
 
@@ -131,11 +137,21 @@ def _import_pages(options: argparse.Namespace) -> None:
     _announce(import_saved_pages(build_session(), options.pages, options.out))
 
 
+def _import_files(options: argparse.Namespace) -> None:
+    """Store the records of a folder of plain or packed JSON files as one table, and account for every file."""
+    _announce(import_folder(build_session(), options.files, options.out))
+
+
+def _import_sheets(options: argparse.Namespace) -> None:
+    """Store the rows of a folder of results sheets, each with its own subject columns, as one table of records."""
+    _announce(import_sheets(build_session(), options.sheets, options.out))
+
+
 def _export_report(options: argparse.Namespace) -> None:
     """Write the report of one exam or file as four CSV tables with its own columns."""
     spark = build_session()
     by, key_type = TableSet(spark, options.reports).read("headers").dtypes[0]
-    report = Folder(spark, options.report).url() if key_type == "string" else int(options.report)
+    report = Folder(spark, options.report).full_path() if key_type == "string" else int(options.report)
     _announce(ReportShelf(spark, options.reports, by).export(report, options.out))
 
 
@@ -168,3 +184,10 @@ def _announce(stored: TableSet) -> None:
     published = stored.published()
     for name in published["tables"]:
         print(f"{name}\t{stored.path_of(name, published)}")
+    for name in {"files", "unusable_files"}.intersection(published["tables"]):
+        _warn_of(stored.read(name, published))
+
+
+def _warn_of(files: DataFrame) -> None:
+    for state, n_files in sorted(files.where("load_state != 'LOADED'").groupBy("load_state").count().collect()):
+        print(f"warning: {n_files} file(s) {state}", file=sys.stderr)

@@ -1,25 +1,28 @@
-"""Running a Python helper over a text column in Arrow batches.
+"""Running a Python helper over columns in Arrow batches.
 
 A helper's module travels with the task, so executors need not have this package installed. It may therefore
-call nothing but its own module and the standard library.
+call nothing but the modules registered here, the standard library, NumPy and PyArrow.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from resultframe.functions import markup, strict_json
+from resultframe.functions import file_bytes, json_scan, markup, strict_json
 
-cloudpickle.register_pickle_by_value(markup)
-cloudpickle.register_pickle_by_value(strict_json)
+for _module in (file_bytes, json_scan, markup, strict_json):
+    cloudpickle.register_pickle_by_value(_module)
 
 Helper = Callable[[str], object]
 
+_BATCH_BYTES = 2**23
+
 
 def map_texts(helper: Helper, returns: str, texts: Column | str) -> Column:
     """Apply ``helper`` once to each distinct text of a batch; null stays null."""
@@ -29,11 +32,65 @@ def map_texts(helper: Helper, returns: str, texts: Column | str) -> Column:
 def map_texts_with(make_helper: Callable[[], Helper], returns: str, texts: Column | str) -> Column:
     """As ``map_texts``, for a helper that is made afresh for each batch because it keeps a cache."""
     spark_type = DataType.fromDDL(returns)
+    return _called_once(_on_distinct_texts(make_helper, spark_type), spark_type)(texts)
+
+
+def map_text_lists(helper: Helper, returns: str, lists: Column | str) -> Column:
+    """As ``map_texts``, for each element of lists of texts. A null list gives an empty one."""
+    spark_type = DataType.fromDDL(returns)
+    each_distinct = _on_distinct_texts(lambda: helper, spark_type)
+
+    def each_element(batch: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(pc.subtract(batch.offsets, batch.offsets[0]), each_distinct(batch.flatten()))
+
+    return _called_once(each_element, ArrayType(spark_type))(lists)
+
+
+def map_rows(helper: Callable, returns: str, *columns: Column | str) -> Column:
+    """Apply ``helper`` to each row's ``columns``. Where the first is null, so is the result."""
+    spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
+    def each_row(*batch: pa.Array) -> pa.Array:
+        rows = zip(*(column.to_pylist() for column in batch))
+        return pa.array([None if row[0] is None else helper(*row) for row in rows], arrow_type)
+
+    return _called_once(each_row, spark_type)(*columns)
+
+
+def expand_rows(rows: DataFrame, helper: Callable[..., Iterable[tuple]], returns: str, n_kept: int = 0) -> DataFrame:
+    """Replace each row by its first ``n_kept`` columns with every tuple that ``helper`` yields for the others.
+
+    Tuples are handed on by the megabyte, so a row may yield more than a task could hold.
+    """
+    schema = StructType([*rows.schema.fields[:n_kept], *StructType.fromDDL(returns)])
+    arrow_type = to_arrow_type(schema)
+
+    def expand(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        given = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        held, n_bytes = [], 0
+        for made in (row[:n_kept] + rest for row in given for rest in helper(*row[n_kept:])):
+            held.append(made)
+            n_bytes += sum(len(value) if isinstance(value, str) else 8 for value in made)
+            if n_bytes >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(held, arrow_type))
+                held, n_bytes = [], 0
+        if held:
+            yield pa.RecordBatch.from_struct_array(pa.array(held, arrow_type))
+
+    return rows.mapInArrow(expand, schema)
+
+
+def _on_distinct_texts(make_helper: Callable[[], Helper], returns: DataType) -> Callable[[pa.Array], pa.Array]:
+    arrow_type = to_arrow_type(returns)
+
     def each_distinct(batch: pa.Array) -> pa.Array:
         encoded = batch.dictionary_encode()
         return pa.array(list(map(make_helper(), encoded.dictionary.to_pylist())), arrow_type).take(encoded.indices)
 
-    # Without this mark the optimiser copies the call into every filter on its result and parses twice.
-    return F.arrow_udf(each_distinct, spark_type).asNondeterministic()(texts)
+    return each_distinct
+
+
+def _called_once(function: Callable, returns: DataType) -> Callable[..., Column]:
+    """Without this mark the optimiser copies the call into every filter on its result, and parses twice."""
+    return F.arrow_udf(function, returns).asNondeterministic()

@@ -11,6 +11,11 @@ def stripped(value: Column | str) -> Column:
     return F.btrim(value, F.lit(_WHITE_SPACE))
 
 
+def first_visible(value: Column | str) -> Column:
+    """The first character that is not white space, or '' if there is none."""
+    return F.left(F.ltrim(value, F.lit(_WHITE_SPACE)), F.lit(1))
+
+
 def or_blank(value: Column | str) -> Column:
     """The value, with '' in place of null."""
     return F.coalesce(value, F.lit(""))

@@ -111,7 +111,7 @@ class LogShelf(Output):
         paths = self.paths(self.current()["parts"])
         if not paths:
             return local_frame(self.spark, TABLES["log_lines"])
-        numbered = logs.number_lines(self.spark.read.text(f"{paths[0]}/lines", lineSep="\n"), within=())
+        numbered = logs.number_lines(self.spark.read.text(f"{paths[0]}/lines", lineSep="\n"))
         index = self.spark.read.schema("log_id bigint, n_lines bigint, n_before bigint").parquet(f"{paths[0]}/index")
         bounds = f"(n_before + 1) DIV {_LINES_PER_CELL} AS low", f"(n_before + n_lines) DIV {_LINES_PER_CELL} AS high"
         cells = expand_ranges(index.selectExpr("*", *bounds), "low", "high", "cell").hint("merge")

@@ -1,24 +1,34 @@
 """JSON-lines logs: typed records, rejected lines and fields of any shape."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.functions import strict_json
-from resultframe.functions.per_value import map_texts
+from resultframe.functions.per_value import map_text_lists, map_texts
 from resultframe.functions.text import matches, stripped
 from resultframe.operators.joins import broadcast_if_small
 from resultframe.operators.positions import with_line_position
 from resultframe.schemas import RECORD, RECORD_FIELDS
-from resultframe.sources.tables import file_count
-from resultframe.storage.folder import require_folder
+from resultframe.sources import blocks, items
 
 LINE_KEY = ("log_id", "line_no")
 
 _LONGEST_TIDY_LINE = 1_000_000
-# The endings by which Spark takes a file to be compressed.
-_COMPRESSED = ("bz2", "deflate", "gz", "lz4", "snappy", "zst")
+
+
+@dataclass(frozen=True)
+class LogFolder:
+    """``lines`` has ``log_id`` (the path), ``line_no`` (from 1) and ``line``.
+
+    ``unusable_files`` has the ``log_id``, the state DAMAGED and the ``error`` of each file that could not be opened,
+    does not unpack to its end or is not valid UTF-8. Whatever could be read of such a file is still among the lines.
+    """
+
+    lines: DataFrame
+    unusable_files: DataFrame
 
 
 def _tidy_line_pattern() -> str:
@@ -35,87 +45,98 @@ def is_tidy(line: Column | str) -> Column:
     return (F.octet_length(line) <= _LONGEST_TIDY_LINE) & matches(line, _tidy_line_pattern())
 
 
-def read_log_folder(spark: SparkSession, folder: str, keep_ends: bool = False) -> DataFrame:
-    """The lines of the files under ``folder`` as ``log_id`` (the path), ``line_no`` (from 1) and ``line``."""
-    return read_log_files(spark, [require_folder(spark, folder)], F.lit(True), keep_ends)
+def read_log_folder(spark: SparkSession, folder: str) -> LogFolder:
+    """Read all files under ``folder``, of any name, plain or packed. LF, CRLF and CR end a line."""
+    read = blocks.read_folder(spark, folder)
+    batches = _line_batches(read).withColumnRenamed("file_id", "log_id")
+    errors = batches.where("damage IS NOT NULL").groupBy("log_id").agg(F.min("damage").alias("error"))
+    return LogFolder(_as_lines(batches, "log_id").where("line IS NOT NULL"), as_damaged(errors))
 
 
-def read_log_files(spark: SparkSession, folders: list[str], selection: Column, keep_ends: bool = False) -> DataFrame:
-    """As ``read_log_folder``, for the files whose ``_metadata`` meets ``selection``. LF, CRLF and CR end a line.
+def lines_of_blocks(read: DataFrame) -> DataFrame:
+    """Stored blocks as ``file_id``, ``damage``, ``line_no`` and ``line``, which is null in rows that hold no line."""
+    return _as_lines(_line_batches(read), "file_id", "damage")
 
-    Compressed files are unpacked. One that is damaged gives the lines before the damage, as a cut plain file does.
-    """
 
-    def read(are_compressed: bool, **options: str | bool) -> DataFrame | None:
-        scan = spark.read.options(**options).text(folders, lineSep="\n", recursiveFileLookup=True)
-        if are_compressed and not file_count(scan):
-            return None
-        chosen = scan.where(selection & (_is_compressed("_metadata.file_name") == are_compressed))
-        with_ends = F.split(F.concat("value", F.lit("\n")), r"(?<=\r)(?!\n)")
-        return number_lines(chosen.withColumn("log_id", F.col("_metadata.file_path")), with_ends)
+def as_damaged(files: DataFrame) -> DataFrame:
+    return files.where("error IS NOT NULL").select("log_id", F.lit("DAMAGED").alias("load_state"), "error")
 
-    plain, unpacked = read(False), read(True, pathGlobFilter=f"*.{{{','.join(_COMPRESSED)}}}", ignoreCorruptFiles=True)
-    lines = plain if unpacked is None else plain.union(unpacked)
-    return lines if keep_ends else lines.withColumn("line", F.btrim("line", F.lit("\r\n")))
 
+def _line_batches(read: DataFrame) -> DataFrame:
+    whole, parts = blocks.whole_and_parts(read)
+    text = F.col("text")
+    final_break = F.when(~F.col("is_last"), 0).when(text.endswith("\r\n"), 2)
+    final_break = final_break.otherwise((text.endswith("\n") | text.endswith("\r")).cast("int"))
+    lines = items.split_lines(F.left(text, F.length(text) - final_break))
+    batches = items.single_batches(whole, F.when(text != "", lines))
+    return batches if parts is None else batches.unionByName(items.joined_batches(parts, lines))
 
-def number_lines(
-    scan: DataFrame, lines_of_value: Column | None = None, within: Sequence[str] = ("log_id",)
-) -> DataFrame:
-    """Number, for each group of ``within``, the lines in a scan of text files that was split at line feeds.
 
-    Spark drops a byte-order mark from the start of a file. It is put back where a plain file's size shows that it
-    was there, so that a line is read alike wherever it stands.
-    """
-    lines_of_value = F.array("value") if lines_of_value is None else lines_of_value
-    pieces = scan.select(
-        *within,
-        "_metadata.file_name",
-        "_metadata.file_size",
-        (F.octet_length("value") + 1).alias("n_bytes"),
-        F.posexplode(lines_of_value).alias("piece", "line"),
-    )
-    numbered = with_line_position(pieces, "line_pos", within)
-    unread = F.max("file_size") - F.sum(F.when(F.col("piece") == 0, F.col("n_bytes")))
-    files = numbered.groupBy(*within, "file_name").agg(F.min("line_pos").alias("line_pos"), unread.alias("unread"))
-    # The mark has three bytes, and the last line feed may be missing.
-    marked = files.where(F.col("unread").isin(2, 3) & ~_is_compressed("file_name"))
-    marked = marked.select(*within, "line_pos", F.lit(True).alias("had_mark"))
-    restored = numbered.join(broadcast_if_small(marked) or marked, [*within, "line_pos"], "left")
-    line = F.make_valid_utf8(F.concat_ws("", F.when(F.col("had_mark"), "\ufeff"), "line"))
-    return restored.select(*within, (F.col("line_pos") + 1).alias("line_no"), line.alias("line"))
+def _as_lines(batches: DataFrame, *keep: str) -> DataFrame:
+    listed = batches.select(*keep, "first_item", F.posexplode_outer("items").alias("index", "line"))
+    return listed.select(*keep, (F.col("first_item") + F.col("index") + 1).alias("line_no"), "line")
 
 
-def _is_compressed(file_name: str) -> Column:
-    return F.col(file_name).rlike(rf"\.({'|'.join(_COMPRESSED)})\z")
+def number_lines(scan: DataFrame) -> DataFrame:
+    """Number the lines in a scan of plain text files that was split at line feeds, through all files in path order.
+
+    Spark drops a byte-order mark from the start of a file. It is put back where a file's size shows that it was
+    there, so that a line is read alike wherever it stands.
+    """
+    numbered = with_line_position(scan.select("_metadata.file_name", "_metadata.file_size", "value"), "line_pos")
+    unread = F.max("file_size") - F.sum(F.octet_length("value") + 1)
+    files = numbered.groupBy("file_name").agg(F.min("line_pos").alias("line_pos"), unread.alias("unread"))
+    # The mark has three bytes, and the last line feed may be missing.
+    marked = files.where(F.col("unread").isin(2, 3)).select("line_pos", F.lit(True).alias("had_mark"))
+    restored = numbered.join(broadcast_if_small(marked) or marked, "line_pos", "left")
+    line = F.make_valid_utf8(F.concat_ws("", F.when(F.col("had_mark"), "\ufeff"), "value"))
+    return restored.select((F.col("line_pos") + 1).alias("line_no"), line.alias("line"))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add to each ``line`` its ``kind`` (RECORD, BLANK, NOT_OBJECT, MALFORMED or TOO_DEEP) and what it holds.
+    """Add to each ``line`` its ``kind`` (RECORD, BLANK, NOT_OBJECT or MALFORMED) and what it holds.
 
-    A record line is exactly one JSON object. It gets the record columns, ``extras`` (its flat fields with
-    upper-case names) and ``json`` (its text). Tidy lines never leave the JVM; only the rest go to Python.
-    TOO_DEEP is a line that may be valid, but nests some ten thousand levels, which is more than the parser can follow.
+    A record line is exactly one JSON object, however deeply it nests. It gets the record columns, ``extras`` (its flat
+    fields with upper-case names) and ``json`` (its text). Tidy lines never leave the JVM; only the rest go to Python.
     """
     line, tidy = F.col("line"), F.col("_tidy")
-    parsed = lines.withColumn("_tidy", F.when(is_tidy(line), F.from_json(line, RECORD)))
-    parsed = parsed.withColumn(
-        "_other", map_texts(strict_json.read_line, strict_json.LINE_TYPE, F.when(tidy.isNull(), line))
-    )
-    kind = F.when(tidy.isNotNull(), "RECORD").otherwise(F.coalesce("_other.kind", F.lit("BLANK")))
+    other = map_texts(strict_json.read_line, strict_json.LINE_TYPE, F.when(tidy.isNull(), line))
+    parsed = lines.withColumn("_tidy", _tidy_record(line)).withColumn("_other", other)
+    return parsed.select(*lines.columns, *_content(line, tidy, F.col("_other")))
+
+
+def parse_batches(batches: DataFrame) -> DataFrame:
+    """As ``parse_lines``, for lists of ``items``. Adds the list ``parsed``, with each ``index`` and ``line``."""
+
+    def content(line: Column, index: Column) -> Column:
+        found = _content(line, F.col("_tidy")[index], F.col("_other")[index])
+        return F.struct(index.alias("index"), line.alias("line"), *found)
+
+    untidy = F.zip_with("items", "_tidy", lambda line, tidy: F.when(tidy.isNull(), line))
+    other = map_text_lists(strict_json.read_line, strict_json.LINE_TYPE, untidy)
+    parsed = batches.withColumn("_tidy", F.transform("items", _tidy_record)).withColumn("_other", other)
+    return parsed.select(*batches.columns, F.transform("items", content).alias("parsed"))
+
+
+def _tidy_record(line: Column) -> Column:
+    return F.when(is_tidy(line), F.from_json(line, RECORD))
+
+
+def _content(line: Column, tidy: Column, other: Column) -> list[Column]:
+    """What a line holds, from whichever of the two parsers read it."""
+    kind = F.when(tidy.isNotNull(), "RECORD").otherwise(F.coalesce(other["kind"], F.lit("BLANK")))
     # In valid JSON a raw line break can only stand between tokens, where a space does as well.
     on_one_line = F.regexp_replace(stripped(line), r"[\r\n]", " ")
-    return parsed.select(
-        *lines.columns,
+    return [
         kind.alias("kind"),
-        *(F.coalesce(f"_tidy.{field}", f"_other.{field}").alias(field) for field in RECORD_FIELDS),
-        "_other.extras",
-        F.when(kind == "RECORD", on_one_line).alias("json"),
-    )
+        *(F.coalesce(tidy[field], other[field]).alias(field) for field in RECORD_FIELDS),
+        other["extras"].alias("extras"),
+        F.when(tidy.isNotNull(), line).when(kind == "RECORD", on_one_line).alias("json"),
+    ]
 
 
-def is_rejected() -> Column:
-    return F.col("kind").isin("NOT_OBJECT", "MALFORMED", "TOO_DEEP")
+def is_rejected(kind: Column | None = None) -> Column:
+    return (F.col("kind") if kind is None else kind).isin("NOT_OBJECT", "MALFORMED")
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -45,14 +45,6 @@ def file_count(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
-def file_paths(rows: DataFrame) -> DataFrame:
-    """The ``path`` of each file that Spark has listed for ``rows``, also of those with no bytes, kept in the JVM."""
-    spark, jvm = rows.sparkSession, rows.sparkSession._jvm
-    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
-    paths = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(paths.toDF(), spark).toDF("path")
-
-
 def in_loads(table: DataFrame, arrival: Column, n_loads: int = 2) -> dict[str, DataFrame]:
     """Cut a whole table into consecutive loads along a whole-number ``arrival`` key that is never null.
 

@@ -1,7 +1,5 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
@@ -19,25 +17,12 @@ class Folder:
     def full_path(self) -> str:
         return self._files.makeQualified(self._resolve("")).toString()
 
-    def url(self) -> str:
-        """The full path percent-encoded, as Spark reports the files that it reads."""
-        return self._hadoop_path(self.full_path()).toUri().toString()
-
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._resolve(name))
 
     def is_folder(self) -> bool:
         return self._files.getFileStatus(self._resolve("")).isDirectory()
 
-    def hidden_entries(self) -> list[str]:
-        """The URLs of what Spark skips for a name that starts with _ or a dot, apart from Spark's own markers."""
-        level, found = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.full_path()), []
-        while self._files.globStatus(self._hadoop_path(level)):
-            paths = (entry.getPath() for entry in self._files.globStatus(self._hadoop_path(f"{level}/[_.]*")))
-            found += [path.toUri().toString() for path in paths if path.getName() not in ("_SUCCESS", "_temporary")]
-            level += "/[^_.]*"
-        return found
-
     def size(self) -> int:
         return self._files.getContentSummary(self._resolve("")).getLength()
 

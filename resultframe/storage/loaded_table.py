@@ -1,6 +1,7 @@
 """Parquet tables that grow load by load. Each load has a name, and repeating one changes nothing."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,13 +12,19 @@ from resultframe.storage.output import Output
 
 Step = Callable[[DataFrame], DataFrame]
 
+BUCKET = "bucket"
+
 
 class LoadedTable(Output):
-    """A table stored as parts, each of which holds one or more whole loads."""
+    """A table stored as parts, each of which holds one or more whole loads.
+
+    If its last column is called ``bucket``, each bucket gets a folder, and a filter on it opens only those it names.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path)
         self.schema = StructType.fromDDL(schema)
+        self._has_buckets = self.schema.names[-1] == BUCKET
 
     def loads(self) -> list[str]:
         return _loads(self.current()["parts"])
@@ -30,13 +37,15 @@ class LoadedTable(Output):
 
     def _store(self, base: dict, kept: list[dict], rows: DataFrame, loads: list[str], **notes) -> None:
         part = {"folder": self.new_folder(base), "loads": loads, **notes}
-        rows.write.parquet(self.folder.path_of(part["folder"]))
+        writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET) if self._has_buckets else rows.write
+        writer.parquet(self.folder.path_of(part["folder"]))
         self.commit(base, [*kept, part])
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         if not parts:
             return local_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*self.paths(parts))
+        read, paths = self.spark.read.schema(self.schema).parquet, self.paths(parts)
+        return reduce(DataFrame.union, map(read, paths)) if self._has_buckets else read(*paths)
 
 
 class AppendTable(LoadedTable):
@@ -87,12 +96,13 @@ class MergeTable(LoadedTable):
         super().__init__(spark, path, schema)
         self._merge = merge
 
-    def add(self, load: str, rows: DataFrame) -> None:
+    def add(self, load: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+        """Merge rows in. Dropping those stored under the ``replaced`` keys first means writing all parts anew."""
         base = self.current()
         if load in _loads(base["parts"]):
             return
-        kept, absorbed = _split_off_recent(base["parts"])
-        merged = self._merged(self._scan(absorbed).unionByName(self._conformed(rows)))
+        kept, absorbed = _split_off_recent(base["parts"], lambda part: replaced is not None)
+        merged = self._merged(_without(self._scan(absorbed), replaced).unionByName(self._conformed(rows)))
         self._store(base, kept, merged, [*_loads(absorbed), load])
 
     def read(self, select_keys: Step = lambda rows: rows) -> DataFrame:
@@ -101,10 +111,6 @@ class MergeTable(LoadedTable):
         rows = select_keys(self._scan(parts))
         return self._merged(rows) if len(parts) > 1 else rows
 
-    def read_with(self, rows: DataFrame) -> DataFrame:
-        """The table as it would be with ``rows`` merged in."""
-        return self._merged(super().read().unionByName(self._conformed(rows)))
-
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
 
@@ -125,13 +131,15 @@ class SortedTable(LoadedTable):
         if load in _loads(base["parts"]):
             return
         kept, absorbed = _split_off_recent(base["parts"], lambda part: part["last"] >= list(first))
-        earlier = self._scan(absorbed)
-        earlier = earlier if replaced is None else earlier.join(replaced, replaced.columns, "anti")
-        ordered = self._conformed(rows).unionByName(earlier).orderBy(*self._order)
+        ordered = self._conformed(rows).unionByName(_without(self._scan(absorbed), replaced)).orderBy(*self._order)
         ends = [list(last), *(part["last"] for part in absorbed)]
         self._store(base, kept, ordered, [*_loads(absorbed), load], last=max(ends))
 
 
+def _without(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "anti")
+
+
 def _split_off_recent(parts: list[dict], must_go: Callable[[dict], bool] = lambda part: False) -> tuple[list, list]:
     """The parts that stay, and those at the end that a new load absorbs."""
     kept, absorbed = list(parts), []

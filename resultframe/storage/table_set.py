@@ -35,6 +35,14 @@ class TableSet(Output):
         self.commit(base, [{**(notes or {}), **self._write(base, tables, file_format, **options)}], keep_replaced)
         return self
 
+    def exists(self) -> bool:
+        return bool(self.current()["parts"])
+
+    def withdraw(self) -> None:
+        """Leave no tables published. The last version stays on disk for readers who are still at it."""
+        if self.exists():
+            self.commit(self.current(), [])
+
     def published(self) -> dict:
         """The description of the newest tables, with their notes."""
         parts = self.current()["parts"]

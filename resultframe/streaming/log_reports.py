@@ -1,102 +1,112 @@
-"""A live compact report from JSON-lines logs, whether their lines are shipped as rows or grow in a folder."""
+"""A live compact report from JSON-lines logs, whether their lines are shipped as rows or change in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from resultframe.functions.strict_json import LINE_TYPE
-from resultframe.operators.joins import lookup_join
-from resultframe.operators.picking import last_per, totals_per
+from resultframe.functions.records import ticket
+from resultframe.operators.positions import with_position
+from resultframe.session import local_frame, run_together
 from resultframe.sources import logs
-from resultframe.storage.folder import require_folder
+from resultframe.sources.tailing import Changes, LogTail
+from resultframe.storage.folder import Folder, require_folder
 from resultframe.storage.loaded_table import MergeTable, SnapshotTable
 from resultframe.storage.record_log import RecordLog
 from resultframe.storage.scratch import checkpointed
 from resultframe.streaming.job import DEFAULT_INTERVAL_SECONDS
-from resultframe.streaming.reporting import LiveReport
-
-_PROGRESS = ["file_size", "n_taken"]
+from resultframe.streaming.reporting import PACKED_RESULTS, LiveReport
 
 
 class LiveLogReport(LiveReport):
     """Follows rows of ``log_id``, ``line_no`` and ``line``, and sets the lines that it rejects aside."""
 
     def __init__(self, spark: SparkSession, out: str, log_id_type: str = "bigint"):
-        keys = f"log_id {log_id_type}, line_no bigint"
-        super().__init__(spark, out, keys, has_extras=True)
-        self._rejects = MergeTable(
-            spark,
-            f"{out}/rejects",
-            f"{keys}, reason string, line string",
-            lambda rows: last_per(rows, logs.LINE_KEY, [F.length("line")]),
-        )
+        self._keys = f"log_id {log_id_type}, line_no bigint"
+        super().__init__(spark, out, self._keys, has_extras=True)
+        self._rejects = MergeTable(spark, f"{out}/rejects", f"{self._keys}, reason string, line string")
+        self._withdrawn = SnapshotTable(spark, f"{out}/withdrawn", f"{self._keys}, hallticket string")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return logs.without_accepted_text(logs.parse_lines(stream))
 
     def apply(self, batch: DataFrame, load: str) -> None:
-        self._rejects.add(load, logs.rejected_lines(batch))
-        records = logs.accepted_lines(batch)
-        if not records.isEmpty():
-            super().apply(records, load)
+        self.revise(Changes(load, batch, cuts=None))
+
+    def revise(self, changes: Changes) -> None:
+        """Take in new lines, and take out those that no longer count. Only a change of records refreshes the report."""
+
+        def set_rejects_aside() -> None:
+            gone = changes.cuts and changes.withdrawn(self._rejects.read()).select(*logs.LINE_KEY)
+            self._rejects.add(changes.name, logs.rejected_lines(changes.lines), gone)
+
+        def refresh() -> None:
+            records, gone = logs.accepted_lines(changes.lines), self._withdrawn_records(changes)
+            if gone is not None or not records.isEmpty():
+                self.refresh(records, changes.name, gone)
+
+        run_together(self.spark, set_rejects_aside, refresh)
+
+    def results(self) -> DataFrame:
+        """The packed ``results`` of the current report, or no rows if there is none."""
+        if self.report.exists():
+            return self.report.packed_results()
+        return local_frame(self.spark, f"{self._keys}, {PACKED_RESULTS}, extras array<string>")
 
     def rejects(self) -> DataFrame:
-        """The rejected lines, apart from those that were only half written and have since become records."""
-        return self._rejects.read().join(self._shown.read(), list(logs.LINE_KEY), "anti")
+        return self._rejects.read()
+
+    def _withdrawn_records(self, changes: Changes) -> DataFrame | None:
+        """They are noted before any table changes, because a replay could no longer tell them from their successors."""
+        if changes.cuts is None:
+            return None
+        self._withdrawn.replace(changes.name, changes.withdrawn(self._shown.read().select(*logs.LINE_KEY, ticket())))
+        gone = self._withdrawn.read()
+        return None if gone.isEmpty() else gone
 
 
 class LogFolderReport:
-    """Keeps ``live.report`` current while the JSON-lines files under ``folder`` appear and grow.
+    """Keeps ``live.report`` equal to the report of what the JSON-lines files under ``folder`` hold now.
 
-    Spark's file streams never read a file twice, so this job keeps each file's size and the number of its last record,
-    and reads on from there. Of a ``RecordLog``, such as the one that page ingest writes, it takes finished appends.
+    Files may appear, grow, be emptied, rewritten or removed, also while the job is stopped. While they hold no record
+    there is no report. Of a ``RecordLog``, such as the one that page ingest writes, only finished appends are read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, out: str):
         self.spark, self._folder = spark, require_folder(spark, folder)
         self.live = LiveLogReport(spark, out, log_id_type="string")
-        progress = "log_id string, file_size bigint, n_taken bigint"
-        self._files = MergeTable(spark, f"{out}/files", progress, lambda rows: totals_per(rows, ["log_id"], _PROGRESS))
-        self._pending = SnapshotTable(
-            spark, f"{out}/pending", f"{progress}, line_no bigint, line string, json string, {LINE_TYPE}"
-        )
+        self._tail = LogTail(spark, f"{out}/tail")
+        self._has_looked = False
 
     def start(self, interval_seconds: float = DEFAULT_INTERVAL_SECONDS) -> StreamingQuery:
-        """Look for new lines in the background, at the given interval."""
+        """Look for changes in the background, at the given interval."""
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
         writer = ticks.writeStream.foreachBatch(lambda tick, number: self.poll())
         writer = writer.option("checkpointLocation", f"{self.live.out}/checkpoint")
         return writer.trigger(processingTime=f"{int(interval_seconds * 1000)} milliseconds").start()
 
-    def poll(self) -> None:
-        """Take in all lines that are there now, after finishing any load that a stop cut short."""
-        self._finish_pending()
-        lines = self._unread_lines()
-        if lines is not None:
-            self._pending.replace(f"poll-{len(self._files.loads())}", self.live.prepare(lines))
-            self._finish_pending()
-
-    def _finish_pending(self) -> None:
-        for load in set(self._pending.loads()) - set(self._files.loads()):
-            lines = self._pending.read()
-            self.live.apply(lines, load)
-            n_taken = F.when(F.col("kind") == "RECORD", F.col("line_no")).otherwise(F.col("n_taken"))
-            self._files.add(load, lines.withColumn("n_taken", n_taken))
-
-    def _unread_lines(self) -> DataFrame | None:
-        """The lines after the last record of each file that has grown, and a row without a line for the file itself."""
+    def poll(self, verify: bool = False) -> None:
+        """Take in all changes so far, after finishing any that a stop cut short.
+
+        ``verify`` checks all bytes of files that are still growing, which the first poll after a start always does.
+        """
+        self._take(self._tail.pending())
         log = RecordLog(self.spark, self._folder)
         folders = log.line_folders() if log.has_begun() else [self._folder]
-        if not folders:
-            return None
-        listed = self.spark.read.load(folders, "binaryFile", recursiveFileLookup=True).selectExpr(
-            "_metadata.file_path AS log_id", "length", "unix_millis(modificationTime) AS changed_at"
-        )
-        compared = listed.join(self._files.read(), "log_id", "left").fillna(0, _PROGRESS)
-        grown = checkpointed(compared.where("length > file_size").withColumn("file_size", F.col("length")))
-        ((since,),) = grown.agg(F.min("changed_at")).collect()
-        if since is None:
-            return None
-        is_recent = F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(since))
-        lines = lookup_join(logs.read_log_files(self.spark, folders, is_recent), grown, ["log_id"], ["line_no"])
-        return lines.where("line_no > n_taken").unionByName(grown, allowMissingColumns=True)
+        self._take(self._tail.look(folders, verify or not self._has_looked))
+        self._has_looked = True
+
+    def results(self) -> DataFrame:
+        """The packed ``results``, keyed by ``log_file``, the path within the folder, and ``record_pos`` from 0."""
+        rows, prefix = checkpointed(self.live.results()), Folder(self.spark, self._folder).full_path() + "/"
+        log_file = F.substr("log_id", F.lit(len(prefix) + 1)).alias("log_file")
+        numbered = with_position(rows, "record_pos", ["line_no"], ["log_id"])
+        return numbered.select(log_file, "record_pos", *rows.drop(*logs.LINE_KEY).columns)
+
+    def unusable_files(self) -> DataFrame:
+        """The files that could not be read cleanly to their end, with the ``error``."""
+        return logs.as_damaged(self._tail.files())
+
+    def _take(self, changes: Changes | None) -> None:
+        if changes is not None:
+            self.live.revise(changes)
+            self._tail.acknowledge()

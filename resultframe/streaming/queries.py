@@ -13,8 +13,6 @@ from resultframe.streaming import ingest, log_reports, monitoring, reporting
 from resultframe.streaming.inputs import replay_table
 from resultframe.streaming.job import StreamJob
 
-_COMPACT = "row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
-
 
 def stream_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Log a record or placeholder for each page as it arrives, once however often it is delivered."""
@@ -40,14 +38,14 @@ def stream_first_marks(spark: SparkSession, data_dir: str, out: str | None = Non
 def stream_refresh(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the compact report current while records arrive, adding a column for each new subject."""
     report = _replay(reporting.LiveReport(spark, output_folder(spark, out)), data_dir, "exam_records").report
-    return report.packed_results().drop("extras") if report.exists() else local_frame(spark, f"seq bigint, {_COMPACT}")
+    if not report.exists():
+        return local_frame(spark, f"seq bigint, {reporting.PACKED_RESULTS}")
+    return report.packed_results().drop("extras")
 
 
 def stream_log_to_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Keep the compact report of JSON-lines logs current while their lines are shipped."""
-    report = _replay(log_reports.LiveLogReport(spark, output_folder(spark, out)), data_dir, "log_lines").report
-    columns = f"log_id bigint, line_no bigint, {_COMPACT}, extras array<string>"
-    return report.packed_results() if report.exists() else local_frame(spark, columns)
+    return _replay(log_reports.LiveLogReport(spark, output_folder(spark, out)), data_dir, "log_lines").results()
 
 
 def stream_finalize(spark: SparkSession, data_dir: str, out: str | None = None, refresh: bool = True) -> DataFrame:

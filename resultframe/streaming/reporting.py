@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from resultframe.functions.records import ticket
-from resultframe.operators.joins import lookup_join, with_keys_of
+from resultframe.functions.text import or_blank
+from resultframe.functions.tickets import class_of
+from resultframe.operators.joins import lookup_join, sized_for_join, with_keys_of
 from resultframe.operators.picking import last_per
 from resultframe.plans.scrape import LOG_ORDER, Scrape, in_log_order, report_on_requests
 from resultframe.reports.headers import COMPACT
@@ -22,11 +24,14 @@ from resultframe.schemas import MARK_FIELDS, RECORD, STUDENT
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
-from resultframe.storage.loaded_table import MergeTable, SortedTable
+from resultframe.storage.loaded_table import BUCKET, MergeTable, SortedTable
 from resultframe.storage.output import Output
 from resultframe.storage.scratch import checkpointed
 from resultframe.streaming.job import OncePerResponse, StreamJob
 
+PACKED_RESULTS = "row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
+DEFAULT_BUCKETS = 16
+
 _LONG_TABLES = {"marks": ", ".join(f"{name} string" for name in ("hallticket", *MARK_FIELDS)), "raw": "json string"}
 
 
@@ -51,6 +56,14 @@ class LongTables:
             lambda: self._tables["raw"].add(load, records.select(*self.order, raw_text(records)), *bounds, replaced),
         )
 
+    def marks(self) -> DataFrame:
+        """The marks with the keys of their records."""
+        return self._tables["marks"].read()
+
+    def loads(self) -> set[str]:
+        """The loads that both tables have."""
+        return set.intersection(*(set(table.loads()) for table in self._tables.values()))
+
     def publish_with(self, report: Report, store: StoredReport) -> None:
         places = {
             name: {"schema": _LONG_TABLES[name], "paths": table.paths(table.current()["parts"])}
@@ -60,7 +73,7 @@ class LongTables:
 
 
 class LiveReport(StreamJob):
-    """Replaces the compact ``report`` after each batch of records. There is no report before the first record.
+    """Replaces the compact ``report`` after each batch of records. There is no report without a record.
 
     ``keys`` declares the columns that identify a record and give the log order. Records from JSON have extras.
     """
@@ -79,22 +92,51 @@ class LiveReport(StreamJob):
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
+        self.refresh(batch, load)
+
+    def refresh(self, records: DataFrame, load: str, withdrawn: DataFrame | None = None) -> None:
+        """Add ``records`` and publish. ``withdrawn`` has the keys and hallticket of earlier ones that must go."""
         order = self._long.order
-        run_together(
-            self.spark,
-            lambda: self._shown.add(load, batch),
-            lambda: self._firsts.add(load, first_marks(batch, order, ["grade"])),
-            lambda: self._long.add(load, batch),
-        )
+        if withdrawn is None:
+            run_together(
+                self.spark,
+                lambda: self._shown.add(load, records),
+                lambda: self._firsts.add(load, first_marks(records, order, ["grade"])),
+                lambda: self._long.add(load, records),
+            )
+        else:
+            self._replace(records, load, withdrawn)
+            if self._shown.read().isEmpty():
+                self.report.withdraw()
+                return
         tickets = by_ticket(self._firsts.read(), ["grade"])
         self._long.publish_with(Report(self._shown.read(), order, COMPACT, order, tickets), self.report)
 
+    def _replace(self, records: DataFrame, load: str, withdrawn: DataFrame) -> None:
+        """A withdrawn mark may have hidden others, so its ticket's first marks are found anew from those that stay."""
+        order = self._long.order
+        tickets, *_ = run_together(
+            self.spark,
+            lambda: sized_for_join(checkpointed(withdrawn.select("hallticket").fillna("").distinct())),
+            lambda: self._shown.add(load, records, withdrawn.select(*order)),
+            lambda: self._long.add(load, records, withdrawn.select(*order).union(records.select(*order))),
+        )
+        marks = self._long.marks().selectExpr("hallticket", "code", "grade", *order, "mark_pos", "0 AS n_records")
+        counted = self._shown.read().select(or_blank(ticket()).alias("hallticket"), *order, F.lit(1).alias("n_records"))
+        theirs = marks.unionByName(counted, allowMissingColumns=True).join(tickets, "hallticket", "semi")
+        others = first_marks(records, order, ["grade"]).join(tickets, "hallticket", "anti")
+        self._firsts.add(load, theirs.withColumn("n_marks", F.lit(1)).unionByName(others), tickets)
+
 
 class LiveScrape(OncePerResponse):
     """A scrape whose pages are still arriving: logs them, shows a compact report, and ends in the detailed one.
 
     A new object goes on where the last one at ``out`` stopped. With ``fresh`` it empties the log and starts
     from the first page again. ``refresh`` switches the reports in between on or off.
+
+    The answers are stored in ``n_buckets`` by the class of the ticket that they show. A run asks for one class, so a
+    refresh opens the marks of only a few buckets. Choose many more buckets than runs go on at once. A scrape that has
+    begun keeps its number.
     """
 
     def __init__(
@@ -104,16 +146,17 @@ class LiveScrape(OncePerResponse):
         fresh: bool = False,
         refresh: bool = True,
         layout: pages.PageLayout = pages.SITE,
+        n_buckets: int = DEFAULT_BUCKETS,
     ):
         super().__init__(runs.sparkSession, out)
         self._runs, self._refresh, self._layout = runs, refresh, layout
         self.scrape = Scrape(self.spark, out)
-        self._attempt = self._attempt_folder(fresh)
+        self._attempt, self._n_buckets = self._current_attempt(fresh, n_buckets)
         self._answers = MergeTable(
             self.spark,
             f"{self._attempt}/answers",
-            f"run_id bigint, requested string, response_id bigint, outcome string, error string, {RECORD}",
-            outcomes.last_responses,
+            f"run_id bigint, requested string, response_id bigint, outcome string, error string, {RECORD}, "
+            f"{BUCKET} int",
         )
         self._long = LongTables(self.spark, self._attempt, "run_id bigint, requested_number bigint")
         self._tickets = MergeTable(
@@ -131,53 +174,68 @@ class LiveScrape(OncePerResponse):
         requested = checkpointed(asked_for(batch, self._runs))
         if requested.isEmpty():
             return
+        bucket = F.pmod(F.xxhash64(F.coalesce(class_of(ticket()), ticket())), F.lit(self._n_buckets))
         run_together(
             self.spark,
             lambda: self.scrape.log.append(load, requested.where(pages.is_logged())),
-            lambda: self._refresh and self._refresh_report(requested, load),
+            lambda: self._answers.add(load, requested.withColumn(BUCKET, bucket)),
         )
-        # The answers go last: a replay that has still to refresh must find the records that the batch replaces.
-        self._answers.add(load, requested)
+        if self._refresh:
+            self._refresh_report(requested, load)
 
     def finish(self, running: StreamingQuery | None = None) -> StoredReport:
         """Write the settled log and the detailed report. A ``running`` query is first drained and stopped."""
         if running is not None:
             running.processAllAvailable()
             running.stop()
-        return self.scrape.finish(self._runs, outcomes.with_unanswered(self._runs, self._answers.read()))
+        counting = outcomes.last_responses(self._answers.read().drop(BUCKET))
+        return self.scrape.finish(self._runs, outcomes.with_unanswered(self._runs, counting))
 
     def state_folder(self) -> str:
         return self._attempt
 
     def _refresh_report(self, arrived: DataFrame, load: str) -> None:
-        """A later response can withdraw a record, so first marks are found anew for just the tickets it touches."""
-        is_up_to_date = set(self._answers.loads()[-1:]) <= set(self._tickets.loads())
-
-        def touched(answers: DataFrame) -> DataFrame:
-            return with_keys_of(answers, arrived, outcomes.REQUEST, ["response_id"]) if is_up_to_date else answers
-
-        current = checkpointed(in_log_order(self._answers.read_with(arrived)))
-        logged, changed = current.where(pages.is_logged()), touched(current)
-        old_and_new = self._answers.read(touched).unionByName(changed, allowMissingColumns=True)
-        tickets = checkpointed(old_and_new.where(pages.is_logged()).select(ticket()).distinct())
-        theirs = lookup_join(logged.select("*", ticket()), tickets, ["hallticket"], LOG_ORDER, "semi")
-        found = tickets.join(by_ticket(first_marks(theirs, LOG_ORDER, ["grade"]), ["grade"]), "hallticket", "left")
+        """A later response can withdraw a record, so first marks are found anew for just the tickets it touches.
+
+        Which answers count, and what ``results`` shows of them, is read without their marks. After batches that
+        had no refresh, all requests count as touched.
+        """
+        heads = self._answers.read().drop("marks", "error", "status")
+        is_up_to_date = set(self._answers.loads()[-2:-1]) <= self._long.loads().intersection(self._tickets.loads())
+
+        def touched_requests() -> DataFrame:
+            theirs = with_keys_of(heads, arrived, outcomes.REQUEST, ["response_id"]) if is_up_to_date else heads
+            return checkpointed(in_log_order(theirs).select(*LOG_ORDER, "outcome", ticket(), BUCKET))
+
+        touched, logged = run_together(
+            self.spark, touched_requests, lambda: checkpointed(outcomes.last_responses(heads).where(pages.is_logged()))
+        )
+        tickets = checkpointed(touched.where(pages.is_logged()).select("hallticket", BUCKET).distinct())
+        records = checkpointed(in_log_order(self._records_of(tickets, logged)))
+        found = tickets.join(by_ticket(first_marks(records, LOG_ORDER, ["grade"]), ["grade"]), "hallticket", "left")
         run_together(
             self.spark,
             lambda: self._tickets.add(load, found.withColumn("version", F.lit(len(self._tickets.loads())))),
-            lambda: self._long.add(load, changed.where(pages.is_logged()), changed.select(*LOG_ORDER)),
+            lambda: self._long.add(load, records.join(touched, LOG_ORDER, "semi"), touched.select(*LOG_ORDER)),
         )
         if self.scrape.report.exists() or not logged.isEmpty():
             report = report_on_requests(logged, COMPACT, tickets=self._tickets.read().where("n_records > 0"))
             self._long.publish_with(report, self.scrape.report)
 
-    def _attempt_folder(self, fresh: bool) -> str:
-        """Each fresh start has its own folder for the checkpoint and the answers so far."""
+    def _records_of(self, tickets: DataFrame, logged: DataFrame) -> DataFrame:
+        """The whole ``logged`` answers that show one of ``tickets``, read from only those tickets' buckets."""
+        buckets = [bucket for (bucket,) in tickets.select(BUCKET).distinct().collect()]
+        counting = logged.select("response_id", ticket()).join(sized_for_join(tickets), "hallticket", "semi")
+        nearby = self._answers.read().where(F.col(BUCKET).isin(buckets))
+        return lookup_join(nearby, counting.select("response_id"), ["response_id"], outcomes.REQUEST, "semi")
+
+    def _current_attempt(self, fresh: bool, n_buckets: int) -> tuple[str, int]:
+        """Each fresh start has its own folder for the checkpoint and the answers so far, and its number of buckets."""
         attempts = Output(self.spark, f"{self.out}/attempts")
         current = attempts.current()
         if fresh or not current["parts"]:
             # Ending the old attempt first means that a stop during these steps leads to another fresh start.
             current = attempts.commit(current, [])
             self.scrape.log.clear()
-            current = attempts.commit(current, [{"folder": attempts.new_folder(current)}])
-        return attempts.paths(current["parts"])[0]
+            current = attempts.commit(current, [{"folder": attempts.new_folder(current)}], n_buckets=n_buckets)
+        return attempts.paths(current["parts"])[0], current["n_buckets"]

@@ -7,7 +7,7 @@ from resultframe.operators import joins, near_texts
 from resultframe.quality import identity
 from resultframe.reports import grouped, sheets
 from resultframe.session import build_session
-from resultframe.sources import files
+from resultframe.sources import blocks
 from tests.support import made_up
 from tests.support.tables import DataFolder, write_tables
 
@@ -49,9 +49,11 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
     monkeypatch.setattr(grouped, "BROADCAST_HEADERS", 1)
     monkeypatch.setattr(sheets, "ROWS_PER_PART", 100)
+    monkeypatch.setattr(sheets, "BYTES_PER_PART", 9_000)
     monkeypatch.setattr(near_texts, "TILE_TEXTS", 2)
     monkeypatch.setattr(identity, "BUNDLE_TICKETS", 2)
-    monkeypatch.setattr(files, "LONG_FILE_RECORDS", 3)
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 300)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_RANGE", 4)
     settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in settings.items():
         spark.conf.set(key, value)
@@ -60,6 +62,13 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def tiny_blocks(monkeypatch):
+    """Cut files so finely that nearly every line, string and escape meets the edge of a block."""
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 7)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_RANGE", 3)
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **made_up.awkward_tables(0))

@@ -107,6 +107,8 @@ ODD_LINES = [
     '{"student": {"hallticket": {"n": 1}}, "status": "NO_RESULT"}',
 ]
 
+JSON_TOKENS = [*'{}[],: \n"\\', '"student"', '"a"', "1.0", "null", "{}", '{"student":1}']
+
 ODD_BODIES = [
     None,
     "",

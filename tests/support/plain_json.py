@@ -78,6 +78,10 @@ def log_records(data):
     ]
 
 
+def records_among(lines):
+    return [parse(line.strip()) for line in lines if kind_of(line) == "RECORD"]
+
+
 def load_file(body):
     """Layout, records (None if the file is broken) and number of skipped items."""
     content = (body or "").strip()

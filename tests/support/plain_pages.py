@@ -115,6 +115,11 @@ def classified(data):
     return rows
 
 
+def logged(data):
+    """The records of a scrape in log order, with the student's fields at the top level."""
+    return [row | row["student"] for row in classified(data) if row["outcome"] != "ERROR"]
+
+
 def grouped(rows, key):
     groups = defaultdict(list)
     for row in rows:

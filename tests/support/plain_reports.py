@@ -4,6 +4,7 @@ import re
 from collections import Counter
 
 from resultframe.schemas import MARK_FIELDS, STUDENT_FIELDS
+from tests.support import plain_json
 
 
 def flat(row):
@@ -57,6 +58,17 @@ def compact_rows(records):
     ]
 
 
+def compact_report(records):
+    """Codes, names of extra fields and rows for parsed JSON records."""
+    flat = [plain_json.fields(record) for record in records]
+    codes = compact_codes([plain_json.typed(record) for record in records])
+    extras = sorted({name for fields in flat for name in fields if name.isupper()} - set(codes))
+    rows = compact_rows([plain_json.typed(record) for record in records])
+    for row, fields in zip(rows, flat):
+        row["extras"] = [plain_json.as_text(fields.get(name)) or "" for name in extras]
+    return codes, extras, rows
+
+
 def detailed_rows(records):
     firsts, codes = first_marks(records), ranked_codes(records)
     positions = row_positions([record["hallticket"] for record in records])

@@ -70,6 +70,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> DataFolder:
     return DataFolder(folder)
 
 
+def write_files(folder: Path, contents: dict[str, bytes]) -> None:
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+
+
 def frame(spark, table: str, rows: list[dict]):
     return spark.createDataFrame(pa.Table.from_pylist(rows, ARROW_SCHEMAS[table]))
 

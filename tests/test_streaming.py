@@ -1,5 +1,6 @@
 """Streams that are stopped and restarted, or fed one batch at a time."""
 
+import re
 from itertools import count
 
 import pytest
@@ -74,6 +75,23 @@ def test_a_live_scrape_takes_back_the_marks_of_a_replaced_page(spark, tmp_path):
     assert [report.read(name).count() for name in ("results", "marks", "raw")] == [2, 1, 2]
 
 
+def test_a_live_scrape_opens_marks_only_in_the_buckets_of_touched_tickets(spark, tmp_path, monkeypatch, capsys):
+    tickets = [str(1_000_001 + 1_000 * run_id) for run_id in range(12)]
+    runs = frame(spark, "scrape_runs", [run(run_id, int(first), int(first) + 1) for run_id, first in enumerate(tickets)])
+    inbox, job = Inbox(spark, tmp_path / "in", "responses"), reporting.LiveScrape(runs, tmp_path / "out", n_buckets=8)
+    job.drain(inbox.deliver(*(response(n, t, page(t, mark("MTH", "A")), run_id=n) for n, t in enumerate(tickets))))
+    assert len({path.name for path in tmp_path.rglob("bucket=*")}) > 3
+
+    job, read = reporting.LiveScrape(runs, tmp_path / "out", n_buckets=5), []
+    records_of = job._records_of
+    monkeypatch.setattr(job, "_records_of", lambda *args: read.append(records_of(*args)) or read[-1])
+    job.drain(inbox.deliver(response(20, "1000002", page(tickets[0], mark("MTH", "F"), mark("ENG", "B")), run_id=0)))
+    read[0].explain("formatted")
+    assert re.search(r"PartitionFilters: .*bucket#\d+ = \d", capsys.readouterr().out)
+    assert sorted(row.response_id for row in read[0].collect()) == [0, 20]
+    assert job.scrape.report.in_order("grades").collect()[:2] == [(tickets[0], "B", "A"), (tickets[1], None, "A")]
+
+
 def test_a_live_scrape_shows_compact_reports_and_ends_in_the_detailed_one(spark, tmp_path):
     inbox = Inbox(spark, tmp_path / "in", "responses")
     job = reporting.LiveScrape(frame(spark, "scrape_runs", [run(1, 1, 3)]), tmp_path / "out")
