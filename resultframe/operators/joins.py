@@ -71,10 +71,27 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     The list is no longer than the number of tasks, so a key that it leaves out holds less than one task's
     fair share. The sample only steers where rows go and never changes a result.
     """
+    return dict(_large_keys(rows, keys).orderBy(F.desc("_n_rows"), "_key").take(task_count(rows.sparkSession)))
+
+
+def in_lots(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame | None:
+    """Deal the rows of every large key into lots of about HOT_KEY_ROWS; None if there is no such key.
+
+    The column ``lot`` is null for all other rows. No group of key and lot is then too large to be gathered.
+    """
+    large = _large_keys(rows, keys)
+    large = broadcast_if_small(large) or checkpointed(large).hint("merge")
+    if large.isEmpty():
+        return None
+    lot = F.pmod(F.xxhash64(*spread_by), F.ceil(F.col("_n_rows") / HOT_KEY_ROWS))
+    return rows.withColumn("_key", key_hash(keys)).join(large, "_key", "left").select(*rows.columns, lot.alias("lot"))
+
+
+def _large_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, HOT_KEY_SIGHTINGS / HOT_KEY_ROWS)
-    sightings = rows.select(*keys).sample(fraction, seed=1).groupBy(key_hash(keys).alias("key")).count()
-    heaviest = sightings.where(F.col("count") >= HOT_KEY_ROWS * fraction).orderBy(F.desc("count"), "key")
-    return {key: int(count / fraction) for key, count in heaviest.take(task_count(rows.sparkSession))}
+    sightings = rows.select(*keys).sample(fraction, seed=1).groupBy(key_hash(keys).alias("_key"))
+    estimated = sightings.agg((F.count("*") / fraction).cast("long").alias("_n_rows"))
+    return estimated.where(F.col("_n_rows") >= HOT_KEY_ROWS)
 
 
 def hot_among(counted: DataFrame, keys: Sequence[str], n_rows: str) -> dict[int, int]:

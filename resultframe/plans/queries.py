@@ -22,6 +22,13 @@ def scrape_to_report(spark: SparkSession, data_dir: str, out: str | None = None)
     return scrape.Scrape(spark, output_folder(spark, out)).run(runs, responses).packed_results().drop("extras")
 
 
+def report_per_run(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Store a detailed report for each scrape run, with only the subjects that the run found."""
+    runs, responses = read_table(spark, data_dir, "scrape_runs"), read_spread(spark, data_dir, "responses")
+    results = scrape.report_each_run(runs, responses, output_folder(spark, out)).numbered("results")
+    return results.selectExpr("run_id", "string(requested_number) AS requested", "row_pos", "header", "cells")
+
+
 def resume_scrape(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Merge the runs, earlier ones first, into the best outcome and record for each exam and ticket."""
     job = scrape.ResumableScrape(spark, output_folder(spark, out))

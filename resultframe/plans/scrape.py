@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.operators.picking import last_per
+from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.headers import DETAILED
 from resultframe.reports.single import Report
 from resultframe.reports.stored import StoredReport
@@ -40,6 +41,13 @@ class Scrape:
         return report.publish(self.report, list_subjects=True, errors=errors, refused_runs=refused_runs(runs))
 
 
+def report_each_run(runs: DataFrame, responses: DataFrame, out: str, layout: PageLayout = SITE) -> ReportShelf:
+    """Replace the reports at ``out`` by a detailed one for each run, as if it had been the only scrape."""
+    classified = outcomes.classify(runs, responses, with_records=True, layout=layout)
+    records = staged(in_log_order(classified.where(is_logged())))
+    return ReportShelf(runs.sparkSession, out, "run_id", layout=DETAILED).publish_all(records, ["requested_number"])
+
+
 def in_log_order(records: DataFrame) -> DataFrame:
     """Add the column that ``LOG_ORDER`` needs besides the run."""
     return records.withColumn("requested_number", F.col("requested").cast("long"))

@@ -117,6 +117,14 @@ def compact_header(codes: Column, extras: Column) -> Column:
     return F.concat(F.lit(list(COMPACT_LEADING)), codes, F.lit(list(COMPACT_TRAILING)), extras)
 
 
+def detailed_header(codes: Column) -> Column:
+    return F.concat(F.lit(list(DETAILED_LEADING)), measure_names(codes, MEASURES), F.lit(list(DETAILED_TRAILING)))
+
+
+def measure_names(codes: Column, measures: Sequence[str]) -> Column:
+    return F.flatten(F.transform(codes, lambda code: F.array(*(F.concat(F.lit(f"{m}_"), code) for m in measures))))
+
+
 def ticket_order(is_numeric: Column) -> list[Column]:
     """Sort keys for ``hallticket``: its number if all the report's tickets have one, then its text."""
     return [F.when(is_numeric, ticket_number("hallticket")), F.col("hallticket").asc_nulls_last()]

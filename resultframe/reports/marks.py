@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from resultframe.functions.records import ticket
 from resultframe.functions.text import or_blank
-from resultframe.operators.joins import hot_among
+from resultframe.operators.joins import hot_among, in_lots
 from resultframe.operators.picking import first_per
 from resultframe.schemas import MARK_FIELDS
 from resultframe.sources.tables import spread
+from resultframe.storage.scratch import checkpointed
 
 
 def listed_marks(records: DataFrame, *keep: str, fields: Sequence[str] = MARK_FIELDS) -> DataFrame:
@@ -38,7 +39,7 @@ def first_marks(records: DataFrame, order: Sequence[str], measures: Sequence[str
     Each record is counted once in ``n_records``, under a null code if it has no marks.
     """
     fields = ["code", *measures]
-    lists = records.select(*by, *order, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
+    lists = _mark_lists(records, fields, *by, *order)
     listed = F.posexplode_outer(F.arrays_zip(*fields)).alias("mark_pos", "mark")
     marks = spread(lists, *by, "hallticket").select(*by, "hallticket", *order, F.lit(1).alias("n_marks"), listed)
     position = F.col("mark_pos")
@@ -63,6 +64,51 @@ def by_ticket(firsts: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
     return firsts.groupBy(*by, "hallticket").agg(*totals)
 
 
+def ticket_marks(
+    records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
+    """The stored rows of ``by_ticket``, straight from all records.
+
+    Marks are never exploded into rows. Records are shuffled once and gathered by ticket, and the first marks are
+    picked within each ticket's short list. A ticket with very many records is gathered in lots, which are then merged.
+    """
+    keys, fields = [*by, "hallticket"], ["code", *measures]
+    lists = _mark_lists(records, fields, *by, *order)
+    lots = in_lots(lists, keys, order)
+    dealt, groups = (lists, keys) if lots is None else (lots, [*keys, "lot"])
+
+    def placed(mark: Column, position: Column) -> Column:
+        code, *values = (or_blank(mark[name]).alias(name) for name in fields)
+        return F.struct(code, *order, position.alias("mark_pos"), *values)
+
+    marks = F.sort_array(F.flatten(F.collect_list(F.transform(F.arrays_zip(*fields), placed))))
+    gathered = dealt.repartition(*groups).groupBy(*groups).agg(marks.alias("marks"), F.count("*").alias("n_records"))
+    starts = "filter(transform(marks, (mark, i) -> i), i -> i = 0 OR marks[i].code != marks[i - 1].code) AS starts"
+    runs = gathered.selectExpr("*", starts)
+
+    def first_of_each_code(row: str) -> str:
+        """SQL that lists ``row`` for each code's first mark ``marks[i]``, with ``next`` as the next code's ``i``."""
+        return f"zip_with(starts, slice(array_append(starts, size(marks)), 2, size(starts)), (i, next) -> {row})"
+
+    def members(*names: str) -> str:
+        return f"struct({', '.join(f'marks[i].{name} AS {name}' for name in names)}, bigint(next - i) AS n_marks)"
+
+    entries = first_of_each_code(f"struct(marks[i].code, {members(*measures)})")
+    columns = [*keys, f"map_from_entries({entries}) AS first_marks", "n_records"]
+    if lots is None:
+        return checkpointed(runs.selectExpr(*columns))
+    of_lot = f"IF(lot IS NULL, NULL, {first_of_each_code(members(*fields, *order, 'mark_pos'))}) AS of_lot"
+    stored = checkpointed(runs.selectExpr(*columns, of_lot))
+    listed = stored.where("of_lot IS NOT NULL").select(*keys, "n_records", F.posexplode_outer("of_lot"))
+    firsts = listed.selectExpr(*keys, "col.*", "IF(pos > 0, 0, n_records) AS n_records")
+    merged = checkpointed(by_ticket(merge_first_marks(firsts, order, by), measures, by))
+    return stored.where("of_lot IS NULL").drop("of_lot").unionByName(merged)
+
+
+def _mark_lists(records: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
+    return records.select(*keep, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
+
+
 def has_marks() -> Column:
     return F.size("first_marks") > 0
 

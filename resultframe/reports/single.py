@@ -15,7 +15,7 @@ from resultframe.functions.text import or_blank
 from resultframe.operators.joins import salted_join
 from resultframe.reports import headers
 from resultframe.reports.headers import COMPACT, DETAILED, FIXED_COLUMNS
-from resultframe.reports.marks import by_ticket, first_marks, has_marks, hot_tickets, report_marks, values_at
+from resultframe.reports.marks import has_marks, hot_tickets, report_marks, ticket_marks, values_at
 from resultframe.reports.stored import SUBJECT_LIST, TABLE_NAMES, StoredReport, group_name
 from resultframe.schemas import MARK_FIELDS
 from resultframe.session import run_together
@@ -36,17 +36,21 @@ class _WideTable:
         return self._select(self.rows, self.columns, self.ids)
 
     def in_groups(self, name: str, *last: str) -> dict[str, DataFrame]:
-        """The table in groups of columns, each with all rows in order and their keys. The first also has ``last``."""
-        groups = [dict(group) for group in batched(self.columns.items(), COLUMNS_PER_GROUP)] or [{}]
-        rows = checkpointed(self.rows) if len(groups) > 1 else self.rows
+        """The table, ending in ``last``; if it is very wide, in groups of columns as ``StoredReport`` describes."""
+        groups = [dict(group) for group in batched(self.columns.items(), COLUMNS_PER_GROUP)]
+        if len(groups) <= 1:
+            return {name: self._select(self.rows, self.columns, [*self.ids, *last])}
+        (key,) = headers.storable_names(["row_key"], [*self.columns, *self.ids]).values()
+        rows = checkpointed(self.rows.withColumn(key, F.monotonically_increasing_id()))
         return {
-            group_name(name, number): self._select(rows, group, self.ids if number else [*self.ids, *last])
+            group_name(name, number): self._select(rows, group, [*self.ids, *(() if number else last), key])
             for number, group in enumerate(groups)
         }
 
     @staticmethod
     def _select(rows: DataFrame, columns: dict[str, str], last: Sequence[str]) -> DataFrame:
-        return rows.selectExpr("hallticket", *columns.values(), *last).toDF("hallticket", *columns, *last)
+        quoted = (f"`{name}`" for name in last)
+        return rows.selectExpr("hallticket", *columns.values(), *quoted).toDF("hallticket", *columns, *last)
 
 
 class Report:
@@ -75,9 +79,7 @@ class Report:
             raise ValueError(f"layout must be {COMPACT!r} or {DETAILED!r}, not {layout!r}")
         self.records, self.order, self.layout, self.ids = records, list(order), layout, list(ids)
         self._in_order = in_order
-        if tickets is None:
-            tickets = by_ticket(first_marks(records, order, self._measures), self._measures)
-        self._tickets = checkpointed(tickets)
+        self._tickets = ticket_marks(records, order, self._measures) if tickets is None else checkpointed(tickets)
         header = headers.report_headers(self._tickets, records).withColumn("banded", headers.banded(F.col("ranked")))
         (self._header,), self._hot_tickets, self._leftovers = run_together(
             records.sparkSession,
@@ -144,7 +146,8 @@ class Report:
         }
         made = {name: table for wanted in tables for name, table in makers[wanted]().items()}
         notes = {"layout": self.layout, "codes": self.codes, "extras": self.extras, "ids": self.ids}
-        return store.publish(made | also, file_format, notes | {"elsewhere": elsewhere or {}}, bool(elsewhere))
+        notes |= {"columns_per_group": COLUMNS_PER_GROUP, "elsewhere": elsewhere or {}}
+        return store.publish(made | also, file_format, notes, bool(elsewhere))
 
     @property
     def _measures(self) -> list[str]:

@@ -21,24 +21,34 @@ _COLUMNS_PER_SCAN = 24
 class StoredReport(TableSet):
     """A published report. Its notes hold the true ``codes`` and ``extras`` behind any escaped column names.
 
-    A very wide table goes on in ``results_2``, ``results_3`` and so on, which repeat its ticket and id columns.
+    A very wide table is stored in groups of columns, as ``results``, ``results_2`` and so on. Each has all rows in
+    order, repeats the ticket and id columns, and ends in a rising row key. The readers here make one table of them.
     """
 
-    def read(self, name: str, published: dict | None = None) -> DataFrame:
+    def read(self, name: str, published: dict | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+        """One table with all its columns, or just the named ones. Only the groups that hold those are opened."""
         published = published or self.published()
-        if place := published.get("elsewhere", {}).get(name):
-            return self.spark.read.schema(place["schema"]).parquet(*place["paths"])
-        return super().read(name, published)
+        if len(_group_names(name, published)) > 1:
+            return self._joined(name, published, columns)
+        table = self._stored(name, published)
+        return table if columns is None else table.select(*map(_quoted, columns))
 
-    def in_order(self, name: str) -> DataFrame:
-        """One table with its rows in report order."""
-        return in_stored_order(self.read(name))
+    def in_order(self, name: str, columns: Sequence[str] | None = None) -> DataFrame:
+        """As ``read``, with the rows in report order."""
+        published = self.published()
+        if len(_group_names(name, published)) > 1:
+            return self._joined(name, published, columns, in_order=True)
+        return in_stored_order(self.read(name, published, columns))
 
-    def column_groups(self, name: str, published: dict | None = None) -> list[DataFrame]:
-        """The tables that hold the columns of one table, from left to right."""
+    def columns(self, name: str, published: dict | None = None) -> list[str]:
+        """The stored names of all columns of a table, from left to right. No data is read."""
         published = published or self.published()
-        further = takewhile(published["tables"].get, (group_name(name, number) for number in count(1)))
-        return [self.read(stored, published) for stored in (name, *further)]
+        first, *further = (self._stored_names(group, published) for group in _group_names(name, published))
+        if not further:
+            return first
+        repeated, n_cells = set(first), published["columns_per_group"]
+        later_cells = (column for group in further for column in group if column not in repeated)
+        return [*first[: 1 + n_cells], *later_cells, *first[1 + n_cells : -1]]
 
     def packed_results(self, published: dict | None = None) -> DataFrame:
         """``results`` under a schema that does not depend on the data, with each row's stored ``row_pos``.
@@ -73,19 +83,18 @@ class StoredReport(TableSet):
         published = self.published()
 
         def describe(name: str) -> DataFrame:
-            first, *further = self.column_groups(name, published)
-            keys = ["hallticket", *(published["ids"] if name == "results" else ())]
-            tables, scans = [first, *(table.drop(*keys) for table in further)], []
-            for table in tables:
-                cells = _cell_names(len(table.columns))
-                in_vectors = published["file_format"] == "parquet" and not further
+            columns, scans = self.columns(name, published), []
+            shares = self._shares(name, published, columns)
+            for table, own in shares:
+                cells = list(map(_quoted, own))
+                in_vectors = published["file_format"] == "parquet" and len(shares) == 1
                 groups = batched(cells, _COLUMNS_PER_SCAN) if in_vectors else [cells]
-                scans += map(table.toDF(*cells).selectExpr, map(_n_filled, groups))
+                scans += map(table.selectExpr, map(_n_filled, groups))
             return reduce(DataFrame.union, scans).selectExpr(
                 f"'{published['layout']}' AS layout",
                 f"'{name}' AS table_name",
                 f"count(*) div {len(scans)} AS n_rows",
-                f"{sum(len(table.columns) for table in tables)} AS n_columns",
+                f"{len(columns)} AS n_columns",
                 "coalesce(sum(n_filled), 0) AS n_filled",
             )
 
@@ -93,33 +102,73 @@ class StoredReport(TableSet):
 
     def _packed(self, name: str, published: dict, wanted: Sequence[int], carried: Sequence[str] = ()) -> DataFrame:
         """row_pos, hallticket, the ``carried`` last columns, and as ``cells`` the wanted ones of those between."""
-        narrow, first = [], 0
-        for number, table in enumerate(self.column_groups(name, published)):
-            last = [column for column in carried if column in table.columns]
-            cells = _cell_names(len(table.columns) - 1 - len(last))
-            own = _array_of([cells[index - first] for index in wanted if first <= index < first + len(cells)])
-            kept = () if number else ("hallticket", *last)
-            renamed = table.toDF("hallticket", *cells, *last)
-            narrow.append(with_stored_position(renamed.select(*kept, own.alias(f"cells{number}")), "row_pos"))
-            first += len(cells)
-        joined = reduce(lambda left, right: left.join(right, "row_pos"), narrow)
+        between = self.columns(name, published)[1:]
+        kept, narrow = ["hallticket", *carried], []
+        for number, (table, own) in enumerate(self._shares(name, published, [*kept, *(between[i] for i in wanted)])):
+            cells = _array_of([_quoted(column) for column in own if column not in kept]).alias(f"cells{number}")
+            key = [F.col(_quoted(table.columns[-1])).alias("key")] if group_name(name, 1) in published["tables"] else []
+            narrow.append(table.select(*(() if number else kept), cells, *key))
+        joined = _join_on_key([with_stored_position(narrow[0], "row_pos"), *narrow[1:]])
         return joined.withColumn("cells", F.concat(*(f"cells{number}" for number in range(len(narrow)))))
 
+    def _joined(self, name: str, published: dict, columns: Sequence[str] | None, in_order: bool = False) -> DataFrame:
+        """Each group's columns go through the join and the sort as one struct, which keeps their plans small."""
+        columns = self.columns(name, published) if columns is None else columns
+        narrow, fields = [], {}
+        for number, (table, own) in enumerate(self._shares(name, published, columns)):
+            members = ", ".join(f"{_quoted(column)} AS c{index}" for index, column in enumerate(own))
+            narrow.append(table.selectExpr(f"{_quoted(table.columns[-1])} AS key", f"struct({members}) group{number}"))
+            fields |= {column: f"group{number}.c{index}" for index, column in enumerate(own)}
+        joined = _join_on_key(narrow)
+        return (joined.orderBy("key") if in_order else joined).selectExpr(*map(fields.get, columns)).toDF(*columns)
+
+    def _shares(self, name: str, published: dict, columns: Sequence[str]) -> list[tuple[DataFrame, list[str]]]:
+        """The fewest groups that hold ``columns``, each with those that it is to give."""
+        groups = {group: set(self._stored_names(group, published)) for group in _group_names(name, published)}
+        if unknown := set(columns).difference(*groups.values()):
+            raise KeyError(f"{name} has no columns {sorted(unknown)}")
+        particular = set(columns) - set.intersection(*groups.values())
+        shares, open_columns = [], list(dict.fromkeys(columns))
+        for group in [group for group, held in groups.items() if held & particular] or [name]:
+            held = groups[group]
+            shares.append((self._stored(group, published), [column for column in open_columns if column in held]))
+            open_columns = [column for column in open_columns if column not in held]
+        return shares
+
+    def _stored(self, name: str, published: dict) -> DataFrame:
+        if place := published.get("elsewhere", {}).get(name):
+            return self.spark.read.schema(place["schema"]).parquet(*place["paths"])
+        return super().read(name, published)
+
+    def _stored_names(self, name: str, published: dict) -> list[str]:
+        if name not in published["tables"]:
+            return self._stored(name, published).columns
+        return [field["name"] for field in published["tables"][name]["fields"]]
+
 
 def group_name(table: str, number: int) -> str:
     """The name under which a table's group of columns, counted from 0, is stored."""
     return f"{table}_{number + 1}" if number else table
 
 
+def _group_names(table: str, published: dict) -> list[str]:
+    return [table, *takewhile(published["tables"].get, (group_name(table, number) for number in count(1)))]
+
+
+def _join_on_key(groups: list[DataFrame]) -> DataFrame:
+    """Mostly empty columns are far larger in memory than on disk, so Spark must not judge them fit to broadcast."""
+    return reduce(lambda left, right: left.join(right.hint("merge"), "key"), groups)
+
+
 def _n_filled(columns: Sequence[str]) -> str:
     """SQL for the number of a row's columns that are neither null nor ''."""
     is_filled = ", ".join(f"string({column}) != ''" for column in columns)
     return f"{len(columns)} - size(array_remove(array({is_filled}), true)) AS n_filled"
 
 
-def _cell_names(n_cells: int) -> list[str]:
-    """Plain names to stand in for stored ones, which may hold any character."""
-    return [f"c{index}" for index in range(n_cells)]
+def _quoted(column: str) -> str:
+    """A stored name, which may hold any character, as SQL."""
+    return "`" + column.replace("`", "``") + "`"
 
 
 def _array_of(columns: list[str]) -> Column:

@@ -96,12 +96,19 @@ def test_no_window_gathers_namesakes_or_signatures(plans_run_by):
     assert not steps(plans_run_by("similar_student_names"), "Window")
 
 
-def test_a_report_scans_its_records_twice_and_joins_them_once(plans_run_by):
+def test_beside_sampling_tickets_a_report_scans_its_records_twice_and_joins_them_once(plans_run_by):
     plans = plans_run_by("join_pivots")
     assert len(steps(plans, "Scan parquet")) == 2 and len(steps(plans, r"\w+Join")) == 1
     assert not steps(plans_run_by("results_detailed"), "SortMergeJoin")
 
 
+@pytest.mark.parametrize("name", ["pivot_grades", "pivot_measures"])
+def test_a_pivot_shuffles_records_once_and_neither_explodes_nor_sorts_marks(plans_run_by, name):
+    plans = plans_run_by(name)
+    assert len(steps(plans, "Exchange")) <= 2 and len(steps(plans, "ShuffleQueryStage")) == 1
+    assert not steps(plans, "(?:Generate|Sort|SortAggregate)")
+
+
 def test_first_marks_of_a_small_table_take_one_shuffle_and_its_header_one_pass(table, plan_of):
     records = table("exam_records")
     tickets = by_ticket(first_marks(records, ["seq"], ["grade"]), ["grade"])

@@ -165,6 +165,26 @@ def test_groups_of_columns_read_back_as_one_table(spark, awkward, monkeypatch, t
     assert list(tmp_path.rglob("*_2"))
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_a_report_of_400_codes_reads_back_with_all_its_columns(spark, tmp_path, file_format):
+    codes = ["row_key", "a.`b", *(f"C{number}" for number in range(398))]
+    rows = [record(seq, str(seq % 5), *(mark(code, "AB"[seq % 2]) for code in codes[seq::9])) for seq in range(12)]
+    report = Report(frame(spark, "exam_records", rows), ["seq"], headers.DETAILED)
+    store = report.publish(StoredReport(spark, tmp_path), file_format, tables=["results"])
+    whole = report.results().toArrow()
+    assert len(store.read("results").columns) == 1_208
+    assert as_lists(store.in_order("results").toArrow()) == as_lists(whole)
+
+    for columns, groups in [
+        (["student.hallticket", "hallticket"], {"results_2"}),
+        (["hallticket"], {"results"}),
+        (["student.hallticket", "grade_a.`b", "result"], {"results", "results_2"}),
+    ]:
+        some = store.in_order("results", columns)
+        assert {path.split("/")[-2] for path in some.inputFiles()} == groups
+        assert as_lists(some.toArrow()) == as_lists(whole.select(columns))
+
+
 def test_a_leftover_field_named_like_a_subject_column_keeps_its_own(spark, tmp_path):
     line = record_line("1", mark("MTH", "A"), zone="z", grade_MTH="own", subjects="s", log_id=None)
     lines = frame(spark, "log_lines", [{"log_id": 1, "line_no": 1, "line": line}])
