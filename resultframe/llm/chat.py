@@ -4,29 +4,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resultframe.llm.expressions import computed_once, let, running, span, text_or_empty
-from resultframe.llm.rows import saved
-from resultframe.operators.joins import lookup_join, sized_for_join
-from resultframe.operators.positions import with_position
+from resultframe.operators.joins import lookup_join
+from resultframe.operators.positions import with_offset
 
 # The markers of the ChatML format.
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 SYSTEM, UNKNOWN = "system", "unknown"
 
 
-def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part: int = 512) -> DataFrame:
-    """One row per conversation, participant and part: conv_id, speaker, part, n_turns, text and mask.
+def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_bytes: int | None = None) -> DataFrame:
+    """One row per conversation and participant: conv_id, speaker, part, n_turns, text and mask.
 
     ``turns`` has conv_id, turn, text and the ``speaker`` column; other columns are ignored. In ``text`` the row's
     speaker is the assistant and every other is a user with a name. System turns stay so and give no perspective.
     ``mask`` lists the (start, end) code points to train on: the speaker's own words with their end markers.
 
-    A longer conversation than ``turns_per_part`` comes as several parts, which put end to end are all of it, so no
-    task ever holds a whole one. Turns are ordered by number with null last, then by speaker and text; repeated rows
-    stay. A null text is empty, a null speaker is "unknown", and rows without a conv_id form one conversation.
+    Each row holds the whole dialogue, as part 0. For dialogues too long for that, ``part_bytes`` cuts them between
+    turns, and no task then holds a whole one. Part n has the turns that start in the n-th stretch of so many bytes of
+    text, behind the first system turn if that came earlier. It has a row for each participant who speaks in it.
+
+    Turns are ordered by number with null last, then by speaker and text; repeated rows stay. A null text is empty, a
+    null speaker is "unknown", rows without a conv_id form one conversation, and an empty table gives no rows.
     Markers inside a text or name lose their bars, so that no content can pose as another turn.
     """
-    if turns_per_part < 1:
-        raise ValueError("turns_per_part must be at least 1")
+    if part_bytes is not None and part_bytes < 1:
+        raise ValueError("part_bytes must be at least 1")
     said = F.struct(
         F.isnull("turn").alias("unnumbered"),
         "turn",
@@ -35,33 +37,23 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", turns_per_part:
     )
     # Inside a struct, a null id equals itself in joins.
     keyed = turns.select(F.struct("conv_id").alias("conversation"), said.alias("said"))
-    long_ones = saved(keyed.groupBy("conversation").count().where(F.col("count") > turns_per_part).drop("count"))
-    if long_ones.isEmpty():
-        views = _whole_views(keyed)
-    else:
-        long_ones = sized_for_join(long_ones)
-        views = _whole_views(keyed.join(long_ones, "conversation", "anti")).unionByName(
-            _views_in_parts(keyed.join(long_ones, "conversation", "semi"), turns_per_part)
-        )
+    keyed = keyed.withColumn("part", F.lit(0).cast("long")) if part_bytes is None else _in_parts(keyed, part_bytes)
+    gathered = keyed.groupBy("conversation", "part").agg(F.sort_array(F.collect_list("said")).alias("turns"))
+    views = gathered.withColumn("speaker", F.explode(F.array_remove(F.array_distinct(F.col("turns.speaker")), SYSTEM)))
     rendered = views.withColumn("rendered", computed_once(_render(F.col("turns"), F.col("speaker"))))
     return rendered.select("conversation.conv_id", "speaker", "part", F.size("turns").alias("n_turns"), "rendered.*")
 
 
-def _gathered() -> Column:
-    return F.sort_array(F.collect_list("said")).alias("turns")
-
-
-def _whole_views(keyed: DataFrame) -> DataFrame:
-    participants = F.array_remove(F.array_distinct(F.col("turns.speaker")), SYSTEM)
-    whole = keyed.groupBy("conversation").agg(_gathered())
-    return whole.select("*", F.lit(0).cast("long").alias("part"), F.explode(participants).alias("speaker"))
-
-
-def _views_in_parts(keyed: DataFrame, turns_per_part: int) -> DataFrame:
-    numbered = with_position(keyed, "position", ["said"], within=["conversation"])
-    parts = numbered.groupBy("conversation", F.expr(f"position DIV {turns_per_part}").alias("part")).agg(_gathered())
-    participants = keyed.select("conversation", "said.speaker").where(F.col("speaker") != SYSTEM).distinct()
-    return lookup_join(parts, participants, ["conversation"], ["part"])
+def _in_parts(keyed: DataFrame, part_bytes: int) -> DataFrame:
+    """Give each turn its ``part``, counting one byte for its end, and repeat the first system turn in later parts."""
+    placed = with_offset(keyed, "offset", ["conversation", "said"], F.octet_length("said.text") + 1)
+    prompt = F.min(F.when(F.col("said.speaker") == SYSTEM, F.struct("offset", "said"))).alias("prompt")
+    openings = placed.groupBy("conversation").agg(F.min("offset").alias("start"), prompt)
+    joined = lookup_join(placed, openings, ["conversation"], ["offset"])
+    parts = joined.withColumn("part", F.expr(f"(offset - start) DIV {part_bytes}"))
+    later = parts.where(f"part > (prompt.offset - start) DIV {part_bytes}")
+    prompts = later.select("conversation", "prompt.said", "part").distinct()
+    return parts.select("conversation", "said", "part").union(prompts)
 
 
 def _render(turns: Column, assistant: Column) -> Column:
