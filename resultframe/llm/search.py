@@ -1,64 +1,60 @@
 """Exact top-k search by inner product, accumulated one term at a time.
 
-Candidates are cut into shards and queries into blocks, both by hash. A task inverts one shard into postings, and
-for each query of one block adds the weighted postings of its terms into a dense array of scores. The best of each
-shard are selected by partitioning that array, and Spark merges them. Nothing is broadcast, and no task holds more
-than a shard and a block, so the query set may grow with the table.
+The candidates stay where they are, and the queries pass over them in blocks of a fixed size. A task inverts one shard
+of its rows at a time into postings, and for each query adds the weighted postings of its terms into a dense array of
+scores. The best of each shard are selected by partitioning that array, and only those are shuffled to be merged.
 """
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resultframe.llm.batches import Batches, bounds_of, run_bounds, sorted_groups
-from resultframe.session import task_count
+from resultframe.llm.batches import Batches, bounds_of, run_bounds
+from resultframe.llm.rows import saved
+from resultframe.operators.positions import with_offset
 
 SHARD_COMPONENTS = 2**20
-BLOCK_COMPONENTS = 2**18
+BLOCK_COMPONENTS = 2**22
 _LARGEST_SCORE = 2**63 - 1
+_FOUND = "query_id long, key long, vec_id long, score long, beyond binary"
 
 
 def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int = 10, scale: int = 1024) -> DataFrame:
     """Each query's ``k`` best candidates, or all if fewer: query_id, rank from 1, vec_id and score.
 
     Both tables have vec_id and embedding; other columns are ignored. A component x weighs floor(scale * x), and
-    a shorter vector counts as padded with zeros. Scores are exact, and stop at the ends of the 64-bit range.
-    Ties go to the smaller vec_id. No row with the query's own vec_id is a candidate for it.
+    a shorter vector counts as padded with zeros. Ranks follow the exact scores, and only the score shown stops at
+    the ends of the 64-bit range. Ties go to the smaller vec_id. No row with the query's own vec_id is a candidate.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. A repeated candidate is
     listed once per row. A repeated query is answered once, and different vectors under one id each on their own.
+    If either table is empty there are no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_blocks = _n_parts(queries, BLOCK_COMPONENTS)
-    n_shards = max(_n_parts(candidates, SHARD_COMPONENTS), math.ceil(2 * n_cores / n_blocks))
-
-    def dealt(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        keyed = vectors.withColumn("key", F.xxhash64("vec_id", "embedding"))
-        placed = keyed.withColumn(own, F.pmod("key", F.lit(n_own)).cast("int"))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-
-    counted = candidates.groupBy("vec_id", "embedding").agg(F.least(F.count("*"), F.lit(k)).alias("copies"))
-    tiles = dealt(counted, "shard", n_shards, "block", n_blocks).unionByName(
-        dealt(queries, "block", n_blocks, "shard", n_shards), allowMissingColumns=True
-    )
-    tiles = tiles.repartition(task_count(queries.sparkSession), "shard", "block")
-    found = tiles.sortWithinPartitions("shard", "block", "vec_id").mapInArrow(
-        partial(_search_tiles, k, scale), "query_id long, key long, vec_id long, score long"
-    )
-
-    best_first = Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    # A query's key is the number of components before it, so a block is a range of keys.
+    placed = saved(with_offset(saved(_usable(queries).distinct()), "key", ["vec_id"], F.size("embedding") + 2))
+    last_key, shards = placed.agg(F.max("key")).first()[0] or 0, _usable(candidates)
+
+    def answers(first_key: int) -> DataFrame:
+        in_block = F.col("key").between(first_key, first_key + BLOCK_COMPONENTS - 1)
+        block = queries.sparkSession.sparkContext.broadcast(placed.where(in_block).toArrow().combine_chunks())
+        found = shards.mapInArrow(partial(_search_shards, block, SHARD_COMPONENTS, k, scale), _FOUND)
+        best_first = Window.partitionBy("key").orderBy(F.desc("score"), F.desc("beyond"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+        stored = saved(ranked.select("query_id", "rank", "vec_id", "score"))
+        block.destroy()
+        return stored
+
+    return reduce(DataFrame.union, map(answers, range(0, last_key + 1, BLOCK_COMPONENTS)))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -69,18 +65,17 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.col("vec_id").isNotNull() & F.forall("embedding", is_finite))
 
 
-def _n_parts(vectors: DataFrame, components_per_part: int) -> int:
-    ((n_components,),) = vectors.agg(F.sum(F.size("embedding") + 1)).collect()
-    return math.ceil((n_components or 1) / components_per_part)
+def _search_shards(block: Broadcast, shard_size: int, k: int, scale: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for shard in _shards(batches, shard_size):
+        for queries in filter(len, block.value.to_batches()):
+            yield _search_shard(queries, shard.sort_by("vec_id"), k, scale)
 
 
-def _search_tiles(k: int, scale: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in sorted_groups(batches, ["shard", "block"]):
-        for start, end in pairwise(bounds):
-            tile = rows.slice(start, end - start)
-            queries, shard = tile.filter(tile["copies"].is_null()), tile.filter(tile["copies"].is_valid())
-            if queries.num_rows and shard.num_rows:
-                yield _search_shard(queries, shard, k, scale)
+def _shards(batches: Batches, n_components: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        ends = np.cumsum(pc.list_value_length(batch["embedding"]).to_numpy() + 1)
+        for start, end in pairwise(run_bounds(ends // n_components)):
+            yield batch[start:end]
 
 
 def _search_shard(queries: pa.RecordBatch, shard: pa.RecordBatch, k: int, scale: int) -> pa.RecordBatch:
@@ -94,7 +89,7 @@ def _search_shard(queries: pa.RecordBatch, shard: pa.RecordBatch, k: int, scale:
     lists = (by_term[start:end] for start, end in pairwise(run_bounds(terms[by_term])))
     postings = {terms[entries[0]]: (rows[entries], weights[entries]) for entries in lists}
 
-    ids, copies, query_ids = shard["vec_id"].to_numpy(), shard["copies"].to_numpy(), queries["vec_id"].to_numpy()
+    ids, query_ids = shard["vec_id"].to_numpy(), queries["vec_id"].to_numpy()
     query_bounds = np.searchsorted(query_rows, np.arange(queries.num_rows + 1))
     best_rows, best_scores = [], []
     for query_id, (start, end) in zip(query_ids, pairwise(query_bounds)):
@@ -102,17 +97,27 @@ def _search_shard(queries: pa.RecordBatch, shard: pa.RecordBatch, k: int, scale:
         for term, weight in zip(query_terms[start:end], query_weights[start:end]):
             if term in postings:
                 np.add.at(scores, postings[term][0], weight * postings[term][1])
-        scores = scores.clip(-_LARGEST_SCORE - 1, _LARGEST_SCORE).astype(np.int64)
         others = np.flatnonzero(ids != query_id)
-        best = others[_select(scores[others], k)]
-        best_rows.append(np.repeat(best, copies[best]))
+        best_rows.append(others[_select(scores[others], k)])
         best_scores.append(scores[best_rows[-1]])
 
     asked = np.repeat(np.arange(queries.num_rows), list(map(len, best_rows)))
-    found = {"vec_id": ids[np.concatenate(best_rows)], "score": np.concatenate(best_scores)}
+    found = {"vec_id": ids[np.concatenate(best_rows)], **_sortable(np.concatenate(best_scores), scale)}
     return pa.record_batch({"query_id": query_ids[asked], "key": queries["key"].to_numpy()[asked], **found})
 
 
+def _sortable(scores: np.ndarray, scale: int) -> dict[str, pa.Array]:
+    """Scores within 64 bits, and for those at either end the exact value as bytes that sort in its order."""
+    shown = scores.clip(-_LARGEST_SCORE - 1, _LARGEST_SCORE).astype(np.int64)
+    if scores.dtype != object:
+        return {"score": shown, "beyond": pa.nulls(len(scores), pa.binary())}
+    # Room for the sum of 2**32 products of the largest doubles.
+    n_bytes = (2 * (1024 + scale.bit_length()) + 32) // 8 + 2
+    middle = 256**n_bytes // 2
+    exact = [(middle + score).to_bytes(n_bytes) if abs(score) >= _LARGEST_SCORE else None for score in scores]
+    return {"score": shown, "beyond": pa.array(exact, pa.binary())}
+
+
 def _entries(vectors: pa.Array, scale: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, term and value of every component whose weight is not zero."""
     values, lengths = vectors.flatten().to_numpy(), pc.list_value_length(vectors).to_numpy()
