@@ -2,7 +2,7 @@
 
 Everything is built-in Spark functions on one row at a time, so nothing is shuffled and no key can be hot.
 A null or empty text has no secrets and is returned as it is. Every row is scanned whole and on its own, whatever
-its other columns hold. Offsets count code points from 0, and ends are exclusive.
+its other columns hold, and an empty table gives no rows. Offsets count code points from 0, and ends are exclusive.
 """
 
 import math
@@ -15,6 +15,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resultframe.functions.literals import literal
 from resultframe.llm.expressions import computed_once, gaps_between, let, merge_spans, running, span, text_or_empty
 from resultframe.llm.rows import with_text
 
@@ -38,6 +39,7 @@ ALLOW_LIST = (
 
 # Entropy is summed in whole multiples of this fraction of a bit, so that long candidates gather no rounding error.
 _UNIT = 2**32
+_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -102,31 +104,46 @@ def secret_spans(
     return F.transform(F.sort_array(found), lambda one: span(one["start"], one["end"], kind=names[one["kind"]]))
 
 
-def peak_entropy(candidate: Column, characters: CharacterClass) -> Column:
+def peak_entropy(candidate: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits per character, of any window of a candidate that fills at least one.
 
     With counts c in a window of n, the entropy is log2(n) - sum(c log2 c) / n. Sliding by one character changes
-    two counts, so the sum is corrected by two table lookups. The window starts out full of a padding symbol, 0.
+    two counts, so the sum is corrected by two table lookups. The counts are bit fields of a few integers, and the
+    window starts out full of a padding symbol, 0. It slides no further once its entropy is above ``enough``.
     """
     n = characters.window
     masses = [round(count * math.log2(count or 1) * _UNIT) for count in range(n + 1)]
     gain = F.lit([more - less for less, more in pairwise(masses)]).cast("array<long>")
+    low_enough = (math.log2(n) - enough - 10**-_DECIMALS) * n * _UNIT
+
+    places = [divmod(symbol, 63 // n.bit_length()) for symbol in range(len(characters.alphabet) + 1)]
+    word_of = literal([word for word, _ in places], "array<int>")
+    unit_of = literal([1 << field * n.bit_length() for _, field in places], "array<long>")
 
     def state(counts: Column, mass: Column, least: Column) -> Column:
         return F.struct(counts.alias("counts"), mass.alias("mass"), least.alias("least"))
 
+    def count(counts: Column, symbol: Column) -> Column:
+        field = F.call_function("div", counts[word_of[symbol]], unit_of[symbol])
+        return field.bitwiseAND(2 ** n.bit_length() - 1).cast("int")
+
+    def unit(symbol: Column, word: Column) -> Column:
+        return F.when(word_of[symbol] == word, unit_of[symbol]).otherwise(0)
+
     def peak(symbols: Column) -> Column:
         def slide(before: Column, i: Column) -> Column:
             counts, entering, leaving = before["counts"], symbols[i], F.coalesce(F.get(symbols, i - n), F.lit(0))
-            change = F.when(entering == leaving, 0).otherwise(gain[counts[entering]] - gain[counts[leaving] - 1])
-            mass = before["mass"] + change
-            moved = F.transform(counts, lambda c, s: c + (s == entering).cast("int") - (s == leaving).cast("int"))
-            return state(moved, mass, F.when(i >= n - 1, F.least(before["least"], mass)))
+            change = gain[count(counts, entering)] - gain[count(counts, leaving) - 1]
+            mass = before["mass"] + F.when(entering == leaving, 0).otherwise(change)
+            moved = F.transform(counts, lambda fields, word: fields - unit(leaving, word) + unit(entering, word))
+            after = state(moved, mass, F.when(i >= n, F.least(before["least"], before["mass"])))
+            return F.when(before["least"] <= low_enough, before).otherwise(after)
 
-        padded = F.array_prepend(F.array_repeat(F.lit(0), len(characters.alphabet)), n)
+        padded = literal([n, *[0] * places[-1][0]], "array<long>")
         start = state(padded, F.lit(masses[n]).cast("long"), F.lit(None).cast("long"))
-        least = F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), start, slide)["least"]
-        return F.round(math.log2(n) - least / (n * _UNIT), 6)
+        steps = F.sequence(F.lit(0), F.size(symbols) - 1)
+        least = F.aggregate(steps, start, slide, lambda last: F.least(last["least"], last["mass"]))
+        return F.round(math.log2(n) - least / (n * _UNIT), _DECIMALS)
 
     return let(F.transform(F.split(candidate, ""), lambda char: F.instr(F.lit(characters.alphabet), char)), peak)
 
@@ -138,7 +155,8 @@ def _entropy_spans(text: Column, classes: Sequence[CharacterClass], allow_list:
     def of_class(characters: CharacterClass) -> Column:
         def is_secret(candidate: Column) -> Column:
             allowed = candidate.rlike("|".join(f"(?:{entry})" for entry in allow_list) or "(?!)")
-            return F.when(allowed, False).otherwise(peak_entropy(candidate, characters) >= characters.min_entropy)
+            peak = peak_entropy(candidate, characters, enough=characters.min_entropy)
+            return F.when(allowed, False).otherwise(peak >= characters.min_entropy)
 
         return _spans(text, _run_of(characters.alphabet, characters.window), "entropy", is_secret)
 
