@@ -6,7 +6,8 @@ last, and gives the place in the stream at which each writing task's segments st
 """
 
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate, pairwise
 from typing import Self
@@ -22,10 +23,13 @@ from pyspark.sql.types import StructType
 from resultframe.llm.batches import Batches, bounds_of, run_bounds
 from resultframe.llm.direct_codes import LEVEL_TYPE, access, decode, encode
 from resultframe.llm.expressions import text_or_empty
+from resultframe.llm.rows import saved
 from resultframe.llm.tokens import encodable, encode_batches, share_tokenizer
+from resultframe.operators.joins import sized_for_join
 from resultframe.session import local_frame
 
 SEGMENT_TOKENS = 2**18
+_MOST_RANGES = 256
 _SEGMENTS = (
     f"shard int, offset long, n_tokens long, doc_ids array<long>, lengths array<long>, levels array<{LEVEL_TYPE}>"
 )
@@ -51,6 +55,7 @@ class TokenStore:
 
         A null text is empty, and so one id long. Null ids come last, rows that share an id are ordered by the
         CRC-32 of their texts and then by text, and repeated rows are each stored. Other columns are ignored.
+        An empty table gives a store without documents or positions.
         """
         order = [F.asc_nulls_last("doc_id"), F.col("tie")]
         ordered = docs.select("doc_id", "text", F.crc32(text_or_empty()).alias("tie")).repartitionByRange(*order)
@@ -73,18 +78,34 @@ class TokenStore:
         return self._segments().mapInArrow(partial(_decode_segments, with_ids), schema)
 
     def tokens_at(self, positions: DataFrame) -> DataFrame:
-        """The ``token_id`` at each distinct ``position`` that lies in the stream, without decoding its neighbours."""
-        cells = F.expr(f"sequence(start DIV {SEGMENT_TOKENS}, (start + n_tokens - 1) DIV {SEGMENT_TOKENS})")
-        segments = self._segments().select("start", "n_tokens", "levels", F.explode(cells).alias("cell"))
-        wanted = positions.groupBy(F.expr(f"position DIV {SEGMENT_TOKENS}").alias("cell")).agg(
-            F.collect_set(F.col("position").cast("long")).alias("positions")
-        )
-        return segments.join(wanted, "cell").mapInArrow(_access_segments, "position long, token_id long")
+        """The ``token_id`` at each distinct ``position`` that lies in the stream, without decoding its neighbours.
 
-    def _segments(self) -> DataFrame:
+        Only the files of the shards that hold them are opened, unless they are scattered over very many segments.
+        """
+        cell = F.expr(f"position DIV {SEGMENT_TOKENS}").alias("cell")
+        wanted = saved(positions.groupBy(cell).agg(F.collect_set(F.col("position").cast("long")).alias("positions")))
+        ranges = wanted.where("cell IS NOT NULL").select(F.array_min("positions"), F.array_max("positions"))
+        found = ranges.take(_MOST_RANGES + 1)
+        nearby = self._segments(self._holding(found) if len(found) <= _MOST_RANGES else "true")
+        cells = F.expr(f"sequence(start DIV {SEGMENT_TOKENS}, (start + n_tokens - 1) DIV {SEGMENT_TOKENS})")
+        segments = nearby.select("start", "n_tokens", "levels", F.explode(cells).alias("cell"))
+        asked = segments.join(sized_for_join(wanted), "cell")
+        return asked.mapInArrow(_access_segments, "position long, token_id long")
+
+    def _holding(self, ranges: Sequence[tuple[int, int]]) -> str:
+        """A condition on files, shards and offsets that the segments meet which hold these ranges of positions."""
+        shards, tests, names = sorted(self._read("shards", _SHARDS).collect()), [], set()
+        starts = [start for _, start in shards]
+        for first, last in ranges:
+            for shard, start in shards[max(bisect_right(starts, first) - 1, 0) : bisect_right(starts, last)]:
+                tests.append(f"shard = {shard} AND offset <= {last - start} AND offset + n_tokens > {first - start}")
+                names.add(f"part-{shard:05d}-")
+        return f"_metadata.file_name RLIKE '^({'|'.join(sorted(names))})' AND ({' OR '.join(tests) or 'false'})"
+
+    def _segments(self, condition: str = "true") -> DataFrame:
         # There is one shard per writing task.
         shards = F.broadcast(self._read("shards", _SHARDS))
-        placed = self._read("segments", _SEGMENTS).join(shards, "shard")
+        placed = self._read("segments", _SEGMENTS).where(condition).join(shards, "shard")
         return placed.withColumn("start", F.col("shard_start") + F.col("offset"))
 
     def _read(self, name: str, schema: str) -> DataFrame:

@@ -41,6 +41,11 @@ def test_the_stored_stream_can_be_read_whole_or_at_any_position(spark, tmp_path,
     assert [token for row in rows_of(store.documents().orderBy("start")) for token in row["ids"]] == stream
     positions = spark.range(-7, len(stream) + 900, 7).toDF("position")
     assert sorted(store.tokens_at(positions.union(positions)).collect()) == list(enumerate(stream))[::7]
+    one = store.tokens_at(spark.range(len(stream) - 1, len(stream)).toDF("position"))
+    *others, _ = sorted(tmp_path.glob("segments/part-*"))
+    for path in others:
+        path.write_bytes(b"damaged on purpose, so that opening it would fail")
+    assert others and one.collect() == [(len(stream) - 1, stream[-1])]
     with pytest.raises(AnalysisException, match="already exists"):
         store.write(corpora.frame(spark, rows))
 
