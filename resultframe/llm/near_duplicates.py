@@ -6,10 +6,11 @@
 3. Only the texts of a neighbourhood are brought together, once, to confirm its close pairs on their full sets.
 4. The confirmed links are closed into components.
 
-Buckets and neighbourhoods of any size are worked through in tiles, and none is cut short.
+Buckets and neighbourhoods of any size are worked through in tiles, and none is cut short. Large ones whose members
+are alike but not linked are divided by an exact filter on their rarest shingles or values (see ``prefixes``).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from functools import partial
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from resultframe.llm.batches import Batches, text_slices
 from resultframe.llm.expressions import fingerprint, text_or_empty
 from resultframe.llm.minhash import SignatureIndex, shingle_sets
+from resultframe.llm.prefixes import possible_links
 from resultframe.llm.rows import repeat_rows, saved
 from resultframe.llm.ties import rank_ties
 from resultframe.llm.tiles import component_roots, spanning_links
@@ -42,6 +44,7 @@ class NearDuplicates:
 
     Texts are used whole. One that is null or has no words is linked with nothing. Every row is a document, so
     repeated rows are copies of each other, and rows that merely share an id are not. A null id ranks after all others.
+    Other columns may have any name, and an empty table gives no rows.
     """
 
     def __init__(
@@ -56,8 +59,10 @@ class NearDuplicates:
 
         nodes = _distinct_sets(self._sketches)
         neighbours = _members(_signature_links(nodes, index)).join(nodes, "node")
-        confirm = partial(_confirmed_roots, index, shingle_words, Fraction(similarity).limit_denominator(10**6))
-        components = _members(spanning_links(_with_texts(neighbours, texts), confirm))
+        threshold = Fraction(similarity).limit_denominator(10**6)
+        confirm = partial(_confirmed_roots, index, shingle_words, threshold)
+        regroup = partial(_regrouped, partial(_shingle_rows, shingle_words), threshold)
+        components = _members(spanning_links(_with_texts(neighbours, texts), confirm, regroup))
         self._keepers = _keepers(nodes, components)
 
     def groups(self) -> DataFrame:
@@ -88,7 +93,10 @@ def _signature_links(nodes: DataFrame, index: SignatureIndex) -> DataFrame:
     keys = signatures.mapInArrow(partial(_index_keys, index), "key long, node long")
     buckets = rank_ties(keys, ["key"], ["node"]).selectExpr("node", "rank AS group", "ties AS n_members")
     members = buckets.join(signatures, "node").withColumn("n_blocks", F.ceil(F.col("n_members") / BLOCK_NODES))
-    return spanning_links(members, partial(_signature_roots, index))
+    # As sets of placed values, signatures at the greatest distance have this Jaccard similarity.
+    similarity = Fraction(index.n_values - index.max_distance, index.n_values + index.max_distance)
+    regroup = partial(_regrouped, partial(_value_rows, index), similarity)
+    return spanning_links(members, partial(_signature_roots, index), regroup)
 
 
 def _members(links: DataFrame) -> DataFrame:
@@ -98,16 +106,26 @@ def _members(links: DataFrame) -> DataFrame:
 
 
 def _with_texts(neighbours: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give each member of a neighbourhood one of its texts, and the number of blocks that keeps a tile small."""
-    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("n_shingles") / BLOCK_SHINGLES))
-    sizes = neighbours.groupBy("group").agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
-    sizes = sizes.withColumn("n_blocks", F.least("n_blocks", F.ceil(F.col("n_members") / 2)))
-    members = neighbours.select("group", "node", "signature", "first.row_key")
-    members = saved(lookup_join(members, sizes, ["group"], ["node"]))
+    """Give each member of a neighbourhood one of its texts."""
+    members = _with_blocks(neighbours.selectExpr("group", "node", "n_shingles AS size", "signature", "first.row_key"))
     found = texts.join(sized_for_join(members), "row_key").drop("doc_id", "row_key")
     return saved(found.dropDuplicates(["node"]))
 
 
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Replace each member's ``size`` by its group's n_members and the number of blocks that keeps a tile small."""
+    n_blocks = F.ceil(F.greatest(F.count("*") / BLOCK_NODES, F.sum("size") / BLOCK_SHINGLES))
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_members"), n_blocks.alias("n_blocks"))
+    sizes = sizes.withColumn("n_blocks", F.least("n_blocks", F.ceil(F.col("n_members") / 2)))
+    return saved(lookup_join(members.drop("size"), sizes, ["group"], ["node"]))
+
+
+def _regrouped(list_elements: Callable, similarity: Fraction, crowd: DataFrame) -> DataFrame:
+    elements = saved(crowd.mapInArrow(list_elements, "node long, size long, element long"))
+    groups = _members(possible_links(elements, similarity)).join(elements.select("node", "size").distinct(), "node")
+    return saved(crowd.join(sized_for_join(_with_blocks(groups)), "node"))
+
+
 def _keepers(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """For each shingle set, the first document of its component."""
     grouped = nodes.join(components, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -138,6 +156,21 @@ def _index_keys(index: SignatureIndex, batches: Batches) -> Iterator[pa.RecordBa
             yield pa.record_batch({"key": keys.ravel(), "node": np.repeat(some["node"].to_numpy(), keys.shape[1])})
 
 
+def _shingle_rows(shingle_words: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, _SLICE_BYTES):
+        yield _element_rows(batch["node"], shingle_sets(batch["text"], shingle_words))
+
+
+def _value_rows(index: SignatureIndex, batches: Batches) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield _element_rows(batch["node"], list(index.parse(batch["signature"]) + (np.arange(index.n_values) << 16)))
+
+
+def _element_rows(nodes: pa.Array, sets: list[np.ndarray]) -> pa.RecordBatch:
+    sizes, elements = np.array(list(map(len, sets))), np.concatenate(sets).view(np.int64)
+    return pa.record_batch({"node": nodes.to_numpy().repeat(sizes), "size": sizes.repeat(sizes), "element": elements})
+
+
 def _signature_roots(index: SignatureIndex, tile: pa.RecordBatch) -> np.ndarray:
     return component_roots(index.near(index.parse(tile["signature"])))
 

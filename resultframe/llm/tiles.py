@@ -2,7 +2,8 @@
 
 A group is cut into blocks, and a few pivots join every block. Members that reach the same pivot are settled: they
 are connected, and need no test among each other. Only the rest are then tested against all, two blocks at a time.
-A group of near copies thus takes linear work, and still no link between different components is missed.
+A group of near copies thus takes linear work, and still no link between different components is missed. Groups with
+so many loose members that this would not be linear, such as the pages of one template, are first divided further.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,33 +22,25 @@ from resultframe.operators.picking import last_per
 from resultframe.session import task_count
 
 PIVOTS = 12
+MOST_LOOSE_BLOCKS = 2
 _BATCHES_PER_FOREST = 100
 
 # Takes the rows of one tile, and gives for each the place of the first row of its component.
 FindRoots = Callable[[pa.RecordBatch], np.ndarray]
+# Takes distinct nodes without a group, and gives them as members of new groups that part no linked pair.
+Regroup = Callable[[DataFrame], DataFrame]
 
 
-def spanning_links(members: DataFrame, find_roots: FindRoots) -> DataFrame:
+def spanning_links(members: DataFrame, find_roots: FindRoots, regroup: Regroup) -> DataFrame:
     """Edges from ``node`` to a lower ``parent`` that connect whatever the links inside the groups connect.
 
     ``members`` has the long columns group and node, its group's n_members and n_blocks, and what the test needs.
     """
-    n_blocks = F.col("n_blocks")
-    blocks = F.when(_is_pivot(), F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block_among(n_blocks)))
-    roots = _roots_in_tiles(members, blocks, find_roots)
-
-    in_split_groups = roots.where(n_blocks > 1).select("group", "root", "node", "n_members").distinct()
-    sizes = in_split_groups.groupBy("group", "root", "n_members").agg(F.count("*").alias("n_settled"))
-    largest = saved(last_per(sizes, ["group"], ["n_settled", "root"]).where("n_settled < n_members").drop("n_members"))
-    if not largest.isEmpty():
-        settled = in_split_groups.select("group", "root", "node", F.lit(True).alias("is_settled"))
-        unfinished = members.join(sized_for_join(largest), "group").join(settled, ["group", "root", "node"], "left")
-        roots = roots.union(_roots_in_tiles(unfinished, _pairs_of_blocks(), find_roots))
-
     # A node is linked once in each of its groups. Where all its links meet, nearly all prove redundant.
     # They are sorted in full, so that a task that is run again keeps the same ones.
-    links = roots.where("node != root").select("node", "root").distinct().repartition("node")
-    return links.sortWithinPartitions("node", "root").mapInArrow(_thin_links, "node long, parent long")
+    links = _roots(members, find_roots, regroup).where("node != root").select("node", "root").distinct()
+    ordered = links.repartition("node").sortWithinPartitions("node", "root")
+    return ordered.mapInArrow(_thin_links, "node long, parent long")
 
 
 def component_roots(near: np.ndarray, confirm: Callable[[int, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
@@ -69,6 +62,26 @@ def component_roots(near: np.ndarray, confirm: Callable[[int, np.ndarray], np.nd
     return roots
 
 
+def _roots(members: DataFrame, find_roots: FindRoots, regroup: Regroup | None) -> DataFrame:
+    n_blocks = F.col("n_blocks")
+    blocks = F.when(_is_pivot(), F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(_block_among(n_blocks)))
+    roots = _roots_in_tiles(members, blocks, find_roots)
+
+    in_split_groups = roots.where(n_blocks > 1).distinct()
+    sizes = in_split_groups.groupBy("group", "root", "n_members", "n_blocks").agg(F.count("*").alias("n_settled"))
+    has_many_loose = F.expr(f"n_blocks * (n_members - n_settled) > {MOST_LOOSE_BLOCKS} * n_members")
+    largest = last_per(sizes, ["group"], ["n_settled", "root"]).where("n_settled < n_members")
+    largest = saved(largest.select("group", "root", "n_settled", (has_many_loose & bool(regroup)).alias("is_crowd")))
+    if not (crowds := largest.where("is_crowd")).isEmpty():
+        crowd = members.join(sized_for_join(crowds), "group", "semi").drop("group", "n_members", "n_blocks")
+        roots = roots.union(_roots(regroup(saved(crowd.dropDuplicates(["node"]))), find_roots, regroup=None))
+    if not (others := largest.where("NOT is_crowd")).isEmpty():
+        settled = in_split_groups.select("group", "root", "node", F.lit(True).alias("is_settled"))
+        unfinished = members.join(sized_for_join(others), "group").join(settled, ["group", "root", "node"], "left")
+        roots = roots.union(_roots_in_tiles(unfinished, _pairs_of_blocks(), find_roots))
+    return roots
+
+
 def _is_pivot() -> Column:
     return F.pmod(F.xxhash64("node", F.lit("pivot")), F.col("n_members")) < PIVOTS
 

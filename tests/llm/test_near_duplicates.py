@@ -3,8 +3,9 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from resultframe.llm import queries
+from resultframe.llm import near_duplicates, queries, tiles
 from resultframe.llm.minhash import SignatureIndex, shingle_sets
 from resultframe.llm.near_duplicates import NearDuplicates
 from tests.llm import corpora, plain
@@ -38,6 +39,36 @@ def test_chains_hold_at_exactly_the_threshold_and_one_row_of_each_group_stays(sp
     assert_same_rows(found.representatives(), rows_of(corpora.frame(spark, [rows[0], *rows[30:]])))
 
 
+def templated(number: int, n_own_words: int) -> str:
+    return " ".join([*(f"template{n}" for n in range(103)), *(f"page{number}-{n}" for n in range(n_own_words))])
+
+
+@pytest.mark.parametrize(("n_own_words", "payload", "most_per_page"), [(20, "text", 2), (150, "signature", 12)])
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch, n_own_words, payload, most_per_page):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 32 if payload == "text" else 4)
+    monkeypatch.setattr(tiles, "PIVOTS", 12 if payload == "text" else 1)
+    sent, roots_in_tiles = [], tiles._roots_in_tiles
+
+    def counted(members, own_tiles, find_roots):
+        if payload in members.columns:
+            sent.append(members.select(F.explode(own_tiles)).count())
+        return roots_in_tiles(members, own_tiles, find_roots)
+
+    monkeypatch.setattr(tiles, "_roots_in_tiles", counted)
+    pages = [templated(number, n_own_words) for number in range(1_000)]
+    docs = corpora.frame(spark, corpora.documents(*pages, *(f"{page} more" for page in pages[:10])))
+    linked = NearDuplicates(docs, shingle_words=4).groups().where("NOT kept").select("doc_id", "component_id")
+    assert sorted(linked.collect()) == [(1_000 + number, number) for number in range(10)]
+    assert sum(sent) <= most_per_page * len(pages)
+
+
+def test_dividing_a_crowd_loses_no_link_at_the_threshold(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
+    # With 100 shingles in common, two pages are linked if they have at most 25 words of their own between them.
+    rows = corpora.documents(templated(0, 6), *(templated(number, 19 + number % 9) for number in range(1, 120)))
+    assert_same_rows(NearDuplicates(corpora.frame(spark, rows), shingle_words=4).groups(), plain_groups(rows, 4))
+
+
 @pytest.mark.parametrize("index", [SignatureIndex(), SignatureIndex(6, 8, 2, bits=2), SignatureIndex(9, 3, 0, bits=8)])
 def test_signatures_within_the_distance_always_share_a_key(index):
     chance = np.random.default_rng(0)
