@@ -3,15 +3,17 @@
 The passages of a document are its whole text and each paragraph, line and sentence, so a notice is found however
 much surrounds it. The templates become part of the plan, and the scan is built-in Spark functions without a shuffle.
 
-A null or empty text has no licences. Every row is scanned whole and on its own, whatever its other columns hold.
+A null or empty text has no licences. Every row is scanned whole and on its own, whatever its other columns hold,
+and an empty table gives no rows.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resultframe.functions.literals import literal
 from resultframe.llm.expressions import computed_once, let, text_or_empty
 from resultframe.llm.license_templates import TEMPLATES
 
@@ -24,11 +26,12 @@ _TEMPLATE_TYPE = "array<struct<license:string,bigrams:array<bigint>>>"
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.85
 ) -> DataFrame:
-    """Add ``licenses``, an array of (dice, n_bigrams, license, passage), in place of any column of that name.
+    """Add ``licenses``, an array of (n_shared, dice, license, passage), in place of any column of that name.
 
     ``templates`` are (licence, wording) pairs. A passage counts for its closest template if that reaches
-    ``min_dice``, and each licence is listed once with its closest passage, best first. Ties go to the longer
-    template and then to the later name.
+    ``min_dice``. Each licence is listed once, those that share the most bigrams with a passage first, so a short
+    notice never comes before a whole licence. Ties go to the later name. A text that as a whole is one licence
+    lists only that, and not those that it quotes.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -36,7 +39,7 @@ def scan_licenses(
     wordings = docs.sparkSession.tvf.inline(F.from_json(F.lit(listed), _WORDING_TYPE))
     prepared = wordings.select("license", word_bigrams(text_or_empty()).alias("bigrams")).collect()
     catalogue = F.from_json(F.lit(json.dumps([row.asDict() for row in prepared])), _TEMPLATE_TYPE)
-    vocabulary = sorted({bigram for row in prepared for bigram in row.bigrams})
+    may_be_known = _membership({bigram for row in prepared for bigram in row.bigrams})
 
     def may_reach(size: Column, other_size: Column) -> Column:
         """Two sets share at most the smaller one, which bounds their coefficient by their sizes alone."""
@@ -44,24 +47,29 @@ def scan_licenses(
 
     def closest(passage: Column, size: Column, known: Column) -> Column:
         def scored(template: Column) -> Column:
-            n_bigrams = F.size(template["bigrams"])
-            dice = 2 * F.size(F.array_intersect(known, template["bigrams"])) / (size + n_bigrams)
-            fields = {"dice": dice, "n_bigrams": n_bigrams, "license": template["license"], "passage": passage}
-            return F.struct(*(value.alias(name) for name, value in fields.items()))
+            def ranked(n_shared: Column) -> Column:
+                dice = 2 * n_shared / (size + F.size(template["bigrams"]))
+                return F.struct(dice.alias("dice"), n_shared.alias("n_shared"), template["license"].alias("license"))
+
+            return let(F.size(F.array_intersect(known, template["bigrams"])), ranked)
+
+        def described(best: Column) -> Column:
+            fields = (best[name].alias(name) for name in ("n_shared", "dice", "license"))
+            return F.struct(*fields, passage.alias("passage"))
 
         candidates = F.filter(catalogue, lambda template: may_reach(size, F.size(template["bigrams"])))
-        return F.when(may_reach(size, F.size(known)), F.array_max(F.transform(candidates, scored)))
+        return F.when(may_reach(size, F.size(known)), let(F.array_max(F.transform(candidates, scored)), described))
 
     def match(passage: Column) -> Column:
         def with_bigrams(bigrams: Column) -> Column:
-            in_any_template = F.filter(bigrams, lambda bigram: bigram.isin(vocabulary))
-            return let(in_any_template, lambda known: closest(passage, F.size(bigrams), known))
+            return let(F.filter(bigrams, may_be_known), lambda known: closest(passage, F.size(bigrams), known))
 
         return let(word_bigrams(passage), with_bigrams)
 
     def best_per_license(ranked: Column) -> Column:
-        names = ranked["license"]
-        return F.transform(F.array_distinct(names), lambda name: ranked[F.array_position(names, name) - 1])
+        names, whole = ranked["license"], F.filter(ranked, lambda found: found["passage"] == text_or_empty())
+        each_once = F.transform(F.array_distinct(names), lambda name: ranked[F.array_position(names, name) - 1])
+        return F.when(F.size(whole) > 0, whole).otherwise(each_once)
 
     matches = F.filter(F.transform(_passages(text_or_empty()), match), lambda found: found["dice"] >= min_dice)
     return docs.withColumn("licenses", computed_once(let(F.sort_array(matches, asc=False), best_per_license)))
@@ -78,5 +86,19 @@ def word_bigrams(text: Column) -> Column:
     return let(F.regexp_extract_all(normalised, F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
 
 
+def _membership(hashes: set[int]) -> Callable[[Column], Column]:
+    """A test that all of ``hashes`` pass and few others do, by a bitmap with eight bits for each."""
+    words = [0] * (len(hashes) // 4 + 1)
+    for value in hashes:
+        words[(value >> 5) % len(words)] |= 1 << (value & 31)
+    bitmap = literal(words, "array<bigint>")
+
+    def is_marked(value: Column) -> Column:
+        word = bitmap[F.pmod(F.shiftright(value, 5), F.lit(len(words))).cast("int")]
+        return F.bit_get(word, value.bitwiseAND(31).cast("int")) == 1
+
+    return is_marked
+
+
 def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS)))
