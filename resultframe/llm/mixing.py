@@ -31,7 +31,8 @@ class Mixture:
     size, and the excess is shared among the others. ``size`` is by default a text's number of words.
 
     A null source is a source of its own. A document of size 0, as with a null text, is never taken. Repeated rows and
-    null ids count like any other document. The choice depends only on the rows and the ``seed``.
+    null ids count like any other document. The choice depends only on the rows and the ``seed``. Other columns
+    are kept whatever their names, and an empty table gives no rows.
     """
 
     def __init__(

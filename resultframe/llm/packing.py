@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from resultframe.llm.batches import Batches, ranges
 from resultframe.llm.rows import saved
 from resultframe.llm.tokens import encodable, encode_batches, share_tokenizer
+from resultframe.operators.joins import sized_for_join
 from resultframe.operators.positions import with_position
 from resultframe.session import local_frame
 
@@ -32,7 +33,8 @@ class Packing:
 
     A document is the ids of its whole text, null as empty, and then ``end_id``. Only one longer than the capacity is
     cut: into full pieces, after a first that holds the remainder. Every row is packed, also when it is repeated or
-    has a null doc_id. Pieces of equal length are placed in the order of doc_id. Other columns are ignored.
+    has a null doc_id. Pieces of equal length are placed in the order of doc_id. Other columns are ignored, and an
+    empty table gives no pieces and no sequences.
     """
 
     def __init__(self, docs: DataFrame, capacity: int = 2048, tokenizer_file: str | None = None, end_id: int = 0):
@@ -49,11 +51,14 @@ class Packing:
 
     def sequences(self) -> DataFrame:
         """One row per sequence: its ``ids`` as 32-bit little-endian integers, and its pieces' doc_ids and lengths."""
-        placed = self._placed.join(self._pieces.select("piece_id", "ids"), "piece_id")
+        places = saved(self._placed.select("piece_id", "sequence_id", "offset"))
+        placed = self._pieces.join(sized_for_join(places), "piece_id")
         contents = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
         ids = F.aggregate(F.col("pieces.ids"), F.lit(b""), lambda before, more: F.concat(before, more))
         return (
-            placed.groupBy("sequence_id")
+            placed.select("sequence_id", "offset", "doc_id", "length", "ids")
+            .repartition("sequence_id")
+            .groupBy("sequence_id")
             .agg(contents.alias("pieces"))
             .select("sequence_id", ids, "pieces.doc_id", "pieces.length")
             .toDF("sequence_id", "ids", "doc_ids", "lengths")

@@ -60,7 +60,7 @@ STRICT = Policy("3", (*STANDARD.rules, "short_lines", "too_many_words"))
 
 
 def rule_ledger(docs: DataFrame) -> DataFrame:
-    """For each document its ``doc_id``, its measurements and the bitmask ``failures``."""
+    """For each document its ``doc_id``, its measurements and the bitmask ``failures``. No documents, no rows."""
     return _ledger(docs, F.col("doc_id"))
 
 
@@ -92,7 +92,7 @@ def ablations(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     """For each rule of ``policy``: the documents that fail it, and those and their words kept if it were dropped.
 
     ``always_with`` is the mask of the other rules that every one of its failures fails too, which make it redundant.
-    The ledger is first reduced to one row per combination of bits.
+    The ledger is first reduced to one row per combination of bits. An empty ledger gives zeros.
     """
     combinations = ledger.groupBy(policy.violations().alias("bits")).agg(
         F.count("*").alias("n_docs"), F.sum("n_words").alias("n_words")

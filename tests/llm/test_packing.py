@@ -1,6 +1,6 @@
 import math
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -40,14 +40,44 @@ def test_the_query_packs_every_piece_into_nearly_the_fewest_sequences(spark, cor
     assert n_sequences <= 1.002 * fewest + 1
 
 
-def test_sequences_hold_the_ids_of_their_pieces(spark):
-    rows = corpora.odd_documents()
+def assert_sequences_hold(sequences: list[dict], rows: list[dict], capacity: int = 2048) -> None:
     found = Counter()
-    for sequence in rows_of(Packing(corpora.frame(spark, rows), capacity=100).sequences()):
+    for sequence in sequences:
         ids, bounds = np.frombuffer(sequence["ids"], "<u4").tolist(), list(accumulate(sequence["lengths"], initial=0))
-        assert len(ids) == bounds[-1] <= 100
+        assert len(ids) == bounds[-1] <= capacity
         found.update(zip(sequence["doc_ids"], (plain.crc32(ids[start:end]) for start, end in pairwise(bounds))))
-    assert found == Counter((piece["doc_id"], piece["ids_crc32"]) for piece in plain_pieces(rows, 100))
+    assert found == Counter((piece["doc_id"], piece["ids_crc32"]) for piece in plain_pieces(rows, capacity))
+
+
+def test_sequences_hold_the_ids_of_their_pieces(spark):
+    rows = corpora.odd_documents()
+    assert_sequences_hold(rows_of(Packing(corpora.frame(spark, rows), capacity=100).sequences()), rows, 100)
+
+
+def bins_piece_by_piece(lengths: list[int], capacity: int) -> list[list[int]]:
+    unpacked, bins = list(lengths), []
+    while unpacked:
+        packed = []
+        while True:
+            for length in sorted(unpacked, reverse=True):
+                if sum(packed) + length <= capacity:
+                    packed.append(unpacked.pop(unpacked.index(length)))
+            room = capacity - sum(packed) + min(packed)
+            pairs = [pair for pair in combinations(unpacked, 2) if min(packed) < sum(pair) <= room]
+            if not pairs:
+                break
+            unpacked.append(packed.pop(packed.index(min(packed))))
+            tightest = max(pairs, key=lambda pair: (sum(pair), min(pair)))
+            packed += [unpacked.pop(unpacked.index(length)) for length in tightest]
+        bins.append(sorted(packed))
+    return bins
+
+
+@settings(deadline=None, derandomize=True)
+@given(st.sets(st.integers(1, 90)))
+def test_distinct_lengths_are_planned_as_they_are_piece_by_piece(lengths):
+    planned = [sorted(packed.elements()) for packed, n in best_two_fit(Counter(lengths), 90) for _ in range(n)]
+    assert planned == bins_piece_by_piece(lengths, 90)
 
 
 def test_two_pieces_replace_the_smallest_where_greedy_filling_needs_another_bin():
