@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the last return the
-columns of their input. The operators' docstrings say what happens to null, empty and repeated rows.
+columns of their input, extra ones of any name included; the last ignores those. An empty table gives an empty one at
+every stage. The operators' docstrings say what happens to null, empty and repeated rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from resultframe.llm.quality import keep_accepted
 from resultframe.llm.rows import saved
 from resultframe.llm.secret_scan import redact_secrets
 from resultframe.llm.tables import read_corpus
+from resultframe.storage.scratch import output_folder
+from resultframe.storage.table_set import TableSet
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row, repeats included, in sequences of 2048 tokens. Returns one row per piece."""
-    return Packing(docs, capacity=2048).placements()
+    """Place every row, repeats included, in sequences of 2048 tokens. Returns one row per sequence, with its ids."""
+    return Packing(docs, capacity=2048).sequences()
 
 
 STAGES = [
@@ -49,9 +52,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a folder's documents, writing each result as Parquet for the next to read."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+    """Apply all stages to a folder's documents, writing each result as Parquet for the next to read.
+
+    The last replaces the table ``sequences`` at ``out``, where it outlasts the application.
+    """
+    docs, (*earlier, (_, last)) = read_corpus(spark, sf_dir), STAGES
+    for _, stage in earlier:
         docs = saved(stage(spark, docs, sf_dir))
-    return docs
+    output = TableSet(spark, output_folder(spark, out))
+    return output.publish({"sequences": last(spark, docs, sf_dir)}, compression="zstd").read("sequences")
