@@ -73,13 +73,16 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses, and a digest of what it keeps, when all repeats of 400 bytes or more are removed."""
+    """What each document loses, where, and the text that it keeps when all repeats of 400 bytes or more are removed."""
     return find_repeats(read_corpus(spark, data_dir), min_bytes=400).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.size("spans") > 0).alias("has_repeats"),
+        "spans",
+        "text",
     )
 
 

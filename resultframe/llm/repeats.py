@@ -34,19 +34,24 @@ _POSITION = ["text_key", "index"]
 def find_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     """For each row: doc_id, n_bytes, the maximal repeated (start, end) ``spans``, and the ``kept`` bytes between them.
 
+    ``text`` is what is kept as valid UTF-8, that is without the remains of a character that a span cuts through.
     A byte of a UTF-8 text is repeated if it lies in ``min_bytes`` bytes that also start anywhere else, in the same
     text or another. All occurrences count, the first too. A null text is empty. Every row is a text of its own
-    whatever its id, so a repeated row is wholly repeated. Other columns are ignored.
+    whatever its id, so a repeated row is wholly repeated. Other columns are ignored, and an empty table gives no rows.
     """
     marked = _with_spans(docs.select("doc_id", "text"), min_bytes).select("row.*", "spans")
     n_bytes = F.octet_length(text_or_empty()).cast("long")
     kept = let(text_or_empty().cast("binary"), lambda data: _joined(data, gaps_between(F.col("spans"), F.length(data))))
-    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.cast("binary").alias("kept"))
+    text = _without_spans(F.col("text")).alias("text")
+    return marked.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.cast("binary").alias("kept"), text)
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
-    """``docs`` without the spans of ``find_repeats``, and without what is left of a character that one cuts through."""
+    """``docs`` with the ``text`` of ``find_repeats``. All rows and other columns stay, and so does a null text."""
+    return with_text(_with_spans(docs, min_bytes), _without_spans(F.col("row.text")))
 
+
+def _without_spans(text: Column) -> Column:
     def remaining(data: Column) -> Column:
         def is_inside_character(place: Column) -> Column:
             return F.substring(data, place + 1, 1).between(F.lit(b"\x80"), F.lit(b"\xbf"))
@@ -58,9 +63,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         gaps = gaps_between(F.col("spans"), F.length(data))
         return _joined(data, F.transform(gaps, lambda gap: span(boundary(gap["start"], 1), boundary(gap["end"], -1))))
 
-    text = F.col("row.text")
-    shortened = F.when(F.size("spans") > 0, let(text.cast("binary"), remaining)).otherwise(text)
-    return with_text(_with_spans(docs, min_bytes), shortened)
+    return F.when(F.size("spans") > 0, let(text.cast("binary"), remaining)).otherwise(text)
 
 
 def _joined(data: Column, gaps: Column) -> Column:
