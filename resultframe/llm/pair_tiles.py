@@ -30,7 +30,7 @@ Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 def frequent_pairs(runs: DataFrame, n_ids: int, min_count: int) -> DataFrame:
     """The pairs (left, right) that are neighbours n >= ``min_count`` times in the arrays ``ids``, where 0 is a gap.
 
-    Each has its ``key`` of ``pair_keys``. ``n_ids``, at least the number of ids, sizes the shards so that each fits a task's memory.
+    Each has its ``key`` of ``pair_keys``. ``n_ids``, at least the number of ids, sizes the shards to fit a task.
     """
     n_shards = max(4 * task_count(runs.sparkSession), math.ceil(n_ids / PAIRS_PER_SHARD))
     lists = ", ".join(f"{name} array<long>" for name in _COLUMNS)

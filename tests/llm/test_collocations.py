@@ -40,7 +40,8 @@ def by_brute_force(rows, per_language=2000, min_count=100, max_words=5, nested_p
 
 def odd_rows():
     chance = random.Random(1)
-    bits = ["a ", "A ", "b\t", "É ", "é  ", "😀 ", "\uffff ", "c\u00a0", "x" * 40 + " ", "New York ", *".,;:!?\n\x0b\x0c\r"]
+    bits = ["a ", "A ", "b\t", "É ", "é  ", "😀 ", "\uffff ", "c\u00a0", "x" * 40 + " ", "New York "]
+    bits += ".,;:!?\n\x0b\x0c\r"
     texts = ["".join(chance.choices(bits, [9] * 10 + [1] * 10, k=chance.randrange(120))) for _ in range(200)]
     languages = ["en", None, "und", "", "en US"]
     rows = [row | {"lang": languages[row["doc_id"] % 5]} for row in corpora.documents(*texts)]
