@@ -53,9 +53,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
             spark.conf.set(key, before)
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a shuffle should have to keep the whole cluster busy."""
-    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get(_SHUFFLE_PARTITIONS)), core_count(spark))
 
 
 def local_frame(spark: SparkSession, schema: str | StructType, rows: list[tuple] | None = None) -> DataFrame:

@@ -1 +1 @@
-"""Reading input: the typed tables, JSON-lines logs, handed-in files and folders of saved pages."""
+"""Reading input: the typed tables, JSON-lines logs, handed-in files, results sheets and folders of saved pages."""

@@ -34,7 +34,7 @@ def load_sheets(spark: SparkSession, folder: str) -> LoadedFiles:
     is NOT_A_SHEET, and one with a stray quote or a row that does not fit its header is BROKEN.
     """
     whole, parts = blocks.whole_and_parts(blocks.read_folder(spark, folder))
-    batches = items.single_batches(whole, _rows(F.lit(False))).withColumn("header", F.col("items")[0])
+    batches = items.single_batches(whole, _rows(F.lit(False))).withColumn("header", _header())
     if parts is not None:
         batches = batches.unionByName(_joined_batches(parts))
     loaded = items.load_batches(_read(_with_columns(batches)), has_parts=parts is not None)
@@ -60,10 +60,16 @@ def _joined_batches(parts: DataFrame) -> DataFrame:
     counts = parts.select(*BLOCK_KEY, n_quotes.alias("n_quotes"))
     states = checkpointed(counts.select(*BLOCK_KEY, (items.total_before("n_quotes") % 2 == 1).alias("in_quotes")))
     batches = items.joined_batches(parts.join(sized_for_join(states), BLOCK_KEY), _rows(F.col("in_quotes")))
-    headers = checkpointed(batches.where("first_item = 0").select("file_id", F.col("items")[0].alias("header")))
+    headers = checkpointed(batches.where("first_item = 0").select("file_id", _header().alias("header")))
     return batches.join(sized_for_join(headers), "file_id")
 
 
+def _header() -> Column:
+    """The first row, unless it is plainly no header: that of another kind of file may be all of that file."""
+    first = F.col("items")[0]
+    return F.when(first.rlike(rf'\A\x{{FEFF}}?"?{COMPACT_LEADING[0]}'), first).otherwise("")
+
+
 def _cells(row: Column) -> Column:
     """A row's cells as written, quotes included."""
     return F.regexp_extract_all(F.concat(F.lit(","), row), F.lit(_CELL), 1)
@@ -134,7 +140,8 @@ def _read(batches: DataFrame) -> DataFrame:
 
     def misfit(row: Column, cells: Column) -> Column:
         counts = F.concat(F.lit("a row has "), F.size(cells), F.lit(" cells under "), at["end"], F.lit(" headers"))
-        return F.when(F.array_join(cells, ",") != row, "a row has a stray quote").when(F.size(cells) != at["end"], counts)
+        has_stray_quote = F.array_join(cells, ",") != row
+        return F.when(has_stray_quote, "a row has a stray quote").when(F.size(cells) != at["end"], counts)
 
     below_header = F.filter("items", lambda row, i: (row != "") & (F.col("first_item") + i > 0))
     rows = batches.withColumn("rows", F.when(F.col("layout").isNotNull(), below_header))

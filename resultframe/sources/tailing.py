@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from resultframe.functions import file_bytes
 from resultframe.functions.per_value import map_rows
 from resultframe.operators.joins import sized_for_join
-from resultframe.session import local_frame, task_count
+from resultframe.session import core_count, local_frame
 from resultframe.sources import blocks, logs
 from resultframe.storage.scratch import checkpointed
 from resultframe.storage.table_set import TableSet
@@ -95,7 +95,7 @@ def _compare(listed: DataFrame, known: DataFrame, verify: bool) -> DataFrame:
     due = F.expr("CASE WHEN now IS NOT NULL AND (is_changed OR NOT was.is_at_rest) THEN log_id END")
     look_again = partial(file_bytes.look_again, window=FINGERPRINT_BYTES)
     returns = "before binary, offset bigint, fingerprint binary"
-    opened = both.repartition(task_count(listed.sparkSession), "log_id").withColumn(
+    opened = both.repartition(core_count(listed.sparkSession), "log_id").withColumn(
         "seen", map_rows(look_again, returns, due, "now.size", F.expr("coalesce(was.offset, 0)"))
     )
     # An unfinished line may have ended inside a character, which reading the file anew forgives.
@@ -103,9 +103,10 @@ def _compare(listed: DataFrame, known: DataFrame, verify: bool) -> DataFrame:
         "was IS NOT NULL AND now IS NOT NULL AND (seen IS NULL OR seen.before <=> was.fingerprint "
         "AND seen.offset >= was.offset AND NOT (is_changed AND was.error IS NOT NULL AND NOT was.size <=> was.offset))"
     )
-    has_unseen_middle = (F.col("was.offset") > 2 * FINGERPRINT_BYTES) | F.col("was.error").isNotNull()
+    # The fingerprint covers all of a short file, but cannot show that a passing fault kept some lines from being read.
+    is_unproven = F.col("was.offset") > F.when(F.isnull("was.error"), 2 * FINGERPRINT_BYTES).otherwise(0)
     is_time = F.col("seen").isNotNull() & (F.lit(verify) | (F.col("now.size") <= F.col("was.size")))
-    return opened.withColumns({"is_same": is_same, "is_in_doubt": is_same & has_unseen_middle & is_time})
+    return opened.withColumns({"is_same": is_same, "is_in_doubt": is_same & is_unproven & is_time})
 
 
 def _verified(compared: DataFrame) -> DataFrame:

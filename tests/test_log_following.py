@@ -93,7 +93,7 @@ def look(spark, tmp_path, monkeypatch):
         write_files(tmp_path / "logs", {} if content is None else {"a": content})
         if (changes := tail.look([tmp_path / "logs"], **options)) is None:
             return None
-        numbers = sorted(row.line_no for row in changes.lines.collect())
+        numbers = sorted(row.line_no for row in changes.lines.where("line_no IS NOT NULL").collect())
         n_kept = changes.cuts and changes.cuts.first().n_kept
         tail.acknowledge()
         return ranges, numbers, n_kept
@@ -116,3 +116,8 @@ def test_a_successor_that_differs_only_in_the_middle_is_found_by_its_checksum(lo
     assert look(log(1, 8, 3, 4), verify=True)[1:] == ([1, 2, 3, 4], 0)
     assert look(log(1, 9, 3, 4, 5))[1:] == ([5], None)
     assert look()[1:] == ([1, 2, 3, 4, 5], 0)
+
+
+def test_a_damaged_file_is_not_read_again_until_it_changes(look):
+    look(gzip.compress(log(*range(2_000)))[:-20])
+    assert look() == ([], [], None) and look() is None

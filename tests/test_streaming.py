@@ -77,7 +77,7 @@ def test_a_live_scrape_takes_back_the_marks_of_a_replaced_page(spark, tmp_path):
 
 def test_a_live_scrape_opens_marks_only_in_the_buckets_of_touched_tickets(spark, tmp_path, monkeypatch, capsys):
     tickets = [str(1_000_001 + 1_000 * run_id) for run_id in range(12)]
-    runs = frame(spark, "scrape_runs", [run(run_id, int(first), int(first) + 1) for run_id, first in enumerate(tickets)])
+    runs = frame(spark, "scrape_runs", [run(n, int(first), int(first) + 1) for n, first in enumerate(tickets)])
     inbox, job = Inbox(spark, tmp_path / "in", "responses"), reporting.LiveScrape(runs, tmp_path / "out", n_buckets=8)
     job.drain(inbox.deliver(*(response(n, t, page(t, mark("MTH", "A")), run_id=n) for n, t in enumerate(tickets))))
     assert len({path.name for path in tmp_path.rglob("bucket=*")}) > 3
