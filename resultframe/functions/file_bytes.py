@@ -13,9 +13,9 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 
-# The first bytes of each packed format. The gzip codec also reads bare zlib streams.
+# The first bytes of each packed format. The gzip codec also reads zlib, whose usual header no text can have.
 _SIGNATURES = {
-    "gzip": rb"\x1f\x8b|\x78[\x01\x9c\xda]",
+    "gzip": rb"\x1f\x8b|\x78\x9c",
     "bz2": rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)",
     "zstd": rb"\x28\xb5\x2f\xfd",
     "lz4": rb"\x04\x22\x4d\x18",
