@@ -13,19 +13,13 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 
-# The first bytes of each packed format. The gzip codec also reads zlib, whose usual header no text can have.
-_SIGNATURES = {
-    "gzip": rb"\x1f\x8b|\x78\x9c",
-    "bz2": rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)",
-    "zstd": rb"\x28\xb5\x2f\xfd",
-    "lz4": rb"\x04\x22\x4d\x18",
-}
+from resultframe.functions.packed import FAULTS, unpacker_of
+
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _PATH = re.compile(r"([^:/]+):(?://([^/]*))?(.*)", re.DOTALL)
 # Between two such bytes no character, escape or CRLF is torn apart.
 _SAFE_CUT = re.compile(rb"[^\\\r](?=[^\x80-\xbf])")
 _CHUNK_BYTES = 2**16
-_FAULTS = (OSError, pa.ArrowInvalid)
 
 _file_systems: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
 
@@ -67,15 +61,15 @@ def read_blocks(path: str, first: int, size: int | None, start: int, end: int, b
     number, is_final = start, size is None or end >= size
     try:
         with _opened(path, size) as file:
-            if codec := _codec_of(file):
-                chunks, has_share, is_final = _unpacked(file, codec), start == first, True
+            if unpack := unpacker_of(file):
+                chunks, has_share, is_final = unpack(file), start == first, True
             else:
                 low, high = start if start == first else _safe_place(file, start, size), _safe_place(file, end, size)
                 chunks, has_share, is_final = _plain(file, low, high), start == first or low < high, high == size
             for data, is_last in cut_blocks(chunks, block_bytes) if has_share else ():
                 yield number, number == first, is_last and is_final, *_decoded(data)
                 number += 1
-    except _FAULTS as fault:
+    except FAULTS as fault:
         # The line break keeps the text before the gap from running into that behind it.
         yield number, number == first, is_final, "\n" * (number != first or not is_final), str(fault)
 
@@ -91,7 +85,7 @@ def cut_blocks(chunks: Iterable[bytes], block_bytes: int) -> Iterator[tuple[byte
                 yield bytes(held[: cut.end()]), False
                 del held[: cut.end()]
                 searched = 0
-    except _FAULTS:
+    except FAULTS:
         if held:
             yield bytes(held), False
         raise
@@ -105,9 +99,9 @@ def look_again(path: str, size: int | None, offset: int, window: int) -> tuple:
     """
     try:
         with _opened(path, size) as file:
-            finished = 0 if _codec_of(file) else _after_last_line(file, size)
+            finished = 0 if unpacker_of(file) else _after_last_line(file, size)
             return _fingerprint(file, min(offset, size), window), finished, _fingerprint(file, finished, window)
-    except _FAULTS:
+    except FAULTS:
         return None, 0, None
 
 
@@ -149,18 +143,6 @@ def _opened(path: str, size: int | None) -> pa.NativeFile:
     return system.open_input_file(native)
 
 
-def _codec_of(file: pa.NativeFile) -> str | None:
-    head = file.read_at(10, 0)
-    return next((codec for codec, signature in _SIGNATURES.items() if re.match(signature, head)), None)
-
-
-def _unpacked(file: pa.NativeFile, codec: str) -> Iterator[bytes]:
-    file.seek(0)
-    stream = pa.CompressedInputStream(file, codec)
-    while chunk := stream.read(_CHUNK_BYTES):
-        yield chunk
-
-
 def _plain(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     while start < end:
         chunk = file.read_at(min(64 * _CHUNK_BYTES, end - start), start)

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, StructType
 
-from resultframe.functions import file_bytes, json_scan, markup, strict_json
+from resultframe.functions import file_bytes, json_scan, markup, packed, strict_json
 
-for _module in (file_bytes, json_scan, markup, strict_json):
+for _module in (file_bytes, json_scan, markup, packed, strict_json):
     cloudpickle.register_pickle_by_value(_module)
 
 Helper = Callable[[str], object]
