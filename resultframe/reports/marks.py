@@ -65,14 +65,15 @@ def by_ticket(firsts: DataFrame, measures: Sequence[str], by: Sequence[str] = ()
 
 
 def ticket_marks(
-    records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = ()
+    records: DataFrame, order: Sequence[str], measures: Sequence[str], by: Sequence[str] = (), with_places: bool = False
 ) -> DataFrame:
-    """The stored rows of ``by_ticket``, straight from all records.
+    """The stored rows of ``by_ticket``, straight from all records; if asked, with each mark's ``order`` and mark_pos.
 
     Marks are never exploded into rows. Records are shuffled once and gathered by ticket, and the first marks are
     picked within each ticket's short list. A ticket with very many records is gathered in lots, which are then merged.
     """
     keys, fields = [*by, "hallticket"], ["code", *measures]
+    shown = [*measures, *order, "mark_pos"] if with_places else measures
     lists = _mark_lists(records, fields, *by, *order)
     lots = in_lots(lists, keys, order)
     dealt, groups = (lists, keys) if lots is None else (lots, [*keys, "lot"])
@@ -93,7 +94,7 @@ def ticket_marks(
     def members(*names: str) -> str:
         return f"struct({', '.join(f'marks[i].{name} AS {name}' for name in names)}, bigint(next - i) AS n_marks)"
 
-    entries = first_of_each_code(f"struct(marks[i].code, {members(*measures)})")
+    entries = first_of_each_code(f"struct(marks[i].code, {members(*shown)})")
     columns = [*keys, f"map_from_entries({entries}) AS first_marks", "n_records"]
     if lots is None:
         return checkpointed(runs.selectExpr(*columns))
@@ -101,10 +102,29 @@ def ticket_marks(
     stored = checkpointed(runs.selectExpr(*columns, of_lot))
     listed = stored.where("of_lot IS NOT NULL").select(*keys, "n_records", F.posexplode_outer("of_lot"))
     firsts = listed.selectExpr(*keys, "col.*", "IF(pos > 0, 0, n_records) AS n_records")
-    merged = checkpointed(by_ticket(merge_first_marks(firsts, order, by), measures, by))
+    merged = checkpointed(by_ticket(merge_first_marks(firsts, order, by), shown, by))
     return stored.where("of_lot IS NULL").drop("of_lot").unionByName(merged)
 
 
+def merge_tickets(tickets: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Combine the ``ticket_marks``, with places, of a few sets of records into those of all.
+
+    A ticket has one row per set, however many records it has, and its maps are zipped without being exploded.
+    """
+
+    def earlier(code: Column, one: Column, other: Column) -> Column:
+        place, other_place = (F.struct(*(mark[name].alias(name) for name in order)) for mark in (one, other))
+        n_marks = one["n_marks"] + other["n_marks"]
+        of_both = F.when(other_place < place, other).otherwise(one).withField("n_marks", n_marks)
+        return F.when(n_marks.isNull(), F.coalesce(one, other)).otherwise(of_both)
+
+    totals = F.collect_list("first_marks").alias("maps"), F.sum("n_records").alias("n_records")
+    gathered = tickets.repartition("hallticket").groupBy("hallticket").agg(*totals)
+    first, rest = F.col("maps")[0], F.slice("maps", F.lit(2), F.size("maps"))
+    merged = F.aggregate(rest, first, lambda so_far, marks: F.map_zip_with(so_far, marks, earlier))
+    return gathered.select("hallticket", merged.alias("first_marks"), "n_records")
+
+
 def _mark_lists(records: DataFrame, fields: Sequence[str], *keep: str) -> DataFrame:
     return records.select(*keep, or_blank(ticket()).alias("hallticket"), *(f"marks.{name}" for name in fields))
 

@@ -17,7 +17,7 @@ from resultframe.operators.joins import lookup_join, sized_for_join, with_keys_o
 from resultframe.operators.picking import last_per
 from resultframe.plans.scrape import LOG_ORDER, Scrape, in_log_order, report_on_requests
 from resultframe.reports.headers import COMPACT
-from resultframe.reports.marks import by_ticket, first_marks, merge_first_marks, report_marks
+from resultframe.reports.marks import by_ticket, merge_first_marks, merge_tickets, report_marks, ticket_marks
 from resultframe.reports.single import Report, raw_text
 from resultframe.reports.stored import StoredReport
 from resultframe.schemas import MARK_FIELDS, RECORD, STUDENT
@@ -84,11 +84,12 @@ class LiveReport(StreamJob):
         shown = f"{keys}, student {STUDENT}, result string" + (", extras map<string,string>" if has_extras else "")
         self._shown = MergeTable(spark, f"{out}/records", shown)
         self._long = LongTables(spark, out, keys)
-        self._firsts = MergeTable(
+        self._tickets = MergeTable(
             spark,
-            f"{out}/first_marks",
-            f"hallticket string, code string, grade string, {keys}, mark_pos int, n_marks bigint, n_records bigint",
-            lambda rows: merge_first_marks(rows, self._long.order),
+            f"{out}/tickets",
+            f"hallticket string, first_marks map<string,struct<grade string, {keys}, mark_pos int, n_marks bigint>>, "
+            "n_records bigint",
+            lambda rows: merge_tickets(rows, self._long.order),
         )
 
     def apply(self, batch: DataFrame, load: str) -> None:
@@ -101,7 +102,7 @@ class LiveReport(StreamJob):
             run_together(
                 self.spark,
                 lambda: self._shown.add(load, records),
-                lambda: self._firsts.add(load, first_marks(records, order, ["grade"])),
+                lambda: self._tickets.add(load, ticket_marks(records, order, ["grade"], with_places=True)),
                 lambda: self._long.add(load, records),
             )
         else:
@@ -109,8 +110,7 @@ class LiveReport(StreamJob):
             if self._shown.read().isEmpty():
                 self.report.withdraw()
                 return
-        tickets = by_ticket(self._firsts.read(), ["grade"])
-        self._long.publish_with(Report(self._shown.read(), order, COMPACT, order, tickets), self.report)
+        self._long.publish_with(Report(self._shown.read(), order, COMPACT, order, self._tickets.read()), self.report)
 
     def _replace(self, records: DataFrame, load: str, withdrawn: DataFrame) -> None:
         """A withdrawn mark may have hidden others, so its ticket's first marks are found anew from those that stay."""
@@ -124,8 +124,9 @@ class LiveReport(StreamJob):
         marks = self._long.marks().selectExpr("hallticket", "code", "grade", *order, "mark_pos", "0 AS n_records")
         counted = self._shown.read().select(or_blank(ticket()).alias("hallticket"), *order, F.lit(1).alias("n_records"))
         theirs = marks.unionByName(counted, allowMissingColumns=True).join(tickets, "hallticket", "semi")
-        others = first_marks(records, order, ["grade"]).join(tickets, "hallticket", "anti")
-        self._firsts.add(load, theirs.withColumn("n_marks", F.lit(1)).unionByName(others), tickets)
+        firsts = merge_first_marks(theirs.withColumn("n_marks", F.lit(1)), order)
+        others = ticket_marks(records, order, ["grade"], with_places=True).join(tickets, "hallticket", "anti")
+        self._tickets.add(load, by_ticket(firsts, ["grade", *order, "mark_pos"]).unionByName(others), tickets)
 
 
 class LiveScrape(OncePerResponse):
@@ -158,6 +159,9 @@ class LiveScrape(OncePerResponse):
             f"run_id bigint, requested string, response_id bigint, outcome string, error string, {RECORD}, "
             f"{BUCKET} int",
         )
+        self._outdated = MergeTable(
+            self.spark, f"{self._attempt}/outdated", "response_id bigint", lambda rows: rows.distinct()
+        )
         self._long = LongTables(self.spark, self._attempt, "run_id bigint, requested_number bigint")
         self._tickets = MergeTable(
             self.spark,
@@ -197,37 +201,48 @@ class LiveScrape(OncePerResponse):
     def _refresh_report(self, arrived: DataFrame, load: str) -> None:
         """A later response can withdraw a record, so first marks are found anew for just the tickets it touches.
 
-        Which answers count, and what ``results`` shows of them, is read without their marks. After batches that
-        had no refresh, all requests count as touched.
+        Only the requests of the batch are judged, and the ids of their outdated answers noted. ``results`` scans the
+        other answers without their marks, and neither groups nor stores them. After batches that had no refresh,
+        all requests count as touched.
         """
         heads = self._answers.read().drop("marks", "error", "status")
-        is_up_to_date = set(self._answers.loads()[-2:-1]) <= self._long.loads().intersection(self._tickets.loads())
+        refreshed = self._long.loads().intersection(self._tickets.loads(), self._outdated.loads())
+        is_up_to_date = set(self._answers.loads()[-2:-1]) <= refreshed
+        theirs = with_keys_of(heads, arrived, outcomes.REQUEST, ["response_id"]) if is_up_to_date else heads
+        touched = checkpointed(in_log_order(theirs).select(*LOG_ORDER, "response_id", "outcome", ticket(), BUCKET))
 
-        def touched_requests() -> DataFrame:
-            theirs = with_keys_of(heads, arrived, outcomes.REQUEST, ["response_id"]) if is_up_to_date else heads
-            return checkpointed(in_log_order(theirs).select(*LOG_ORDER, "outcome", ticket(), BUCKET))
+        def all_outdated() -> DataFrame:
+            last = touched.groupBy(*LOG_ORDER).agg(F.max("response_id").alias("response_id"))
+            self._outdated.add(load, touched.join(last, "response_id", "anti"))
+            return sized_for_join(checkpointed(self._outdated.read()))
+
+        def touched_tickets() -> DataFrame:
+            return checkpointed(touched.where(pages.is_logged()).select("hallticket", BUCKET).distinct())
+
+        outdated, tickets = run_together(self.spark, all_outdated, touched_tickets)
+        logged = heads.where(pages.is_logged()).join(outdated, "response_id", "anti")
+        records = checkpointed(in_log_order(self._records_of(tickets, outdated)))
+
+        def update_tickets() -> None:
+            found = tickets.join(ticket_marks(records, LOG_ORDER, ["grade"]), "hallticket", "left")
+            self._tickets.add(load, found.withColumn("version", F.lit(len(self._tickets.loads()))))
 
-        touched, logged = run_together(
-            self.spark, touched_requests, lambda: checkpointed(outcomes.last_responses(heads).where(pages.is_logged()))
-        )
-        tickets = checkpointed(touched.where(pages.is_logged()).select("hallticket", BUCKET).distinct())
-        records = checkpointed(in_log_order(self._records_of(tickets, logged)))
-        found = tickets.join(by_ticket(first_marks(records, LOG_ORDER, ["grade"]), ["grade"]), "hallticket", "left")
         run_together(
             self.spark,
-            lambda: self._tickets.add(load, found.withColumn("version", F.lit(len(self._tickets.loads())))),
+            update_tickets,
             lambda: self._long.add(load, records.join(touched, LOG_ORDER, "semi"), touched.select(*LOG_ORDER)),
         )
         if self.scrape.report.exists() or not logged.isEmpty():
             report = report_on_requests(logged, COMPACT, tickets=self._tickets.read().where("n_records > 0"))
             self._long.publish_with(report, self.scrape.report)
 
-    def _records_of(self, tickets: DataFrame, logged: DataFrame) -> DataFrame:
-        """The whole ``logged`` answers that show one of ``tickets``, read from only those tickets' buckets."""
+    def _records_of(self, tickets: DataFrame, outdated: DataFrame) -> DataFrame:
+        """The whole answers that count and show one of ``tickets``, read from only those tickets' buckets."""
         buckets = [bucket for (bucket,) in tickets.select(BUCKET).distinct().collect()]
-        counting = logged.select("response_id", ticket()).join(sized_for_join(tickets), "hallticket", "semi")
-        nearby = self._answers.read().where(F.col(BUCKET).isin(buckets))
-        return lookup_join(nearby, counting.select("response_id"), ["response_id"], outcomes.REQUEST, "semi")
+        nearby = self._answers.read().where(F.col(BUCKET).isin(buckets) & pages.is_logged())
+        counting = nearby.join(outdated, "response_id", "anti").withColumn("hallticket", ticket())
+        theirs = lookup_join(counting, tickets.select("hallticket"), ["hallticket"], ["response_id"], "semi")
+        return theirs.drop("hallticket")
 
     def _current_attempt(self, fresh: bool, n_buckets: int) -> tuple[str, int]:
         """Each fresh start has its own folder for the checkpoint and the answers so far, and its number of buckets."""

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 
 from resultframe import catalog
+from resultframe.reports.marks import merge_tickets, ticket_marks
 from resultframe.streaming import ingest, log_reports, monitoring, reporting
 from resultframe.streaming.inputs import follow_folder
 from tests.support.made_up import at, mark, page, record, record_line, response, run
@@ -52,13 +53,28 @@ def test_a_live_report_gains_columns_and_takes_earlier_marks_late(spark, tmp_pat
     assert rows_of(job.report.read("grades")) == [{"hallticket": "1", "ENG": "B", "MTH": "F"}]
     assert [job.report.read(name).count() for name in ("results", "marks", "raw")] == [2, 3, 2]
 
-    earlier_files, exploded, first_marks = job.report.read("marks").inputFiles(), [], reporting.first_marks
-    monkeypatch.setattr(reporting, "first_marks", lambda *args: exploded.append(args[0].count()) or first_marks(*args))
+    earlier_files, gathered = job.report.read("marks").inputFiles(), []
+
+    def counted(records, *args, **options):
+        gathered.append(records.count())
+        return ticket_marks(records, *args, **options)
+
+    monkeypatch.setattr(reporting, "ticket_marks", counted)
     job.drain(inbox.deliver(record(9, "1", mark("MTH", "C"))))
-    assert exploded == [1] and set(earlier_files) < set(job.report.read("marks").inputFiles())
+    assert gathered == [1] and set(earlier_files) < set(job.report.read("marks").inputFiles())
     assert [row.grade for row in job.report.in_order("marks").collect()] == ["F", "B", "A", "C"]
 
 
+def test_merged_batches_have_the_first_marks_of_all_records_without_exploding_them(spark, awkward, as_if_large, capsys):
+    records = frame(spark, "exam_records", awkward.rows("exam_records"))
+    halves = (records.where(f"pmod(seq, 2) = {half}") for half in (1, 0))
+    odd, even, whole = (ticket_marks(rows, ["seq"], ["grade"], with_places=True) for rows in (*halves, records))
+    merged = merge_tickets(odd.union(even), ["seq"])
+    assert {ticket: rest for ticket, *rest in merged.collect()} == {ticket: rest for ticket, *rest in whole.collect()}
+    merged.explain()
+    assert not re.search("Generate|SortAggregate", capsys.readouterr().out)
+
+
 def test_a_live_scrape_takes_back_the_marks_of_a_replaced_page(spark, tmp_path):
     inbox, runs = Inbox(spark, tmp_path / "in", "responses"), frame(spark, "scrape_runs", [run(1, 1, 3)])
 
@@ -83,12 +99,14 @@ def test_a_live_scrape_opens_marks_only_in_the_buckets_of_touched_tickets(spark,
     assert len({path.name for path in tmp_path.rglob("bucket=*")}) > 3
 
     job, read = reporting.LiveScrape(runs, tmp_path / "out", n_buckets=5), []
-    records_of = job._records_of
+    records_of, checkpointed, stored = job._records_of, reporting.checkpointed, []
+    monkeypatch.setattr(reporting, "checkpointed", lambda rows: stored.append(kept := checkpointed(rows)) or kept)
     monkeypatch.setattr(job, "_records_of", lambda *args: read.append(records_of(*args)) or read[-1])
     job.drain(inbox.deliver(response(20, "1000002", page(tickets[0], mark("MTH", "F"), mark("ENG", "B")), run_id=0)))
     read[0].explain("formatted")
     assert re.search(r"PartitionFilters: .*bucket#\d+ = \d", capsys.readouterr().out)
     assert sorted(row.response_id for row in read[0].collect()) == [0, 20]
+    assert max(rows.count() for rows in stored) == 2
     assert job.scrape.report.in_order("grades").collect()[:2] == [(tickets[0], "B", "A"), (tickets[1], None, "A")]
 
 
