@@ -1,6 +1,6 @@
 """Walking through Arrow batches inside a task, in bounded memory."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -8,6 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
+# Given some bytes from inside a text, the first place among them at which it may be split, if there is one.
+FindCut = Callable[[bytes], int | None]
+
+_SEARCH_BYTES = 2**12
 
 
 def text_slices(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -18,6 +22,24 @@ def text_slices(batches: Batches, max_bytes: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
+def even_parts(texts: pa.Array, n_bytes: int, find_cut: FindCut) -> Iterator[tuple[slice, pa.Array, bool]]:
+    """Texts that are not null, in lots that each end at the first cut, or end of a text, after ``n_bytes``.
+
+    Yields a lot's rows, its part of each one's text, and whether the first part continues a text.
+    """
+    (data, bounds), start = bytes_of(texts), 0
+    while start < len(data):
+        full = min(start + n_bytes, len(data))
+        end = text_end = int(bounds[np.searchsorted(bounds, full)])
+        for place in range(full, text_end, _SEARCH_BYTES):
+            if (cut := find_cut(data[place : min(place + _SEARCH_BYTES, text_end)].tobytes())) is not None:
+                end = place + cut
+                break
+        first, after = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)
+        yield slice(first, after), strings_of(data, bounds[first : after + 1].clip(start, end)), start > bounds[first]
+        start = end
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """Where each run of equal rows starts, and then the number of rows."""
     starts = np.ones(len(columns[0]) + 1, bool)

@@ -5,22 +5,34 @@ about equal bytes. A text that straddles a cut is split where the tokenizer is c
 its parts add up to its whole count and the tokenizer's memory does not depend on the longest text. Nothing is shuffled.
 """
 
+import base64
+import json
 import re
-from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from resultframe.llm.batches import bytes_of, strings_of
+from resultframe.llm.batches import even_parts
 from resultframe.llm.expressions import text_or_empty
-from resultframe.llm.tokens import Encoder, tokenizer_file, word_starts
+from resultframe.llm.tokens import Encoder, tokenizer_file
 
 BATCH_BYTES = 2**19
-_SEARCH_BYTES = 2**12
+# How plain byte-level BPE splits a text before it merges. A tiktoken file holds only ranks, and is used with this.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# Chinese and Japanese commas, stops and marks; and the kana, ideographs and Hangul that every Unicode calls letters.
+_WIDE_STOPS = "、。，！？"
+_WIDE_LETTERS = r"ぁ-ゔァ-ヺ一-龥가-힣"
+# The characters after which that pattern always starts anew. Surrogates stand for the bytes of a torn character.
+_BEFORE_BYTE_LEVEL_CUT = re.compile(rf"[^\s\udc80-\udcff](?=[ \t\r\n])|[A-Za-z0-9{_WIDE_LETTERS}](?=[.,{_WIDE_STOPS}])")
+# A sentencepiece model's normaliser is shown so many characters on either side of a cut.
+_CONTEXT = 4
+_MOST_TORN_BYTES = 3
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int = 1024) -> DataFrame:
@@ -38,11 +50,12 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, limit: int
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None = None) -> Column:
     """The tokens of a text column, without begin or end tokens. Bytes that are not UTF-8 count as U+FFFD.
 
-    A ``.model`` file is read by sentencepiece and any other by tokenizers. The default is that of ``tokenizer_file``.
+    A ``.model`` file is read by sentencepiece, a ``.tiktoken`` file by tiktoken with ``BYTE_LEVEL_PATTERN``, and any
+    other by tokenizers. The default is that of ``tokenizer_file``.
     """
     file, batch_bytes = tokenizer_file(tokenizer_path), BATCH_BYTES
     shared = spark.sparkContext.broadcast({"definition": file.read_bytes()})
-    make_counter = _PieceCounter if file.suffix == ".model" else _TokenizersCounter
+    make_counter = {".model": _PieceCounter, ".tiktoken": _RankCounter}.get(file.suffix, _TokenizersCounter)
 
     def lengths(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value between its tasks, and with it the loaded tokenizer.
@@ -56,61 +69,80 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
 
 
 class _TokenizersCounter:
-    """Splits texts only for plain byte-level BPE, whose own pattern is known to part them at the same places."""
+    """Splits texts only for plain byte-level BPE, and only if no added token could reach over a cut."""
 
     def __init__(self, definition: bytes):
         self._encoder = Encoder(definition.decode())
-        self.can_split = self._encoder.by_word
+        added = "".join(token["content"] for token in json.loads(definition).get("added_tokens", []))
+        self._can_split = self._encoder.by_word and set(added).isdisjoint(_WIDE_STOPS)
 
-    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        return np.flatnonzero(word_starts(data))
+    def find_cut(self, data: bytes) -> int | None:
+        return _byte_level_cut(data) if self._can_split else None
 
-    def lengths(self, parts: pa.Array, continues_text: bool) -> np.ndarray:
+    def lengths(self, parts: pa.Array, before: str) -> np.ndarray:
         return self._encoder.lengths(parts)
 
 
+class _RankCounter:
+    def __init__(self, definition: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, definition.splitlines())}
+        self._encoding = tiktoken.Encoding("own", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def find_cut(self, data: bytes) -> int | None:
+        return _byte_level_cut(data)
+
+    def lengths(self, parts: pa.Array, before: str) -> np.ndarray:
+        return np.fromiter((len(self._encoding.encode_ordinary(part)) for part in parts.to_pylist()), np.int64)
+
+
 class _PieceCounter:
-    """Splits at a single space, if no piece reaches over one and the model begins each text with a space of its own."""
+    """Splits, in any script, between two characters that stand side by side in no piece of the vocabulary.
+
+    A model treats the start of a text specially, so a later part is encoded behind the characters ``before`` it,
+    whose own count is then taken off.
+    """
 
     def __init__(self, definition: bytes):
         self._model = model = SentencePieceProcessor(model_proto=definition)
-        joins_words = any(re.search("[^▁]▁", model.id_to_piece(number)) for number in range(len(model)))
-        self.can_split = not joins_words and model.normalize("a b") == "▁a▁b"
-
-    def safe_cuts(self, data: np.ndarray) -> np.ndarray:
-        is_visible = (data > 0x20) & (data < 0x7F)
-        return 1 + np.flatnonzero(is_visible[:-2] & (data[1:-1] == 0x20) & is_visible[2:])
-
-    def lengths(self, parts: pa.Array, continues_text: bool) -> np.ndarray:
+        self._joined = {pair for number in range(len(model)) for pair in pairwise(model.id_to_piece(number))}
+
+    def find_cut(self, data: bytes) -> int | None:
+        text, margin = _decoded(data), _CONTEXT + _MOST_TORN_BYTES
+        places = (place for place in range(margin, len(text) - margin) if self._parts_at(text, place))
+        return next((_n_bytes(text[:place]) for place in places), None)
+
+    def _parts_at(self, text: str, place: int) -> bool:
+        """Whether the character before ``place`` is normalised to itself, and no piece joins it to what follows."""
+        last = text[place - 1]
+        if last in " ▁" or (last, text[place]) in self._joined:
+            return False
+        left, both = (self._model.normalize(text[place - _CONTEXT : end]) for end in (place, place + _CONTEXT))
+        is_settled = left.endswith(last) and both.startswith(left) and len(both) > len(left) + 1
+        return is_settled and (last, both[len(left)]) not in self._joined
+
+    def lengths(self, parts: pa.Array, before: str) -> np.ndarray:
         first, *others = parts.to_pylist()
-        encoded = self._model.encode([first[1:] if continues_text else first, *others], num_threads=1)
-        return np.fromiter(map(len, encoded), np.int64)
+        counts = np.fromiter(map(len, self._model.encode([before, before + first, *others], num_threads=1)), np.int64)
+        counts[1] -= counts[0]
+        return counts[1:]
 
 
-_Counter = _TokenizersCounter | _PieceCounter
+def _count(counter: _TokenizersCounter | _RankCounter | _PieceCounter, texts: pa.Array, batch_bytes: int) -> np.ndarray:
+    totals, last_characters = np.zeros(len(texts), np.int64), ""
+    for rows, parts, continues_text in even_parts(texts, batch_bytes, counter.find_cut):
+        totals[rows] += counter.lengths(parts, before=last_characters if continues_text else "")
+        last_characters = parts[-1].as_py()[-_CONTEXT:]
+    return totals
 
 
-def _count(counter: _Counter, texts: pa.Array, batch_bytes: int) -> np.ndarray:
-    data, bounds = bytes_of(texts)
-    totals = np.zeros(len(texts), np.int64)
-    for start, end in pairwise(_batch_bounds(counter, data, bounds, batch_bytes)):
-        first, after = np.searchsorted(bounds, start, "right") - 1, np.searchsorted(bounds, end)
-        parts = strings_of(data, bounds[first : after + 1].clip(start, end))
-        totals[first:after] += counter.lengths(parts, continues_text=start > bounds[first])
-    return totals
+def _byte_level_cut(data: bytes) -> int | None:
+    found = _BEFORE_BYTE_LEVEL_CUT.search(text := _decoded(data))
+    return found and _n_bytes(text[: found.end()])
 
 
-def _batch_bounds(counter: _Counter, data: np.ndarray, bounds: np.ndarray, batch_bytes: int) -> Iterator[int]:
-    """Each batch ends at the first safe cut, or end of a text, after it has ``batch_bytes``."""
-    yield (place := 0)
-    while place < len(data):
-        full = min(place + batch_bytes, len(data))
-        text_end = int(bounds[np.searchsorted(bounds, full)])
-        yield (place := _next_cut(counter, data, full, text_end) if counter.can_split else text_end)
+def _decoded(data: bytes) -> str:
+    return data.decode(errors="surrogateescape")
 
 
-def _next_cut(counter: _Counter, data: np.ndarray, start: int, text_end: int) -> int:
-    for place in range(start, text_end, _SEARCH_BYTES):
-        if len(cuts := counter.safe_cuts(data[place : min(place + _SEARCH_BYTES, text_end)])):
-            return place + int(cuts[0])
-    return text_end
+def _n_bytes(text: str) -> int:
+    return len(text.encode(errors="surrogateescape"))
