@@ -6,6 +6,7 @@
    of three words, and the step repeats. The runs shrink each time, as a frequent phrase has only frequent parts.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from resultframe.llm.batches import Batches, bounds_of, bytes_of, strings_of, text_slices
+from resultframe.llm.batches import Batches, bounds_of, bytes_of, even_parts, strings_of
 from resultframe.llm.pair_tiles import IDS_PER_CHUNK, frequent_pairs, id_chunks, pair_keys, pair_places
 from resultframe.llm.ranked_ids import RankedIds, Stretches
 from resultframe.llm.rows import saved
@@ -136,9 +137,21 @@ def _pairs(batches: Batches) -> Stretches:
         yield pair_keys(ids[places], ids[places + 1]), indices
 
 
+def _slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Batches of about equal bytes. No phrase reaches over the end of a piece, so a long text may be split there."""
+    piece_end = re.compile(b"[%s]" % re.escape(PIECE_ENDS))
+
+    def find_cut(data: bytes) -> int | None:
+        return (found := piece_end.search(data)) and found.end()
+
+    for batch in filter(len, batches):
+        for rows, parts, _ in even_parts(batch["text"], _SLICE_BYTES, find_cut):
+            yield pa.record_batch({"lang": batch["lang"][rows], "text": parts})
+
+
 def _words(batches: Batches) -> Stretches:
     """The words of the texts in order, with a gap after each piece. A key is a word, a space and its language."""
-    for batch in text_slices(filter(len, batches), _SLICE_BYTES):
+    for batch in _slices(batches):
         data, text_bounds = bytes_of(batch["text"])
         lowered = data.tobytes().lower()
         in_word = ~_is_among(lowered, WORD_ENDS + PIECE_ENDS)

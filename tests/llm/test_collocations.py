@@ -1,13 +1,15 @@
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from resultframe.llm import queries
+from resultframe.llm import collocations, queries
 from resultframe.llm.collocations import score_phrases, top_collocations, weakest_cut
 from resultframe.llm.pair_tiles import count_in_tiles
 from tests.llm import corpora
@@ -87,3 +89,18 @@ def test_scores_are_exact_where_products_pass_64_bits(spark):
 def test_a_phrase_needs_two_words(spark):
     with pytest.raises(ValueError):
         score_phrases(corpora.frame(spark, []), max_words=1)
+
+
+def test_a_long_text_is_read_in_bounded_slices_that_keep_every_piece_whole(monkeypatch):
+    monkeypatch.setattr(collocations, "_SLICE_BYTES", 200)
+    chance = random.Random(6)
+    texts = [bytes(chance.choices(b"aab\xff  \t.\n", k=size)) for size in (9, 20_000, 1, 199, 200, 3_000)]
+    languages = [b"en", b"de"] * 3
+    found, sizes = [], []
+    for keys, indices in collocations._words([pa.record_batch({"lang": languages, "text": texts})]):
+        spelt = keys.to_pylist()
+        found += [[spelt[i] for i in run] for is_word, run in groupby(indices, lambda i: i >= 0) if is_word]
+        sizes.append(len(indices))
+    pieces = [(piece.split(), lang) for text, lang in zip(texts, languages) for piece in re.split(rb"[.\n]", text)]
+    assert found == [[word + b" " + lang for word in words] for words, lang in pieces if words]
+    assert max(sizes) < 200
