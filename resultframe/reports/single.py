@@ -136,7 +136,7 @@ class Report:
         """Replace the report in ``store``. Tables in ``also``, such as rejects, are replaced along with it.
 
         ``list_subjects`` ends a detailed Parquet ``results`` with each row's marks as one list. ``elsewhere`` gives
-        the paths and schema of tables that a live report keeps itself; its last version then stays readable.
+        the paths, schema and order of tables that a live report keeps itself; its last version then stays readable.
         """
         makers = {
             "results": lambda: self._results(list_subjects).in_groups("results", *[SUBJECT_LIST] * list_subjects),

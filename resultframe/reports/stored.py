@@ -6,6 +6,7 @@ from itertools import batched, count, takewhile
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from resultframe.operators.positions import in_stored_order, with_stored_position
 from resultframe.reports.headers import COMPACT, FIXED_COLUMNS, MEASURES
@@ -38,7 +39,11 @@ class StoredReport(TableSet):
         published = self.published()
         if len(_group_names(name, published)) > 1:
             return self._joined(name, published, columns, in_order=True)
-        return in_stored_order(self.read(name, published, columns))
+        table, place = self.read(name, published, columns), published.get("elsewhere", {}).get(name, {})
+        if "order" not in place:
+            return in_stored_order(table)
+        keyed = self.spark.read.schema(f"{place['schema']}, {place['order']}").parquet(*place["paths"])
+        return keyed.orderBy(*StructType.fromDDL(place["order"]).names).select(*table.columns)
 
     def columns(self, name: str, published: dict | None = None) -> list[str]:
         """The stored names of all columns of a table, from left to right. No data is read."""

@@ -4,9 +4,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from resultframe.operators.joins import within_bounds_of
+from resultframe.operators.joins import with_keys_of, within_bounds_of
 from resultframe.session import local_frame
 from resultframe.storage.output import Output
 
@@ -35,16 +36,19 @@ class LoadedTable(Output):
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _store(self, base: dict, kept: list[dict], rows: DataFrame, loads: list[str], **notes) -> None:
-        part = {"folder": self.new_folder(base), "loads": loads, **notes}
+    def _store(self, base: dict, kept: list[dict], rows: DataFrame, loads: list[str]) -> None:
+        part = {"folder": self.new_folder(base), "loads": loads}
         writer = rows.hint("rebalance", BUCKET).write.partitionBy(BUCKET) if self._has_buckets else rows.write
         writer.parquet(self.folder.path_of(part["folder"]))
         self.commit(base, [*kept, part])
 
     def _scan(self, parts: list[dict]) -> DataFrame:
-        if not parts:
+        return self._scan_paths(self.paths(parts))
+
+    def _scan_paths(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return local_frame(self.spark, self.schema)
-        read, paths = self.spark.read.schema(self.schema).parquet, self.paths(parts)
+        read = self.spark.read.schema(self.schema).parquet
         return reduce(DataFrame.union, map(read, paths)) if self._has_buckets else read(*paths)
 
 
@@ -90,20 +94,36 @@ class MergeTable(LoadedTable):
     load is merged only with the recent parts that hold no more loads than it has gathered. After n loads a
     row has been rewritten at most log2(n) times, and about as many parts are left for a reader to merge.
     Without ``merge`` all rows stay, and only the small parts are gathered into larger ones.
+
+    Each part is sorted by ``sort_by``, so that neighbouring keys lie in few files and are cheap to replace.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, merge: Step = lambda rows: rows):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, merge: Step = lambda rows: rows, sort_by: Sequence[str] = ()
+    ):
         super().__init__(spark, path, schema)
-        self._merge = merge
+        self._merge, self._sort_by = merge, sort_by
 
     def add(self, load: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
-        """Merge rows in. Dropping those stored under the ``replaced`` keys first means writing all parts anew."""
+        """Merge rows in, after dropping those stored under the ``replaced`` keys.
+
+        Of the older parts, only the files that hold such a key are written again. Their other rows join the load.
+        """
+        if replaced is not None and self._has_buckets:
+            raise ValueError("keys cannot be replaced in a table with buckets")
         base = self.current()
         if load in _loads(base["parts"]):
             return
-        kept, absorbed = _split_off_recent(base["parts"], lambda part: replaced is not None)
-        merged = self._merged(_without(self._scan(absorbed), replaced).unionByName(self._conformed(rows)))
-        self._store(base, kept, merged, [*_loads(absorbed), load])
+        kept, absorbed = _split_off_recent(base["parts"])
+        outdated = self._files_holding(replaced, kept) if kept and replaced is not None else []
+        stored = self._scan_paths([*self.paths(absorbed), *map(self.folder.path_of, outdated)])
+        merged = self._merged(_without(stored, replaced).unionByName(self._conformed(rows)))
+        ordered = merged.orderBy(*self._sort_by) if self._sort_by else merged
+        self._store(base, [_retiring(part, outdated) for part in kept], ordered, [*_loads(absorbed), load])
+
+    def paths(self, parts: list[dict]) -> list[str]:
+        """The folder of each part or, once some of its files are retired, the others."""
+        return [self.folder.path_of(name) for part in parts for name in self._entries_of(part)]
 
     def read(self, select_keys: Step = lambda rows: rows) -> DataFrame:
         """One row per key. ``select_keys`` narrows the stored rows to some keys before they are merged."""
@@ -114,36 +134,35 @@ class MergeTable(LoadedTable):
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
 
+    def _entries_of(self, part: dict) -> list[str]:
+        if not (retired := set(part.get("retired", ()))):
+            return [part["folder"]]
+        files = (f"{part['folder']}/{name}" for name in self.folder.names_in(part["folder"]))
+        return [file for file in files if file.endswith(".parquet") and file not in retired]
 
-class SortedTable(LoadedTable):
-    """A table whose files, in path order, hold its rows in ``order``.
-
-    A load leaves the parts that end before it as they are, so input that arrives in order is seldom written again.
-    """
+    def _files_holding(self, keys: DataFrame, parts: list[dict]) -> list[str]:
+        """Named from the table's folder on. Only the key columns are read, and only where their bounds fit."""
+        if not (paths := self.paths(parts)):
+            return []
+        file = F.regexp_extract("_metadata.file_path", r"data/[^/]+/[^/]+\z", 0).alias("_file")
+        holding = with_keys_of(self._scan_paths(paths).select(*keys.columns, file), keys, keys.columns, ["_file"])
+        return sorted(name for (name,) in holding.select("_file").distinct().collect())
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, order: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self._order = order
 
-    def add(self, load: str, rows: DataFrame, first: Sequence, last: Sequence, replaced: DataFrame | None) -> None:
-        """Add rows whose keys lie from ``first`` to ``last``, and drop those stored under the ``replaced`` keys."""
-        base = self.current()
-        if load in _loads(base["parts"]):
-            return
-        kept, absorbed = _split_off_recent(base["parts"], lambda part: part["last"] >= list(first))
-        ordered = self._conformed(rows).unionByName(_without(self._scan(absorbed), replaced)).orderBy(*self._order)
-        ends = [list(last), *(part["last"] for part in absorbed)]
-        self._store(base, kept, ordered, [*_loads(absorbed), load], last=max(ends))
+def _retiring(part: dict, files: list[str]) -> dict:
+    """The part without those of ``files`` that are its own."""
+    own = [file for file in files if file.startswith(f"{part['folder']}/")]
+    return part | {"retired": [*part.get("retired", ()), *own]} if own else part
 
 
 def _without(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "anti")
 
 
-def _split_off_recent(parts: list[dict], must_go: Callable[[dict], bool] = lambda part: False) -> tuple[list, list]:
+def _split_off_recent(parts: list[dict]) -> tuple[list, list]:
     """The parts that stay, and those at the end that a new load absorbs."""
     kept, absorbed = list(parts), []
-    while kept and (must_go(kept[-1]) or len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1):
+    while kept and len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1:
         absorbed.insert(0, kept.pop())
     return kept, absorbed
 

@@ -1,8 +1,8 @@
 """Jobs that keep a whole report current.
 
 A new code or an earlier mark can change any row of ``results`` and ``grades``, so each refresh publishes those anew.
-It builds them from first marks that are merged batch by batch. ``marks`` and ``raw`` keep the parts that lie before
-the batch in log order, and the report points to them.
+It builds them from first marks that are merged batch by batch. ``marks`` and ``raw`` only take in the batch,
+wherever it falls in the log: their rows keep the keys that give the order, and the report points to their files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from resultframe.schemas import MARK_FIELDS, RECORD, STUDENT
 from resultframe.scraping import outcomes, pages
 from resultframe.scraping.runs import asked_for
 from resultframe.session import run_together
-from resultframe.storage.loaded_table import BUCKET, MergeTable, SortedTable
+from resultframe.storage.loaded_table import BUCKET, MergeTable
 from resultframe.storage.output import Output
 from resultframe.storage.scratch import checkpointed
 from resultframe.streaming.job import OncePerResponse, StreamJob
@@ -40,20 +40,18 @@ class LongTables:
 
     def __init__(self, spark: SparkSession, folder: str, keys: str):
         self.order = StructType.fromDDL(keys).names
-        marks = f"{_LONG_TABLES['marks']}, {keys}, mark_pos int"
+        self._keys = {"marks": f"{keys}, mark_pos int", "raw": keys}
         self._tables = {
-            "marks": SortedTable(spark, f"{folder}/marks", marks, [*self.order, "mark_pos"]),
-            "raw": SortedTable(spark, f"{folder}/raw", f"{_LONG_TABLES['raw']}, {keys}", self.order),
+            name: MergeTable(spark, f"{folder}/{name}", f"{_LONG_TABLES[name]}, {own_keys}", sort_by=self.order)
+            for name, own_keys in self._keys.items()
         }
 
     def add(self, load: str, records: DataFrame, replaced: DataFrame | None = None) -> None:
-        """Add some records. If given, ``replaced`` has their keys and all others whose stored rows must go."""
-        key = F.struct(*self.order)
-        bounds = (records if replaced is None else replaced).agg(F.min(key), F.max(key)).first()
+        """Add some records. If given, ``replaced`` has the keys whose stored rows must go."""
         run_together(
             records.sparkSession,
-            lambda: self._tables["marks"].add(load, report_marks(records, *self.order), *bounds, replaced),
-            lambda: self._tables["raw"].add(load, records.select(*self.order, raw_text(records)), *bounds, replaced),
+            lambda: self._tables["marks"].add(load, report_marks(records, *self.order), replaced),
+            lambda: self._tables["raw"].add(load, records.select(*self.order, raw_text(records)), replaced),
         )
 
     def marks(self) -> DataFrame:
@@ -66,7 +64,11 @@ class LongTables:
 
     def publish_with(self, report: Report, store: StoredReport) -> None:
         places = {
-            name: {"schema": _LONG_TABLES[name], "paths": table.paths(table.current()["parts"])}
+            name: {
+                "schema": _LONG_TABLES[name],
+                "order": self._keys[name],
+                "paths": table.paths(table.current()["parts"]),
+            }
             for name, table in self._tables.items()
         }
         report.publish(store, tables=("results", "grades"), elsewhere=places)
@@ -119,7 +121,7 @@ class LiveReport(StreamJob):
             self.spark,
             lambda: sized_for_join(checkpointed(withdrawn.select("hallticket").fillna("").distinct())),
             lambda: self._shown.add(load, records, withdrawn.select(*order)),
-            lambda: self._long.add(load, records, withdrawn.select(*order).union(records.select(*order))),
+            lambda: self._long.add(load, records, withdrawn.select(*order)),
         )
         marks = self._long.marks().selectExpr("hallticket", "code", "grade", *order, "mark_pos", "0 AS n_records")
         counted = self._shown.read().select(or_blank(ticket()).alias("hallticket"), *order, F.lit(1).alias("n_records"))

@@ -6,6 +6,7 @@ import pytest
 
 from resultframe.plans.convert import convert_log_folder
 from resultframe.reports.stored import TABLE_NAMES
+from resultframe.session import setting
 from resultframe.sources import blocks, tailing
 from resultframe.sources.tailing import LogTail
 from resultframe.streaming.log_reports import LogFolderReport
@@ -53,6 +54,23 @@ def test_after_any_change_the_report_is_that_of_a_batch_run(spark, tmp_path):
             assert_as_batch_run(follower, folder, tmp_path / f"batch-{step}")
 
 
+def test_a_rewritten_log_leaves_the_files_of_later_logs_alone(spark, tmp_path):
+    folder = tmp_path / "logs"
+    write_files(folder, {"a": log(1, 2, grade="F"), "b": log(*range(1, 30))})
+    follower = LogFolderReport(spark, folder, tmp_path / "out")
+    follower.poll()
+    write_files(folder, {"c": log(*range(30, 60))})
+    with setting(spark, "spark.sql.files.maxRecordsPerFile", "20"):
+        follower.poll()
+    before = {name: set(follower.live.report.read(name).inputFiles()) for name in ("marks", "raw")}
+
+    write_files(folder, {"a": log(70, code="ENG")})
+    follower.poll()
+    for name, files in before.items():
+        assert len(files) > 2 and len(files - set(follower.live.report.read(name).inputFiles())) == 1
+    assert_as_batch_run(follower, folder, tmp_path / "batch")
+
+
 def test_there_is_no_report_while_the_files_hold_no_record(spark, tmp_path):
     write_files(tmp_path / "logs", {"a": b"\n" + log(2, 1)})
     follower = LogFolderReport(spark, tmp_path / "logs", tmp_path / "out")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from resultframe.session import local_frame
 from resultframe.storage import output, scratch
-from resultframe.storage.loaded_table import MergeTable, SortedTable
+from resultframe.storage.loaded_table import MergeTable
 from resultframe.storage.record_log import RecordLog
 from resultframe.storage.table_set import TableSet
 from tests.support.made_up import mark, record
@@ -101,19 +101,43 @@ def test_a_merge_table_adds_each_load_once_and_keeps_few_parts(spark, tmp_path):
     assert dict(table().read().collect()) == {key: 7 - key for key in range(7)}
 
 
-def test_a_sorted_table_rewrites_only_the_parts_that_a_load_reaches_into(spark, tmp_path):
-    table = SortedTable(spark, tmp_path, "id long", ["id"])
+@pytest.fixture
+def in_four_files(spark, tmp_path, as_if_large):
+    """The ids below 400 as one old part, under a path that a URL must escape."""
+    table = MergeTable(spark, tmp_path / "term 1%", "id long, load int", sort_by=["id"])
+    for load in range(4):
+        table.add(str(load), spark.range(load, 400, 4).withColumn("load", F.lit(load)))
+    assert len(table.current()["parts"]) == 1 and len(table.read().inputFiles()) == 4
+    return table
 
-    def folders_after(*ids):
-        table.add(str(ids), local_frame(spark, "id long", [(n,) for n in ids]), [min(ids)], [max(ids)], None)
-        return table.paths(table.current()["parts"])
 
-    folders_after(2, 1)
-    (early,) = folders_after(5)
-    assert folders_after(9, 7)[0] == early
-    folders_after(10)
-    (merged,) = folders_after(3)
-    assert pq.read_table(merged)["id"].to_pylist() == [1, 2, 3, 5, 7, 9, 10]
+def test_an_early_key_rewrites_no_older_file(spark, in_four_files):
+    before, early = set(in_four_files.read().inputFiles()), spark.range(-1, 0)
+    in_four_files.add("early", early.withColumn("load", F.lit(4)), replaced=early)
+    in_four_files.add("nothing", in_four_files.read().limit(0), replaced=spark.range(0))
+    assert before < set(in_four_files.read().inputFiles()) and in_four_files.read().count() == 401
+
+
+def test_replacing_keys_rewrites_only_the_files_that_hold_them_and_survives_a_stop(spark, in_four_files):
+    table, renewed = in_four_files, spark.range(5, 6).withColumn("load", F.lit(4))
+    before, still_reading = set(table.read().inputFiles()), table.read()
+    with stopped_at_commit(1):
+        table.add("rewritten", renewed, replaced=spark.range(5, 9))
+    for _ in range(2):
+        table.add("rewritten", renewed, replaced=spark.range(5, 9))
+    assert len(before - set(table.read().inputFiles())) == 1 and still_reading.count() == 400
+
+    expected = sorted([(5, 4), *((key, key % 4) for key in range(400) if not 5 <= key < 9)])
+    assert sorted(table.read().collect()) == expected
+    assert sum(pq.read_table(path).num_rows for path in table.paths(table.current()["parts"])) == len(expected)
+
+
+def test_a_part_can_lose_all_its_files_and_still_knows_its_loads(spark, in_four_files):
+    table, renewed = in_four_files, spark.range(1).withColumn("load", F.lit(9))
+    for load, n_replaced in [("half", 200), ("all", 400), ("again", 400)]:
+        table.add(load, renewed, replaced=spark.range(n_replaced))
+    table.add("0", renewed)
+    assert table.read().collect() == [(0, 9)]
 
 
 def test_appends_keep_earlier_lines_and_survive_a_stop(spark, tmp_path, as_if_large):

@@ -60,9 +60,9 @@ def test_a_live_report_gains_columns_and_takes_earlier_marks_late(spark, tmp_pat
         return ticket_marks(records, *args, **options)
 
     monkeypatch.setattr(reporting, "ticket_marks", counted)
-    job.drain(inbox.deliver(record(9, "1", mark("MTH", "C"))))
-    assert gathered == [1] and set(earlier_files) < set(job.report.read("marks").inputFiles())
-    assert [row.grade for row in job.report.in_order("marks").collect()] == ["F", "B", "A", "C"]
+    job.drain(inbox.deliver(record(9, "1", mark("MTH", "C")), record(1, "2", mark("MTH", "D"))))
+    assert gathered == [2] and set(earlier_files) < set(job.report.read("marks").inputFiles())
+    assert [row.grade for row in job.report.in_order("marks").collect()] == ["D", "F", "B", "A", "C"]
 
 
 def test_merged_batches_have_the_first_marks_of_all_records_without_exploding_them(spark, awkward, as_if_large, capsys):
