@@ -8,6 +8,7 @@ its parts add up to its whole count and the tokenizer's memory does not depend o
 import base64
 import json
 import re
+import unicodedata
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +31,22 @@ _WIDE_STOPS = "、。，！？"
 _WIDE_LETTERS = r"ぁ-ゔァ-ヺ一-龥가-힣"
 # The characters after which that pattern always starts anew. Surrogates stand for the bytes of a torn character.
 _BEFORE_BYTE_LEVEL_CUT = re.compile(rf"[^\s\udc80-\udcff](?=[ \t\r\n])|[A-Za-z0-9{_WIDE_LETTERS}](?=[.,{_WIDE_STOPS}])")
+# Steps of a tokenizers definition: those that split a text at all white space and drop it,
+_SPACE_DROPPERS = [
+    {"type": "Whitespace"},
+    {"type": "WhitespaceSplit"},
+    {"type": "BertPreTokenizer"},
+    {
+        "type": "Split",
+        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+        "behavior": "Removed",
+        "invert": True,
+    },
+]
+# the one that makes white space a single blank, and the types that treat a word alike wherever it stands.
+_SPACE_JOINER = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_WORDWISE_NORMALISERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer"}
+_WORDWISE_SPLITTERS = {"ByteLevel", "Digits", "Punctuation"}
 # A sentencepiece model's normaliser is shown so many characters on either side of a cut.
 _CONTEXT = 4
 _MOST_TORN_BYTES = 3
@@ -69,15 +86,18 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str | None =
 
 
 class _TokenizersCounter:
-    """Splits texts only for plain byte-level BPE, and only if no added token could reach over a cut."""
+    """Splits texts for plain byte-level BPE and where white space is dropped, if no added token could span a cut."""
 
     def __init__(self, definition: bytes):
-        self._encoder = Encoder(definition.decode())
-        added = "".join(token["content"] for token in json.loads(definition).get("added_tokens", []))
-        self._can_split = self._encoder.by_word and set(added).isdisjoint(_WIDE_STOPS)
+        self._encoder, settings = Encoder(definition.decode()), json.loads(definition)
+        added = "".join(token["content"] for token in settings.get("added_tokens", []))
+        self._is_byte_level = self._encoder.by_word and set(added).isdisjoint(_WIDE_STOPS)
+        self._drops_spaces = _drops_white_space(settings) and not re.search(r"\s", unicodedata.normalize("NFKD", added))
 
     def find_cut(self, data: bytes) -> int | None:
-        return _byte_level_cut(data) if self._can_split else None
+        if self._drops_spaces:
+            return (found := re.search(rb"[ \t\r\n]", data)) and found.end()
+        return _byte_level_cut(data) if self._is_byte_level else None
 
     def lengths(self, parts: pa.Array, before: str) -> np.ndarray:
         return self._encoder.lengths(parts)
@@ -135,6 +155,20 @@ def _count(counter: _TokenizersCounter | _RankCounter | _PieceCounter, texts: pa
     return totals
 
 
+def _drops_white_space(settings: dict) -> bool:
+    """Whether a text's tokens are just those of its words, each encoded by itself."""
+
+    def steps(stage: str, members: str) -> list[dict]:
+        return step.get(members, [step]) if (step := settings.get(stage)) else []
+
+    normalisers, splitters = steps("normalizer", "normalizers"), steps("pre_tokenizer", "pretokenizers")
+    return (
+        all(step["type"] in _WORDWISE_NORMALISERS or step == _SPACE_JOINER for step in normalisers)
+        and any(step in _SPACE_DROPPERS for step in splitters[:1])
+        and all(step["type"] in _WORDWISE_SPLITTERS for step in splitters[1:])
+    )
+
+
 def _byte_level_cut(data: bytes) -> int | None:
     found = _BEFORE_BYTE_LEVEL_CUT.search(text := _decoded(data))
     return found and _n_bytes(text[: found.end()])
