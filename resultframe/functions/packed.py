@@ -4,16 +4,19 @@ A file that does not unpack to its very end raises one of ``FAULTS``, after the
 """
 
 import codecs
+import io
 import lzma
 import re
+import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 
-FAULTS = (OSError, EOFError, pa.ArrowInvalid, lzma.LZMAError, zipfile.BadZipFile, zlib.error)
+FAULTS = (OSError, EOFError, pa.ArrowInvalid, lzma.LZMAError, tarfile.TarError, zipfile.BadZipFile, zlib.error)
 
 Unpacker = Callable[[pa.NativeFile], Iterator[bytes]]
 
@@ -23,11 +26,18 @@ _LONGEST_HADOOP_CHUNK = 2**22
 _TEXTLIKE_ZLIB_HEADERS = (b"\x78\x01", b"\x78\x5e", b"\x78\xda")
 # The header of an LZ4 frame of independent blocks of up to 4 MB, without checksums.
 _LZ4_FRAME_HEADER = b"\x04\x22\x4d\x18\x60\x70\x73"
+# How the files begin in which macOS archives the attributes of another.
+_APPLE_DOUBLE = b"\x00\x05\x16\x07"
 
 
 def unpacker_of(file: pa.NativeFile) -> Unpacker | None:
-    """The function that unpacks this file, or None if it is plain."""
-    head = file.read_at(10, 0)
+    """The function that unpacks this file, or None if it is plain. A zip or tar archive must hold just one file."""
+    unpack = _stored if _is_tar(file.read_at(tarfile.BLOCKSIZE, 0)) else _codec_of(file)
+    return unpack and partial(_out_of_any_tar, unpack)
+
+
+def _codec_of(file: pa.NativeFile) -> Unpacker | None:
+    head = file.read_at(16, 0)
     if head.startswith(_TEXTLIKE_ZLIB_HEADERS) and not _begins_as_text(file):
         return partial(_by_arrow, "gzip")
     by_signature = (unpacker for signature, unpacker in _SIGNATURES.items() if re.match(signature, head))
@@ -42,6 +52,11 @@ def _begins_as_text(file: pa.NativeFile) -> bool:
     return True
 
 
+def _stored(file: pa.NativeFile) -> Iterator[bytes]:
+    file.seek(0)
+    return iter(partial(file.read, _CHUNK_BYTES), b"")
+
+
 def _by_arrow(codec: str, file: pa.NativeFile) -> Iterator[bytes]:
     file.seek(0)
     stream = pa.CompressedInputStream(file, codec)
@@ -82,6 +97,63 @@ def _zip_member(file: pa.NativeFile) -> Iterator[bytes]:
         raise OSError(f"the zip archive cannot be read: {refusal}") from refusal
 
 
+def _is_tar(head: bytes) -> bool:
+    """Whether these bytes begin with a header that has the format's mark and the right checksum."""
+    try:
+        tarfile.TarInfo.frombuf(head[: tarfile.BLOCKSIZE], "utf-8", "replace")
+    except tarfile.HeaderError:
+        return False
+    return head[257:262] == b"ustar"
+
+
+def _out_of_any_tar(unpack: Unpacker, file: pa.NativeFile) -> Iterator[bytes]:
+    """What ``unpack`` gives or, if that turns out to be a tar archive, the file in it."""
+    chunks, early = filter(None, unpack(file)), []
+    try:
+        while sum(map(len, early)) < tarfile.BLOCKSIZE and (chunk := next(chunks, None)):
+            early.append(chunk)
+    except FAULTS:
+        yield from early
+        raise
+    yield from _tar_member(chain(early, chunks)) if _is_tar(b"".join(early)) else chain(early, chunks)
+
+
+def _tar_member(chunks: Iterator[bytes]) -> Iterator[bytes]:
+    """The one file of an archive. Its end is checked, since ``tarfile`` stops silently at a damaged header."""
+    stream, n_files = _ChunkStream(chunks), 0
+    try:
+        with tarfile.open(fileobj=stream, mode="r|") as archive:
+            for member in map(archive.extractfile, filter(tarfile.TarInfo.isfile, archive)):
+                if member.peek().startswith(_APPLE_DOUBLE):
+                    continue
+                if (n_files := n_files + 1) > 1:
+                    raise OSError("the tar archive holds several files instead of one")
+                yield from iter(partial(member.read, _CHUNK_BYTES), b"")
+    except ValueError as refusal:
+        raise OSError(f"the tar archive cannot be read: {refusal}") from refusal
+    while stream.read(_CHUNK_BYTES):
+        pass
+    if not stream.last_filled <= archive.offset <= stream.n_read - 2 * tarfile.BLOCKSIZE:
+        raise OSError("the tar archive does not end in empty blocks after its last entry")
+    if not n_files:
+        raise OSError("the tar archive holds no file")
+
+
+class _ChunkStream(io.RawIOBase):
+    """Chunks that are not empty as a file. It notes how many bytes came, and how many up to the last that is not 0."""
+
+    def __init__(self, chunks: Iterator[bytes]):
+        self._chunks, self._current = chunks, io.BytesIO()
+        self.n_read = self.last_filled = 0
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (n_bytes := self._current.readinto(buffer)) and (chunk := next(self._chunks, None)):
+            if filled := chunk.rstrip(b"\x00"):
+                self.last_filled = self.n_read + len(filled)
+            self._current, self.n_read = io.BytesIO(chunk), self.n_read + len(chunk)
+        return n_bytes
+
+
 def _hadoop_unpacker(file: pa.NativeFile, head: bytes) -> Unpacker | None:
     """Hadoop's Snappy and LZ4 files have no signature, so they are known by a first chunk that unpacks."""
     if head == bytes(4):
@@ -133,10 +205,12 @@ def _lz4_chunk(data: bytes) -> bytes:
 
 
 # The first bytes of each packed format. The gzip codec also reads zlib, whose usual header no text can have.
+# Zstandard's parallel packer puts each frame's length in front of it.
 _SIGNATURES: dict[bytes, Unpacker] = {
     rb"\x1f\x8b|\x78\x9c": partial(_by_arrow, "gzip"),
     rb"BZh[1-9](?:1AY&SY|\x17rE8P\x90)": partial(_by_arrow, "bz2"),
     rb"\x28\xb5\x2f\xfd": partial(_by_arrow, "zstd"),
+    rb"\x50\x2a\x4d\x18\x04\x00{3}[\x00-\xff]{4}\x28\xb5\x2f\xfd": partial(_by_arrow, "zstd"),
     rb"\x04\x22\x4d\x18": partial(_by_arrow, "lz4"),
     rb"\xfd7zXZ\x00": _xz_streams,
     rb"PK\x03\x04": _zip_member,

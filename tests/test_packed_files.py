@@ -1,8 +1,10 @@
 """Recognising and unpacking packed files. All records are made up for the tests, and many files are cut on purpose."""
 
+import gzip
 import io
 import lzma
 import random
+import tarfile
 import zipfile
 import zlib
 
@@ -26,7 +28,29 @@ def zipped(members, method=zipfile.ZIP_DEFLATED):
     return written.getvalue()
 
 
+def tarred(members, tar_format=tarfile.PAX_FORMAT):
+    """Without the padding to a whole tape record, so that every cut takes something that is needed."""
+    with tarfile.open(fileobj=(written := io.BytesIO()), mode="w", format=tar_format) as archive:
+        for name, content in members.items():
+            member = tarfile.TarInfo(name)
+            member.size, member.type = len(content), tarfile.DIRTYPE if name.endswith("/") else tarfile.REGTYPE
+            archive.addfile(member, io.BytesIO(content))
+    return written.getvalue()[: archive.offset]
+
+
+def zstd_behind_its_length(data):
+    frame = pa.compress(data, "zstd", asbytes=True)
+    return b"\x50\x2a\x4d\x18" + (4).to_bytes(4, "little") + len(frame).to_bytes(4, "little") + frame
+
+
+ONE_IN_A_TAR = tarred({"class/": b"", "class/._a.json": b"\x00\x05\x16\x07", "class/a.json": LINES, "other/": b""})
+TWO_IN_A_TAR = tarred({"a.json": LINES, "b.json": LINES})
 WHOLE = {
+    "tar": ONE_IN_A_TAR,
+    "tar in gzip": gzip.compress(ONE_IN_A_TAR),
+    "tar of a long name in xz": lzma.compress(tarred({"é" * 200: LINES}, tarfile.GNU_FORMAT)),
+    "tar of a hidden name": tarred({"._a.json": LINES}),
+    "parallel zstd": zstd_behind_its_length(LINES[:99]) + zstd_behind_its_length(LINES[99:]),
     "xz": lzma.compress(LINES),
     "padded xz streams": lzma.compress(LINES[:999]) + bytes(100_000) + lzma.compress(LINES[999:]) + bytes(4),
     "zip": zipped({"class/": b"", "class/a.json": LINES, "__MACOSX/class/._a.json": b"\xff"}),
@@ -37,9 +61,15 @@ DAMAGED = {
     **{f"cut {name}": data[:-9] for name, data in WHOLE.items()},
     "xz and then text": WHOLE["xz"] + LINES,
     "two files in a zip": zipped({"a.json": LINES, "b.json": LINES}),
+    "two files in a tar": TWO_IN_A_TAR,
+    "tar cut between its files": TWO_IN_A_TAR[: TWO_IN_A_TAR.index(b"b.json")],
+    "tar with a changed second header": TWO_IN_A_TAR.replace(b"b.json", b"c.json"),
+    "tar of a folder alone": tarred({"class/": b""}),
+    "two tars": ONE_IN_A_TAR * 2,
     "two zips": WHOLE["zip"] + WHOLE["stored zip"],
     "changed zip": WHOLE["stored zip"].replace(b"MTH", b"ENG", 1),
 }
+LOOKALIKES = ["", "x^", "x\x01", "x\u0680", "PK", "BZh9", "{}\n\n\x00\x00", "P*M\x18", " " * 257 + "ustar\x00" * 50]
 
 
 def chunks_of(data):
@@ -57,7 +87,7 @@ def test_a_file_unpacks_exactly_and_in_small_chunks(name):
     assert b"".join(chunks) == LINES and max(map(len, chunks)) <= 2**16
 
 
-@pytest.mark.parametrize("name", ["xz", "zip", "zlib at level 9"])
+@pytest.mark.parametrize("name", ["xz", "zip", "zlib at level 9", "tar in gzip"])
 def test_a_changed_byte_is_a_known_fault_or_harmless(name):
     chance = random.Random(4)
     for place in [*range(10, 200), *range(-400, 0)]:
@@ -71,7 +101,7 @@ def test_a_changed_byte_is_a_known_fault_or_harmless(name):
 
 
 @settings(max_examples=1000, deadline=None, database=None)
-@given(st.sampled_from(["", "x^", "x\x01", "x\u0680", "PK", "BZh9", "{}\n\n\x00\x00"]), st.text('{}"a:\né'))
+@given(st.sampled_from(LOOKALIKES), st.text('{}"a:\né'))
 def test_a_text_that_begins_like_a_packed_file_is_plain(head, rest):
     assert packed.unpacker_of(pa.BufferReader((head + rest).encode())) is None
 
