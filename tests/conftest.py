@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from resultframe.operators import joins, near_texts
+from resultframe.operators import joins, near_texts, sizing
 from resultframe.quality import identity
 from resultframe.reports import grouped, sheets
 from resultframe.session import build_session
@@ -47,6 +47,7 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the paths meant for large ones: many partitions, hot keys and no broadcast."""
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 5)
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 1)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 150_000)
     monkeypatch.setattr(grouped, "BROADCAST_HEADERS", 1)
     monkeypatch.setattr(sheets, "ROWS_PER_PART", 100)
     monkeypatch.setattr(sheets, "BYTES_PER_PART", 9_000)
