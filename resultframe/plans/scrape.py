@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from resultframe.functions.per_value import small_batches
 from resultframe.operators.picking import last_per
 from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.headers import DETAILED
@@ -31,7 +32,9 @@ class Scrape:
 
     def run(self, runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE) -> StoredReport:
         """Account for every requested ticket, then replace the log and the detailed report."""
-        return self.finish(runs, staged(outcomes.classify(runs, responses, with_records=True, layout=layout)))
+        with small_batches(runs.sparkSession):
+            classified = staged(outcomes.classify(runs, responses, with_records=True, layout=layout))
+        return self.finish(runs, classified)
 
     def finish(self, runs: DataFrame, classified: DataFrame) -> StoredReport:
         """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
@@ -44,7 +47,8 @@ class Scrape:
 def report_each_run(runs: DataFrame, responses: DataFrame, out: str, layout: PageLayout = SITE) -> ReportShelf:
     """Replace the reports at ``out`` by a detailed one for each run, as if it had been the only scrape."""
     classified = outcomes.classify(runs, responses, with_records=True, layout=layout)
-    records = staged(in_log_order(classified.where(is_logged())))
+    with small_batches(runs.sparkSession):
+        records = staged(in_log_order(classified.where(is_logged())))
     return ReportShelf(runs.sparkSession, out, "run_id", layout=DETAILED).publish_all(records, ["requested_number"])
 
 
