@@ -64,3 +64,7 @@ def test_overlapping_blocks_keep_their_setting_until_the_last_one_ends(spark):
 
 def test_the_pages_behind_the_sheets_of_runs_are_parsed_in_small_batches(in_small_batches):
     assert in_small_batches("report_per_run").count() == 200
+
+
+def test_arrays_are_parsed_in_small_batches(in_small_batches):
+    assert sorted(int(row.hallticket) for row in in_small_batches("read_json_array").collect()) == list(range(200))
