@@ -68,3 +68,8 @@ def test_the_pages_behind_the_sheets_of_runs_are_parsed_in_small_batches(in_smal
 
 def test_arrays_are_parsed_in_small_batches(in_small_batches):
     assert sorted(int(row.hallticket) for row in in_small_batches("read_json_array").collect()) == list(range(200))
+
+
+def test_files_are_converted_in_small_batches(in_small_batches):
+    rows = in_small_batches("convert_files_to_reports").collect()
+    assert sorted((row.file_id, row.cells[0], len(row.cells)) for row in rows) == [(n, str(n), 34) for n in range(200)]
