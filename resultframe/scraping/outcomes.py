@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from resultframe.functions.per_value import small_batches
 from resultframe.operators.intervals import ticket_stretches
 from resultframe.operators.joins import broadcast_if_small, lookup_join, within_bounds_of
 from resultframe.operators.picking import last_per
@@ -106,7 +107,8 @@ def open_ranges(runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE
     tickets = outcomes.groupBy("exam_id", F.col("requested").cast("long").alias("number")).agg(
         F.bool_or(is_logged()).alias("is_settled"), F.count("response_id").alias("n_responses")
     )
-    still_open = checkpointed(tickets.where(~F.col("is_settled")))
+    with small_batches(runs.sparkSession):
+        still_open = checkpointed(tickets.where(~F.col("is_settled")))
     return ticket_stretches(still_open, "number", ["exam_id"], n_unanswered=F.count_if(F.col("n_responses") == 0))
 
 
@@ -120,5 +122,6 @@ def doubtful_ranges(runs: DataFrame, responses: DataFrame, layout: PageLayout =
     is_clear = (F.col("says_no_result") | (F.col("outcome") == "SAVED")).alias("is_clear")
     requested = asked_for(answered.select("exam_id", *REQUEST, "response_id", is_clear), runs)
     tickets = requested.groupBy("exam_id", F.col("requested").try_cast("long").alias("number"))
-    doubtful = tickets.agg(F.bool_or("is_clear").alias("is_clear")).where(~F.col("is_clear"))
-    return ticket_stretches(checkpointed(doubtful), "number", ["exam_id"])
+    with small_batches(runs.sparkSession):
+        doubtful = checkpointed(tickets.agg(F.bool_or("is_clear").alias("is_clear")).where(~F.col("is_clear")))
+    return ticket_stretches(doubtful, "number", ["exam_id"])

@@ -73,3 +73,8 @@ def test_arrays_are_parsed_in_small_batches(in_small_batches):
 def test_files_are_converted_in_small_batches(in_small_batches):
     rows = in_small_batches("convert_files_to_reports").collect()
     assert sorted((row.file_id, row.cells[0], len(row.cells)) for row in rows) == [(n, str(n), 34) for n in range(200)]
+
+
+def test_pages_are_judged_in_small_batches(in_small_batches):
+    assert list(map(tuple, in_small_batches("retry_ranges").collect())) == [(1, 200, 209, 10, 10)]
+    assert in_small_batches("recheck_ranges").isEmpty()
