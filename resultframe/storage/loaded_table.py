@@ -9,11 +9,18 @@ from pyspark.sql.types import StructType
 
 from resultframe.operators.joins import with_keys_of, within_bounds_of
 from resultframe.session import local_frame
+from resultframe.storage.folder import Folder
 from resultframe.storage.output import Output
 
 Step = Callable[[DataFrame], DataFrame]
 
 BUCKET = "bucket"
+# Gathering parts of this size into larger ones would spare their readers next to nothing.
+FULL_PART_BYTES = 2**25
+
+
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class LoadedTable(Output):
@@ -99,26 +106,31 @@ class MergeTable(LoadedTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, merge: Step = lambda rows: rows, sort_by: Sequence[str] = ()
+        self, spark: SparkSession, path: str, schema: str, merge: Step = _unchanged, sort_by: Sequence[str] = ()
     ):
         super().__init__(spark, path, schema)
         self._merge, self._sort_by = merge, sort_by
 
-    def add(self, load: str, rows: DataFrame, replaced: DataFrame | None = None) -> None:
+    def add(self, load: str, rows: DataFrame, replaced: DataFrame | None = None, derive: Step = _unchanged) -> None:
         """Merge rows in, after dropping those stored under the ``replaced`` keys.
 
         Of the older parts, only the files that hold such a key are written again. Their other rows join the load.
+        ``derive`` makes the rows to store from ``rows`` and keeps their order, so those can be sorted before they grow.
         """
         if replaced is not None and self._has_buckets:
             raise ValueError("keys cannot be replaced in a table with buckets")
         base = self.current()
         if load in _loads(base["parts"]):
             return
-        kept, absorbed = _split_off_recent(base["parts"])
+        kept, absorbed = _split_off_recent(base["parts"], self._is_full)
         outdated = self._files_holding(replaced, kept) if kept and replaced is not None else []
-        stored = self._scan_paths([*self.paths(absorbed), *map(self.folder.path_of, outdated)])
-        merged = self._merged(_without(stored, replaced).unionByName(self._conformed(rows)))
-        ordered = merged.orderBy(*self._sort_by) if self._sort_by else merged
+        rewritten = [*self.paths(absorbed), *map(self.folder.path_of, outdated)]
+        if self._sort_by and self._merge is _unchanged and not rewritten:
+            ordered = self._conformed(derive(rows.orderBy(*self._sort_by)))
+        else:
+            stored = _without(self._scan_paths(rewritten), replaced)
+            merged = self._merged(stored.unionByName(self._conformed(derive(rows))))
+            ordered = merged.orderBy(*self._sort_by) if self._sort_by else merged
         self._store(base, [_retiring(part, outdated) for part in kept], ordered, [*_loads(absorbed), load])
 
     def paths(self, parts: list[dict]) -> list[str]:
@@ -134,6 +146,12 @@ class MergeTable(LoadedTable):
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._merge(rows).select(*self.schema.names)
 
+    def _is_full(self, part: dict) -> bool:
+        """Parts that a reader must merge, or scan one by one for their buckets, are gathered however large they are."""
+        if self._merge is not _unchanged or self._has_buckets or part.get("retired"):
+            return False
+        return Folder(self.spark, self.folder.path_of(part["folder"])).size() >= FULL_PART_BYTES
+
     def _entries_of(self, part: dict) -> list[str]:
         if not (retired := set(part.get("retired", ()))):
             return [part["folder"]]
@@ -159,10 +177,10 @@ def _without(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "anti")
 
 
-def _split_off_recent(parts: list[dict]) -> tuple[list, list]:
+def _split_off_recent(parts: list[dict], is_full: Callable[[dict], bool]) -> tuple[list, list]:
     """The parts that stay, and those at the end that a new load absorbs."""
     kept, absorbed = list(parts), []
-    while kept and len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1:
+    while kept and len(kept[-1]["loads"]) <= len(_loads(absorbed)) + 1 and not is_full(kept[-1]):
         absorbed.insert(0, kept.pop())
     return kept, absorbed
 

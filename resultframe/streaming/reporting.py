@@ -48,10 +48,11 @@ class LongTables:
 
     def add(self, load: str, records: DataFrame, replaced: DataFrame | None = None) -> None:
         """Add some records. If given, ``replaced`` has the keys whose stored rows must go."""
+        marks, raw = self._tables["marks"], self._tables["raw"]
         run_together(
             records.sparkSession,
-            lambda: self._tables["marks"].add(load, report_marks(records, *self.order), replaced),
-            lambda: self._tables["raw"].add(load, records.select(*self.order, raw_text(records)), replaced),
+            lambda: marks.add(load, records, replaced, lambda rows: report_marks(rows, *self.order)),
+            lambda: raw.add(load, records, replaced, lambda rows: rows.select(*self.order, raw_text(rows))),
         )
 
     def marks(self) -> DataFrame:
