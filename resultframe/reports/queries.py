@@ -13,6 +13,7 @@ from resultframe.reports import changes, headers, marks
 from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.headers import COMPACT, DETAILED
 from resultframe.reports.single import Report
+from resultframe.reports.sizes import record_bytes
 from resultframe.reports.stored import StoredReport
 from resultframe.schemas import MARK_FIELDS, STUDENT_FIELDS
 from resultframe.session import run_together
@@ -39,7 +40,8 @@ def grades_table(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def marks_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every mark under its student's ticket, numbered in order of arrival."""
     records = read_table(spark, data_dir, "exam_records").select("seq", F.struct(ticket()).alias("student"), "marks")
-    long = marks.report_marks(with_offset(records, "first_pos", ["seq"], mark_count()), "seq", "first_pos")
+    placed = with_offset(records, "first_pos", ["seq"], mark_count(), record_bytes(records))
+    long = marks.report_marks(placed, "seq", "first_pos")
     return long.selectExpr("seq", "mark_pos", "first_pos + mark_pos AS row_pos", "hallticket", *MARK_FIELDS)
 
 

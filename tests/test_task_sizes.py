@@ -49,3 +49,10 @@ def test_both_layouts_share_one_sort_of_the_log(query, stored_plans, tmp_path):
     assert len(re.findall(r"rangepartitioning\(seq", stored_plans())) == 1
     for table in ("results", "grades", "marks", "raw"):
         assert largest_share(tmp_path / "out/detailed", table) <= 0.2
+
+
+def test_marks_are_numbered_in_small_tasks(query):
+    rows = query("marks_table").selectExpr("seq", "mark_pos", "row_pos", "spark_partition_id() AS task").collect()
+    assert sorted(row[:3] for row in rows) == [(*divmod(n, N_CODES), n) for n in range(N_RECORDS * N_CODES)]
+    tasks = [row.task for row in rows]
+    assert max(map(tasks.count, set(tasks))) <= len(rows) / 8
