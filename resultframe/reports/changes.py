@@ -13,10 +13,12 @@ from resultframe.functions.literals import literal
 from resultframe.functions.records import currency, has_ticket, ticket
 from resultframe.functions.text import or_blank
 from resultframe.functions.tickets import college_of
-from resultframe.operators.joins import lookup_join, salted_join
+from resultframe.operators.joins import hot_keys, lookup_join, salted_join
 from resultframe.operators.picking import last_per
 from resultframe.operators.positions import with_position
-from resultframe.reports.marks import by_ticket, first_marks
+from resultframe.operators.sizing import dealt_by
+from resultframe.reports.marks import ticket_marks
+from resultframe.reports.sizes import record_bytes
 from resultframe.reports.stored import StoredReport
 from resultframe.storage.scratch import staged
 from resultframe.storage.table_set import TableSet
@@ -28,8 +30,12 @@ def since_first_week(records: DataFrame, exams: DataFrame) -> DataFrame:
     """Compare each exam's report on its first seven days with that on each student's current record."""
     dated = lookup_join(records, exams.select("exam_id", "published_at"), ["exam_id"], ["seq"])
     early = dated.where(F.unix_micros("fetched_at") < F.unix_micros("published_at") + _WEEK_MICROS)
-    current = last_per(records.where(has_ticket()).select("*", ticket()), ["hallticket", "exam_id"], currency())
-    return compare(_version_per_exam(early), _version_per_exam(staged(current)), ["exam_id"])
+    student = F.struct(ticket(), "student.name", "student.father")
+    marks = F.arrays_zip(F.col("marks.code").alias("code"), F.col("marks.grade").alias("grade"))
+    shown = records.where(has_ticket()).withColumns({"hallticket": ticket(), "student": student, "marks": marks})
+    current = last_per(shown, ["hallticket", "exam_id"], currency(), ["seq", "student", "marks", "result"])
+    n_bytes = record_bytes(records)
+    return compare(_version_per_exam(early, n_bytes), _version_per_exam(staged(current), n_bytes), ["exam_id"])
 
 
 def stored_version(report: StoredReport, published: dict | None = None) -> DataFrame:
@@ -62,12 +68,17 @@ def store_by_college(changes: DataFrame, out: str) -> TableSet:
     return TableSet(changes.sparkSession, out).publish({"changes": ordered})
 
 
-def _version_per_exam(records: DataFrame) -> DataFrame:
-    tickets = by_ticket(first_marks(records, ["seq"], ["grade"], ["exam_id"]), ["grade"], ["exam_id"])
-    flat = records.select("exam_id", "seq", ticket(), "student.name", "student.father", "result")
-    grades = F.transform_values(F.coalesce("first_marks", F.create_map()), lambda code, mark: mark["grade"])
-    graded = salted_join(flat, tickets, ["exam_id", "hallticket"], ["seq"], "left").fillna("", ["hallticket"])
-    return _numbered(graded.select("exam_id", "hallticket", "seq", _cells(grades)), "seq", "exam_id")
+def _version_per_exam(records: DataFrame, n_bytes: int) -> DataFrame:
+    """Rows are numbered before they get their cells. A null ticket is numbered as '', but takes no grades."""
+    tickets = ticket_marks(records, ["seq"], ["grade"], ["exam_id"])
+    grades = F.map_from_arrays(F.map_keys("first_marks"), F.map_values("first_marks")["grade"])
+    per_ticket = tickets.select("exam_id", F.col("hallticket").alias("own"), grades.alias("grades"))
+    flat = records.select("exam_id", "seq", ticket().alias("own"), "student.name", "student.father", "result")
+    numbered = _numbered(flat.withColumn("hallticket", or_blank("own")), "seq", "exam_id")
+    keys = ["exam_id", "own"]
+    graded = salted_join(numbered, per_ticket, keys, ["copy_no"], "left", hot_keys(flat, keys), n_bytes)
+    version = graded.select("exam_id", "hallticket", "copy_no", _cells(F.coalesce("grades", F.create_map())))
+    return dealt_by(version, ["exam_id", "hallticket", "copy_no"], n_bytes)
 
 
 def _cells(grades: Column) -> Column:

@@ -56,3 +56,10 @@ def test_marks_are_numbered_in_small_tasks(query):
     assert sorted(row[:3] for row in rows) == [(*divmod(n, N_CODES), n) for n in range(N_RECORDS * N_CODES)]
     tasks = [row.task for row in rows]
     assert max(map(tasks.count, set(tasks))) <= len(rows) / 8
+
+
+def test_changes_are_numbered_without_their_cells(query, stored_plans):
+    rows = query("report_changes").collect()
+    assert [(row.change, len(row.cells)) for row in rows] == [("ADDED", N_CODES + 3)] * N_RECORDS
+    plans = stored_plans()
+    assert "rangepartitioning" in plans and "cells" not in plans and "posexplode" not in plans
