@@ -63,3 +63,9 @@ def test_changes_are_numbered_without_their_cells(query, stored_plans):
     assert [(row.change, len(row.cells)) for row in rows] == [("ADDED", N_CODES + 3)] * N_RECORDS
     plans = stored_plans()
     assert "rangepartitioning" in plans and "cells" not in plans and "posexplode" not in plans
+
+
+def test_the_results_of_a_scrape_are_sorted_in_small_tasks(query, tmp_path):
+    rows = query("scrape_to_report", out=tmp_path / "out").collect()
+    assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
+    assert largest_share(tmp_path / "out/report", "results") <= 0.2
