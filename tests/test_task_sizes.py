@@ -69,3 +69,9 @@ def test_the_results_of_a_scrape_are_sorted_in_small_tasks(query, tmp_path):
     rows = query("scrape_to_report", out=tmp_path / "out").collect()
     assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
     assert largest_share(tmp_path / "out/report", "results") <= 0.2
+
+
+def test_the_final_results_of_a_live_scrape_are_sorted_in_small_tasks(query, tmp_path):
+    rows = query("stream_finalize", out=tmp_path / "out", refresh=False).collect()
+    assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
+    assert largest_share(tmp_path / "out/report", "results") <= 0.2
