@@ -75,3 +75,10 @@ def test_the_final_results_of_a_live_scrape_are_sorted_in_small_tasks(query, tmp
     rows = query("stream_finalize", out=tmp_path / "out", refresh=False).collect()
     assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
     assert largest_share(tmp_path / "out/report", "results") <= 0.2
+
+
+def test_one_large_exam_is_sorted_in_small_tasks(query, tmp_path):
+    rows = query("report_per_exam", out=tmp_path / "out").collect()
+    assert sorted((row.row_pos, row.seq) for row in rows) == [(n, n) for n in range(N_RECORDS)]
+    assert largest_share(tmp_path / "out", "results") <= 0.3
+    assert largest_share(tmp_path / "out", "marks") <= 0.1 and largest_share(tmp_path / "out", "raw") <= 0.2
