@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from resultframe.functions.literals import literal
 from resultframe.functions.records import has_ticket, is_credit_number, ticket
-from resultframe.operators.joins import lookup_join, salted_join
+from resultframe.operators.joins import hot_keys, key_hash, lookup_join, salted_join
+from resultframe.operators.sizing import dealt_by, fits_one_task
 from resultframe.sources.tables import read_spread, read_table
 
 INLINE_GRADES = 1_000
+# What a mark usually takes in the hash tables of an aggregate.
+GROUPED_MARK_BYTES = 200
 # The order in which exams follow each other.
 EXAM_ORDER = ["published_at", "exam_id"]
 
@@ -61,12 +64,21 @@ def records_and_scale(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Gr
     return read_spread(spark, data_dir, "exam_records"), GradeScale.load(spark, data_dir)
 
 
+def grouped_mark_bytes(records: DataFrame) -> int:
+    """About how much memory an aggregate needs that has a group for each mark."""
+    (n_marks,) = records.agg(F.sum(F.array_size("marks.code"))).first()
+    return (n_marks or 0) * GROUPED_MARK_BYTES
+
+
 def counted_marks(records: DataFrame, scale: GradeScale | None = None, **derived: Column) -> DataFrame:
     """The first mark in log order for each exam, ticket and code, with its ``grade`` and ``derived`` values.
 
     Marks without ticket or code do not count. Repeats within a record are dropped first, so ``seq`` alone
     decides, and each value has an aggregate of its own. Spark then leaves out those that a query does not
     use, and if only numbers remain it aggregates by hashing instead of sorting.
+
+    Most marks are alone in their group, so aggregating them where they are read would hold a whole file's marks in
+    memory to no gain. Of a large table only those of hot tickets are, and the others are dealt out first.
     """
     fields = (F.col(f"marks.{field}").alias(f"all_{field}") for field in ("code", "grade", "credits"))
     lists = records.where(has_ticket()).select("seq", "exam_id", ticket(), *fields)
@@ -75,8 +87,16 @@ def counted_marks(records: DataFrame, scale: GradeScale | None = None, **derived
         {"grade": F.get("all_grade", "mark_pos"), "credits": F.get("all_credits", "mark_pos")}
     )
     values = {"grade": F.col("grade"), **derived}
-    grouped = (scale.attach(firsts, F.array("grade")) if scale else firsts).groupBy("hallticket", "exam_id", "code")
-    return grouped.agg(*(F.min_by(value, "seq").alias(name) for name, value in values.items()))
+    keys, n_bytes = ["hallticket", "exam_id", "code"], grouped_mark_bytes(records)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.min_by(value, "seq").alias(name) for name, value in values.items()))
+
+    ready = scale.attach(firsts, F.array("grade")) if scale else firsts
+    if fits_one_task(n_bytes) or not (hot := hot_keys(lists, ["hallticket"])):
+        return earliest(dealt_by(ready, keys, n_bytes))
+    is_hot = key_hash(["hallticket"]).isin(list(hot))
+    return earliest(dealt_by(ready.where(~is_hot), keys, n_bytes)).union(earliest(ready.where(is_hot)))
 
 
 def scored_marks(records: DataFrame, scale: GradeScale) -> DataFrame:

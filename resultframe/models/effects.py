@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from resultframe.analytics.grading import GradeScale, graded_marks, scored_marks
+from resultframe.analytics.grading import GradeScale, graded_marks, grouped_mark_bytes, scored_marks
 from resultframe.functions.records import is_lab
 from resultframe.models.splits import is_held_out, is_train, split
 from resultframe.operators.cross_products import cross_products
 from resultframe.operators.joins import lookup_join
 from resultframe.operators.linear_systems import block_inverse, conjugate_gradient
+from resultframe.operators.sizing import MARK_BYTES, dealt_by
 from resultframe.storage.scratch import checkpointed, staged
 
 PENALTY = 1.0
@@ -42,7 +43,12 @@ def totals_per_subject(marks: DataFrame) -> DataFrame:
 
 def fit_effects(totals: DataFrame) -> SubjectEffects:
     """Fit the model to the output of ``totals_per_subject``."""
-    students = totals.groupBy("hallticket").agg(
+    n_bytes = totals.count() * MARK_BYTES
+
+    def by_student(rows: DataFrame) -> DataFrame:
+        return dealt_by(rows, ["hallticket"], n_bytes)
+
+    students = by_student(totals).groupBy("hallticket").agg(
         F.collect_list(F.struct("code", "n", "total")).alias("subjects"),
         (F.sum("n") + PENALTY).alias("weight"),
         F.sum("total").alias("all_points"),
@@ -59,13 +65,14 @@ def fit_effects(totals: DataFrame) -> SubjectEffects:
         return rows.groupBy(F.col("code").alias("key")).agg(value.alias("value"))
 
     def multiply(eases: DataFrame) -> DataFrame:
-        eased = lookup_join(marks, eases.toDF("code", "ease"), ["code"], ["hallticket"])
+        eased = by_student(lookup_join(marks, eases.toDF("code", "ease"), ["code"], ["hallticket"]))
         # A student has one row per code, which bounds this window.
         summed = eased.withColumn("all_ease", F.sum(F.col("n") * F.col("ease")).over(Window.partitionBy("hallticket")))
         return per_code(summed, F.expr("sum(n * ease - share * all_ease)") + PENALTY * F.first("ease"))
 
     entries = F.collect_list(F.struct("code", "n", "share")).alias("entries")
-    coupling = cross_products(marks.groupBy("hallticket", block_of("code")).agg(entries), value=("share", "n"))
+    per_block = by_student(marks).groupBy("hallticket", block_of("code")).agg(entries)
+    coupling = cross_products(per_block, value=("share", "n"))
     diagonal = per_code(marks, F.sum("n") + PENALTY).selectExpr("key AS key_a", "key AS key_b", "value")
     in_blocks = staged(diagonal.union(coupling.selectExpr("code_a", "code_b", "-value")))
     unexplained = per_code(marks, F.sum(F.col("total") - F.col("share") * (F.col("all_points") + mean * PENALTY)))
@@ -75,7 +82,8 @@ def fit_effects(totals: DataFrame) -> SubjectEffects:
 
 def difficulty(records: DataFrame, scale: GradeScale) -> DataFrame:
     """Each code's plain mean points, and the mean that a student of average ability would get in it."""
-    totals = checkpointed(totals_per_subject(graded_marks(records, scale)))
+    marks = dealt_by(graded_marks(records, scale), ["hallticket", "code"], grouped_mark_bytes(records))
+    totals = checkpointed(totals_per_subject(marks))
     effects = fit_effects(totals)
     plain = totals.groupBy("code").agg(F.sum("n").alias("n_marks"), (F.sum("total") / F.sum("n")).alias("mean_points"))
     return plain.join(effects.eases, "code").withColumn("adjusted_points", effects.mean + F.col("ease")).drop("ease")

@@ -82,3 +82,10 @@ def test_one_large_exam_is_sorted_in_small_tasks(query, tmp_path):
     assert sorted((row.row_pos, row.seq) for row in rows) == [(n, n) for n in range(N_RECORDS)]
     assert largest_share(tmp_path / "out", "results") <= 0.3
     assert largest_share(tmp_path / "out", "marks") <= 0.1 and largest_share(tmp_path / "out", "raw") <= 0.2
+
+
+def test_marks_are_dealt_out_before_they_are_grouped(query, stored_plans, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 50_000)
+    rows = query("subject_difficulty").collect()
+    assert [(row.n_marks, row.adjusted_points) for row in rows] == [(N_RECORDS, pytest.approx(8))] * N_CODES
+    assert re.search(r"partial_min_by.*\n.*Exchange hashpartitioning\(hallticket.*, 8\)", stored_plans())
