@@ -7,13 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.scraping.pages import SITE, PageLayout
-from resultframe.session import task_count
-from resultframe.sources.tables import file_count
+from resultframe.session import setting
 from resultframe.storage.folder import require_folder
 from resultframe.storage.table_set import TableSet
 
 _PAGE_PATH = r".*/exam-(-?[0-9]+)/(?:[^/]+/)*ticket-([^/]*)\.html$"
-_PAGES_PER_STORED_FILE = 50_000
+_OPENING_BYTES = 2**13
 
 
 def read_saved_pages(spark: SparkSession, folder: str, layout: PageLayout = SITE) -> DataFrame:
@@ -27,14 +26,15 @@ def read_saved_pages(spark: SparkSession, folder: str, layout: PageLayout = SITE
         _percent_decoded(F.regexp_extract(path, r"/ticket-([^/]*)\.html$", 1)).alias("hallticket"),
         F.make_valid_utf8("value").alias("html"),
     )
-    # Spark gives a task only a few dozen small files, which would store the table in as many splinters.
-    n_tasks = max(task_count(spark), file_count(files) // _PAGES_PER_STORED_FILE)
-    return pages.withColumn("has_marker", layout.has_marker()).coalesce(n_tasks)
+    return pages.withColumn("has_marker", layout.has_marker())
 
 
 def import_saved_pages(spark: SparkSession, folder: str, out: str) -> TableSet:
     """Store a folder of saved pages as the table ``pages`` at ``out``."""
-    return TableSet(spark, out).publish({"pages": read_saved_pages(spark, folder)})
+    # By default Spark gives a task only a few dozen small files, which would store the table in as many splinters.
+    # Merging those tasks is no cure: files are dealt by size, so the first task would get all the largest pages.
+    with setting(spark, "spark.sql.files.openCostInBytes", str(_OPENING_BYTES)):
+        return TableSet(spark, out).publish({"pages": read_saved_pages(spark, folder)})
 
 
 def _percent_decoded(text: Column) -> Column:
