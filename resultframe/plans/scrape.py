@@ -1,18 +1,23 @@
 """Turning requested ranges and captured pages into a log and a report, at once or run by run."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from resultframe.functions.per_value import small_batches
 from resultframe.operators.picking import last_per
+from resultframe.operators.sizing import sized_tasks
 from resultframe.reports.grouped import ReportShelf
 from resultframe.reports.headers import DETAILED
 from resultframe.reports.single import Report
+from resultframe.reports.sizes import record_bytes
 from resultframe.reports.stored import StoredReport
 from resultframe.schemas import NO_RESULT, RECORD, TABLES
 from resultframe.scraping import outcomes
 from resultframe.scraping.pages import SITE, PageLayout, is_logged
-from resultframe.scraping.runs import refused_runs
+from resultframe.scraping.runs import refused_runs, request_bytes
 from resultframe.storage.loaded_table import AppendTable, MergeTable
 from resultframe.storage.record_log import RecordLog
 from resultframe.storage.scratch import checkpointed, staged
@@ -32,14 +37,15 @@ class Scrape:
 
     def run(self, runs: DataFrame, responses: DataFrame, layout: PageLayout = SITE) -> StoredReport:
         """Account for every requested ticket, then replace the log and the detailed report."""
-        with small_batches(runs.sparkSession):
+        with _sized_for_pages(runs, responses):
             classified = staged(outcomes.classify(runs, responses, with_records=True, layout=layout))
         return self.finish(runs, classified)
 
     def finish(self, runs: DataFrame, classified: DataFrame) -> StoredReport:
-        """Log the ``classified`` tickets by run and number, and report on the log as it was written."""
-        self.log.replace(in_log_order(classified.where(is_logged())), LOG_ORDER)
-        report = report_on_requests(checkpointed(self.log.records_in_order().drop("json")), DETAILED, in_order=True)
+        """Log the stored ``classified`` tickets by run and number, and report on the log as it was written."""
+        with sized_tasks(runs.sparkSession, record_bytes(classified)):
+            self.log.replace(in_log_order(classified.where(is_logged())), LOG_ORDER)
+            report = report_on_requests(checkpointed(self.log.records_in_order().drop("json")), DETAILED, in_order=True)
         errors = outcomes.failed_requests(classified)
         return report.publish(self.report, list_subjects=True, errors=errors, refused_runs=refused_runs(runs))
 
@@ -47,7 +53,7 @@ class Scrape:
 def report_each_run(runs: DataFrame, responses: DataFrame, out: str, layout: PageLayout = SITE) -> ReportShelf:
     """Replace the reports at ``out`` by a detailed one for each run, as if it had been the only scrape."""
     classified = outcomes.classify(runs, responses, with_records=True, layout=layout)
-    with small_batches(runs.sparkSession):
+    with _sized_for_pages(runs, responses):
         records = staged(in_log_order(classified.where(is_logged())))
     return ReportShelf(runs.sparkSession, out, "run_id", layout=DETAILED).publish_all(records, ["requested_number"])
 
@@ -90,7 +96,8 @@ class ResumableScrape:
             new_runs = self.runs.read_load(load)
             theirs = outcomes.near_runs(responses, new_runs)
             classified = outcomes.classify(new_runs, theirs, "exam_id", "started_at", with_records=True, layout=layout)
-            self.tickets.add(load, classified.withColumn("n_runs", F.lit(1)))
+            with _sized_for_pages(new_runs, theirs):
+                self.tickets.add(load, classified.withColumn("n_runs", F.lit(1)))
 
     def read(self) -> DataFrame:
         """Each ticket's deciding run and outcome, how many runs asked for it, and what was saved."""
@@ -98,6 +105,14 @@ class ResumableScrape:
         return self.tickets.read().select(*decision, "student.hallticket", "student.name", "marks", "result")
 
 
+@contextmanager
+def _sized_for_pages(runs: DataFrame, responses: DataFrame) -> Iterator[None]:
+    """Size the batches and tasks that classify ``responses``. A page's length stands in for that of its record."""
+    (page_bytes,) = outcomes.of_any_run(responses).agg(F.sum(F.octet_length("html"))).first()
+    with small_batches(runs.sparkSession), sized_tasks(runs.sparkSession, (page_bytes or 0) + request_bytes(runs)):
+        yield
+
+
 def _deciding_runs(rows: DataFrame) -> DataFrame:
     is_saved = F.col("outcome") == "SAVED"
     run_order = (F.unix_micros("started_at"), F.col("run_id"))

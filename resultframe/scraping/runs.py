@@ -7,6 +7,7 @@ from resultframe.functions.tickets import exact_number
 from resultframe.operators.intervals import expand_ranges, with_stretch_start
 from resultframe.operators.joins import lookup_join
 from resultframe.operators.positions import with_position
+from resultframe.operators.sizing import RECORD_BYTES
 
 
 def range_state() -> Column:
@@ -39,6 +40,13 @@ def requested_tickets(runs: DataFrame, *keep: str) -> DataFrame:
     return numbers.withColumn("requested", F.col("requested").cast("string"))
 
 
+def request_bytes(runs: DataFrame) -> int:
+    """The estimated bytes of a record without marks for each requested ticket. No range is expanded for this."""
+    lengths = F.col("end_ticket").cast("double") - F.col("start_ticket") + 1
+    (n_tickets,) = valid_runs(runs).agg(F.sum(lengths)).first()
+    return int(n_tickets or 0) * RECORD_BYTES
+
+
 def asked_for(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The responses whose ``requested`` ticket belongs to their run. No range is expanded for this."""
     ranges = valid_runs(runs).select("run_id", "start_ticket", "end_ticket")

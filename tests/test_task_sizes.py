@@ -7,6 +7,8 @@ import pytest
 
 from resultframe import catalog
 from resultframe.operators import sizing
+from resultframe.plans import scrape
+from resultframe.session import setting
 from tests.support import made_up
 from tests.support.tables import write_tables
 
@@ -37,6 +39,19 @@ def stored_plans(spark, monkeypatch, capsys):
     return lambda: capsys.readouterr().out
 
 
+@pytest.fixture
+def tiny_tasks(spark):
+    """Let Spark leave tasks of under a megabyte apart."""
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1"):
+        yield
+
+
+def largest_log_share(folder):
+    """As ``largest_share``, for the lines of a log."""
+    lengths = [path.read_bytes().count(b"\n") for path in folder.glob("data/*/*.txt")]
+    return max(lengths) / sum(lengths)
+
+
 def largest_share(folder, table):
     """The share of a stored table that lies in its longest file, and so was sorted by one task."""
     lengths = [pq.read_metadata(path).num_rows for path in folder.glob(f"data/*/{table}/**/*.parquet")]
@@ -71,6 +86,30 @@ def test_the_results_of_a_scrape_are_sorted_in_small_tasks(query, tmp_path):
     assert largest_share(tmp_path / "out/report", "results") <= 0.2
 
 
+def test_the_log_of_a_scrape_is_sorted_in_small_tasks(query, tiny_tasks, tmp_path):
+    assert query("scrape_to_report", out=tmp_path / "out").count() == N_RECORDS
+    assert largest_log_share(tmp_path / "out/log") <= 0.15
+    assert largest_share(tmp_path / "out/report", "raw") <= 0.2
+
+
+@pytest.mark.parametrize("name", ["scrape_to_report", "report_per_run"])
+def test_requests_meet_their_answers_in_small_tasks(query, tiny_tasks, monkeypatch, name):
+    staged, stored = scrape.staged, []
+    monkeypatch.setattr(scrape, "staged", lambda rows: stored.append(staged(rows)) or stored[-1])
+    assert query(name).count() == N_RECORDS
+    assert max(n_rows for _, n_rows in stored[0].groupBy("_metadata.file_name").count().collect()) <= N_RECORDS * 0.2
+
+
+def test_sized_tasks_never_lower_the_shuffle_partitions_and_restore_all_settings(spark):
+    key = "spark.sql.shuffle.partitions"
+    with setting(spark, key, "50"):
+        before = spark.conf.getAll
+        for n_tasks, n_partitions in [(1, "50"), (20, "50"), (90, "90")]:
+            with sizing.sized_tasks(spark, n_tasks * sizing.BYTES_PER_TASK):
+                assert spark.conf.get(key) == n_partitions
+            assert spark.conf.getAll == before
+
+
 def test_the_final_results_of_a_live_scrape_are_sorted_in_small_tasks(query, tmp_path):
     rows = query("stream_finalize", out=tmp_path / "out", refresh=False).collect()
     assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
