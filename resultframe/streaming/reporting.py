@@ -15,18 +15,20 @@ from resultframe.functions.text import or_blank
 from resultframe.functions.tickets import class_of
 from resultframe.operators.joins import lookup_join, sized_for_join, with_keys_of
 from resultframe.operators.picking import last_per
+from resultframe.operators.sizing import MARK_BYTES, RECORD_BYTES, sized_tasks
 from resultframe.plans.scrape import LOG_ORDER, Scrape, in_log_order, report_on_requests
 from resultframe.reports.headers import COMPACT
 from resultframe.reports.marks import by_ticket, merge_first_marks, merge_tickets, report_marks, ticket_marks
 from resultframe.reports.single import Report, raw_text
+from resultframe.reports.sizes import record_bytes
 from resultframe.reports.stored import StoredReport
 from resultframe.schemas import MARK_FIELDS, RECORD, STUDENT
 from resultframe.scraping import outcomes, pages
-from resultframe.scraping.runs import asked_for
+from resultframe.scraping.runs import asked_for, request_bytes
 from resultframe.session import run_together
 from resultframe.storage.loaded_table import BUCKET, MergeTable
 from resultframe.storage.output import Output
-from resultframe.storage.scratch import checkpointed
+from resultframe.storage.scratch import checkpointed, staged
 from resultframe.streaming.job import OncePerResponse, StreamJob
 
 PACKED_RESULTS = "row_pos bigint, hallticket string, name string, father string, grades array<string>, result string"
@@ -195,12 +197,24 @@ class LiveScrape(OncePerResponse):
         if running is not None:
             running.processAllAvailable()
             running.stop()
-        counting = outcomes.last_responses(self._answers.read().drop(BUCKET))
-        return self.scrape.finish(self._runs, outcomes.with_unanswered(self._runs, counting))
+        answers = self._answers.read().drop(BUCKET)
+        with sized_tasks(self.spark, record_bytes(answers) + request_bytes(self._runs)):
+            classified = staged(outcomes.with_unanswered(self._runs, outcomes.last_responses(answers)))
+        return self.scrape.finish(self._runs, classified)
 
     def state_folder(self) -> str:
         return self._attempt
 
+    def _take(self, batch: DataFrame, load: str) -> None:
+        """A batch may be merged with all that is stored, so tasks are sized for both. Stored rows are only counted."""
+        batch_bytes, n_answers, n_marks = run_together(
+            self.spark, lambda: record_bytes(batch), self._answers.read().count, self._long.marks().count
+        )
+        n_bytes = batch_bytes + n_answers * RECORD_BYTES + n_marks * MARK_BYTES
+        # A stream plans its batches in a session of its own.
+        with sized_tasks(self.spark, n_bytes), sized_tasks(batch.sparkSession, n_bytes):
+            super()._take(batch, load)
+
     def _refresh_report(self, arrived: DataFrame, load: str) -> None:
         """A later response can withdraw a record, so first marks are found anew for just the tickets it touches.
 
@@ -227,7 +241,8 @@ class LiveScrape(OncePerResponse):
         records = checkpointed(in_log_order(self._records_of(tickets, outdated)))
 
         def update_tickets() -> None:
-            found = tickets.join(ticket_marks(records, LOG_ORDER, ["grade"]), "hallticket", "left")
+            # Spark sizes the first marks by the compressed answers that they come from, and would broadcast them.
+            found = tickets.join(ticket_marks(records, LOG_ORDER, ["grade"]).hint("merge"), "hallticket", "left")
             self._tickets.add(load, found.withColumn("version", F.lit(len(self._tickets.loads()))))
 
         run_together(

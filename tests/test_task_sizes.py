@@ -128,3 +128,23 @@ def test_marks_are_dealt_out_before_they_are_grouped(query, stored_plans, monkey
     rows = query("subject_difficulty").collect()
     assert [(row.n_marks, row.adjusted_points) for row in rows] == [(N_RECORDS, pytest.approx(8))] * N_CODES
     assert re.search(r"partial_min_by.*\n.*Exchange hashpartitioning\(hallticket.*, 8\)", stored_plans())
+
+
+def test_a_live_scrape_sorts_in_small_tasks_and_never_broadcasts_first_marks(
+    query, tiny_tasks, tmp_path, monkeypatch, capsys
+):
+    add = scrape.MergeTable.add
+
+    def explained(table, load, rows, *options):
+        if "first_marks" in rows.columns:
+            rows.explain()
+        add(table, load, rows, *options)
+
+    monkeypatch.setattr(scrape.MergeTable, "add", explained)
+    rows = query("stream_finalize", out=tmp_path / "out").collect()
+    assert sorted((row.row_pos, row.hallticket) for row in rows) == [(n, str(n)) for n in range(N_RECORDS)]
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans
+    live_marks = [pq.read_metadata(path).num_rows for path in tmp_path.glob("out/attempts/**/marks/**/*.parquet")]
+    assert max(live_marks) <= N_RECORDS * N_CODES * 0.15
+    assert largest_log_share(tmp_path / "out/log") <= 0.15
